@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import week_start
 from spendloom.functions.metrics import COHORT_LTV_MULTIPLIER, d7_retention, margin_metrics
-from spendloom.functions.numbers import as_doubles, ratio, total
-from spendloom.funnel.rows import MEASURES, read_funnel, totals, with_numbers
-from spendloom.reports.audience import lasting_installs, read_segments, segment_day
+from spendloom.functions.numbers import ratio, total
+from spendloom.funnel.rows import MEASURES, totals, with_numbers
+from spendloom.reports.audience import lasting_installs, segment_day
 from spendloom.reports.cohorts import is_matured
 from spendloom.settings import EDITION, REPORT_DAY
+from spendloom.sources.tables import read_funnel, read_segments
 
 _DIMENSIONS = ["week_start", "network", "country_code"]
 
@@ -25,11 +26,11 @@ def cohort_cube(funnel: DataFrame, ltv_multiplier: float = COHORT_LTV_MULTIPLIER
     weekly = with_numbers(funnel).withColumn("week_start", week_start("date"))
     finest = weekly.groupBy(*_DIMENSIONS).agg(*totals(*MEASURES))
     cube = finest.cube(*_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"), *[F.sum(m).alias(m) for m in MEASURES]
+        F.grouping_id().cast("int").alias("rolled_up"), *totals(*MEASURES)
     )
     cpi, ultv, roas = margin_metrics(ltv_multiplier)
     return cube.select(
-        "rolled_up", *_DIMENSIONS, *as_doubles("spend", "installs"), cpi, d7_retention(), ultv, roas
+        "rolled_up", *_DIMENSIONS, "spend", "installs", cpi, d7_retention(), ultv, roas
     )
 
 
@@ -45,7 +46,7 @@ def blended_costs(funnel: DataFrame, segments: DataFrame) -> DataFrame:
     days = paid.join(everyone, "date", "full").join(lasting, "date", "left")
     return days.select(
         "date",
-        *as_doubles("spend"),
+        "spend",
         "paid_installs",
         "total_installs",
         "mhu_installs",

@@ -12,10 +12,10 @@ from spendloom.functions.metrics import (
     margin_metrics,
     projected_ltv,
 )
-from spendloom.functions.numbers import as_doubles
-from spendloom.funnel.rows import ADSET, MEASURES, named_rows, read_funnel, totals
+from spendloom.funnel.rows import ADSET, MEASURES, named_rows, totals
 from spendloom.reports.cohorts import is_matured
 from spendloom.settings import REPORT_DAY
+from spendloom.sources.tables import read_funnel
 
 
 def unit_economics(funnel: DataFrame, ltv_multiplier: float = RANKING_LTV_MULTIPLIER) -> DataFrame:
@@ -23,7 +23,9 @@ def unit_economics(funnel: DataFrame, ltv_multiplier: float = RANKING_LTV_MULTIP
     sums = named_rows(funnel).groupBy(*ADSET).agg(*totals(*MEASURES))
     return sums.select(
         *ADSET,
-        *as_doubles("spend", "installs", "d7_retained"),
+        "spend",
+        "installs",
+        "d7_retained",
         projected_ltv(ltv_multiplier),
         *margin_metrics(ltv_multiplier),
         d7_retention(),
@@ -47,8 +49,7 @@ def spending_flights(funnel: DataFrame) -> DataFrame:
         F.min("date").alias("first_day"),
         F.max("date").alias("last_day"),
         F.count("*").cast("int").alias("day_count"),
-        F.sum("spend").cast("double").alias("spend"),
-        F.sum("installs").alias("installs"),
+        *totals("spend", "installs"),
         F.min_by("idle_days", "date").alias("idle_days_before"),
     )
     return flights.drop("flight")

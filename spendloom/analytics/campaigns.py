@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import month_start
-from spendloom.functions.numbers import as_doubles, ratio
-from spendloom.funnel.rows import CAMPAIGN, named_rows, read_funnel, totals
+from spendloom.functions.numbers import exact_sum, ratio
+from spendloom.funnel.rows import CAMPAIGN, named_rows, totals
 from spendloom.operators.running import running_sums
+from spendloom.schemas import MONEY
+from spendloom.sources.tables import read_funnel
 from spendloom.workspace import materialize
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
@@ -27,15 +29,13 @@ def pacing(funnel: DataFrame) -> DataFrame:
     day = F.unix_date("date")
     week = Window.partitionBy(*CAMPAIGN).orderBy(day).rangeBetween(-6, 0)
     month = Window.partitionBy(*CAMPAIGN, month_start("date")).orderBy(day)
-    trailing = campaign_days(funnel).withColumns(
-        {"spend_7d": F.sum("spend").over(week), "installs_7d": F.sum("installs").over(week)}
-    )
-    return trailing.withColumn("spend_mtd", F.sum("spend").over(month)).select(
-        *CAMPAIGN,
-        "date",
-        *as_doubles("spend", "spend_7d", "installs_7d"),
-        ratio("spend_7d", "installs_7d").alias("cpi_7d"),
-        *as_doubles("spend_mtd"),
+    trailing = {"spend_7d": exact_sum("spend", week), "installs_7d": F.sum("installs").over(week)}
+    return (
+        campaign_days(funnel)
+        .withColumns(trailing)
+        .withColumn("cpi_7d", ratio("spend_7d", "installs_7d"))
+        .withColumn("spend_mtd", exact_sum("spend", month))
+        .drop("installs")
     )
 
 
@@ -48,7 +48,7 @@ def unusual_days(funnel: DataFrame, threshold: float = 3.5, min_days: int = 15)
     distance = F.col("spend") - F.col("median_spend")
     return (
         campaign_days(funnel)
-        .select(*CAMPAIGN, "date", *as_doubles("spend"))
+        .select(*CAMPAIGN, "date", "spend")
         .withColumns(
             {"median_spend": F.median("spend").over(campaign), "days": F.count("*").over(campaign)}
         )
@@ -64,12 +64,13 @@ def concentration(funnel: DataFrame) -> DataFrame:
     """All campaigns with spend above 0 in one ranking, with their own and their running share."""
     sums = named_rows(funnel).groupBy(*CAMPAIGN).agg(*totals("spend"))
     campaigns = materialize(sums.where(F.col("spend") > 0))
-    all_spend = campaigns.agg(F.sum("spend")).scalar()
-    running = {"position": F.lit(1), "spend_so_far": F.col("spend")}
+    spend = F.col("spend").cast(MONEY)
+    all_spend = campaigns.agg(F.sum(spend)).scalar()
+    running = {"position": F.lit(1), "spend_so_far": spend}
     return running_sums(campaigns, [], [F.desc("spend"), *CAMPAIGN], running).select(
         "position",
         *CAMPAIGN,
-        *as_doubles("spend"),
+        "spend",
         ratio("spend", all_spend).alias("spend_share"),
         ratio("spend_so_far", all_spend).alias("cumulative_share"),
     )

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import week_start
 from spendloom.functions.metrics import cost_per_install
-from spendloom.functions.numbers import as_doubles, ratio
+from spendloom.functions.numbers import exact_sum, ratio
 from spendloom.funnel.rows import totals
 from spendloom.ingest.payloads import current_rows
 from spendloom.ingest.vendors import DEFAULT_VENDORS, FACEBOOK
 from spendloom.schemas import DOUBLE, LONG, STRING, schema_of
-from spendloom.sources.tables import read_table
+from spendloom.sources.tables import read_responses
 
 # The levels of the ad hierarchy from the top, and the id that each adds.
 _LEVELS = {"account": "account_key", "campaign": "campaign_id", "adset": "adset_id", "ad": "ad_id"}
@@ -25,14 +25,9 @@ def by_country(responses: DataFrame) -> DataFrame:
         .groupBy(week_start("date").alias("week_start"), "network", "country_code")
         .agg(*totals("spend", "clicks", "installs"))
     )
-    network_spend = F.sum("spend").over(Window.partitionBy("week_start", "network"))
+    network_spend = exact_sum("spend", Window.partitionBy("week_start", "network"))
     return sums.select(
-        "week_start",
-        "network",
-        "country_code",
-        *as_doubles("spend"),
-        "clicks",
-        "installs",
+        "*",
         cost_per_install(),
         ratio("installs", "clicks").alias("install_rate"),
         ratio("spend", network_spend).alias("spend_share"),
@@ -49,12 +44,12 @@ def by_ad_level(responses: DataFrame) -> DataFrame:
     depth = len(ids) - F.bit_count(F.grouping_id())
     levels = ads.groupingSets([ids[: n + 1] for n in range(len(ids))], *ids).agg(
         F.element_at(F.lit(list(_LEVELS)), depth).alias("level"),
-        *[F.sum(measure).alias(measure) for measure in measures],
+        *totals(*measures),
     )
     return levels.select(
         "level",
         *ids,
-        *as_doubles("spend"),
+        "spend",
         "impressions",
         "clicks",
         ratio("clicks", "impressions").alias("ctr"),
@@ -65,9 +60,9 @@ def by_ad_level(responses: DataFrame) -> DataFrame:
 
 def country_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What installs cost in each country, for the vendors that report countries."""
-    return by_country(read_table(spark, data_dir, "report_responses"))
+    return by_country(read_responses(spark, data_dir))
 
 
 def ad_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click rate and cost of every facebook ad, with subtotals for ad sets, campaigns and accounts."""
-    return by_ad_level(read_table(spark, data_dir, "report_responses"))
+    return by_ad_level(read_responses(spark, data_dir))

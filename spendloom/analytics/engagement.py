@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.numbers import finite, ratio
-from spendloom.reports.audience import lasting_installs, read_segments, segment_day
+from spendloom.reports.audience import lasting_installs, segment_day
+from spendloom.sources.tables import read_segments
 
 MARKET = ["edition", "market_id"]
 

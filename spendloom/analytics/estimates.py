@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import week_start
 from spendloom.functions.numbers import ratio
-from spendloom.funnel.rows import named_rows, read_funnel, with_numbers
+from spendloom.funnel.rows import named_rows, with_numbers
+from spendloom.sources.tables import read_funnel
 
 # 2**14 registers give a relative standard error of about 0.8%.
 _SKETCH_BITS = 14

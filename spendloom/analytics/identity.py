@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendloom.functions.numbers import exact_sum
 from spendloom.funnel.rows import totals
 from spendloom.ingest.unified import network_stats
 from spendloom.operators.components import connected_components
 from spendloom.operators.joins import lookup
-from spendloom.sources.tables import read_table
+from spendloom.sources.tables import read_responses
 from spendloom.workspace import materialize
 
 _CAMPAIGN = ["network", "campaign_id"]
@@ -48,23 +49,23 @@ def families(stats: DataFrame) -> DataFrame:
     smallest = bearers.groupBy(*_NAME).agg(F.min("node").alias("smallest"))
     roots = connected_components(lookup(bearers, smallest, _NAME), "node", "smallest")
 
-    campaigns = named.groupBy("node", *_CAMPAIGN).agg(F.sum("spend").alias("spend"))
+    campaigns = named.groupBy("node", *_CAMPAIGN).agg(*totals("spend"))
     members = campaigns.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sums = members.groupBy("root").agg(
         F.min("campaign_id").alias("family_id"),
         F.count("*").alias("family_size"),
-        F.sum("spend").cast("double").alias("family_spend"),
+        exact_sum("spend").alias("family_spend"),
     )
     return lookup(members, sums, ["root"]).drop("node", "root", "spend")
 
 
 def campaign_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each campaign carried each of its names."""
-    responses = read_table(spark, data_dir, "report_responses")
+    responses = read_responses(spark, data_dir)
     return name_periods(network_stats(responses, "campaign_id", "campaign_name"))
 
 
 def campaign_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renamed and relaunched campaigns as families, so that their spend can be reported together."""
-    responses = read_table(spark, data_dir, "report_responses")
+    responses = read_responses(spark, data_dir)
     return families(network_stats(responses, "campaign_id", "campaign_name", "spend"))

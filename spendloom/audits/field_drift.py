@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -16,7 +16,7 @@ from spendloom.ingest.payloads import (
 )
 from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor
 from spendloom.schemas import STRING
-from spendloom.sources.tables import read_table
+from spendloom.sources.tables import read_responses
 
 
 def field_census(responses: DataFrame, vendors: Sequence[Vendor] = DEFAULT_VENDORS) -> DataFrame:
@@ -40,18 +40,22 @@ def field_census(responses: DataFrame, vendors: Sequence[Vendor] = DEFAULT_VENDO
             F.max("ds").alias("last_ds"),
         )
     )
-    is_declared = per_vendor(vendors, lambda v: F.col("field_name").isin(declared_record_type(v).names))
-    return census.withColumn("is_declared", is_declared)
+    return census.withColumn("is_declared", per_vendor(vendors, _is_declared))
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field that the vendors have sent, with its first and last day and if it is declared."""
-    return field_census(read_table(spark, data_dir, "report_responses"))
+    return field_census(read_responses(spark, data_dir))
 
 
-def _record_keys(vendor: Vendor) -> Column:
-    """For each innermost record, a map from its keys to whether their value is null."""
+def _record_keys(vendor: Vendor) -> str:
+    """SQL for each innermost record as a map from its keys to whether their value is null."""
     records = entries(vendor)
     if vendor.records_under:
-        records = F.flatten(F.array_compact(records[vendor.records_under]))
-    return F.transform(records, lambda record: F.transform_values(record, lambda _, v: v.isNull()))
+        records = f"flatten(array_compact({records}.{vendor.records_under}))"
+    return f"transform({records}, record -> transform_values(record, (k, v) -> v IS NULL))"
+
+
+def _is_declared(vendor: Vendor) -> str:
+    names = ", ".join(f"'{name}'" for name in declared_record_type(vendor).names)
+    return f"field_name IN ({names})"

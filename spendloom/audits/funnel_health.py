@@ -1,29 +1,26 @@
 """Funnel rows that the reports drop, double, misread or get too late."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import report_start
-from spendloom.functions.numbers import failed_to_parse, money_total, sum_where, total
-from spendloom.funnel.rows import TEXT_MEASURES, lenient, read_funnel, with_numbers
+from spendloom.functions.numbers import money_total, sum_where, total
+from spendloom.funnel.rows import with_checked_numbers, with_numbers
+from spendloom.sources.tables import read_funnel
 
 
 def defect_counts(funnel: DataFrame) -> DataFrame:
     """Per date and network, the rows with each kind of defect. A row may have several."""
     distinct = funnel.groupBy(*funnel.columns).agg(F.count("*").alias("copies"))
-    parsed = distinct.withColumns({f"parsed_{m}": lenient(m) for m in TEXT_MEASURES})
-    is_junk = [failed_to_parse(F.col(m), F.col(f"parsed_{m}")) for m in TEXT_MEASURES]
     defects = {
         "null_campaigns": F.col("campaign_name").isNull(),
         "null_spend": F.col("spend").isNull(),
         "negative_spend": F.col("spend") < 0,
-        "junk_rows": reduce(or_, is_junk),
-        "over_retained": F.col("parsed_d7_retained") > F.col("parsed_installs"),
+        "junk_rows": F.col("junk_cells") > 0,
+        "over_retained": F.col("d7_retained") > F.col("installs"),
     }
-    return parsed.groupBy("date", "network").agg(
+    groups = with_checked_numbers(distinct).groupBy("date", "network")
+    return groups.agg(
         F.sum("copies").alias("row_count"),
         F.sum(F.col("copies") - 1).alias("repeated_rows"),
         *[sum_where(has_defect, "copies").alias(name) for name, has_defect in defects.items()],
@@ -32,19 +29,15 @@ def defect_counts(funnel: DataFrame) -> DataFrame:
 
 def late_data(funnel: DataFrame) -> DataFrame:
     """Per date and network, the figures that had arrived when its report started, and the final."""
-    is_late = F.col("loaded_at") > report_start("date")
-    return (
-        with_numbers(funnel.where(F.col("network").isNotNull()))
-        .withColumn("on_time", ~is_late)
-        .groupBy("date", "network")
-        .agg(
-            money_total(F.when(F.col("on_time"), F.col("spend"))).cast("double").alias("spend_reported"),
-            money_total("spend").cast("double").alias("spend_final"),
-            total(F.when(F.col("on_time"), F.col("installs"))).alias("installs_reported"),
-            total("installs").alias("installs_final"),
-            F.count_if(~F.col("on_time")).alias("late_rows"),
-            F.max("loaded_at").alias("complete_at"),
-        )
+    rows = with_numbers(funnel.where(F.col("network").isNotNull()))
+    on_time = F.col("loaded_at") <= report_start("date")
+    return rows.groupBy("date", "network").agg(
+        money_total("spend", on_time).alias("spend_reported"),
+        money_total("spend").alias("spend_final"),
+        total("installs", on_time).alias("installs_reported"),
+        total("installs").alias("installs_final"),
+        F.count_if(~on_time).alias("late_rows"),
+        F.max("loaded_at").alias("complete_at"),
     )
 
 

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import report_start
-from spendloom.functions.numbers import as_doubles, exact_sum, total
+from spendloom.functions.numbers import at_six_decimals, exact_sum, money_total
 from spendloom.ingest.payloads import ACCOUNT_DAY, RESPONSE_ORDER, is_good, validate
 from spendloom.operators.joins import lookup
 from spendloom.operators.running import with_previous
-from spendloom.schemas import DOUBLE, MONEY, STRING, schema_of
-from spendloom.sources.tables import read_table
+from spendloom.schemas import DOUBLE, STRING, schema_of
+from spendloom.sources.tables import read_responses
 
 
 def changes_between_pulls(responses: DataFrame) -> DataFrame:
@@ -45,15 +45,15 @@ def changes_between_pulls(responses: DataFrame) -> DataFrame:
         "response_id",
         "campaign_id",
         change_type.alias("change_type"),
-        *as_doubles("spend_before", "spend_after"),
+        "spend_before",
+        "spend_after",
     )
 
 
 def freshness(responses: DataFrame) -> DataFrame:
     """Per network and day, the accounts loaded before, after and never, and the spend then and now."""
-    no_spend = F.lit(0).cast(MONEY)
     spend = F.aggregate(
-        "rows", no_spend, lambda so_far, row: (so_far + F.zeroifnull(row["spend"].cast(MONEY))).cast(MONEY)
+        "rows", F.lit(0.0), lambda so_far, row: at_six_decimals(so_far + F.zeroifnull(row["spend"]))
     )
     validated = validate(responses, columns=schema_of(spend=DOUBLE)).withColumn("spend", spend)
     in_time = F.col("fetched_at") <= report_start("ds")
@@ -64,19 +64,19 @@ def freshness(responses: DataFrame) -> DataFrame:
         F.count("at_report").alias("on_time"),
         (F.count("final") - F.count("at_report")).alias("late"),
         (F.count("*") - F.count("final")).alias("never_loaded"),
-        total("at_report").cast("double").alias("spend_at_report"),
-        total("final").cast("double").alias("spend_final"),
+        money_total("at_report").alias("spend_at_report"),
+        money_total("final").alias("spend_final"),
     )
 
 
 def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each repeated pull of an account's day changed."""
-    return changes_between_pulls(read_table(spark, data_dir, "report_responses"))
+    return changes_between_pulls(read_responses(spark, data_dir))
 
 
 def load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's data was in place when its report started, and what came after."""
-    return freshness(read_table(spark, data_dir, "report_responses"))
+    return freshness(read_responses(spark, data_dir))
 
 
 def _latest_spend(counts: Column) -> Column:

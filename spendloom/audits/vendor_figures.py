@@ -5,13 +5,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.numbers import as_doubles, exact_sum, ratio
-from spendloom.funnel.rows import read_funnel
+from spendloom.functions.numbers import at_six_decimals, exact_sum, ratio
 from spendloom.ingest.payloads import current_rows
 from spendloom.ingest.unified import network_stats
 from spendloom.ingest.vendors import DEFAULT_VENDORS, DIGITAL_TURBINE
 from spendloom.schemas import DOUBLE, LONG, STRING, schema_of
-from spendloom.sources.tables import read_table
+from spendloom.sources.tables import read_funnel, read_responses
 
 _CENT = Decimal("0.01")
 
@@ -26,17 +25,15 @@ def reconciliation(stats: DataFrame, funnel: DataFrame) -> DataFrame:
         billed.unionByName(booked, allowMissingColumns=True)
         .groupBy(*keys)
         .agg(*[exact_sum(side).alias(side) for side in ("vendor_spend", "funnel_spend")])
-        .withColumn("difference", F.zeroifnull("funnel_spend") - F.zeroifnull("vendor_spend"))
     )
+    difference = at_six_decimals(F.zeroifnull("funnel_spend") - F.zeroifnull("vendor_spend"))
     status = (
         F.when(F.col("funnel_spend").isNull(), "vendor_only")
         .when(F.col("vendor_spend").isNull(), "funnel_only")
-        .when(F.abs("difference") < _CENT, "match")
+        .when(F.abs(difference) < _CENT, "match")
         .otherwise("differs")
     )
-    return sums.select(
-        *keys, *as_doubles("vendor_spend", "funnel_spend", "difference"), status.alias("status")
-    )
+    return sums.withColumns({"difference": difference, "status": status})
 
 
 def stated_cpi_errors(rows: DataFrame) -> DataFrame:
@@ -60,7 +57,7 @@ def stated_cpi_errors(rows: DataFrame) -> DataFrame:
 
 def reconcile_funnel_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the funnel's spend differs from what the vendors reported."""
-    stats = network_stats(read_table(spark, data_dir, "report_responses"), "campaign_name", "spend")
+    stats = network_stats(read_responses(spark, data_dir), "campaign_name", "spend")
     is_pulled = F.col("network").isin([vendor.network for vendor in DEFAULT_VENDORS])
     return reconciliation(stats, read_funnel(spark, data_dir).where(is_pulled))
 
@@ -68,5 +65,5 @@ def reconcile_funnel_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_cpi_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the cost per install that digital_turbine states, which its load passes on unchecked."""
     columns = schema_of(campaign_id=STRING, spend=DOUBLE, installs=LONG, cpi=DOUBLE)
-    responses = read_table(spark, data_dir, "report_responses")
+    responses = read_responses(spark, data_dir)
     return stated_cpi_errors(current_rows(responses, columns, [DIGITAL_TURBINE]))

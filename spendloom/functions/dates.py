@@ -62,11 +62,6 @@ def month_start(day: ColumnOrName) -> Column:
     return F.trunc(day, "month")
 
 
-def parse_day(text: Column) -> Column:
-    """A `yyyy-MM-dd` date; other text, and a day that the calendar lacks, is null."""
-    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text).try_cast("date")
-
-
 def clock_time(moment: datetime) -> Column:
     """A timestamp literal without a zone. `lit` would read `moment` in the machine's zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -17,7 +17,7 @@ def cost_per_install() -> Column:
 
 def projected_ltv(multiplier: float) -> Column:
     """`projected_ltv`, the lifetime value of the summed `total_predicted_value`."""
-    return (F.col("total_predicted_value").cast("double") * multiplier).alias("projected_ltv")
+    return (F.col("total_predicted_value") * multiplier).alias("projected_ltv")
 
 
 def margin_metrics(multiplier: float) -> list[Column]:

@@ -1,13 +1,14 @@
-"""Numbers held as text, sums that do not depend on partitioning, and safe quotients."""
+"""Sums that do not depend on how the rows are partitioned, and safe quotients."""
 
 import math
-from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+_MILLION = 1e6
+
 
 def as_column(column: ColumnOrName) -> Column:
     """`column` itself, or the column of that name."""
@@ -16,48 +17,36 @@ def as_column(column: ColumnOrName) -> Column:
 
 def finite(number: ColumnOrName) -> Column:
     """`number`, with NaN and the infinities as null."""
-    bounded = F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
-    return F.nanvl(bounded, F.lit(None))
-
-
-def parse_number(text: Column) -> Column:
-    """A finite decimal number with optional sign and exponent, as a double; other text is null."""
-    # A bare cast would also take "1d", "0x1p3", "NaN" and surrounding white space.
-    return finite(F.when(~text.rlike("[^0-9.eE+-]"), text).try_cast("double"))
-
-
-def parse_integer(text: Column) -> Column:
-    """A 64-bit integer written without point or exponent; other text is null."""
-    return F.when(~text.rlike("[^0-9+-]"), text).try_cast("long")
-
+    return F.when(F.abs(number) < math.inf, as_column(number))
 
-def failed_to_parse(text: Column, parsed: Column) -> Column:
-    """Whether there was text, but it gave no value."""
-    return text.isNotNull() & parsed.isNull()
 
+def exact_sum(amount: ColumnOrName, window: WindowSpec | None = None) -> Column:
+    """The sum of amounts taken at six decimals, over a group or a `window`; null without any.
 
-def exact_sum(amount: ColumnOrName) -> Column:
-    """The sum of doubles taken at six decimals, as a decimal; null if there are none.
-
-    Whole units and millionths are added as two 64-bit integers and joined once per group. That is
-    as exact as casting every row to a decimal, at close to the speed of adding doubles.
+    Whole units and millionths are added as two 64-bit integers, so no order of adding changes the
+    result. That is as exact as casting each row to a decimal, and several times faster. The double
+    that comes out holds all six decimals up to billions, so such sums can be compared and summed.
     """
     amount = as_column(amount)
     whole = amount.cast("long")
-    millionths = ((amount - whole) * 1e6 + F.signum(amount) * 0.5).cast("long")
-    return F.sum(whole).cast("decimal(19,0)") + (
-        F.sum(millionths).cast("decimal(19,0)") * F.lit(Decimal("0.000001"))
-    )
+    fraction = ((amount - whole) * _MILLION + F.signum(amount) * 0.5).cast("long")
+    units, millionths = [F.sum(n).over(window) if window else F.sum(n) for n in (whole, fraction)]
+    return (units * _MILLION + millionths) / _MILLION
+
+
+def at_six_decimals(amount: Column) -> Column:
+    """Clear the binary noise that adding or subtracting two exact sums leaves."""
+    return F.rint(amount * _MILLION) / _MILLION
 
 
-def money_total(amount: ColumnOrName) -> Column:
-    """`exact_sum`, with missing values adding 0."""
-    return F.zeroifnull(exact_sum(amount))
+def money_total(amount: ColumnOrName, where: Column | None = None) -> Column:
+    """`exact_sum` of all rows or of those `where` holds. Missing values add 0, as does no row."""
+    return F.zeroifnull(exact_sum(amount if where is None else F.when(where, as_column(amount))))
 
 
-def total(number: ColumnOrName) -> Column:
-    """A plain sum, with missing values adding 0."""
-    return F.zeroifnull(F.sum(number))
+def total(number: ColumnOrName, where: Column | None = None) -> Column:
+    """The same for counts, which need no care."""
+    return F.zeroifnull(F.sum(number if where is None else F.when(where, as_column(number))))
 
 
 def sum_where(condition: Column, number: ColumnOrName) -> Column:
@@ -65,11 +54,6 @@ def sum_where(condition: Column, number: ColumnOrName) -> Column:
     return F.sum(F.when(condition, as_column(number)).otherwise(0))
 
 
-def as_doubles(*names: str) -> list[Column]:
-    """The named columns as doubles, which is how exact sums leave a job."""
-    return [F.col(name).cast("double").alias(name) for name in names]
-
-
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient as a double; null for a null operand or a zero divisor."""
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))

@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import DayRange
 from spendloom.functions.numbers import exact_sum
-from spendloom.funnel.rows import TEXT_MEASURES, read_funnel, with_numbers
+from spendloom.funnel.rows import TEXT_MEASURES, with_numbers
 from spendloom.ingest.payloads import current_rows
 from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor
-from spendloom.schemas import DOUBLE, FUNNEL, LONG, STRING, schema_of
+from spendloom.schemas import DOUBLE, FUNNEL, LONG, MONEY, STRING, schema_of
 from spendloom.sinks.partitioned_table import PartitionedTable
-from spendloom.sources.tables import read_table
+from spendloom.sources.tables import read_funnel, read_responses
 from spendloom.workspace import new_folder
 
 _DETAILS = ["campaign_name", "adset_name", "country_code"]
@@ -38,16 +38,14 @@ def assemble_funnel(
         billed.unionByName(outcomes, allowMissingColumns=True)
         .groupBy("date", "network", *_DETAILS)
         .agg(
-            exact_sum("spend").cast("double").alias("spend"),
+            exact_sum("spend").alias("spend"),
             F.coalesce(exact_sum("installs"), F.sum("vendor_installs")).alias("installs"),
             exact_sum("d7_retained").alias("d7_retained"),
             exact_sum("total_predicted_value").alias("total_predicted_value"),
             F.max("loaded_at").alias("loaded_at"),
         )
     )
-    # Without trailing zeros, a whole count passes the reports' strict parsing.
-    as_text = {m: F.regexp_replace(F.col(m).cast("string"), r"\.?0*$", "") for m in TEXT_MEASURES}
-    return joined.withColumns(as_text).select(*FUNNEL.names)
+    return joined.withColumns({name: _as_text(name) for name in TEXT_MEASURES}).to(FUNNEL)
 
 
 def build_funnel(
@@ -62,7 +60,7 @@ def build_funnel(
     Without an `attribution` feed, the outcomes are those that the existing funnel has recorded. The
     result has the funnel's schema, so every report runs on it unchanged.
     """
-    responses = read_table(spark, data_dir, "report_responses")
+    responses = read_responses(spark, data_dir)
     if attribution is None:
         attribution = read_funnel(spark, data_dir).drop("spend")
     if days:
@@ -82,3 +80,8 @@ def _at_vendor_grain(attribution: DataFrame, vendors: Sequence[Vendor]) -> DataF
     }
     own = attribution.where(network.isin([vendor.network for vendor in vendors]))
     return own.withColumns(details).select(*[name for name in FUNNEL.names if name != "spend"])
+
+
+def _as_text(measure: str) -> Column:
+    """Without exponent or trailing zeros, so that a whole count passes strict parsing."""
+    return F.regexp_replace(F.col(measure).cast(MONEY).cast("string"), r"\.?0*$", "")

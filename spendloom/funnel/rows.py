@@ -5,17 +5,13 @@ leniently: a junk value is missing and adds 0, and the rest of its row counts. T
 table reads it strictly: one doubtful value rejects the row.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.numbers import (
-    failed_to_parse,
-    money_total,
-    parse_integer,
-    parse_number,
-    total,
-)
-from spendloom.sources.tables import read_table
+from spendloom.functions.numbers import money_total, total
+from spendloom.functions.parsing import integer_from, is_junk, number_from
 
 CAMPAIGN = ["network", "campaign_name"]
 ADSET = [*CAMPAIGN, "adset_name"]
@@ -26,30 +22,33 @@ MEASURES = ["spend", *TEXT_MEASURES]
 MONEY_MEASURES = ["spend", "total_predicted_value"]
 
 
-def read_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The funnel as stored."""
-    return read_table(spark, data_dir, "funnel")
+def lenient(measure: str) -> str:
+    """SQL for a text measure as a double: ` 12 ` and `3.1E0` count, `n/a` and `1,204` do not."""
+    return number_from(f"trim({measure})")
 
 
-def lenient(measure: str) -> Column:
-    """A text measure as a double: ` 12 `, `12.5` and `3.1E0` count, `n/a` and `1,204` do not."""
-    return parse_number(F.trim(measure))
+def strict(measure: str) -> str:
+    """The same, but a count has to be written as an integer."""
+    return lenient(measure) if measure in MONEY_MEASURES else integer_from(f"trim({measure})")
 
 
-def strict(measure: str) -> Column:
-    """The same, but a count has to be written as an integer."""
-    return lenient(measure) if measure in MONEY_MEASURES else parse_integer(F.trim(measure))
+def with_numbers(funnel: DataFrame) -> DataFrame:
+    """Replace the text measures that `funnel` has by their `lenient` values."""
+    present = [name for name in funnel.columns if name in TEXT_MEASURES]
+    return funnel.withColumns({measure: F.expr(lenient(measure)) for measure in present})
 
 
-def passes_strict_parsing() -> Column:
-    """Whether each of a row's text measures is null or has a `strict` value."""
-    installs, retained, value = [failed_to_parse(F.col(m), strict(m)) for m in TEXT_MEASURES]
-    return ~(installs | retained | value)
+def with_checked_numbers(funnel: DataFrame, reading: Callable[[str], str] = lenient) -> DataFrame:
+    """The same by either reading, with `junk_cells` counting the measures that it lost."""
+    parsed = funnel.withColumns({f"_{m}": F.expr(reading(m)) for m in TEXT_MEASURES})
+    junk = " + ".join(f"int({is_junk(m, f'_{m}')})" for m in TEXT_MEASURES)
+    kept = [F.col(f"_{c}").alias(c) if c in TEXT_MEASURES else c for c in funnel.columns]
+    return parsed.select(*kept, F.expr(junk).alias("junk_cells"))
 
 
-def with_numbers(funnel: DataFrame) -> DataFrame:
-    """Replace the text measures by their `lenient` values."""
-    return funnel.withColumns({measure: lenient(measure) for measure in TEXT_MEASURES})
+def passes_strict_parsing(measures: Sequence[str] = TEXT_MEASURES) -> Column:
+    """Whether each of a row's text measures is null or has a `strict` value."""
+    return ~F.expr(" OR ".join(is_junk(measure, strict(measure)) for measure in measures))
 
 
 def with_adset_default(funnel: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def named_rows(funnel: DataFrame) -> DataFrame:
 
 
 def totals(*measures: str) -> list[Column]:
-    """The sums of numeric measures under their own names. Money comes as an exact decimal."""
+    """The sums of numeric measures under their own names. Those of money are exact."""
     return [(money_total if m in MONEY_MEASURES else total)(m).alias(m) for m in measures]
 
 

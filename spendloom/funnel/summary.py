@@ -1,32 +1,22 @@
 """A daily summary per ad set that grows by adding only the funnel rows that are new."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import clock_time
-from spendloom.funnel.rows import ADSET, MEASURES, MONEY_MEASURES, named_rows, read_funnel, totals
-from spendloom.schemas import DATE, DOUBLE, INT, LONG, MONEY, STRING, schema_of
+from spendloom.functions.numbers import at_six_decimals
+from spendloom.funnel.rows import ADSET, MEASURES, named_rows, totals
+from spendloom.schemas import DATE, DOUBLE, INT, LONG, STRING, schema_of
 from spendloom.settings import SUMMARY_CUTOFFS
 from spendloom.sinks.partitioned_table import PartitionedTable
-from spendloom.workspace import Folder, cached, new_folder
+from spendloom.sources.tables import read_funnel
+from spendloom.workspace import Folder, new_folder
 
 _KEYS = ["date", *ADSET]
-_SUMS = ["row_count", *MEASURES]
-
-_SCHEMA = schema_of(
-    date=DATE,
-    **dict.fromkeys(ADSET, STRING),
-    row_count=LONG,
-    spend=MONEY,
-    installs=DOUBLE,
-    d7_retained=DOUBLE,
-    total_predicted_value=MONEY,
-    last_run=INT,
-)
 
 _CUTOFF_FORMAT = "%Y%m%dT%H%M%S%f"
 _STARTED, _FINISHED = ".started", ".finished"
@@ -38,21 +28,38 @@ class AdsetSummary:
 
     spark: SparkSession
     path: str
+    measures: Sequence[str] = tuple(MEASURES)
 
     @property
     def table(self) -> PartitionedTable:
-        """The stored rows. Money is kept as decimals, so that adding to it loses nothing."""
-        return PartitionedTable(self.spark, self.path, _SCHEMA)
+        """The stored rows. `last_run` is the last run that brought a row anything."""
+        names, sums = dict.fromkeys(ADSET, STRING), dict.fromkeys(self.measures, DOUBLE)
+        schema = schema_of(date=DATE, **names, row_count=LONG, **sums, last_run=INT)
+        return PartitionedTable(self.spark, self.path, schema)
 
     def add(self, funnel_rows: DataFrame, run: int) -> None:
         """Add rows as run number `run`. A summary row that has seen that run ignores it."""
         increments = (
             named_rows(funnel_rows)
             .groupBy(*_KEYS)
-            .agg(F.count("*").alias("row_count"), *totals(*MEASURES), F.lit(run).alias("last_run"))
+            .agg(F.count("*").alias("row_count"), *totals(*self.measures))
+            .withColumn("last_run", F.lit(run))
         )
-        with cached(increments):
-            self.table.merge(increments, lambda stored: _added(stored, increments, run))
+
+        def plus_increment(name: str) -> Column:
+            is_due = F.col("old.last_run").isNull() | (F.col("old.last_run") < run)
+            return F.zeroifnull(f"old.{name}") + F.zeroifnull(F.when(is_due, F.col(f"new.{name}")))
+
+        def added_to(stored: DataFrame) -> DataFrame:
+            both = stored.alias("old").join(increments.alias("new"), _KEYS, "full")
+            return both.select(
+                *_KEYS,
+                plus_increment("row_count").alias("row_count"),
+                *[at_six_decimals(plus_increment(name)).alias(name) for name in self.measures],
+                F.greatest("old.last_run", "new.last_run").alias("last_run"),
+            )
+
+        self.table.merge(increments, added_to)
 
     def advance(self, funnel: DataFrame, until: datetime | None = None) -> None:
         """Add the rows loaded after the previous run's cutoff, up to and including `until`.
@@ -85,17 +92,7 @@ def adset_daily_upsert(
     funnel = read_funnel(spark, data_dir)
     for cutoff in cutoffs:
         summary.advance(funnel, cutoff)
-    return summary.table.read().withColumns({m: F.col(m).cast("double") for m in MONEY_MEASURES})
-
-
-def _added(stored: DataFrame, increments: DataFrame, run: int) -> DataFrame:
-    both = stored.alias("old").join(increments.alias("new"), _KEYS, "full")
-    is_due = F.col("old.last_run").isNull() | (F.col("old.last_run") < run)
-    sums = [
-        (F.zeroifnull(f"old.{name}") + F.zeroifnull(F.when(is_due, F.col(f"new.{name}")))).alias(name)
-        for name in _SUMS
-    ]
-    return both.select(*_KEYS, *sums, F.greatest("old.last_run", "new.last_run").alias("last_run"))
+    return summary.table.read()
 
 
 def _cutoffs(log: Folder, state: str) -> list[datetime]:

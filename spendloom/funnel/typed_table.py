@@ -4,25 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import DayRange
-from spendloom.functions.numbers import failed_to_parse
-from spendloom.funnel.rows import (
-    TEXT_MEASURES,
-    lenient,
-    passes_strict_parsing,
-    read_funnel,
-    with_adset_default,
-)
+from spendloom.funnel.rows import passes_strict_parsing, with_adset_default, with_checked_numbers
+from spendloom.schemas import schema_of
 from spendloom.sinks.partitioned_table import PartitionedTable
+from spendloom.sources.tables import read_funnel
 from spendloom.workspace import new_folder
 
 
 def typed_rows(funnel: DataFrame) -> DataFrame:
     """Every row with numeric measures, its count of `junk_cells`, and whether it is `strict_ok`."""
-    numbers = {measure: lenient(measure) for measure in TEXT_MEASURES}
-    junk = [failed_to_parse(F.col(name), number).cast("int") for name, number in numbers.items()]
-    return with_adset_default(funnel).withColumns(
-        {**numbers, "junk_cells": sum(junk), "strict_ok": passes_strict_parsing()}
-    )
+    flagged = funnel.withColumn("whole_counts", passes_strict_parsing(["installs", "d7_retained"]))
+    typed = with_checked_numbers(with_adset_default(flagged))
+    strict_ok = F.col("whole_counts") & (F.col("junk_cells") == 0)
+    return typed.withColumn("strict_ok", strict_ok).drop("whole_counts")
 
 
 def funnel_typed_table(
@@ -31,6 +25,7 @@ def funnel_typed_table(
     """Write the typed table for `days`, or for all days, and return it."""
     funnel = read_funnel(spark, data_dir)
     typed = typed_rows(funnel.where(days.contains("date")) if days else funnel)
-    table = PartitionedTable(spark, output or new_folder(spark, "typed_funnel"), typed.schema)
+    path = output or new_folder(spark, "typed_funnel")
+    table = PartitionedTable(spark, path, schema_of(typed.schema))
     table.replace_days(typed)
     return table.read()

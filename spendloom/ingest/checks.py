@@ -7,7 +7,7 @@ from spendloom.errors import require_none
 from spendloom.functions.dates import DayRange
 from spendloom.ingest.payloads import ACCOUNT_DAY, is_good, validate
 from spendloom.settings import PULL_DAYS
-from spendloom.sources.tables import read_table
+from spendloom.sources.tables import read_responses, read_table
 
 
 def expected_account_days(accounts: DataFrame, days: DayRange) -> DataFrame:
@@ -50,7 +50,7 @@ def check_payloads(spark: SparkSession, data_dir: str, fail_on_rejected: bool =
     The reasons are `unreadable` (not JSON), `no_envelope` (no record list), `empty`, `bad_value` (a
     record is not an object or a measure is not a number) and `wrong_day`.
     """
-    validated = validate(read_table(spark, data_dir, "report_responses"))
+    validated = validate(read_responses(spark, data_dir))
     verdicts = validated.select("response_id", *ACCOUNT_DAY, "verdict").distinct()
     if fail_on_rejected:
         require_none(verdicts.where(~is_good()), "responses were rejected")
@@ -62,7 +62,7 @@ def check_missing_days(
 ) -> DataFrame:
     """The work list for new pulls: account-days that should have data and have none."""
     accounts = read_table(spark, data_dir, "ad_accounts")
-    missing = unloaded_account_days(accounts, read_table(spark, data_dir, "report_responses"), days)
+    missing = unloaded_account_days(accounts, read_responses(spark, data_dir), days)
     if fail_on_missing:
         require_none(missing, "account-days have no data")
     return missing

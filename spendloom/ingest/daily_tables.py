@@ -12,7 +12,7 @@ from spendloom.ingest.vendors import DIGITAL_TURBINE, FACEBOOK, IRON_SOURCE, PIN
 from spendloom.operators.ranking import latest
 from spendloom.schemas import DATE, LONG, RESPONSE_HEADER, STRING, TIMESTAMP, schema_of
 from spendloom.sinks.partitioned_table import PartitionedTable
-from spendloom.sources.tables import read_table
+from spendloom.sources.tables import read_responses, read_table
 from spendloom.workspace import cached, new_folder
 
 # Every stored row names the response it came from, so that an older pull cannot undo a newer one.
@@ -94,21 +94,21 @@ def load_facebook(
     spark: SparkSession, data_dir: str, days: DayRange | None = None, output: str | None = None
 ) -> DataFrame:
     """One row per ad and day. A response that holds another day's records is refused."""
-    return load_network(read_table(spark, data_dir, "report_responses"), FACEBOOK, days, output)
+    return load_network(read_responses(spark, data_dir), FACEBOOK, days, output)
 
 
 def load_ironsource(
     spark: SparkSession, data_dir: str, days: DayRange | None = None, output: str | None = None
 ) -> DataFrame:
     """One row per campaign, country and day, with the vendor's cents turned into dollars."""
-    return load_network(read_table(spark, data_dir, "report_responses"), IRON_SOURCE, days, output)
+    return load_network(read_responses(spark, data_dir), IRON_SOURCE, days, output)
 
 
 def load_digital_turbine(
     spark: SparkSession, data_dir: str, days: DayRange | None = None, output: str | None = None
 ) -> DataFrame:
     """One row per campaign, country and day, with the vendor's own `cpi` and `ctr` as sent."""
-    responses = read_table(spark, data_dir, "report_responses")
+    responses = read_responses(spark, data_dir)
     return load_network(responses, DIGITAL_TURBINE, days, output)
 
 
@@ -116,7 +116,7 @@ def load_pinsight(
     spark: SparkSession, data_dir: str, days: DayRange | None = None, output: str | None = None
 ) -> DataFrame:
     """Cost and conversions per day, read from display text such as `$1,234.50`."""
-    return load_network(read_table(spark, data_dir, "report_responses"), PINSIGHT, days, output)
+    return load_network(read_responses(spark, data_dir), PINSIGHT, days, output)
 
 
 def replace_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -127,5 +127,5 @@ def replace_day(spark: SparkSession, data_dir: str, output: str | None = None) -
     """
     warehouse = Warehouse.at(spark, output)
     warehouse.adopt(IRON_SOURCE, read_table(spark, data_dir, "ironsource_stored"))
-    warehouse.load(IRON_SOURCE, read_table(spark, data_dir, "report_responses"))
+    warehouse.load(IRON_SOURCE, read_responses(spark, data_dir))
     return warehouse.rows(IRON_SOURCE)

@@ -1,18 +1,17 @@
 """Parsing, validating and flattening the vendors' responses.
 
 One scan serves all networks, each body is parsed once, and no body is shuffled: only the verdict
-and the columns that the caller asks for leave the task that read it.
+and the columns that the caller asks for leave the task that read it. The expressions are SQL,
+written out from each `Vendor` description.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from spendloom.functions.numbers import failed_to_parse, parse_integer, parse_number
+from spendloom.functions.parsing import integer_from, is_junk, number_from
 from spendloom.ingest.vendors import DEFAULT_VENDORS, Field, Vendor
 from spendloom.operators.ranking import latest
 from spendloom.schemas import BOOLEAN, LONG, RESPONSE_HEADER, STRING, schema_of
@@ -30,16 +29,20 @@ BAD_VALUE = "bad_value"
 WRONG_DAY = "wrong_day"
 OK = "ok"
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
+# Spark's JSON readers stop after the first value and would overlook text behind it. So the body is
+# read as the first item of a list, and is valid only if the expected second item follows.
+_FRAMED_BODY = """concat('{"items":[', body, ',{"end_of_body":true}]}')"""
+
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'misfit'
+)"""
 
 
 def is_good() -> Column:
     """Whether a response with a verdict may be loaded."""
-    return F.col("verdict") == OK
+    return F.expr(f"verdict = '{OK}'")
 
 
 def validate(
@@ -58,16 +61,16 @@ def validate(
         keys = [f.key for f in vendor.record_fields if f.is_measure or f in wanted]
         return schema_of(**{key: STRING for key in [*keys, vendor.day_key] if key})
 
-    parsed = with_verdict(parse_bodies(responses, vendors, record_type), vendors)
+    validated = with_verdict(parse_bodies(responses, vendors, record_type), vendors)
     if columns is None:
-        return parsed.select(*RESPONSE_HEADER.names, "verdict")
+        return validated.select(*RESPONSE_HEADER.names, "verdict")
     rows = F.when(is_good(), per_vendor(vendors, lambda vendor: _rows(vendor, columns)))
-    return parsed.select(*RESPONSE_HEADER.names, "verdict", rows.alias("rows"))
+    return validated.select(*RESPONSE_HEADER.names, "verdict", rows.alias("rows"))
 
 
 def flatten(validated: DataFrame) -> DataFrame:
     """One row per element of `rows`, with its response's header and `ds` as `date`."""
-    flat = validated.select(*RESPONSE_HEADER.names, F.inline("rows"))
+    flat = validated.selectExpr(*RESPONSE_HEADER.names, "inline(rows)")
     return flat.withColumnRenamed("ds", "date")
 
 
@@ -92,24 +95,18 @@ def parse_bodies(
 ) -> DataFrame:
     """The responses of `vendors`, each parsed by its network's schema for `entries` to read.
 
-    Spark's JSON readers stop after the first value and would overlook text behind it. So the body
-    is read as the first item of a list, and is valid only if the expected second item follows.
-
     `from_json` gives up on a whole list over one item of the wrong type. The few bodies that it
     flags are read again as variants, which is slower but nulls only what does not fit.
     """
-    framed = F.concat(F.lit('{"items":['), "body", F.lit(',{"end_of_body":true}]}'))
     first_try, settled = {}, {}
     for vendor in vendors:
-        name = _parsed_name(vendor)
-        items = ArrayType(schema_of(_body_type(vendor, record_type(vendor)), end_of_body=BOOLEAN))
-        first_try[name] = F.when(
-            F.col("network") == vendor.network,
-            F.from_json(framed, schema_of(items=items, misfit=STRING), _STRICT_JSON),
-        )
-        settled[name] = F.when(F.col(name)["misfit"].isNull(), F.col(name)["items"]).otherwise(
-            F.try_variant_get(F.try_parse_json(framed), "$.items", items.simpleString())
-        )
+        parsed = _parsed(vendor)
+        body = _body_type(vendor, record_type(vendor))
+        items = ArrayType(schema_of(body, end_of_body=BOOLEAN)).simpleString()
+        by_schema = f"from_json({_FRAMED_BODY}, 'items {items}, misfit string', {_STRICT_JSON})"
+        by_variant = f"try_variant_get(try_parse_json({_FRAMED_BODY}), '$.items', '{items}')"
+        first_try[parsed] = F.expr(f"if(network = '{vendor.network}', {by_schema}, NULL)")
+        settled[parsed] = F.expr(f"if({parsed}.misfit IS NULL, {parsed}.items, {by_variant})")
     own = responses.where(F.col("network").isin([vendor.network for vendor in vendors]))
     return own.withColumns(first_try).withColumns(settled)
 
@@ -121,18 +118,15 @@ def with_verdict(parsed: DataFrame, vendors: Sequence[Vendor]) -> DataFrame:
     return parsed.withColumn("verdict", F.explode(F.array(per_vendor(vendors, _verdict))))
 
 
-def per_vendor(vendors: Sequence[Vendor], expression: Callable[[Vendor], Column]) -> Column:
-    """`expression` of the vendor that the row's `network` names."""
-    return F.coalesce(*[F.when(F.col("network") == v.network, expression(v)) for v in vendors])
-
+def per_vendor(vendors: Sequence[Vendor], sql_for: Callable[[Vendor], str]) -> Column:
+    """The SQL expression for the vendor that the row's `network` names."""
+    cases = " ".join(f"WHEN '{vendor.network}' THEN {sql_for(vendor)}" for vendor in vendors)
+    return F.expr(f"CASE network {cases} END")
 
-def entries(vendor: Vendor) -> Column:
-    """A parsed body's list of entries; null if the body is not valid JSON or has no such list."""
-    return F.when(_is_readable(vendor), _entries(vendor))
 
-
-def _parsed_name(vendor: Vendor) -> str:
-    return f"_parsed_{vendor.network}"
+def entries(vendor: Vendor) -> str:
+    """SQL for a parsed body's entries; null if it is not valid JSON or has no such list."""
+    return f"if({_is_readable(vendor)}, {_entries(vendor)}, NULL)"
 
 
 def _body_type(vendor: Vendor, record_type: DataType) -> StructType:
@@ -144,77 +138,79 @@ def _body_type(vendor: Vendor, record_type: DataType) -> StructType:
     return schema_of(**{vendor.envelope: ArrayType(element)})
 
 
-def _is_readable(vendor: Vendor) -> Column:
-    items = F.col(_parsed_name(vendor))
-    return ((F.array_size(items) == 2) & F.get(items, 1)["end_of_body"]).eqNullSafe(True)
+def _parsed(vendor: Vendor) -> str:
+    return f"_parsed_{vendor.network}"
+
 
+def _is_readable(vendor: Vendor) -> str:
+    items = _parsed(vendor)
+    return f"coalesce(array_size({items}) = 2 AND get({items}, 1).end_of_body, false)"
 
-def _envelope(vendor: Vendor) -> Column:
-    return F.get(_parsed_name(vendor), 0)[vendor.envelope]
 
+def _envelope(vendor: Vendor) -> str:
+    return f"get({_parsed(vendor)}, 0)['{vendor.envelope}']"
 
-def _entries(vendor: Vendor) -> Column:
-    envelope = _envelope(vendor)
-    return F.get(envelope, 0)[vendor.wrapped_in] if vendor.wrapped_in else envelope
 
+def _entries(vendor: Vendor) -> str:
+    envelope = _envelope(vendor)
+    return f"get({envelope}, 0)['{vendor.wrapped_in}']" if vendor.wrapped_in else envelope
 
-def _verdict(vendor: Vendor) -> Column:
-    found = _entries(vendor)
-    verdict = (
-        F.when(~_is_readable(vendor), UNREADABLE)
-        .when(_envelope(vendor).isNull(), NO_ENVELOPE)
-        .when(F.zeroifnull(F.array_size(found)) == 0, EMPTY)
-        .when(F.exists(found, lambda entry: _is_bad_entry(vendor, entry)), BAD_VALUE)
-    )
-    if vendor.day_key:
-        day = F.col("ds").cast("string")
-        is_stray = F.exists(found, lambda entry: ~entry[vendor.day_key].eqNullSafe(day))
-        verdict = verdict.when(is_stray, WRONG_DAY)
-    return verdict.otherwise(OK)
 
+def _verdict(vendor: Vendor) -> str:
+    return f"""CASE
+        WHEN NOT {_is_readable(vendor)} THEN '{UNREADABLE}'
+        WHEN {_envelope(vendor)} IS NULL THEN '{NO_ENVELOPE}'
+        WHEN coalesce(array_size({_entries(vendor)}), 0) = 0 THEN '{EMPTY}'
+        WHEN {_has_bad_value(vendor)} THEN '{BAD_VALUE}'
+        WHEN {_has_wrong_day(vendor)} THEN '{WRONG_DAY}'
+        ELSE '{OK}'
+    END"""
 
-def _is_bad_entry(vendor: Vendor, entry: Column) -> Column:
-    def is_bad_record(record: Column) -> Column:
-        measures = [field for field in vendor.record_fields if field.is_measure]
-        return reduce(or_, [_is_bad_measure(field, record) for field in measures], record.isNull())
 
+def _has_bad_value(vendor: Vendor) -> str:
+    measures = [_is_bad_measure(field) for field in vendor.record_fields if field.is_measure]
+    is_bad = "record -> " + " OR ".join(["record IS NULL", *measures])
     if vendor.records_under:
-        return entry.isNull() | F.exists(entry[vendor.records_under], is_bad_record)
-    return is_bad_record(entry)
+        is_bad = f"campaign -> campaign IS NULL OR exists({_records(vendor)}, {is_bad})"
+    return f"exists({_entries(vendor)}, {is_bad})"
 
 
-def _is_bad_measure(field: Field, record: Column) -> Column:
-    parse = parse_integer if field.data_type == LONG else parse_number
-    number = parse(_text(field, record))
-    return number.isNull() if field.required else failed_to_parse(record[field.key], number)
+def _is_bad_measure(field: Field) -> str:
+    parse = integer_from if field.data_type == LONG else number_from
+    number = parse(_text(field, "record"))
+    return f"{number} IS NULL" if field.required else is_junk(f"record['{field.key}']", number)
 
 
-def _text(field: Field, holder: Column) -> Column:
-    text = holder[field.key]
-    return F.translate(text, field.decoration, "") if field.decoration else text
+def _has_wrong_day(vendor: Vendor) -> str:
+    if not vendor.day_key:
+        return "false"
+    stated_days = f"transform({_entries(vendor)}, entry -> entry['{vendor.day_key}'])"
+    return f"array_distinct({stated_days}) <> array(string(ds))"
 
 
-def _value(field: Field, holder: Column) -> Column:
-    value = _text(field, holder).try_cast(field.data_type)
-    return value if field.units_per_dollar == 1 else value / field.units_per_dollar
+def _rows(vendor: Vendor, columns: StructType) -> str:
+    values = ", ".join(f"'{column.name}', {_value(vendor, column)}" for column in columns)
+    row = f"record -> named_struct({values})"
+    if not vendor.records_under:
+        return f"transform({_entries(vendor)}, {row})"
+    # A campaign without records still gives one row, with null measures.
+    records = f"if(array_size({_records(vendor)}) > 0, {_records(vendor)}, array(NULL))"
+    return f"flatten(transform({_entries(vendor)}, campaign -> transform({records}, {row})))"
 
 
-def _rows(vendor: Vendor, columns: StructType) -> Column:
-    def row(entry: Column, record: Column) -> Column:
-        values = []
-        for column in columns:
-            field = vendor.field_for(column.name)
-            holder = entry if field in vendor.campaign_fields else record
-            value = _value(field, holder) if field else F.lit(None).cast(column.dataType)
-            values.append(value.alias(column.name))
-        return F.struct(*values)
+def _records(vendor: Vendor) -> str:
+    return f"campaign['{vendor.records_under}']"
 
-    def campaign_rows(campaign: Column) -> Column:
-        # A campaign without records still gives one row, with null measures.
-        records = campaign[vendor.records_under]
-        padded = F.when(F.array_size(records) > 0, records).otherwise(F.array(F.lit(None)))
-        return F.transform(padded, lambda record: row(campaign, record))
 
-    if vendor.records_under:
-        return F.flatten(F.transform(_entries(vendor), campaign_rows))
-    return F.transform(_entries(vendor), lambda record: row(record, record))
+def _value(vendor: Vendor, column: StructField) -> str:
+    field, data_type = vendor.field_for(column.name), column.dataType.simpleString()
+    if field is None:
+        return f"CAST(NULL AS {data_type})"
+    holder = "campaign" if field in vendor.campaign_fields else "record"
+    value = f"try_cast({_text(field, holder)} AS {data_type})"
+    return value if field.units_per_dollar == 1 else f"{value} / {field.units_per_dollar}"
+
+
+def _text(field: Field, holder: str) -> str:
+    text = f"{holder}['{field.key}']"
+    return f"translate({text}, '{field.decoration}', '')" if field.decoration else text

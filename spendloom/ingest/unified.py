@@ -6,7 +6,7 @@ from spendloom.functions.dates import DayRange
 from spendloom.ingest.payloads import current_rows
 from spendloom.schemas import DATE, DOUBLE, LONG, STRING, schema_of
 from spendloom.sinks.partitioned_table import PartitionedTable
-from spendloom.sources.tables import read_table
+from spendloom.sources.tables import read_responses
 from spendloom.workspace import new_folder
 
 COMMON_COLUMNS = schema_of(
@@ -39,7 +39,7 @@ def unified_network_stats(
     spark: SparkSession, data_dir: str, days: DayRange | None = None, output: str | None = None
 ) -> DataFrame:
     """Write the common table for `days`, or for all days, and return it."""
-    responses = read_table(spark, data_dir, "report_responses")
+    responses = read_responses(spark, data_dir)
     path = output or new_folder(spark, "network_stats")
     table = PartitionedTable(spark, path, schema_of(_KEYS, COMMON_COLUMNS))
     table.replace_days(network_stats(responses.where(days.contains("ds")) if days else responses))

@@ -5,12 +5,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.numbers import as_doubles, ratio
-from spendloom.funnel.rows import ADSET, read_funnel
+from spendloom.functions.numbers import ratio
+from spendloom.funnel.rows import ADSET
 from spendloom.operators.joins import lookup
 from spendloom.operators.running import running_sums
 from spendloom.reports.rankings import Ranking
+from spendloom.schemas import MONEY
 from spendloom.settings import REPORT_DAY
+from spendloom.sources.tables import read_funnel
 from spendloom.workspace import materialize
 
 
@@ -23,7 +25,7 @@ def reallocate(adsets: DataFrame, floor: float = 0.5, ceiling: float = 2.0) -> D
     if not 0 <= floor <= 1 <= ceiling:
         raise ValueError("no reallocation keeps the total unless 0 <= floor <= 1 <= ceiling")
     adsets = materialize(adsets)
-    spend, value = as_doubles("spend", "predicted_value")
+    spend, value = F.col("spend"), F.col("predicted_value")
     new_spend = F.least(F.greatest(value * F.col("factor"), spend * floor), spend * ceiling)
     factors = _balancing_factors(adsets, floor, ceiling)
     return lookup(adsets, factors, ["network"]).select(
@@ -45,7 +47,8 @@ def _balancing_factors(adsets: DataFrame, floor: float, ceiling: float) -> DataF
     Between such points the network's total is a straight line, which running sums describe. The
     factor lies on the last stretch that starts at or below the old total.
     """
-    spend, value, nothing = F.col("spend"), F.col("predicted_value"), F.lit(0)
+    # As decimals, a slope that has risen and fallen by the same values is exactly 0 again.
+    spend, value, nothing = F.col("spend").cast(MONEY), F.col("predicted_value").cast(MONEY), F.lit(0)
 
     def turn(limit: float, **changes: Column) -> Column:
         named = [change.alias(name) for name, change in changes.items()]
@@ -61,7 +64,7 @@ def _balancing_factors(adsets: DataFrame, floor: float, ceiling: float) -> DataF
         ["at"],
         {"slope": F.col("slope_change"), "freed": F.col("leaves_floor"), "capped": F.col("meets_ceiling")},
     )
-    budgets = adsets.groupBy("network").agg(F.sum("spend").alias("budget"))
+    budgets = adsets.groupBy("network").agg(F.sum(spend).alias("budget"))
     held = (F.col("budget") - F.col("freed")) * floor + F.col("capped") * ceiling
     to_share = F.col("budget") - held
     solution = F.coalesce(ratio(to_share, "slope"), "at")

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.numbers import ratio
-from spendloom.funnel.rows import ADSET, CAMPAIGN, named_rows, read_funnel
+from spendloom.funnel.rows import ADSET, CAMPAIGN, named_rows
 from spendloom.operators.joins import null_safe_join
 from spendloom.settings import COHORT_TRAINING_END
+from spendloom.sources.tables import read_funnel
 from spendloom.workspace import materialize
 
 _CELL = [*ADSET, "country_code"]

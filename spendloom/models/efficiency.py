@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendloom.funnel.rows import CAMPAIGN, named_rows, read_funnel, totals
+from spendloom.funnel.rows import CAMPAIGN, named_rows, totals
 from spendloom.operators.joins import null_safe_join
+from spendloom.sources.tables import read_funnel
 from spendloom.workspace import materialize
 
 _MAX_PASSES = 1000
@@ -21,7 +22,6 @@ def fit_efficiency(funnel: DataFrame, tolerance: float = 0.009) -> DataFrame:
         named_rows(funnel.where(F.col("country_code").isNotNull()))
         .groupBy(*CAMPAIGN, "country_code")
         .agg(*totals("spend", "installs"))
-        .withColumn("spend", F.col("spend").cast("double"))
     )
     cells = materialize(sums.where((F.col("spend") > 0) & (F.col("installs") > 0)))
 

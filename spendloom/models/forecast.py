@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from spendloom.analytics.engagement import MARKET, market_days
 from spendloom.functions.numbers import ratio
-from spendloom.reports.audience import read_segments
 from spendloom.settings import AUDIENCE_TRAINING_END
+from spendloom.sources.tables import read_segments
 
 # A day counts half as much as one that is this many days more recent.
 HALF_LIFE_DAYS = 21

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.numbers import money_total, ratio, total
-from spendloom.funnel.rows import read_funnel
-from spendloom.reports.audience import read_segments, segment_day
+from spendloom.reports.audience import segment_day
 from spendloom.settings import EDITION
+from spendloom.sources.tables import read_funnel, read_segments
 from spendloom.workspace import materialize
 
 # A column whose pull on the residual is below this share of the target's length cannot help.
@@ -26,7 +26,7 @@ def fit_install_lift(funnel: DataFrame, segments: DataFrame, networks_per_pass:
     spend = (
         funnel.where(F.col("network").isNotNull())
         .groupBy("date", "network")
-        .agg(money_total("spend").cast("double").alias("spend"))
+        .agg(money_total("spend").alias("spend"))
     )
     installs = segments.groupBy(segment_day()).agg(total("installs").alias("installs"))
     network_days = materialize(spend.join(installs, "date").withColumn("day", F.unix_date("date")))
@@ -34,7 +34,7 @@ def fit_install_lift(funnel: DataFrame, segments: DataFrame, networks_per_pass:
     target = pd.Series(dict(network_days.select("day", "installs").distinct().collect()), dtype=float)
     organic, rates = _solve(network_days, target.sort_index(), networks_per_pass)
     return network_days.groupBy("network").agg(
-        money_total("spend").cast("double").alias("spend"),
+        money_total("spend").alias("spend"),
         _value_of(rates, F.col("network")).alias("installs_per_dollar"),
         F.lit(organic).alias("organic_installs"),
     )

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.metrics import COHORT_LTV_MULTIPLIER, projected_ltv
-from spendloom.funnel.rows import ADSET, named_rows, read_funnel, totals
+from spendloom.funnel.rows import ADSET, named_rows, totals
 from spendloom.reports.cohorts import MATURED_COHORTS
 from spendloom.settings import REPORT_DAY
+from spendloom.sources.tables import read_funnel
 
 _MEASURES = ["spend", "installs", "total_predicted_value"]
 
@@ -37,8 +38,8 @@ def margin_intervals(
     blocks = (
         cohorts.where(F.col("installs") > 0)
         .groupBy("network", block)
-        .agg(F.count("*").alias("cohorts"), *[F.sum(m).alias(m) for m in _MEASURES])
-        .withColumn("margin", projected_ltv(ltv_multiplier) - F.col("spend").cast("double"))
+        .agg(F.count("*").alias("cohorts"), *totals(*_MEASURES))
+        .withColumn("margin", projected_ltv(ltv_multiplier) - F.col("spend"))
         .select("network", "block", "cohorts", "margin", "installs")
     )
 

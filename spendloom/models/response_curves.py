@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.analytics.campaigns import campaign_days
-from spendloom.funnel.rows import CAMPAIGN, read_funnel
+from spendloom.funnel.rows import CAMPAIGN
+from spendloom.sources.tables import read_funnel
 
 
 def fit_response_curves(funnel: DataFrame, min_days: int = 15) -> DataFrame:

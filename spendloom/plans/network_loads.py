@@ -16,7 +16,7 @@ from spendloom.schemas import DATE, LONG, schema_of
 from spendloom.session import run_side_by_side
 from spendloom.settings import BACKFILL_DAYS, RUN_STAMP
 from spendloom.sinks.partitioned_table import PartitionedTable, distinct_days
-from spendloom.sources.tables import read_table
+from spendloom.sources.tables import read_responses
 
 # The most work, in days of one network, that a stop can undo.
 DAYS_PER_STEP = 31
@@ -82,7 +82,7 @@ def load_summary(
         F.count_if(~is_loaded & (F.col("rejected") > 0)).alias("accounts_failed"),
         F.sum("rejected").alias("responses_rejected"),
         F.sum("row_count").alias("row_count"),
-        F.sum("spend").cast("double").alias("spend"),
+        money_total("spend").alias("spend"),
     )
 
 
@@ -99,7 +99,7 @@ def daily_load_run(
     """
     day = DayRange(run_stamp.date(), run_stamp.date())
     warehouse = Warehouse.at(spark, output)
-    load_days(read_table(spark, data_dir, "report_responses"), warehouse, day, vendors)
+    load_days(read_responses(spark, data_dir), warehouse, day, vendors)
     return load_summary(warehouse, day, vendors).drop("date")
 
 
@@ -113,7 +113,7 @@ def backfill_range(
 ) -> DataFrame:
     """Load a range of days, leaving all others untouched, and describe each network's days."""
     warehouse = Warehouse.at(spark, output)
-    load_days(read_table(spark, data_dir, "report_responses"), warehouse, days, vendors, reload)
+    load_days(read_responses(spark, data_dir), warehouse, days, vendors, reload)
     return load_summary(warehouse, days, vendors).select(
         "network", "date", F.col("accounts_loaded").alias("accounts"), "row_count", "spend"
     )

@@ -66,7 +66,7 @@ class PartitionedTable:
         def combine(stored: DataFrame) -> DataFrame:
             fresh = _not_outdated(rows, stored, keys, version) if version else rows
             kept = lookup(stored, fresh.select(*keys).distinct(), keys, "anti")
-            return kept.unionByName(fresh.select(*self.schema.names))
+            return kept.unionByName(self._conformed(fresh))
 
         self.merge(rows, combine)
 
@@ -117,10 +117,12 @@ class PartitionedTable:
             return no_rows(self.spark, self.schema)
         folders = [f"{self.path}/{self.day_column}={day}" for day in sorted(days)]
         rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
-        return rows.select(*self.schema.names)
+        return rows.to(self.schema)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).to(self.schema)
+        if missing := set(self.schema.names) - set(rows.columns):
+            raise ValueError(f"rows for {self.path} lack the columns {sorted(missing)}")
+        return rows.to(self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small day one file and spreads a large day over many tasks.

@@ -28,7 +28,7 @@ _STAGING_ATTEMPTS = 3
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection setting. Tables have a `date` column, and their names are case-sensitive.
+    """A JDBC connection setting. Every table has a `date` column.
 
     Timestamps cross the connection as text, because JDBC shifts them by the JVM's time zone.
     """
@@ -54,12 +54,12 @@ class Database:
         return cls(spark, f"jdbc:derby:{folder};create=true")
 
     def has_table(self, table: str) -> bool:
-        """Whether `table` exists."""
+        """Whether `table` exists, in whatever case the database keeps its names."""
         with self._connection() as connection:
             catalog, schema = connection.getCatalog(), connection.getSchema()
-            alike = connection.getMetaData().getTables(catalog, schema, table, None)
-            while alike.next():
-                if alike.getString("TABLE_NAME") == table:
+            tables = connection.getMetaData().getTables(catalog, schema, "%", None)
+            while tables.next():
+                if tables.getString("TABLE_NAME").lower() == table.lower():
                     return True
         return False
 
@@ -68,7 +68,9 @@ class Database:
         if self.has_table(table):
             return
         staging = self._stage(rows)
-        self.transact(self._dialect().renameTable(*map(self._identifier, (staging, table))))
+        is_derby = self.url.startswith("jdbc:derby:")
+        rename = f"RENAME TABLE {staging}" if is_derby else f"ALTER TABLE {staging} RENAME"
+        self.transact(f"{rename} TO {table}")
 
     def replace_groups(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows that share `keys` with any of `rows`, or change nothing at all.
@@ -78,19 +80,19 @@ class Database:
         """
         columns = rows.columns + ([_SLICE] if self._is_sliced(table) else [])
         names = ", ".join(map(self._quoted, columns))
-        target, staging = self._quoted(table), self._quoted(self._stage(rows, indexed=keys))
-        match = " AND ".join(f"s.{key} = {target}.{key}" for key in map(self._quoted, keys))
+        staging = self._stage(rows, indexed=keys)
+        match = " AND ".join(f"s.{key} = {table}.{key}" for key in map(self._quoted, keys))
         try:
             self.transact(
-                f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {match})",
-                f"INSERT INTO {target} ({names}) SELECT {names} FROM {staging}",
+                f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {match})",
+                f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}",
             )
         finally:
             self.transact(f"DROP TABLE {staging}")
 
     def read(self, table: str, schema: StructType, days: DayRange | None = None) -> DataFrame:
         """The columns of `schema`, for `days` or all days. Other days never leave the database."""
-        reader = self._reader(self._quoted(table))
+        reader = self._reader(table)
         if self._is_sliced(table):
             reader = reader.options(partitionColumn=_SLICE, lowerBound=0, upperBound=_SLICES)
         elif span := days or self._stored_days(table):
@@ -125,22 +127,21 @@ class Database:
         dealt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(_SLICES)).cast("int")
         writer = rows.withColumns({**as_text, _SLICE: dealt}).repartition(self.connections).write
         for _ in range(_STAGING_ATTEMPTS):
-            name = f"staged_{uuid4().hex[:16]}"
-            staging = self._quoted(name)
+            staging = f"staged_{uuid4().hex[:16]}"
             writer.jdbc(self.url, staging, properties=dict(self.properties))
             if self._select(f"COUNT(*) AS n FROM {staging}").first()[0] == expected:
                 columns = ", ".join(map(self._quoted, indexed))
-                self.transact(f"CREATE INDEX {name}_ix ON {staging} ({columns})")
-                return name
+                self.transact(f"CREATE INDEX {staging}_ix ON {staging} ({columns})")
+                return staging
             self.transact(f"DROP TABLE {staging}")
         raise RuntimeError(f"repeated tasks doubled rows in all {_STAGING_ATTEMPTS} staging attempts")
 
     def _is_sliced(self, table: str) -> bool:
-        return _SLICE in self._reader(self._quoted(table)).load().columns
+        return _SLICE in self._reader(table).load().columns
 
     def _stored_days(self, table: str) -> DayRange | None:
-        day, source = self._quoted("date"), self._quoted(table)
-        first, last = self._select(f"MIN({day}) AS lo, MAX({day}) AS hi FROM {source}").first()
+        day = self._quoted("date")
+        first, last = self._select(f"MIN({day}) AS lo, MAX({day}) AS hi FROM {table}").first()
         return DayRange(first, last) if first else None
 
     def _select(self, clause: str) -> DataFrame:
@@ -150,16 +151,9 @@ class Database:
         options = {"numPartitions": self.connections, "fetchsize": 10_000, **self.properties}
         return self.spark.read.format("jdbc").options(url=self.url, dbtable=source, **options)
 
-    def _dialect(self) -> JavaObject:
-        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-
-    def _quoted(self, name: str) -> str:
-        return self._dialect().quoteIdentifier(name)
-
-    def _identifier(self, table: str) -> JavaObject:
-        jvm = self.spark._jvm
-        no_namespace = self.spark.sparkContext._gateway.new_array(jvm.java.lang.String, 0)
-        return jvm.org.apache.spark.sql.connector.catalog.Identifier.of(no_namespace, table)
+    def _quoted(self, column: str) -> str:
+        dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
+        return dialects.get(self.url).quoteIdentifier(column)
 
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:

@@ -13,7 +13,7 @@ from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor
 from spendloom.schemas import DATE, LONG, REPORT_RESPONSES, STRING, schema_of
 from spendloom.session import run_side_by_side
 from spendloom.sinks.partitioned_table import PartitionedTable
-from spendloom.sources.tables import read_table
+from spendloom.sources.tables import read_responses
 from spendloom.workspace import new_folder
 
 # The body is stored as a JSON string, so that a broken one cannot spill into the next line. The
@@ -54,7 +54,7 @@ class LandingZone:
 
 def record_counts(responses: DataFrame, vendors: Sequence[Vendor] = DEFAULT_VENDORS) -> DataFrame:
     """The length of each response's record list, unchecked; null if the body has no such list."""
-    count = per_vendor(vendors, lambda vendor: F.array_size(entries(vendor)))
+    count = per_vendor(vendors, lambda vendor: f"array_size({entries(vendor)})")
     return parse_bodies(responses, vendors).select(
         "response_id", "network", "ds", "account_key", count.cast("long").alias("record_count")
     )
@@ -63,5 +63,5 @@ def record_counts(responses: DataFrame, vendors: Sequence[Vendor] = DEFAULT_VEND
 def landed_json_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land all responses, then read the folders back and count each response's records."""
     zone = LandingZone(spark, output or new_folder(spark, "landing"))
-    zone.land(read_table(spark, data_dir, "report_responses"))
+    zone.land(read_responses(spark, data_dir))
     return record_counts(zone.read())

@@ -1,7 +1,6 @@
 """The input tables, each a Parquet file or folder at `<data_dir>/<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendloom.schemas import TABLES
@@ -10,7 +9,22 @@ from spendloom.schemas import TABLES
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of a table. No file is opened until an action needs it."""
     schema = TABLES[name]
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").select(*schema.names)
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").to(schema)
+
+
+def read_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend and outcomes of each day's installs, by ad set and country."""
+    return read_table(spark, data_dir, "funnel")
+
+
+def read_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audience figures by day, market, frequency segment and install age."""
+    return read_table(spark, data_dir, "kpi_segments")
+
+
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the vendors answered. One response covers one ad account's whole day."""
+    return read_table(spark, data_dir, "report_responses")
 
 
 def read_all_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,10 +43,9 @@ def stream_table(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream accepts a single file only as the match of a pattern, hence the braces.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}").select(*schema.names)
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}").to(schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, and so removes from plans."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
+    return spark.range(1).select().to(schema).limit(0)

@@ -24,7 +24,7 @@ from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor
 from spendloom.operators.ranking import top_k_per_group
 from spendloom.schemas import DATE, LONG, REPORT_RESPONSES, STRING, TIMESTAMP, schema_of
 from spendloom.settings import PULL_DAYS
-from spendloom.sources.tables import read_table
+from spendloom.sources.tables import read_responses, read_table
 from spendloom.workspace import materialize
 
 
@@ -133,7 +133,7 @@ def report_api_source(
     Without a `client`, the stored responses stand in for the vendors.
     """
     if client is None:
-        recorded = read_table(spark, data_dir, "report_responses")
+        recorded = read_responses(spark, data_dir)
         client = RecordedClient(recorded.where(days.contains("ds")))
     pulled = pull_reports(read_table(spark, data_dir, "ad_accounts"), client, days)
     if_good = [F.when(is_good(), F.col(name)).alias(name) for name in ("response_id", "body")]

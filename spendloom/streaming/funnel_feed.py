@@ -5,15 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.numbers import as_doubles
 from spendloom.funnel.rows import ADSET
 from spendloom.funnel.summary import AdsetSummary
-from spendloom.reports.spend_changes import SPENDS
+from spendloom.reports.spend_changes import SPENDS, day_over_day
 from spendloom.schemas import BOOLEAN, DATE, DOUBLE, FUNNEL, STRING, schema_of
 from spendloom.sinks.partitioned_table import distinct_days
 from spendloom.sources.tables import stream_table
 from spendloom.streaming.job import StreamJob
-from spendloom.workspace import cached
 
 ALERT_THRESHOLD = 100
 
@@ -45,13 +43,15 @@ class SpendAlerts(StreamJob):
     ):
         super().__init__(spark, location)
         self.threshold = threshold
-        self.summary = AdsetSummary(spark, f"{self.location}/adset_days")
+        self.summary = AdsetSummary(spark, f"{self.location}/adset_days", ["spend"])
         self.alerts = self.table("alerts", _ALERTS)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*_ALERT_KEYS, "spend")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.summary.add(batch, batch_id)
-            touched = distinct_days(batch, "date")
+        self.summary.add(batch, batch_id)
+        touched = distinct_days(batch, "date")
         due = touched | {day + timedelta(1) for day in touched}
         days = self.summary.table.read(due | {day - timedelta(1) for day in touched})
         live = self._sharp_moves(days).where(F.col("date").isin(due))
@@ -67,16 +67,9 @@ class SpendAlerts(StreamJob):
         return self.alerts.read().where(~F.col("withdrawn")).drop("withdrawn")
 
     def _sharp_moves(self, days: DataFrame) -> DataFrame:
-        today = days.select(*_ALERT_KEYS, F.col("spend").alias("spend_curr"))
-        day_before = days.select(
-            *ADSET, F.date_add("date", 1).alias("date"), F.col("spend").alias("spend_prev")
-        )
-        return (
-            today.join(day_before, _ALERT_KEYS)
-            .withColumn("spend_change", F.col("spend_curr") - F.col("spend_prev"))
-            .where(F.abs("spend_change") >= self.threshold)
-            .select(*_ALERT_KEYS, *as_doubles(*SPENDS), F.lit(False).alias("withdrawn"))
-        )
+        moves = day_over_day(days).withColumnRenamed("report_day", "date")
+        sharp = moves.where(F.abs("spend_change") >= self.threshold)
+        return sharp.withColumn("withdrawn", F.lit(False))
 
 
 def stream_funnel_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

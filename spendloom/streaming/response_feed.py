@@ -60,7 +60,7 @@ class IncrementalIngest(StreamJob):
     def result(self) -> DataFrame:
         rows = reduce(DataFrame.unionByName, map(self.warehouse.spend_rows, self.vendors))
         return rows.groupBy("network", "account_key", "date", "response_id").agg(
-            F.count("*").alias("row_count"), money_total("spend").cast("double").alias("spend")
+            F.count("*").alias("row_count"), money_total("spend").alias("spend")
         )
 
 

@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from spendloom.functions.dates import month_start
 from spendloom.functions.metrics import cost_per_install
-from spendloom.functions.numbers import as_doubles
 from spendloom.funnel.rows import totals, with_numbers
 from spendloom.reports.audience import headline_sums, segment_day
 from spendloom.schemas import DATE, DOUBLE, LONG, STRING, schema_of
@@ -52,7 +51,7 @@ class NetworkTotals(DailyTotals):
             with_numbers(stream.where(F.col("network").isNotNull()))
             .groupBy(*self.keys)
             .agg(F.count("*").alias("row_count"), *totals("spend", "installs"))
-            .select(*self.keys, "row_count", *as_doubles("spend", "installs"), cost_per_install())
+            .select("*", cost_per_install())
         )
 
 
