@@ -2,11 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import week_start
-from spendloom.functions.metrics import COHORT_LTV_MULTIPLIER, d7_retention, margin_metrics
+from spendloom.functions.metrics import (
+    COHORT_LTV_MULTIPLIER,
+    cost_per_install,
+    d7_retention,
+    margin_metrics,
+)
 from spendloom.functions.numbers import ratio, total
 from spendloom.funnel.rows import MEASURES, totals, with_numbers
 from spendloom.reports.audience import lasting_installs, segment_day
@@ -56,6 +61,38 @@ def blended_costs(funnel: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
+def price_and_mix(funnel: DataFrame) -> DataFrame:
+    """Each network's weekly `cpi` and its change since the week before, in two parts.
+
+    `price_effect` is what this week's installs cost over last week's prices of their countries.
+    `mix_effect` is the rest, which comes from buying in other countries.
+    """
+
+    def week_before(value: Column, *keys: str) -> Column:
+        in_order = Window.partitionBy(*keys).orderBy(F.unix_date("week_start"))
+        return F.max(value).over(in_order.rangeBetween(-7, -7))
+
+    known = with_numbers(funnel.where(F.col("network").isNotNull()))
+    weekly = known.withColumn("week_start", week_start("date"))
+    countries = weekly.groupBy(*_DIMENSIONS).agg(*totals("spend", "installs"))
+    old_price = week_before(cost_per_install(), "network", "country_code")
+    networks = (
+        countries.withColumn("surcharge", F.col("spend") - F.col("installs") * old_price)
+        .groupBy("week_start", "network")
+        .agg(*totals("spend", "installs", "surcharge"))
+    )
+    cpi, cpi_prev = cost_per_install(), week_before(cost_per_install(), "network")
+    price_effect = F.when(cpi_prev.isNotNull(), ratio("surcharge", "installs"))
+    return networks.select(
+        "week_start",
+        "network",
+        cpi_prev.alias("cpi_prev"),
+        cpi,
+        price_effect.alias("price_effect"),
+        (cpi - cpi_prev - price_effect).alias("mix_effect"),
+    )
+
+
 def weekly_cohort_cube(spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY) -> DataFrame:
     """Matured cohorts by week, network and country with all subtotals, for dashboards."""
     return cohort_cube(read_funnel(spark, data_dir).where(is_matured(report_day)))
@@ -65,3 +102,8 @@ def blended_acquisition_cost(spark: SparkSession, data_dir: str, edition: str =
     """The paid share of an edition's installs, and the cost of an install and of a lasting user."""
     segments = read_segments(spark, data_dir).where(F.col("edition") == edition)
     return blended_costs(read_funnel(spark, data_dir), segments)
+
+
+def cpi_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a network's cost per install moved because prices did, or its mix of countries."""
+    return price_and_mix(read_funnel(spark, data_dir))

@@ -55,6 +55,20 @@ def spending_flights(funnel: DataFrame) -> DataFrame:
     return flights.drop("flight")
 
 
+def spend_since_last_install(funnel: DataFrame) -> DataFrame:
+    """The ad sets that have spent since their `last_install_day`, which is null if they had none."""
+    daily = named_rows(funnel).groupBy(*ADSET, "date").agg(*totals("spend", "installs"))
+    install_day = F.when(F.col("installs") > 0, F.col("date"))
+    last_install_day = F.max(install_day).over(Window.partitionBy(*ADSET))
+    return (
+        daily.withColumn("last_install_day", last_install_day)
+        .where(F.col("last_install_day").isNull() | (F.col("date") > F.col("last_install_day")))
+        .groupBy(*ADSET, "last_install_day")
+        .agg(F.count_if(F.col("spend") > 0).alias("spending_days"), *totals("spend"))
+        .where(F.col("spend") > 0)
+    )
+
+
 def adset_unit_economics(
     spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY
 ) -> DataFrame:
@@ -65,3 +79,9 @@ def adset_unit_economics(
 def adset_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each ad set ran without a break, what each run cost and brought, and the pause before."""
     return spending_flights(read_funnel(spark, data_dir))
+
+
+def fruitless_spend(spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY) -> DataFrame:
+    """Ad sets that spend without bringing installs, which the worst list's install floor hides."""
+    funnel = read_funnel(spark, data_dir)
+    return spend_since_last_install(funnel.where(F.col("date") <= report_day))

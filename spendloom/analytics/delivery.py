@@ -15,6 +15,10 @@ from spendloom.sources.tables import read_responses
 # The levels of the ad hierarchy from the top, and the id that each adds.
 _LEVELS = {"account": "account_key", "campaign": "campaign_id", "adset": "adset_id", "ad": "ad_id"}
 
+_AD_COLUMNS = schema_of(
+    campaign_id=STRING, adset_id=STRING, ad_id=STRING, spend=DOUBLE, impressions=LONG, clicks=LONG
+)
+
 
 def by_country(responses: DataFrame) -> DataFrame:
     """Weekly figures per network and country, with the country's share of the network's spend."""
@@ -37,10 +41,7 @@ def by_country(responses: DataFrame) -> DataFrame:
 def by_ad_level(responses: DataFrame) -> DataFrame:
     """Delivery and cost at each level. Reach and frequency do not add up and are left out."""
     ids, measures = list(_LEVELS.values()), ["spend", "impressions", "clicks"]
-    columns = schema_of(
-        campaign_id=STRING, adset_id=STRING, ad_id=STRING, spend=DOUBLE, impressions=LONG, clicks=LONG
-    )
-    ads = current_rows(responses, columns, [FACEBOOK]).groupBy(*ids).agg(*totals(*measures))
+    ads = current_rows(responses, _AD_COLUMNS, [FACEBOOK]).groupBy(*ids).agg(*totals(*measures))
     depth = len(ids) - F.bit_count(F.grouping_id())
     levels = ads.groupingSets([ids[: n + 1] for n in range(len(ids))], *ids).agg(
         F.element_at(F.lit(list(_LEVELS)), depth).alias("level"),
@@ -58,6 +59,24 @@ def by_ad_level(responses: DataFrame) -> DataFrame:
     )
 
 
+def by_ad_age(responses: DataFrame) -> DataFrame:
+    """Each campaign's click rate by `age_weeks`, the whole weeks since an ad's first impression."""
+    campaign = ["account_key", "campaign_id"]
+    shown = current_rows(responses, _AD_COLUMNS, [FACEBOOK]).where(
+        F.col("ad_id").isNotNull() & (F.col("impressions") > 0)
+    )
+    ad_days = shown.groupBy(*campaign, "ad_id", "date").agg(*totals("impressions", "clicks"))
+    first_day = F.min("date").over(Window.partitionBy(*campaign, "ad_id"))
+    ages = (
+        ad_days.withColumn("age_weeks", F.floor(F.datediff("date", first_day) / 7))
+        .groupBy(*campaign, "age_weeks")
+        .agg(*totals("impressions", "clicks"))
+        .withColumn("ctr", ratio("clicks", "impressions"))
+    )
+    when_new = F.first("ctr").over(Window.partitionBy(*campaign).orderBy("age_weeks"))
+    return ages.withColumn("ctr_kept", ratio("ctr", when_new))
+
+
 def country_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What installs cost in each country, for the vendors that report countries."""
     return by_country(read_responses(spark, data_dir))
@@ -66,3 +85,8 @@ def country_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click rate and cost of every facebook ad, with subtotals for ad sets, campaigns and accounts."""
     return by_ad_level(read_responses(spark, data_dir))
+
+
+def ad_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of their first week's click rate a campaign's ads keep, to time fresh creatives."""
+    return by_ad_age(read_responses(spark, data_dir))

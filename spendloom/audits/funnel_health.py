@@ -1,12 +1,16 @@
-"""Funnel rows that the reports drop, double, misread or get too late."""
+"""Funnel rows that the reports drop, double, misread, split or get too late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import report_start
-from spendloom.functions.numbers import money_total, sum_where, total
-from spendloom.funnel.rows import with_checked_numbers, with_numbers
+from spendloom.functions.numbers import exact_sum, money_total, ratio, sum_where, total
+from spendloom.funnel.rows import CAMPAIGN, named_rows, totals, with_checked_numbers, with_numbers
+from spendloom.operators.joins import lookup
+from spendloom.operators.ranking import latest
+from spendloom.schemas import STRING
 from spendloom.sources.tables import read_funnel
+from spendloom.workspace import materialize
 
 
 def defect_counts(funnel: DataFrame) -> DataFrame:
@@ -41,6 +45,34 @@ def late_data(funnel: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(funnel: DataFrame) -> DataFrame:
+    """Per network, the rows and spend that arrive `days_after` their date, and the share so far."""
+    days_after = F.datediff(F.col("loaded_at").cast("date"), "date").alias("days_after")
+    delays = (
+        funnel.where(F.col("network").isNotNull())
+        .groupBy("network", days_after)
+        .agg(F.count("*").alias("row_count"), *totals("spend"))
+    )
+    network = Window.partitionBy("network")
+    arrived = exact_sum("spend", network.orderBy("days_after"))
+    return delays.withColumn("arrived_share", ratio(arrived, exact_sum("spend", network)))
+
+
+def stray_spellings(funnel: DataFrame) -> DataFrame:
+    """Names that differ from a better-funded one only in case, outer spaces or Unicode form."""
+    # Spark has no Unicode normalization. Python sees each spelling once, not each row.
+    composed = F.pandas_udf(lambda names: names.str.normalize("NFC"), STRING)
+    plain = {f"plain_{name}": F.lower(F.trim(composed(name))) for name in CAMPAIGN}
+    sums = named_rows(funnel).groupBy(*CAMPAIGN).agg(*totals("spend"))
+    spellings = materialize(sums.withColumns(plain))
+
+    usual = latest(spellings, list(plain), ["spend", *CAMPAIGN]).withColumnsRenamed(
+        {name: f"usual_{name}" for name in sums.columns}
+    )
+    is_stray = F.expr("network <> usual_network OR campaign_name <> usual_campaign_name")
+    return lookup(spellings, usual, list(plain)).where(is_stray).drop(*plain)
+
+
 def funnel_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the repeated, unnamed, unpriced and junk rows that the reports pass over in silence."""
     return defect_counts(read_funnel(spark, data_dir))
@@ -49,3 +81,13 @@ def funnel_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_late_data_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's overview was from the final figures, to find reports worth resending."""
     return late_data(read_funnel(spark, data_dir))
+
+
+def funnel_arrival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each network's spend takes to arrive, and so when a day can be trusted."""
+    return arrival_delays(read_funnel(spark, data_dir))
+
+
+def campaign_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelt names under which the reports show part of a campaign's spend as another's."""
+    return stray_spellings(read_funnel(spark, data_dir))

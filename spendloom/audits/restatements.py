@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import report_start
 from spendloom.functions.numbers import at_six_decimals, exact_sum, money_total
-from spendloom.ingest.payloads import ACCOUNT_DAY, RESPONSE_ORDER, is_good, validate
+from spendloom.ingest.payloads import ACCOUNT_DAY, RESPONSE_ORDER, current_rows, is_good, validate
+from spendloom.ingest.vendors import IRON_SOURCE
 from spendloom.operators.joins import lookup
 from spendloom.operators.running import with_previous
 from spendloom.schemas import DOUBLE, STRING, schema_of
-from spendloom.sources.tables import read_responses
+from spendloom.sources.tables import read_responses, read_table
 
 
 def changes_between_pulls(responses: DataFrame) -> DataFrame:
@@ -69,6 +70,26 @@ def freshness(responses: DataFrame) -> DataFrame:
     )
 
 
+def pending_replacements(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Rows and spend of each account-day in `fresh`, beside those of `stored` that would give way."""
+    sides = [
+        rows.select("account_key", "date", "spend", F.lit(is_fresh).alias("is_fresh"))
+        for rows, is_fresh in ((stored, False), (fresh, True))
+    ]
+    is_fresh = F.col("is_fresh")
+    return (
+        DataFrame.unionByName(*sides)
+        .groupBy("account_key", "date")
+        .agg(
+            F.count_if(~is_fresh).alias("rows_before"),
+            F.count_if(is_fresh).alias("rows_after"),
+            money_total("spend", ~is_fresh).alias("spend_before"),
+            money_total("spend", is_fresh).alias("spend_after"),
+        )
+        .where(F.col("rows_after") > 0)
+    )
+
+
 def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each repeated pull of an account's day changed."""
     return changes_between_pulls(read_responses(spark, data_dir))
@@ -79,5 +100,11 @@ def load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return freshness(read_responses(spark, data_dir))
 
 
+def replace_day_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What `replace_day` would add to and take from the stored table, without changing it."""
+    fresh = current_rows(read_responses(spark, data_dir), schema_of(spend=DOUBLE), [IRON_SOURCE])
+    return pending_replacements(read_table(spark, data_dir, "ironsource_stored"), fresh)
+
+
 def _latest_spend(counts: Column) -> Column:
     return F.max_by("spend", F.when(counts, F.struct(*RESPONSE_ORDER)))

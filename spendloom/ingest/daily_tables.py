@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from spendloom.errors import require_none
 from spendloom.functions.dates import DayRange, month_start
 from spendloom.ingest.payloads import ACCOUNT_DAY, RESPONSE_ORDER, flatten, is_good, validate
-from spendloom.ingest.vendors import DIGITAL_TURBINE, FACEBOOK, IRON_SOURCE, PINSIGHT, Vendor
+from spendloom.ingest.vendors import (
+    ADWORDS,
+    DIGITAL_TURBINE,
+    FACEBOOK,
+    IRON_SOURCE,
+    PINSIGHT,
+    Vendor,
+)
 from spendloom.operators.ranking import latest
 from spendloom.schemas import DATE, LONG, RESPONSE_HEADER, STRING, TIMESTAMP, schema_of
 from spendloom.sinks.partitioned_table import PartitionedTable
@@ -70,14 +77,14 @@ class Warehouse:
         table = self.daily_table(vendor)
         table.upsert(rows.withColumns(unknown), ["account_key", "date"], RESPONSE_ORDER)
 
-    def rows(self, vendor: Vendor) -> DataFrame:
-        """A network's whole daily table, without the lineage columns."""
-        return self.daily_table(vendor).read().select(*vendor.table_schema.names)
+    def rows(self, vendor: Vendor, days: DayRange | None = None) -> DataFrame:
+        """A network's rows of `days`, or of all days, without the lineage columns."""
+        return self.daily_table(vendor).read(days and days.days()).to(vendor.table_schema)
 
     def spend_rows(self, vendor: Vendor, days: DayRange | None = None) -> DataFrame:
         """The keys and the `spend` of a network's rows, under the same names for every network."""
         spend = F.col(vendor.field_for("spend").column).alias("spend")
-        stored = self.daily_table(vendor).read(days.days() if days else None)
+        stored = self.daily_table(vendor).read(days and days.days())
         return stored.select("network", "account_key", "date", "response_id", spend)
 
 
@@ -108,8 +115,7 @@ def load_digital_turbine(
     spark: SparkSession, data_dir: str, days: DayRange | None = None, output: str | None = None
 ) -> DataFrame:
     """One row per campaign, country and day, with the vendor's own `cpi` and `ctr` as sent."""
-    responses = read_responses(spark, data_dir)
-    return load_network(responses, DIGITAL_TURBINE, days, output)
+    return load_network(read_responses(spark, data_dir), DIGITAL_TURBINE, days, output)
 
 
 def load_pinsight(
@@ -119,6 +125,13 @@ def load_pinsight(
     return load_network(read_responses(spark, data_dir), PINSIGHT, days, output)
 
 
+def load_adwords(
+    spark: SparkSession, data_dir: str, days: DayRange | None = None, output: str | None = None
+) -> DataFrame:
+    """One row per ad group and day, with the vendor's millionths turned into dollars."""
+    return load_network(read_responses(spark, data_dir), ADWORDS, days, output)
+
+
 def replace_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take over the stored iron_source table and merge the fresh pulls into it.
 

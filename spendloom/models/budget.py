@@ -44,25 +44,26 @@ def _balancing_factors(adsets: DataFrame, floor: float, ceiling: float) -> DataF
     """Solve for each network's factor exactly, in one sweep instead of a search.
 
     As the factor rises, an ad set leaves its floor at one point and reaches its ceiling at another.
-    Between such points the network's total is a straight line, which running sums describe. The
-    factor lies on the last stretch that starts at or below the old total.
+    Between such points the network's total is a straight line: `freed` is the old spend of those
+    past their floor, `capped` of those at their ceiling, and `slope` the value of those between.
+    The factor lies on the last stretch that starts at or below the old total.
     """
     # As decimals, a slope that has risen and fallen by the same values is exactly 0 again.
-    spend, value, nothing = F.col("spend").cast(MONEY), F.col("predicted_value").cast(MONEY), F.lit(0)
+    spend, value = F.col("spend").cast(MONEY), F.col("predicted_value").cast(MONEY)
 
     def turn(limit: float, **changes: Column) -> Column:
         named = [change.alias(name) for name, change in changes.items()]
         return F.struct((ratio(spend, value) * limit).alias("at"), *named)
 
     turns = F.array(
-        turn(floor, slope_change=value, leaves_floor=spend, meets_ceiling=nothing),
-        turn(ceiling, slope_change=-value, leaves_floor=nothing, meets_ceiling=spend),
+        turn(floor, slope_change=value, freed_change=spend, capped_change=F.lit(0)),
+        turn(ceiling, slope_change=-value, freed_change=F.lit(0), capped_change=spend),
     )
     sweep = running_sums(
-        adsets.select("network", F.inline(turns)),
+        adsets.select("network", F.xxhash64(*ADSET).alias("adset"), F.inline(turns)),
         ["network"],
-        ["at"],
-        {"slope": F.col("slope_change"), "freed": F.col("leaves_floor"), "capped": F.col("meets_ceiling")},
+        ["at", "adset"],
+        {name: F.col(f"{name}_change") for name in ("slope", "freed", "capped")},
     )
     budgets = adsets.groupBy("network").agg(F.sum(spend).alias("budget"))
     held = (F.col("budget") - F.col("freed")) * floor + F.col("capped") * ceiling

@@ -1,6 +1,5 @@
 """Kinds of ad sets, by what their installs cost, how they stay and what they are worth."""
 
-import math
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -14,7 +13,8 @@ from spendloom.reports.rankings import Ranking
 from spendloom.settings import REPORT_DAY
 from spendloom.workspace import materialize
 
-_POINTS_PER_TASK = 500_000
+_MIN_TASKS = 8
+_POINTS_PER_TASK = 200_000
 
 
 def cluster_adsets(economics: DataFrame, clusters: int = 5) -> DataFrame:
@@ -29,7 +29,7 @@ def cluster_adsets(economics: DataFrame, clusters: int = 5) -> DataFrame:
     points = adsets.withColumn("point", array_to_vector(point))
     # The first centres are drawn by partition and row order. Fixing both by the data alone makes
     # the groups independent of the cluster's size and of how the input was split.
-    arranged = points.repartition(math.ceil(count / _POINTS_PER_TASK), *ADSET)
+    arranged = points.repartition(max(_MIN_TASKS, count // _POINTS_PER_TASK), *ADSET)
     kmeans = KMeans(
         featuresCol="point", predictionCol="cluster", k=clusters, seed=1, tol=0.01, maxIter=100
     )

@@ -2,7 +2,8 @@
 
 A window puts a whole group into one task. These operators cut the ordered rows into slices of even
 size, run the window inside each slice, and carry each group's state over the cuts. A cut passes
-through one group at most, so there are fewer carried rows than slices, and they can be broadcast.
+through one group at most, so there are fewer carried rows than slices. Rows that tie in the order
+share a slice, so the order should tell most rows apart.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendloom.functions.numbers import ColumnOrName
-from spendloom.operators.joins import null_safe_join
+from spendloom.operators.joins import lookup
 from spendloom.workspace import materialize
 
 _SLICE, _STEP = "_slice", "_step"
@@ -57,10 +58,8 @@ def with_previous(
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     # The cuts come from a sample, so they are written down before anything reads them twice.
-    ordered = rows.orderBy(*keys, *order)
-    return materialize(
-        ordered.withColumns({_SLICE: F.spark_partition_id(), _STEP: F.monotonically_increasing_id()})
-    )
+    numbering = {_SLICE: F.spark_partition_id(), _STEP: F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(*keys, *order).withColumns(numbering))
 
 
 def _before(keys: Sequence[str], order: str) -> WindowSpec:
@@ -71,4 +70,4 @@ def _with_carry(
     sliced: DataFrame, per_slice: DataFrame, keys: Sequence[str], carry: Column
 ) -> DataFrame:
     over_cuts = per_slice.select(_SLICE, *keys, carry.alias("_carry")).dropna(subset="_carry")
-    return null_safe_join(sliced, F.broadcast(over_cuts), [_SLICE, *keys], "left")
+    return lookup(sliced, over_cuts, [_SLICE, *keys])

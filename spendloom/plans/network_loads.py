@@ -57,16 +57,14 @@ def load_summary(
     warehouse: Warehouse, days: DayRange, vendors: Sequence[Vendor] = DEFAULT_VENDORS
 ) -> DataFrame:
     """What the warehouse holds and has refused, for every network and day, empty ones too."""
-    parts = []
+    networks = F.explode(F.lit([vendor.network for vendor in vendors])).alias("network")
+    dates = F.explode(F.sequence(F.lit(days.first), F.lit(days.last)))
+    parts = [warehouse.spark.range(1).select(networks).withColumn("date", dates)]
     for vendor in vendors:
-        rejects = warehouse.rejects(vendor).read().where(days.contains("ds"))
-        parts += [
-            warehouse.spend_rows(vendor, days).withColumn("is_row", F.lit(True)),
-            rejects.withColumnRenamed("ds", "date").withColumn("is_row", F.lit(False)),
-            warehouse.spark.range(1).select(
-                F.lit(vendor.network).alias("network"), F.explode(F.lit(days.days())).alias("date")
-            ),
-        ]
+        rejects = warehouse.rejects(vendor).read({day.replace(day=1) for day in days.days()})
+        refused = rejects.where(days.contains("ds")).withColumnRenamed("ds", "date")
+        parts.append(warehouse.spend_rows(vendor, days).withColumn("is_row", F.lit(True)))
+        parts.append(refused.withColumn("is_row", F.lit(False)))
     by_account = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         .groupBy("network", "date", "account_key")

@@ -1,7 +1,7 @@
 """A table of plain files with one folder per day, whose every write is safe to repeat."""
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 from uuid import uuid4
 
@@ -29,12 +29,12 @@ class PartitionedTable:
     schema: StructType
     day_column: str = "date"
     file_format: str = "parquet"
+    read_options: Mapping[str, str] = field(default_factory=dict)
 
     def days(self) -> set[date]:
         """The days that have a folder."""
-        prefix = f"{self.day_column}="
-        names = Folder(self.spark, self.path).names()
-        return {date.fromisoformat(name[len(prefix) :]) for name in names if name.startswith(prefix)}
+        folders = [name.partition("=") for name in Folder(self.spark, self.path).names()]
+        return {date.fromisoformat(day) for column, _, day in folders if column == self.day_column}
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of `days`, or of all days. A table that was never written is empty."""
@@ -116,8 +116,8 @@ class PartitionedTable:
         if not days:
             return no_rows(self.spark, self.schema)
         folders = [f"{self.path}/{self.day_column}={day}" for day in sorted(days)]
-        rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
-        return rows.to(self.schema)
+        reader = self.spark.read.options(basePath=self.path, **self.read_options)
+        return reader.load(folders, self.file_format, self.schema).to(self.schema)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         if missing := set(self.schema.names) - set(rows.columns):

@@ -25,6 +25,9 @@ _SLICES = 1024
 
 _STAGING_ATTEMPTS = 3
 
+# In the embedded database, parallel writers may have to wait long for each other's table locks.
+_NO_LOCK_TIMEOUT = "'derby.locks.waitTimeout', '-1'"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -51,7 +54,9 @@ class Database:
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
         folder = urlparse(new_folder(spark, "database")).path
         spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}.log")
-        return cls(spark, f"jdbc:derby:{folder};create=true")
+        embedded = cls(spark, f"jdbc:derby:{folder};create=true")
+        embedded.transact(f"CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY({_NO_LOCK_TIMEOUT})")
+        return embedded
 
     def has_table(self, table: str) -> bool:
         """Whether `table` exists, in whatever case the database keeps its names."""

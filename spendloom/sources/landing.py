@@ -20,6 +20,8 @@ from spendloom.workspace import new_folder
 # time is stored as text, since Spark's JSON format for timestamps drops the microseconds.
 _LANDED = schema_of(response_id=LONG, account_key=LONG, fetched_at=STRING, body=STRING, ds=DATE)
 
+_READ_WHOLE_BODIES = {"maxStringLen": str(2**31 - 1), "mode": "FAILFAST"}
+
 
 @dataclass(frozen=True)
 class LandingZone:
@@ -39,7 +41,8 @@ class LandingZone:
         return reduce(DataFrame.unionByName, [self._read_network(v, days) for v in self.vendors])
 
     def _folders(self, vendor: Vendor) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.root}/{vendor.network}", _LANDED, "ds", "json")
+        path = f"{self.root}/{vendor.network}"
+        return PartitionedTable(self.spark, path, _LANDED, "ds", "json", _READ_WHOLE_BODIES)
 
     def _land_network(self, vendor: Vendor, responses: DataFrame) -> None:
         own = responses.where(F.col("network") == vendor.network)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spendloom.schemas import TABLES
+from spendloom.workspace import Folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,15 +36,18 @@ def read_all_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """A table as a stream of the files that it has now or gains later."""
-    schema = TABLES[name]
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream accepts a single file only as the match of a pattern, hence the braces.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}").to(schema)
+    """A table as a stream of the files that it has now or gains later.
+
+    A backlog is worked off in batches of `files_per_batch`, so that a stop undoes only one of them.
+    """
+    schema, path = TABLES[name], f"{data_dir}/{name}.parquet"
+    if not Folder(spark, path).exists():
+        # A stream accepts a single file only as the match of a pattern, hence the braces.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path).to(schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

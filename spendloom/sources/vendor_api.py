@@ -22,7 +22,15 @@ from spendloom.ingest.payloads import (
 )
 from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor
 from spendloom.operators.ranking import top_k_per_group
-from spendloom.schemas import DATE, LONG, REPORT_RESPONSES, STRING, TIMESTAMP, schema_of
+from spendloom.schemas import (
+    DATE,
+    LONG,
+    REPORT_RESPONSES,
+    RESPONSE_HEADER,
+    STRING,
+    TIMESTAMP,
+    schema_of,
+)
 from spendloom.settings import PULL_DAYS
 from spendloom.sources.tables import read_responses, read_table
 from spendloom.workspace import materialize
@@ -91,9 +99,11 @@ class RecordedClient:
         nth = earliest.where(F.col("position") == attempt).drop("position")
         chosen = materialize(requests.join(nth, ACCOUNT_DAY, "left"))
 
-        wanted = self.responses.join(chosen.select("response_id"), "response_id", "semi")
+        # Copies go first, so that a response delivered very often cannot crowd one task of the join.
+        distinct = self.responses.dropDuplicates(RESPONSE_HEADER.names)
+        answered = distinct.join(chosen.select("response_id"), "response_id", "semi")
         unanswered = chosen.where(F.col("response_id").isNull())
-        return wanted.dropDuplicates(["response_id"]).unionByName(unanswered, True)
+        return answered.unionByName(unanswered, allowMissingColumns=True)
 
 
 def pull_reports(

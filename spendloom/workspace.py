@@ -57,12 +57,14 @@ class Folder:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether there is a folder at the path, rather than a file or nothing."""
+        return self._files.isDirectory(self._to_path(self.path))
+
     def names(self) -> set[str]:
         """The folder's direct children; none if it does not exist yet."""
-        path = self._to_path(self.path)
-        if not self._files.exists(path):
-            return set()
-        return {child.getPath().getName() for child in self._files.listStatus(path)}
+        children = self._files.listStatus(self._to_path(self.path)) if self.exists() else []
+        return {child.getPath().getName() for child in children}
 
     def mark(self, name: str) -> None:
         """Create an empty file. Having no content, it appears whole or not at all."""

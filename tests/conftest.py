@@ -38,6 +38,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": " ".join(jvm_options),
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

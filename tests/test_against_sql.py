@@ -7,14 +7,17 @@ import pytest
 import spendloom
 from spendloom.cli import find_jobs
 from spendloom.expected_sql import expected_sql
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, duck_over
 
 JOBS = find_jobs()
 STATEMENTS = {path.stem for path in Path(spendloom.__file__).parent.glob("*/sql/*.sql")}
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
 @pytest.mark.parametrize("name", sorted(JOBS.keys() & STATEMENTS))
-def test_job_returns_what_its_statement_returns(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, data_dir), expected_sql(name), data_dir)
+def test_job_returns_what_its_statement_returns(spark, awkward_tables, name):
+    assert_matches_sql(JOBS[name](spark, awkward_tables), expected_sql(name), awkward_tables)
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_the_tables_give_every_statement_rows_to_compare(awkward_tables, name):
+    assert duck_over(awkward_tables).execute(expected_sql(name)).fetchall()

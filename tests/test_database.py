@@ -9,11 +9,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import DayRange
-from spendloom.plans.database_loads import database_replace_day
-from spendloom.schemas import DATE, FUNNEL, LONG, schema_of
+from spendloom.ingest.daily_tables import Warehouse
+from spendloom.ingest.vendors import PINSIGHT
+from spendloom.plans.database_loads import database_replace_day, publish_days
+from spendloom.schemas import DATE, FUNNEL, LONG, REPORT_RESPONSES, schema_of
 from spendloom.sources.database import Database
 from tests.comparison import assert_same_rows
-from tests.rows import add_file, day, frame, funnel_row, moment, tuples
+from tests.rows import add_file, cost_body, day, frame, funnel_row, moment, response, tuples
 
 CLICKS = schema_of(account_key=LONG, date=DATE, clicks=LONG)
 KEYS = ["account_key", "date"]
@@ -87,3 +89,13 @@ def test_bulk_loading_twice_equals_loading_once(spark, database, tmp_path):
     assert sorted(tuples(table, "account_key", "clicks")) == [(1, 5), (1, 5), (2, 1)]
     rejects = spark.read.parquet(str(tmp_path / "rejected_files")).select("file_id", "reason")
     assert_same_rows(rejects, [(3, "bad_line"), (4, "wrong_day"), (5, "empty")])
+
+
+def test_publishing_copies_only_the_given_days(spark, database, tmp_path):
+    warehouse, today = Warehouse(spark, str(tmp_path)), DayRange(day(0), day(0))
+    pulls = [response(n, cost_body(f"${n}.00"), "pinsight", offset=n - 1) for n in (1, 2)]
+    warehouse.load(PINSIGHT, frame(spark, REPORT_RESPONSES, pulls))
+    for _ in range(2):
+        publish_days(warehouse, database, today, [PINSIGHT])
+    published = database.read("pinsight_daily", PINSIGHT.table_schema)
+    assert tuples(published) == [(1, day(0), "pinsight", 1.0, 1)]

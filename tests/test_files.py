@@ -21,10 +21,11 @@ from spendloom.schemas import (
     schema_of,
 )
 from spendloom.sinks.delimited import plain_decimal, read_csv, write_csv
-from spendloom.sources.landing import LandingZone
+from spendloom.sources.landing import LandingZone, record_counts
 from spendloom.sources.staged_files import parse_lines
+from spendloom.sources.tables import read_responses
 from tests.comparison import assert_same_rows
-from tests.rows import cost_body, day, frame, moment, response, tuples
+from tests.rows import add_file, cost_body, day, frame, moment, response, tuples
 
 ODD_TEXT = st.text(alphabet=" ,\"'\\\t\r\n#Né🚀\u2028", max_size=6)
 DOUBLES = st.floats(allow_nan=False, allow_infinity=False, allow_subnormal=False)
@@ -86,3 +87,11 @@ def test_landing_keeps_each_response_once_and_unchanged(spark, tmp_path):
     assert_same_rows(zone.read(), [row.values() for row in responses])
     assert zone.read(DayRange(day(0), day(5))).count() == 2
     assert (tmp_path / "pinsight" / "ds=2024-02-07").is_dir()
+
+
+def test_a_very_large_body_is_landed_and_read_whole(spark, tmp_path):
+    body = {"data": [{"cost": "$1.00", "note": "x" * 1000}] * 21_000}
+    zone = LandingZone(spark, str(tmp_path / "zone"), [PINSIGHT])
+    data = add_file(tmp_path, "report_responses", [response(1, body, "pinsight")])
+    zone.land(read_responses(spark, data))
+    assert tuples(record_counts(zone.read()), "record_count") == [(21_000,)]

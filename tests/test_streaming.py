@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spendloom.expected_sql import expected_sql
+from spendloom.schemas import FUNNEL
 from spendloom.sources.tables import stream_table
 from spendloom.streaming.funnel_feed import CleanFunnel, SpendAlerts
 from spendloom.streaming.response_feed import (
@@ -16,9 +17,9 @@ from spendloom.streaming.response_feed import (
     PayloadHealth,
     stream_failure_recovery,
 )
-from spendloom.streaming.totals import AudienceTotals, NetworkTotals
+from spendloom.streaming.totals import AudienceTotals, NetworkTotals, stream_network_totals
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.rows import Stopped, add_file, campaigns_body, day, funnel_row, response, tuples
+from tests.rows import Stopped, add_file, campaigns_body, day, frame, funnel_row, response, tuples
 
 
 @pytest.mark.parametrize(
@@ -81,3 +82,10 @@ def test_a_failure_stays_open_until_a_later_good_response_arrives(spark, tmp_pat
     assert after(response(1, good, hours=24), response(2, "", hours=25)) == [(2, None, None)]
     assert after(response(3, good, hours=25 + 1.9 / 3600)) == [(2, 3, 1)]
     assert after(response(4, good, hours=25), response(0, good, hours=25)) == [(2, 0, 0)]
+
+
+def test_a_source_stored_by_date_can_be_streamed(spark, tmp_path):
+    funnel = frame(spark, FUNNEL, [funnel_row(0, 2.0), funnel_row(0, 3.0), funnel_row(1, 4.0)])
+    funnel.write.partitionBy("date").parquet(str(tmp_path / "funnel.parquet"))
+    totals = stream_network_totals(spark, str(tmp_path))
+    assert_same_rows(totals.select("date", "spend"), [(day(0), 5.0), (day(1), 4.0)])
