@@ -93,17 +93,33 @@ def price_and_mix(funnel: DataFrame) -> DataFrame:
     )
 
 
-def weekly_cohort_cube(spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY) -> DataFrame:
-    """Matured cohorts by week, network and country with all subtotals, for dashboards."""
+def weekly_cohort_cube(
+    spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY
+) -> DataFrame:
+    """Give matured cohort metrics with every subtotal, so that a dashboard only has to filter.
+
+    One row per install week, network and country and per subset of these, over the days that have
+    matured by the report day.
+    """
     return cohort_cube(read_funnel(spark, data_dir).where(is_matured(report_day)))
 
 
-def blended_acquisition_cost(spark: SparkSession, data_dir: str, edition: str = EDITION) -> DataFrame:
-    """The paid share of an edition's installs, and the cost of an install and of a lasting user."""
+def blended_acquisition_cost(
+    spark: SparkSession, data_dir: str, edition: str = EDITION
+) -> DataFrame:
+    """Hold each day's spend against all of an edition's installs, not only the paid ones.
+
+    One row per day with spend or audience rows: the paid share, the cost per install, and the cost
+    per user who was still a medium or heavy one 27 days later.
+    """
     segments = read_segments(spark, data_dir).where(F.col("edition") == edition)
     return blended_costs(read_funnel(spark, data_dir), segments)
 
 
 def cpi_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a network's cost per install moved because prices did, or its mix of countries."""
+    """Tell whether a network's cost per install moved with prices or with its mix of countries.
+
+    One row per network and week. `price_effect` and `mix_effect` add up to the change since the
+    week before.
+    """
     return price_and_mix(read_funnel(spark, data_dir))

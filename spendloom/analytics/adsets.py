@@ -56,7 +56,7 @@ def spending_flights(funnel: DataFrame) -> DataFrame:
 
 
 def spend_since_last_install(funnel: DataFrame) -> DataFrame:
-    """The ad sets that have spent since their `last_install_day`, which is null if they had none."""
+    """The ad sets that have spent since their `last_install_day`; null if they never had one."""
     daily = named_rows(funnel).groupBy(*ADSET, "date").agg(*totals("spend", "installs"))
     install_day = F.when(F.col("installs") > 0, F.col("date"))
     last_install_day = F.max(install_day).over(Window.partitionBy(*ADSET))
@@ -72,16 +72,27 @@ def spend_since_last_install(funnel: DataFrame) -> DataFrame:
 def adset_unit_economics(
     spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY
 ) -> DataFrame:
-    """The report's metrics for every ad set, not only the top ten, over all its matured days."""
+    """Give the report's cost, retention and value metrics for every ad set, not only ten.
+
+    One row per ad set over all its days that have matured by the report day, however few installs
+    it had.
+    """
     return unit_economics(read_funnel(spark, data_dir).where(is_matured(report_day)))
 
 
 def adset_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each ad set ran without a break, what each run cost and brought, and the pause before."""
+    """Find when each ad set ran without a break, to compare its runs with one another.
+
+    One row per run of consecutive spending days, with its cost, its installs and the idle days
+    before it.
+    """
     return spending_flights(read_funnel(spark, data_dir))
 
 
 def fruitless_spend(spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY) -> DataFrame:
-    """Ad sets that spend without bringing installs, which the worst list's install floor hides."""
+    """Find ad sets that spend without bringing installs, which the worst list's floor hides.
+
+    One row per such ad set, with its spend since its last install and up to the report day.
+    """
     funnel = read_funnel(spark, data_dir)
     return spend_since_last_install(funnel.where(F.col("date") <= report_day))

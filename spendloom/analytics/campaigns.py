@@ -77,15 +77,27 @@ def concentration(funnel: DataFrame) -> DataFrame:
 
 
 def campaign_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, trailing seven-day and month-to-date spend of every campaign."""
+    """Show how fast every campaign is spending, to hold it against its budget.
+
+    One row per campaign and day with rows: that day's spend, the trailing seven days' spend and
+    cost per install, and the month to date.
+    """
     return pacing(read_funnel(spark, data_dir))
 
 
 def spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a campaign spent far more or far less than is usual for it."""
+    """Flag the days on which a campaign spent far more or far less than is usual for it.
+
+    One row per such day. Campaigns with fewer than 15 days, or whose spend hardly ever varies, are
+    not judged.
+    """
     return unusual_days(read_funnel(spark, data_dir))
 
 
 def campaign_spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How few campaigns carry most of the budget."""
+    """Show how few campaigns carry most of the budget.
+
+    One row per campaign with spend, ranked across all networks and days, with its own and the
+    running share.
+    """
     return concentration(read_funnel(spark, data_dir))

@@ -78,15 +78,26 @@ def by_ad_age(responses: DataFrame) -> DataFrame:
 
 
 def country_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What installs cost in each country, for the vendors that report countries."""
+    """Show what installs cost in each country, for the vendors that report countries.
+
+    One row per week from Monday, network and country, from each account-day's latest good response.
+    """
     return by_country(read_responses(spark, data_dir))
 
 
 def ad_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Click rate and cost of every facebook ad, with subtotals for ad sets, campaigns and accounts."""
+    """Show delivery and cost of facebook ads, with subtotals for drilling down.
+
+    One row per account, campaign, ad set and ad over all days. Ids below a row's `level` are null,
+    so only `level` tells a subtotal from a missing id.
+    """
     return by_ad_level(read_responses(spark, data_dir))
 
 
 def ad_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of their first week's click rate a campaign's ads keep, to time fresh creatives."""
+    """Show how fast a campaign's facebook ads wear out, to time fresh creatives.
+
+    One row per campaign and week of ad age. `ctr_kept` is the share of the first week's click rate
+    that is left.
+    """
     return by_ad_age(read_responses(spark, data_dir))

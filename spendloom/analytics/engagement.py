@@ -61,15 +61,25 @@ def use_per_user(segments: DataFrame) -> DataFrame:
 
 
 def mhu_install_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each market's daily installs were medium or heavy users 27 days later."""
+    """Show how many of each market's installs had become medium or heavy users 27 days later.
+
+    One row per edition, market and install day. Cohorts that are not that old yet have no rate.
+    """
     return lasting_share(read_segments(spark, data_dir))
 
 
 def market_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The growth of each market's daily active users since the same weekday a week earlier."""
+    """Compare each market's daily active users with the same weekday a week earlier.
+
+    One row per edition, market and day. `growth` is null if the earlier day has no users on record.
+    """
     return week_over_week(read_segments(spark, data_dir))
 
 
 def segment_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much light, medium and heavy users use and earn, per edition and day."""
+    """Show how much light, medium and heavy users use the app and earn.
+
+    One row per day, edition and segment, missing labels included. `stickiness` is the share of the
+    last 28 days' users who were active that day.
+    """
     return use_per_user(read_segments(spark, data_dir))

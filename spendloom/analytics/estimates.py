@@ -46,31 +46,43 @@ def cpi_quantiles(funnel: DataFrame) -> DataFrame:
         F.percentile_approx("cpi", shares, _QUANTILE_ACCURACY).alias("quantiles"),
     )
     quantiles = [F.col("quantiles")[n].alias(f"cpi_p{p}") for n, p in enumerate(_PERCENTILES)]
-    return weekly.where(F.col("row_count") > 0).select("network", "week_start", "row_count", *quantiles)
+    return weekly.where(F.col("row_count") > 0).select("*", *quantiles).drop("quantiles")
 
 
 def heavy_campaigns(funnel: DataFrame, min_share: float = 0.002, error: float = 0.001) -> DataFrame:
     """All names with `min_share` of the positive spend, and none more than `error` short of it.
 
     Each task sums its own rows per name, which is cheaper than keeping a heavy-hitter sketch in
-    Python. So the error is only that of adding doubles, and the cut lies midway in the allowed band.
+    Python. So the error is only that of adding doubles, and the cut lies midway in the band.
     """
     paid = funnel.where(F.col("campaign_name").isNotNull() & (F.col("spend") > 0))
     names = paid.groupBy("campaign_name").agg(F.sum("spend").alias("spend_estimate"))
     with_total = names.withColumn("total_spend", names.agg(F.sum("spend_estimate")).scalar())
-    return with_total.where(F.col("spend_estimate") >= F.col("total_spend") * (min_share - error / 2))
+    cut = F.col("total_spend") * (min_share - error / 2)
+    return with_total.where(F.col("spend_estimate") >= cut)
 
 
 def approx_active_adsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different ad sets each network ran on each day and in its trailing 28 days."""
+    """Estimate how many different ad sets each network runs, to see how widely it is tested.
+
+    One row per network and date, for that day and for the 28 days up to it, to within a few
+    percent.
+    """
     return active_adsets(read_funnel(spark, data_dir))
 
 
 def approx_cpi_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of cost per install, which the report's averages hide."""
+    """Estimate the spread of cost per install, which the report's averages hide.
+
+    One row per network and week. Every funnel row with spend and installs weighs the same.
+    """
     return cpi_quantiles(read_funnel(spark, data_dir))
 
 
 def approx_heavy_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The campaign names that take 0.2% or more of all spend."""
+    """Find the campaign names that take 0.2% or more of all spend.
+
+    One row per name, across networks and days. Names a little below the line may be included, but
+    none below 0.1%.
+    """
     return heavy_campaigns(read_funnel(spark, data_dir))

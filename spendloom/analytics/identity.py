@@ -60,12 +60,18 @@ def families(stats: DataFrame) -> DataFrame:
 
 
 def campaign_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which each campaign carried each of its names."""
+    """Show which name each campaign carried when, since a rename splits it in the reports.
+
+    One row per campaign id and period. `valid_to` is exclusive, and null for the current name.
+    """
     responses = read_responses(spark, data_dir)
     return name_periods(network_stats(responses, "campaign_id", "campaign_name"))
 
 
 def campaign_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Renamed and relaunched campaigns as families, so that their spend can be reported together."""
+    """Link renamed and relaunched campaigns, so that their spend can be reported together.
+
+    One row per network and campaign id, with the id, size and spend of its family.
+    """
     responses = read_responses(spark, data_dir)
     return families(network_stats(responses, "campaign_id", "campaign_name", "spend"))

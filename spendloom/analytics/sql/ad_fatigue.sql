@@ -1,5 +1,6 @@
 WITH shown AS (
-    SELECT *, (date - min(date) OVER (PARTITION BY account_key, campaign_id, ad_id)) // 7 AS age_weeks
+    SELECT *,
+           (date - min(date) OVER (PARTITION BY account_key, campaign_id, ad_id)) // 7 AS age_weeks
     FROM ${load_facebook}
     WHERE ad_id IS NOT NULL AND impressions > 0
 ), ages AS (

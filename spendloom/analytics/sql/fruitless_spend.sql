@@ -1,4 +1,6 @@
-WITH days AS ${adset_days}, last_installs AS (
+WITH days AS (
+    SELECT * FROM ${adset_days} WHERE date <= DATE '2024-02-07'
+), last_installs AS (
     SELECT network, campaign_name, adset_name, max(date) FILTER (n_installs > 0) AS last_install_day
     FROM days
     GROUP BY ALL

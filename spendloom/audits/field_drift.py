@@ -44,7 +44,11 @@ def field_census(responses: DataFrame, vendors: Sequence[Vendor] = DEFAULT_VENDO
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field that the vendors have sent, with its first and last day and if it is declared."""
+    """Find the fields that vendors start or stop sending, which a load would not notice.
+
+    One row per network and record field of good responses: how often it came, how often as null,
+    its first and last day, and whether the load knows it.
+    """
     return field_census(read_responses(spark, data_dir))
 
 

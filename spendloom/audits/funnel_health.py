@@ -74,20 +74,32 @@ def stray_spellings(funnel: DataFrame) -> DataFrame:
 
 
 def funnel_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the repeated, unnamed, unpriced and junk rows that the reports pass over in silence."""
+    """Count the repeated, unnamed, unpriced and junk rows that the reports pass over in silence.
+
+    One row per date and network. A missing network counts as one more network.
+    """
     return defect_counts(read_funnel(spark, data_dir))
 
 
 def report_late_data_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each day's overview was from the final figures, to find reports worth resending."""
+    """Compare what each day's overview saw with the final figures, to find reports to resend.
+
+    One row per date and network. A funnel row is late if it arrived after 12:30 on the next day.
+    """
     return late_data(read_funnel(spark, data_dir))
 
 
 def funnel_arrival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days each network's spend takes to arrive, and so when a day can be trusted."""
+    """Show how long each network's spend takes to arrive, and so when a day can be trusted.
+
+    One row per network and delay in days, with the share of all its spend that is in by then.
+    """
     return arrival_delays(read_funnel(spark, data_dir))
 
 
 def campaign_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The misspelt names under which the reports show part of a campaign's spend as another's."""
+    """Find the misspelt names under which part of a campaign's spend shows as another's.
+
+    One row per stray spelling, with the best-funded spelling that it probably stands for.
+    """
     return stray_spellings(read_funnel(spark, data_dir))

@@ -28,7 +28,9 @@ def changes_between_pulls(responses: DataFrame) -> DataFrame:
     paired = with_previous(good, ACCOUNT_DAY, RESPONSE_ORDER, F.col("rows"), "rows_before")
 
     both_sides = paired.where(F.col("rows_before").isNotNull()).select(
-        *ACCOUNT_DAY, "response_id", F.posexplode(F.array("rows_before", "rows")).alias("side", "rows")
+        *ACCOUNT_DAY,
+        "response_id",
+        F.posexplode(F.array("rows_before", "rows")).alias("side", "rows"),
     )
     before, after = [F.when(F.col("side") == side, F.zeroifnull("spend")) for side in (0, 1)]
     campaigns = (
@@ -52,14 +54,15 @@ def changes_between_pulls(responses: DataFrame) -> DataFrame:
 
 
 def freshness(responses: DataFrame) -> DataFrame:
-    """Per network and day, the accounts loaded before, after and never, and the spend then and now."""
+    """Per network and day, the accounts loaded in time, late and never, and their spend."""
     spend = F.aggregate(
         "rows", F.lit(0.0), lambda so_far, row: at_six_decimals(so_far + F.zeroifnull(row["spend"]))
     )
     validated = validate(responses, columns=schema_of(spend=DOUBLE)).withColumn("spend", spend)
     in_time = F.col("fetched_at") <= report_start("ds")
     accounts = validated.groupBy(*ACCOUNT_DAY).agg(
-        _latest_spend(is_good() & in_time).alias("at_report"), _latest_spend(is_good()).alias("final")
+        _latest_spend(is_good() & in_time).alias("at_report"),
+        _latest_spend(is_good()).alias("final"),
     )
     return accounts.groupBy("network", "ds").agg(
         F.count("at_report").alias("on_time"),
@@ -71,7 +74,7 @@ def freshness(responses: DataFrame) -> DataFrame:
 
 
 def pending_replacements(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Rows and spend of each account-day in `fresh`, beside those of `stored` that would give way."""
+    """Rows and spend of each account-day in `fresh`, beside the `stored` ones that it replaces."""
     sides = [
         rows.select("account_key", "date", "spend", F.lit(is_fresh).alias("is_fresh"))
         for rows, is_fresh in ((stored, False), (fresh, True))
@@ -91,17 +94,27 @@ def pending_replacements(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each repeated pull of an account's day changed."""
+    """Show what each repeated pull of an account's day changed, to question a vendor's bill.
+
+    One row per good response and campaign whose spend differs from the good response before it.
+    """
     return changes_between_pulls(read_responses(spark, data_dir))
 
 
 def load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each day's data was in place when its report started, and what came after."""
+    """Measure how much of a day's vendor data was in place when its report started.
+
+    One row per network and day: the accounts that were on time, late or never loaded, and the spend
+    at 12:30 on the next day beside the final spend.
+    """
     return freshness(read_responses(spark, data_dir))
 
 
 def replace_day_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What `replace_day` would add to and take from the stored table, without changing it."""
+    """Show what `replace_day` would do to the stored table, without changing it.
+
+    One row per account-day that would be written, with its rows and spend before and after.
+    """
     fresh = current_rows(read_responses(spark, data_dir), schema_of(spend=DOUBLE), [IRON_SOURCE])
     return pending_replacements(read_table(spark, data_dir, "ironsource_stored"), fresh)
 

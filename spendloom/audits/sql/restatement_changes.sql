@@ -9,7 +9,9 @@ WITH campaigns AS (
 ), before AS (
     SELECT network, account_key, ds, later.response_id, campaign_id, money
     FROM campaigns
-    JOIN (SELECT DISTINCT network, account_key, ds, response_id, pull - 1 AS pull FROM campaigns) later
+    JOIN (
+        SELECT DISTINCT network, account_key, ds, response_id, pull - 1 AS pull FROM campaigns
+    ) later
     USING (network, account_key, ds, pull)
 )
 SELECT coalesce(a.network, b.network) AS network,

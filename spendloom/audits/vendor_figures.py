@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendloom.functions.numbers import at_six_decimals, exact_sum, ratio
 from spendloom.ingest.payloads import current_rows
 from spendloom.ingest.unified import network_stats
-from spendloom.ingest.vendors import DEFAULT_VENDORS, DIGITAL_TURBINE
+from spendloom.ingest.vendors import DEFAULT_VENDORS, DIGITAL_TURBINE, belongs_to
 from spendloom.schemas import DOUBLE, LONG, STRING, schema_of
 from spendloom.sources.tables import read_funnel, read_responses
 
@@ -37,7 +37,7 @@ def reconciliation(stats: DataFrame, funnel: DataFrame) -> DataFrame:
 
 
 def stated_cpi_errors(rows: DataFrame) -> DataFrame:
-    """Per account and campaign, the rows whose `cpi` is missing or over a cent from the true one."""
+    """Per account and campaign, the rows whose `cpi` is missing or more than a cent off."""
     installs = F.col("installs")
     # Multiplying instead of dividing keeps the test exact, so a gap of just one cent passes.
     implied_spend = F.col("cpi").try_cast("decimal(17,9)") * installs
@@ -56,14 +56,20 @@ def stated_cpi_errors(rows: DataFrame) -> DataFrame:
 
 
 def reconcile_funnel_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the funnel's spend differs from what the vendors reported."""
+    """Find where the funnel's spend differs from what the vendors billed.
+
+    One row per date, network and campaign name on either side. The `status` is `match`, `differs`,
+    `vendor_only` or `funnel_only`.
+    """
     stats = network_stats(read_responses(spark, data_dir), "campaign_name", "spend")
-    is_pulled = F.col("network").isin([vendor.network for vendor in DEFAULT_VENDORS])
-    return reconciliation(stats, read_funnel(spark, data_dir).where(is_pulled))
+    return reconciliation(stats, read_funnel(spark, data_dir).where(belongs_to(DEFAULT_VENDORS)))
 
 
 def vendor_cpi_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the cost per install that digital_turbine states, which its load passes on unchecked."""
+    """Check the cost per install that digital_turbine states and its load passes on as sent.
+
+    One row per account and campaign: how many rows lack it or misstate it, and the true figure.
+    """
     columns = schema_of(campaign_id=STRING, spend=DOUBLE, installs=LONG, cpi=DOUBLE)
     responses = read_responses(spark, data_dir)
     return stated_cpi_errors(current_rows(responses, columns, [DIGITAL_TURBINE]))

@@ -6,6 +6,7 @@ become options, and its docstring becomes its help.
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -17,6 +18,7 @@ import spendloom
 from spendloom.functions.dates import DayRange
 from spendloom.ingest.vendors import VENDORS, Vendor
 from spendloom.session import build_session
+from spendloom.sources.vendor_api import LiveClient
 
 Job = Callable[..., DataFrame]
 
@@ -34,12 +36,12 @@ def network(name: str) -> Vendor:
     return VENDORS[name]
 
 
-# Options that say when. The library has fixed defaults for them, which a scheduled run must not get.
+# Options that say when. They are required, since the library's fixed defaults suit no real run.
 _DATED_OPTIONS = {
     "report_day": {"type": date.fromisoformat, "metavar": "DAY", "help": "the day reported on"},
     "run_stamp": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "its day is loaded"},
     "days": {"type": day_range, "metavar": "FIRST..LAST", "help": "both days are included"},
-    "training_end": {"type": date.fromisoformat, "metavar": "DAY", "help": "last day to learn from"},
+    "training_end": {"type": date.fromisoformat, "metavar": "DAY", "help": "learn up to this day"},
     "cutoffs": {
         "type": datetime.fromisoformat,
         "nargs": "+",
@@ -50,14 +52,21 @@ _DATED_OPTIONS = {
 
 _OPTIONS = {
     **_DATED_OPTIONS,
-    "output": {"metavar": "PATH", "help": "where the job keeps its tables; a new folder by default"},
-    "vendors": {"type": network, "nargs": "+", "metavar": "NETWORK", "help": "the networks to load"},
+    "output": {"metavar": "PATH", "help": "where the job keeps its tables, or else a new folder"},
+    "vendors": {"type": network, "nargs": "+", "metavar": "NETWORK", "help": "networks to load"},
+    "client": {"type": LiveClient.from_file, "metavar": "TOML", "help": "the vendors' endpoints"},
+    "every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '5 minutes', say"},
     "edition": {"help": "the app edition"},
-    "network_pattern": {"metavar": "TEXT", "help": "leave networks with this text out of the export"},
-    "blocked_campaigns": {"nargs": "*", "metavar": "NAME", "help": "leave these out of the export"},
+    "ratio_edition": {"metavar": "EDITION", "help": "divide revenue by this edition's users"},
+    "network_pattern": {"metavar": "TEXT", "help": "do not export networks with this text"},
+    "blocked_campaigns": {"nargs": "*", "metavar": "NAME", "help": "do not export these campaigns"},
     "table": {"help": "the database table"},
-    "threshold": {"type": float, "metavar": "DOLLARS", "help": "the smallest move that is an alert"},
+    "threshold": {"type": float, "metavar": "DOLLARS", "help": "the smallest move to alert on"},
+    "weeks": {"type": int, "help": "how many weeks to replay"},
+    "align_cohort": {"action": "store_true", "help": "follow cohorts beyond the report's days"},
     "reload": {"action": "store_true", "help": "also load the days that are already finished"},
+    "stage": {"action": "store_true", "help": "also write the days as bulk-load files"},
+    "publish": {"action": "store_true", "help": "also copy the days to the database"},
     "fail_on_rejected": {"action": "store_true", "help": "fail on any rejected input"},
     "fail_on_missing": {"action": "store_true", "help": "fail on any missing account-day"},
 }
@@ -102,6 +111,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then save its result as Parquet or show its first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, data_dir, save = [options.pop(name) for name in ("job", "data", "save")]
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(spendloom.__name__).setLevel(logging.INFO)
     result = job(build_session(), data_dir, **options)
     if save:
         result.write.parquet(save)

@@ -7,6 +7,10 @@ class RejectedInputError(ValueError):
     """A job was told to accept no bad input, and found some."""
 
 
+class UnfinishedWriteError(RuntimeError):
+    """A table may lack days, because a rewrite of it is under way or was stopped."""
+
+
 def require_none(rejected: DataFrame, what: str) -> None:
     """Raise `RejectedInputError`, with a count and one example, unless `rejected` is empty."""
     example = rejected.first()

@@ -44,6 +44,11 @@ class Lookback:
         """The days that the report of `report_day` looks at."""
         return DayRange(report_day - timedelta(self.oldest), report_day - timedelta(self.newest))
 
+    def following(self) -> "Lookback":
+        """As many days again, directly after these. They may lie after the report day."""
+        length = self.oldest - self.newest + 1
+        return Lookback(self.oldest - length, self.newest - length)
+
     def report_days(self, day: ColumnOrName) -> Column:
         """The array of report days that look at `day`."""
         return F.array(*[F.date_add(day, n) for n in range(self.newest, self.oldest + 1)])

@@ -23,13 +23,14 @@ def finite(number: ColumnOrName) -> Column:
 def exact_sum(amount: ColumnOrName, window: WindowSpec | None = None) -> Column:
     """The sum of amounts taken at six decimals, over a group or a `window`; null without any.
 
-    Whole units and millionths are added as two 64-bit integers, so no order of adding changes the
-    result. That is as exact as casting each row to a decimal, and several times faster. The double
-    that comes out holds all six decimals up to billions, so such sums can be compared and summed.
+    Units and millionths are added apart, as whole numbers, so no order of adding changes the
+    result. That is as exact as casting each row to a decimal, several times faster, and an absurd
+    amount cannot overflow it. The double that comes out holds all six decimals up to billions, so
+    such sums can be compared and summed.
     """
     amount = as_column(amount)
-    whole = amount.cast("long")
-    fraction = ((amount - whole) * _MILLION + F.signum(amount) * 0.5).cast("long")
+    sign, whole = F.signum(amount), F.rint(amount)
+    fraction = F.floor((amount - whole) * sign * _MILLION + 0.5) * F.floor(sign)
     units, millionths = [F.sum(n).over(window) if window else F.sum(n) for n in (whole, fraction)]
     return (units * _MILLION + millionths) / _MILLION
 
@@ -61,8 +62,8 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
 
 def decimal_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """`ratio` as a decimal of 14 places, for rounding: a double cannot tell an exact half."""
-    operand = "decimal(24,6)"
-    return F.try_divide(as_column(numerator).cast(operand), as_column(denominator).cast(operand))
+    operands = [as_column(side).try_cast("decimal(24,6)") for side in (numerator, denominator)]
+    return F.try_divide(*operands)
 
 
 def nearest_integer(number: Column) -> Column:

@@ -8,12 +8,12 @@ a large expression reaches the JVM in one call.
 
 def number_from(text: str) -> str:
     """SQL for a finite decimal number with optional sign and exponent, as a double."""
-    number = f"try_cast({text} AS DOUBLE)"
-    # Only an exponent or some 300 digits can overflow, so plain numbers skip the second cast.
-    return rf"""CASE
-        WHEN {text} RLIKE r'\A[0-9.+-]{{1,300}}\z' THEN {number}
-        WHEN {text} RLIKE r'\A[0-9.eE+-]+\z' AND abs({number}) < double('inf') THEN {number}
-    END"""
+    # White space, suffixes and words show at the ends. Testing those takes half a pattern's time.
+    has_plain_ends = f"{text} >= '+' AND right({text}, 1) BETWEEN '.' AND '9'"
+    is_hexadecimal = f"(contains({text}, 'x') OR contains({text}, 'X'))"
+    # The remainder by infinity keeps a finite number and turns one that overflowed into NaN.
+    number = f"nanvl(try_cast({text} AS DOUBLE) % double('inf'), NULL)"
+    return f"if({has_plain_ends} AND NOT {is_hexadecimal}, {number}, NULL)"
 
 
 def integer_from(text: str) -> str:

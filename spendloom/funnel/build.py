@@ -9,7 +9,7 @@ from spendloom.functions.dates import DayRange
 from spendloom.functions.numbers import exact_sum
 from spendloom.funnel.rows import TEXT_MEASURES, with_numbers
 from spendloom.ingest.payloads import current_rows
-from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor
+from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor, belongs_to
 from spendloom.schemas import DOUBLE, FUNNEL, LONG, MONEY, STRING, schema_of
 from spendloom.sinks.partitioned_table import PartitionedTable
 from spendloom.sources.tables import read_funnel, read_responses
@@ -73,15 +73,16 @@ def build_funnel(
 
 def _at_vendor_grain(attribution: DataFrame, vendors: Sequence[Vendor]) -> DataFrame:
     """Blank the details by which a network's spend is not broken down."""
-    network = F.col("network")
     details = {
-        name: F.when(network.isin([v.network for v in vendors if v.field_for(name)]), F.col(name))
+        name: F.when(belongs_to([v for v in vendors if v.field_for(name)]), F.col(name))
         for name in _DETAILS
     }
-    own = attribution.where(network.isin([vendor.network for vendor in vendors]))
+    own = attribution.where(belongs_to(vendors))
     return own.withColumns(details).select(*[name for name in FUNNEL.names if name != "spend"])
 
 
 def _as_text(measure: str) -> Column:
     """Without exponent or trailing zeros, so that a whole count passes strict parsing."""
-    return F.regexp_replace(F.col(measure).cast(MONEY).cast("string"), r"\.?0*$", "")
+    number = F.col(measure)
+    plain = F.regexp_replace(number.try_cast(MONEY).cast("string"), r"\.?0*$", "")
+    return F.coalesce(plain, number.cast("string"))

@@ -20,6 +20,7 @@ NO_ADSET = "-"
 TEXT_MEASURES = ["installs", "d7_retained", "total_predicted_value"]
 MEASURES = ["spend", *TEXT_MEASURES]
 MONEY_MEASURES = ["spend", "total_predicted_value"]
+MARGIN_MEASURES = ["spend", "installs", "total_predicted_value"]
 
 
 def lenient(measure: str) -> str:

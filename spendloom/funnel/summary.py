@@ -87,7 +87,11 @@ def adset_daily_upsert(
     cutoffs: Sequence[datetime | None] = SUMMARY_CUTOFFS,
     output: str | None = None,
 ) -> DataFrame:
-    """Advance the summary to each cutoff in turn and return it. Late rows reach their own date."""
+    """Keep a daily ad set summary current without summing the whole funnel again.
+
+    Each cutoff is one run, which adds the rows loaded since the run before. Late rows reach their
+    own date, and repeating a run counts nothing twice. The summary comes back.
+    """
     summary = AdsetSummary(spark, output or new_folder(spark, "adset_summary"))
     funnel = read_funnel(spark, data_dir)
     for cutoff in cutoffs:

@@ -22,7 +22,11 @@ def typed_rows(funnel: DataFrame) -> DataFrame:
 def funnel_typed_table(
     spark: SparkSession, data_dir: str, days: DayRange | None = None, output: str | None = None
 ) -> DataFrame:
-    """Write the typed table for `days`, or for all days, and return it."""
+    """Store the funnel by date with its text measures as numbers, and return that table.
+
+    Every row is kept, and junk becomes null. A run replaces `days`, or all days that the funnel
+    has.
+    """
     funnel = read_funnel(spark, data_dir)
     typed = typed_rows(funnel.where(days.contains("date")) if days else funnel)
     path = output or new_folder(spark, "typed_funnel")

@@ -1,11 +1,14 @@
 """What a load would refuse, and what has to be pulled again. Neither check changes a table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.errors import require_none
 from spendloom.functions.dates import DayRange
 from spendloom.ingest.payloads import ACCOUNT_DAY, is_good, validate
+from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor, belongs_to
 from spendloom.settings import PULL_DAYS
 from spendloom.sources.tables import read_responses, read_table
 
@@ -19,10 +22,15 @@ def expected_account_days(accounts: DataFrame, days: DayRange) -> DataFrame:
     )
 
 
-def unloaded_account_days(accounts: DataFrame, responses: DataFrame, days: DayRange) -> DataFrame:
+def unloaded_account_days(
+    accounts: DataFrame,
+    responses: DataFrame,
+    days: DayRange,
+    vendors: Sequence[Vendor] = DEFAULT_VENDORS,
+) -> DataFrame:
     """The expected account-days without a good response, and whether any answer came at all."""
     answers = (
-        validate(responses.where(days.contains("ds")))
+        validate(responses.where(days.contains("ds")), vendors)
         .groupBy(*ACCOUNT_DAY)
         .agg(
             F.bool_or(is_good()).alias("loaded"),
@@ -32,7 +40,7 @@ def unloaded_account_days(accounts: DataFrame, responses: DataFrame, days: DayRa
     )
     reason = F.when(F.col("responses").isNull(), "no_response").otherwise("rejected")
     return (
-        expected_account_days(accounts, days)
+        expected_account_days(accounts.where(belongs_to(vendors)), days)
         .join(answers, ACCOUNT_DAY, "left")
         .where(~F.col("loaded").eqNullSafe(True))
         .select(
@@ -60,7 +68,11 @@ def check_payloads(spark: SparkSession, data_dir: str, fail_on_rejected: bool =
 def check_missing_days(
     spark: SparkSession, data_dir: str, days: DayRange = PULL_DAYS, fail_on_missing: bool = False
 ) -> DataFrame:
-    """The work list for new pulls: account-days that should have data and have none."""
+    """List the account-days that should have data and have none, as the work list for pulls.
+
+    An account is expected on each of `days` on which it is open. The `reason` is `no_response`, or
+    `rejected` if every answer was bad.
+    """
     accounts = read_table(spark, data_dir, "ad_accounts")
     missing = unloaded_account_days(accounts, read_responses(spark, data_dir), days)
     if fail_on_missing:

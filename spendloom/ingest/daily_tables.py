@@ -1,6 +1,7 @@
 """One typed table per network, stored by date, in which a new pull replaces its account's day."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from spendloom.ingest.vendors import (
 )
 from spendloom.operators.ranking import latest
 from spendloom.schemas import DATE, LONG, RESPONSE_HEADER, STRING, TIMESTAMP, schema_of
+from spendloom.session import run_side_by_side
 from spendloom.sinks.partitioned_table import PartitionedTable
 from spendloom.sources.tables import read_responses, read_table
 from spendloom.workspace import cached, new_folder
@@ -65,17 +67,19 @@ class Warehouse:
                 *RESPONSE_HEADER.names, F.col("verdict").alias("reason")
             )
             by_month = refused.withColumn("month", month_start("ds"))
-            self.rejects(vendor).append_new(by_month, ["response_id"])
+            record = partial(self.rejects(vendor).append_new, by_month, ["response_id"])
+            store = partial(self._store, vendor, flatten(settled.where(is_good())))
             if fail_on_rejected:
+                record()
                 require_none(refused, f"{vendor.network} responses were rejected")
-            rows = flatten(settled.where(is_good()))
-            self.daily_table(vendor).upsert(rows, ["account_key", "date"], RESPONSE_ORDER)
+                store()
+            else:
+                run_side_by_side(self.spark, {"rejects": record, "daily table": store})
 
     def adopt(self, vendor: Vendor, rows: DataFrame) -> None:
         """Take over rows that were loaded elsewhere. They count as older than any response."""
         unknown = {field.name: F.lit(None).cast(field.dataType) for field in _LINEAGE}
-        table = self.daily_table(vendor)
-        table.upsert(rows.withColumns(unknown), ["account_key", "date"], RESPONSE_ORDER)
+        self._store(vendor, rows.withColumns(unknown))
 
     def rows(self, vendor: Vendor, days: DayRange | None = None) -> DataFrame:
         """A network's rows of `days`, or of all days, without the lineage columns."""
@@ -87,49 +91,106 @@ class Warehouse:
         stored = self.daily_table(vendor).read(days and days.days())
         return stored.select("network", "account_key", "date", "response_id", spend)
 
+    def refusals(self, vendor: Vendor, days: DayRange) -> DataFrame:
+        """A network's refused responses on `days`, with `ds` as `date`."""
+        stored = self.rejects(vendor).read({day.replace(day=1) for day in days.days()})
+        return stored.where(days.contains("ds")).withColumnRenamed("ds", "date").drop("month")
+
+    def _store(self, vendor: Vendor, rows: DataFrame) -> None:
+        self.daily_table(vendor).upsert(rows, ["account_key", "date"], RESPONSE_ORDER)
+
 
 def load_network(
-    responses: DataFrame, vendor: Vendor, days: DayRange | None = None, output: str | None = None
+    responses: DataFrame,
+    vendor: Vendor,
+    days: DayRange | None = None,
+    output: str | None = None,
+    fail_on_rejected: bool = False,
 ) -> DataFrame:
     """Load a network's responses for `days`, or for all days, and return its whole daily table."""
     warehouse = Warehouse.at(responses.sparkSession, output)
-    warehouse.load(vendor, responses.where(days.contains("ds")) if days else responses)
+    chosen = responses.where(days.contains("ds")) if days else responses
+    warehouse.load(vendor, chosen, fail_on_rejected)
     return warehouse.rows(vendor)
 
 
 def load_facebook(
-    spark: SparkSession, data_dir: str, days: DayRange | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    days: DayRange | None = None,
+    output: str | None = None,
+    fail_on_rejected: bool = False,
 ) -> DataFrame:
-    """One row per ad and day. A response that holds another day's records is refused."""
-    return load_network(read_responses(spark, data_dir), FACEBOOK, days, output)
+    """Load facebook's daily table: one row per ad and day.
+
+    The latest good response stands for its account's day. One that holds another day's records is
+    refused, since it would otherwise replace that day.
+    """
+    responses = read_responses(spark, data_dir)
+    return load_network(responses, FACEBOOK, days, output, fail_on_rejected)
 
 
 def load_ironsource(
-    spark: SparkSession, data_dir: str, days: DayRange | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    days: DayRange | None = None,
+    output: str | None = None,
+    fail_on_rejected: bool = False,
 ) -> DataFrame:
-    """One row per campaign, country and day, with the vendor's cents turned into dollars."""
-    return load_network(read_responses(spark, data_dir), IRON_SOURCE, days, output)
+    """Load iron_source's daily table: one row per campaign, country and day.
+
+    The latest good response stands for its account's day. The vendor's cents become dollars, and a
+    campaign without countries keeps one row with null measures.
+    """
+    responses = read_responses(spark, data_dir)
+    return load_network(responses, IRON_SOURCE, days, output, fail_on_rejected)
 
 
 def load_digital_turbine(
-    spark: SparkSession, data_dir: str, days: DayRange | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    days: DayRange | None = None,
+    output: str | None = None,
+    fail_on_rejected: bool = False,
 ) -> DataFrame:
-    """One row per campaign, country and day, with the vendor's own `cpi` and `ctr` as sent."""
-    return load_network(read_responses(spark, data_dir), DIGITAL_TURBINE, days, output)
+    """Load digital_turbine's daily table: one row per campaign, country and day.
+
+    The latest good response stands for its account's day. Only its first `performance` element is
+    read, and the vendor's own `cpi` and `ctr` are kept as sent.
+    """
+    responses = read_responses(spark, data_dir)
+    return load_network(responses, DIGITAL_TURBINE, days, output, fail_on_rejected)
 
 
 def load_pinsight(
-    spark: SparkSession, data_dir: str, days: DayRange | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    days: DayRange | None = None,
+    output: str | None = None,
+    fail_on_rejected: bool = False,
 ) -> DataFrame:
-    """Cost and conversions per day, read from display text such as `$1,234.50`."""
-    return load_network(read_responses(spark, data_dir), PINSIGHT, days, output)
+    """Load pinsight's daily table: cost and conversions, without campaign detail.
+
+    The latest good response stands for its account's day. The figures come as display text such as
+    `$1,234.50`, and a record without conversions makes the response bad.
+    """
+    responses = read_responses(spark, data_dir)
+    return load_network(responses, PINSIGHT, days, output, fail_on_rejected)
 
 
 def load_adwords(
-    spark: SparkSession, data_dir: str, days: DayRange | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    days: DayRange | None = None,
+    output: str | None = None,
+    fail_on_rejected: bool = False,
 ) -> DataFrame:
-    """One row per ad group and day, with the vendor's millionths turned into dollars."""
-    return load_network(read_responses(spark, data_dir), ADWORDS, days, output)
+    """Load adwords' daily table: one row per ad group and day.
+
+    The latest good response stands for its account's day. The vendor's millionths become dollars.
+    """
+    responses = read_responses(spark, data_dir)
+    return load_network(responses, ADWORDS, days, output, fail_on_rejected)
 
 
 def replace_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

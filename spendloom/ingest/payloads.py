@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from spendloom.functions.parsing import integer_from, is_junk, number_from
-from spendloom.ingest.vendors import DEFAULT_VENDORS, Field, Vendor
+from spendloom.ingest.vendors import DEFAULT_VENDORS, Field, Vendor, belongs_to
 from spendloom.operators.ranking import latest
 from spendloom.schemas import BOOLEAN, LONG, RESPONSE_HEADER, STRING, schema_of
 
@@ -107,8 +107,7 @@ def parse_bodies(
         by_variant = f"try_variant_get(try_parse_json({_FRAMED_BODY}), '$.items', '{items}')"
         first_try[parsed] = F.expr(f"if(network = '{vendor.network}', {by_schema}, NULL)")
         settled[parsed] = F.expr(f"if({parsed}.misfit IS NULL, {parsed}.items, {by_variant})")
-    own = responses.where(F.col("network").isin([vendor.network for vendor in vendors]))
-    return own.withColumns(first_try).withColumns(settled)
+    return responses.where(belongs_to(vendors)).withColumns(first_try).withColumns(settled)
 
 
 def with_verdict(parsed: DataFrame, vendors: Sequence[Vendor]) -> DataFrame:

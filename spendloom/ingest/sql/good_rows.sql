@@ -19,7 +19,8 @@ WITH typed AS (
                         WHEN 'pinsight' THEN NULL
                         ELSE record ->> 'clicks' END::BIGINT AS clicks,
            CASE network WHEN 'iron_source' THEN record ->> 'installs'
-                        WHEN 'digital_turbine' THEN record ->> 'installCount' END::BIGINT AS installs,
+                        WHEN 'digital_turbine' THEN record ->> 'installCount'
+           END::BIGINT AS installs,
            CASE WHEN network IN ('iron_source', 'pinsight')
                 THEN replace(record ->> 'conversions', ',', '') END::BIGINT AS conversions,
            record

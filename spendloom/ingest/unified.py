@@ -38,7 +38,11 @@ def network_stats(responses: DataFrame, *columns: str) -> DataFrame:
 def unified_network_stats(
     spark: SparkSession, data_dir: str, days: DayRange | None = None, output: str | None = None
 ) -> DataFrame:
-    """Write the common table for `days`, or for all days, and return it."""
+    """Store all networks' daily rows in one table with common columns, and return it.
+
+    It has one row for each row of the networks' own tables. A run replaces `days`, or all days that
+    have a good response.
+    """
     responses = read_responses(spark, data_dir)
     path = output or new_folder(spark, "network_stats")
     table = PartitionedTable(spark, path, schema_of(_KEYS, COMMON_COLUMNS))

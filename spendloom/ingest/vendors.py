@@ -1,7 +1,10 @@
 """What each vendor's report looks like. Adding a network means adding one description here."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from spendloom.schemas import DATE, DOUBLE, LONG, STRING, schema_of
@@ -162,3 +165,8 @@ ADWORDS = Vendor(
 DEFAULT_VENDORS = (FACEBOOK, IRON_SOURCE, DIGITAL_TURBINE, PINSIGHT)
 
 VENDORS = {vendor.network: vendor for vendor in (*DEFAULT_VENDORS, ADWORDS)}
+
+
+def belongs_to(vendors: Sequence[Vendor]) -> Column:
+    """Whether a row's `network` is that of one of `vendors`."""
+    return F.col("network").isin([vendor.network for vendor in vendors])

@@ -33,8 +33,14 @@ def reallocate(adsets: DataFrame, floor: float = 0.5, ceiling: float = 2.0) -> D
     )
 
 
-def budget_reallocation(spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY) -> DataFrame:
-    """Share each network's matured spend among its ranked ad sets by their predicted value."""
+def budget_reallocation(
+    spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY
+) -> DataFrame:
+    """Propose how each network's budget could follow predicted value, keeping its total.
+
+    One row per ranked ad set with spend and value. Its `new_spend` is between half and twice the
+    old.
+    """
     ranked = Ranking().contenders(read_funnel(spark, data_dir), report_day)
     adsets = ranked.select(*ADSET, "spend", F.col("total_predicted_value").alias("predicted_value"))
     return reallocate(adsets.where((F.col("spend") > 0) & (F.col("predicted_value") > 0)))

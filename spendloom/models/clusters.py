@@ -39,7 +39,11 @@ def cluster_adsets(economics: DataFrame, clusters: int = 5) -> DataFrame:
 def adset_performance_clusters(
     spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY
 ) -> DataFrame:
-    """Sort the ad sets with enough matured installs into five kinds, to manage them by kind."""
+    """Sort the ad sets into five kinds, to manage them by kind rather than one by one.
+
+    One row per ad set with spend and more than 30 matured installs. The same input gives the same
+    groups, but their numbers mean nothing.
+    """
     economics = adset_unit_economics(spark, data_dir, report_day)
     has_record = (F.col("installs") > Ranking.install_floor) & (F.col("spend") > 0)
     return cluster_adsets(economics.where(has_record))

@@ -19,6 +19,7 @@ from spendloom.sources.tables import read_funnel
 from spendloom.workspace import materialize
 
 _CELL = [*ADSET, "country_code"]
+_COHORT = ["date", *_CELL, "installs"]
 _LEVELS = (["network"], ["country_code"], CAMPAIGN, ADSET)
 
 # With this many installs, a group's own record and the estimate before it weigh about the same.
@@ -28,57 +29,66 @@ PRIOR_INSTALLS = 100
 def predict_per_install(funnel: DataFrame, outcome: str, training_end: date) -> DataFrame:
     """The cohorts after `training_end` with `rate`, their predicted `outcome` per install.
 
-    Only earlier cohorts whose every row has the outcome are learned from.
+    Only earlier cohorts whose every row has the outcome are learned from. For scoring, the result
+    also has their `overall_rate`, and each cohort's own `observed` sum if that is known.
     """
     history = materialize(_labelled_cells(funnel.where(F.col("date") <= training_end), outcome))
-    overall = history.agg(ratio(F.sum("observed"), F.sum("installs"))).first()[0] or 0.0
+    observed = F.greatest(F.sum("observed"), F.lit(0.0))
+    overall = history.agg(ratio(observed, F.sum("installs"))).first()[0] or 0.0
     prior = PRIOR_INSTALLS * overall
 
-    later = _cohorts(funnel.where(F.col("date") > training_end), outcome).drop("observed")
+    later = _cohorts(funnel.where(F.col("date") > training_end), outcome)
     history, later = [rows.withColumn("rate", F.lit(overall)) for rows in (history, later)]
     for level in _LEVELS:
         expected = F.sum(F.col("installs") * F.col("rate"))
-        factor = ratio(F.sum("observed") + prior, expected + prior)
+        factor = ratio(observed + prior, expected + prior)
         factors = materialize(history.groupBy(*level).agg(factor.alias("factor")))
         history, later = [_adjusted(rows, factors, level) for rows in (history, later)]
-    return later
+    return later.withColumn("overall_rate", F.lit(overall))
 
 
 def d7_retention_model(
     spark: SparkSession, data_dir: str, training_end: date = COHORT_TRAINING_END
 ) -> DataFrame:
-    """The day-7 retention to expect of each recent cohort, without waiting for it to mature."""
+    """Predict the day-7 retention of each recent cohort, without waiting for it to mature.
+
+    One row per date after `training_end`, ad set and country with installs.
+    """
     cohorts = predict_per_install(read_funnel(spark, data_dir), "d7_retained", training_end)
-    return cohorts.withColumn("predicted_d7_rr", F.least("rate", F.lit(1.0))).drop("rate")
+    return cohorts.select(*_COHORT, F.least("rate", F.lit(1.0)).alias("predicted_d7_rr"))
 
 
 def early_value_model(
     spark: SparkSession, data_dir: str, training_end: date = COHORT_TRAINING_END
 ) -> DataFrame:
-    """The value per install to expect of each recent cohort, before the funnel has a figure."""
+    """Predict the value per install of each recent cohort, so that fresh ad sets can be judged.
+
+    One row per date after `training_end`, ad set and country with installs.
+    """
     funnel = read_funnel(spark, data_dir)
     cohorts = predict_per_install(funnel, "total_predicted_value", training_end)
-    return cohorts.withColumnRenamed("rate", "value_per_install")
+    return cohorts.select(*_COHORT, F.col("rate").alias("value_per_install"))
 
 
 def _cohorts(funnel: DataFrame, outcome: str) -> DataFrame:
     """Sums per date, ad set and country over the rows with installs."""
-    is_known = F.count(outcome) == F.count("*")
+    observed = F.when(F.count(outcome) == F.count("*"), F.sum(outcome))
     return (
         named_rows(funnel)
         .where(F.col("installs") > 0)
         .groupBy("date", *_CELL)
-        .agg(F.sum("installs").alias("installs"), F.when(is_known, F.sum(outcome)).alias("observed"))
+        .agg(F.sum("installs").alias("installs"), observed.alias("observed"))
     )
 
 
 def _labelled_cells(funnel: DataFrame, outcome: str) -> DataFrame:
     labelled = _cohorts(funnel, outcome).where(F.col("observed").isNotNull())
     return labelled.groupBy(*_CELL).agg(
-        F.sum("installs").alias("installs"), F.greatest(F.sum("observed"), F.lit(0.0)).alias("observed")
+        F.sum("installs").alias("installs"), F.sum("observed").alias("observed")
     )
 
 
 def _adjusted(rows: DataFrame, factors: DataFrame, level: list[str]) -> DataFrame:
     joined = null_safe_join(rows, factors, level, "left")
-    return joined.withColumn("rate", F.col("rate") * F.coalesce("factor", F.lit(1.0))).drop("factor")
+    rate = F.col("rate") * F.coalesce("factor", F.lit(1.0))
+    return joined.withColumn("rate", rate).drop("factor")

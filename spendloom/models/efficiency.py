@@ -43,7 +43,11 @@ def fit_efficiency(funnel: DataFrame, tolerance: float = 0.009) -> DataFrame:
 
 
 def country_adjusted_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Factors by which a campaign in a dear country can be compared with one in a cheap country."""
+    """Make a campaign in a dear country comparable with one in a cheap country.
+
+    One row per campaign and country with spend and installs. A higher `campaign_factor` means more
+    installs per dollar at equal prices; only ratios of factors have a meaning.
+    """
     return fit_efficiency(read_funnel(spark, data_dir))
 
 

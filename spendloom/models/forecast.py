@@ -1,6 +1,7 @@
 """A forecast of each market's daily active users."""
 
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,23 +14,26 @@ from spendloom.sources.tables import read_segments
 # A day counts half as much as one that is this many days more recent.
 HALF_LIFE_DAYS = 21
 
+_FIT = [*MARKET, "training_end"]
 
-def forecast_users(
-    segments: DataFrame, training_end: date, horizon: int = 7, min_days: int = 28
+
+def forecasts_after(
+    daily: DataFrame, training_ends: Sequence[date], horizon: int = 7, min_days: int = 28
 ) -> DataFrame:
-    """`dau_forecast` for the `horizon` days after `training_end`, per market with enough history.
+    """`dau_forecast` for the `horizon` days after each `training_end`, from the days up to it.
 
-    Each market gets a level for each weekday and one linear trend, by least squares that weigh
-    recent days more. That fit has a closed form in weighted sums, so it takes two aggregations.
+    Each market with enough history gets a level for each weekday and one linear trend, by least
+    squares that weigh recent days more. That fit has a closed form in weighted sums, so all markets
+    and training ends take two aggregations together.
     """
-    history = market_days(segments.where(F.col("dt") <= training_end.isoformat()), "dau")
-    t, y = F.datediff("date", F.lit(training_end)), F.zeroifnull("dau")
+    t, y = F.datediff("date", "training_end"), F.zeroifnull("dau")
+    history = daily.withColumn("training_end", F.explode(F.lit(list(training_ends)))).where(t <= 0)
     weight = F.pow(2.0, t / HALF_LIFE_DAYS)
 
     def mean(value: Column) -> Column:
         return ratio(F.sum(weight * value), F.sum(weight))
 
-    weekdays = history.groupBy(*MARKET, F.dayofweek("date").alias("weekday")).agg(
+    weekdays = history.groupBy(*_FIT, F.dayofweek("date").alias("weekday")).agg(
         F.count("*").alias("days"),
         F.sum(weight).alias("weight"),
         mean(t).alias("t"),
@@ -41,26 +45,36 @@ def forecast_users(
     def pooled(name: str) -> Column:
         return ratio(F.sum(F.col("weight") * F.col(name)), F.sum("weight")).alias(name)
 
-    markets = weekdays.groupBy(*MARKET).agg(
+    weekday_means = F.collect_list(F.struct("weekday", F.struct("t", "y")))
+    fits = weekdays.groupBy(*_FIT).agg(
         F.sum("days").alias("days"),
         F.zeroifnull(ratio(pooled("covariance"), pooled("variance"))).alias("trend"),
-        F.map_from_entries(F.collect_list(F.struct("weekday", F.struct("t", "y")))).alias("anchors"),
+        F.map_from_entries(weekday_means).alias("anchors"),
         F.struct(pooled("t"), pooled("y")).alias("overall"),
     )
 
-    future = F.lit([training_end + timedelta(n) for n in range(1, horizon + 1)])
-    # The trend line runs through the weekday's mean point, or the market's if it never had that day.
+    future = F.array(*[F.date_add("training_end", n) for n in range(1, horizon + 1)])
+    # The trend runs through the weekday's mean point, or the market's if it never had that weekday.
     anchor = F.coalesce(F.try_element_at("anchors", F.dayofweek("date")), "overall")
     forecast = anchor["y"] + F.col("trend") * (t - anchor["t"])
     return (
-        markets.where(F.col("days") >= min_days)
+        fits.where(F.col("days") >= min_days)
         .withColumn("date", F.explode(future))
-        .select(*MARKET, "date", F.greatest(forecast, F.lit(0.0)).alias("dau_forecast"))
+        .select(*_FIT, "date", F.greatest(forecast, F.lit(0.0)).alias("dau_forecast"))
     )
 
 
+def forecast_users(segments: DataFrame, training_end: date) -> DataFrame:
+    """The forecast for the week after one `training_end`. Later rows are not even read."""
+    daily = market_days(segments.where(F.col("dt") <= training_end.isoformat()), "dau")
+    return forecasts_after(daily, [training_end]).drop("training_end")
+
+
 def dau_forecast(
     spark: SparkSession, data_dir: str, training_end: date = AUDIENCE_TRAINING_END
 ) -> DataFrame:
-    """Every market's daily active users for the seven days after `training_end`."""
+    """Forecast every market's daily active users for the seven days after `training_end`.
+
+    One row per edition, market and date, for the markets with at least 28 days of history.
+    """
     return forecast_users(read_segments(spark, data_dir), training_end)

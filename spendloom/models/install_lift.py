@@ -21,7 +21,9 @@ from spendloom.workspace import materialize
 _NEGLIGIBLE = 1e-9
 
 
-def fit_install_lift(funnel: DataFrame, segments: DataFrame, networks_per_pass: int = 100) -> DataFrame:
+def fit_install_lift(
+    funnel: DataFrame, segments: DataFrame, networks_per_pass: int = 100
+) -> DataFrame:
     """Each network's `spend` and `installs_per_dollar`, and the daily `organic_installs`."""
     spend = (
         funnel.where(F.col("network").isNotNull())
@@ -31,7 +33,8 @@ def fit_install_lift(funnel: DataFrame, segments: DataFrame, networks_per_pass:
     installs = segments.groupBy(segment_day()).agg(total("installs").alias("installs"))
     network_days = materialize(spend.join(installs, "date").withColumn("day", F.unix_date("date")))
 
-    target = pd.Series(dict(network_days.select("day", "installs").distinct().collect()), dtype=float)
+    installs_by_day = network_days.select("day", "installs").distinct().collect()
+    target = pd.Series(dict(installs_by_day), dtype=float)
     organic, rates = _solve(network_days, target.sort_index(), networks_per_pass)
     return network_days.groupBy("network").agg(
         money_total("spend").alias("spend"),
@@ -41,7 +44,11 @@ def fit_install_lift(funnel: DataFrame, segments: DataFrame, networks_per_pass:
 
 
 def install_lift_model(spark: SparkSession, data_dir: str, edition: str = EDITION) -> DataFrame:
-    """The installs that each network's dollar adds to an edition, over the days with both figures."""
+    """Estimate the installs that each network's dollar adds, without trusting attribution.
+
+    One row per network, fitted over the days with both spend and the edition's total installs.
+    `organic_installs` is the daily level without any spend.
+    """
     segments = read_segments(spark, data_dir).where(F.col("edition") == edition)
     return fit_install_lift(read_funnel(spark, data_dir), segments)
 

@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.metrics import COHORT_LTV_MULTIPLIER, projected_ltv
-from spendloom.funnel.rows import ADSET, named_rows, totals
+from spendloom.funnel.rows import ADSET, MARGIN_MEASURES, named_rows, totals
 from spendloom.reports.cohorts import MATURED_COHORTS
 from spendloom.settings import REPORT_DAY
 from spendloom.sources.tables import read_funnel
 
-_MEASURES = ["spend", "installs", "total_predicted_value"]
-
 _BLOCKS = 1024
 _DRAWS_PER_STEP = 500
 
@@ -33,12 +31,12 @@ def margin_intervals(
     sums of their cohorts do, so the interval is the same but for a few percent of its width, while
     the redrawing costs the same for any number of cohorts. The same input gives the same result.
     """
-    cohorts = named_rows(funnel).groupBy("date", *ADSET).agg(*totals(*_MEASURES))
+    cohorts = named_rows(funnel).groupBy("date", *ADSET).agg(*totals(*MARGIN_MEASURES))
     block = F.pmod(F.xxhash64("date", *ADSET), F.lit(_BLOCKS)).alias("block")
     blocks = (
         cohorts.where(F.col("installs") > 0)
         .groupBy("network", block)
-        .agg(F.count("*").alias("cohorts"), *totals(*_MEASURES))
+        .agg(F.count("*").alias("cohorts"), *totals(*MARGIN_MEASURES))
         .withColumn("margin", projected_ltv(ltv_multiplier) - F.col("spend"))
         .select("network", "block", "cohorts", "margin", "installs")
     )
@@ -52,7 +50,8 @@ def margin_intervals(
             redrawn.append(margin[picks].sum(axis=1) / installs[picks].sum(axis=1))
         low, high = np.quantile(redrawn, [(1 - confidence) / 2, (1 + confidence) / 2])
         roas = margin.sum() / installs.sum()
-        return pd.DataFrame([(network["network"].iloc[0], network["cohorts"].sum(), roas, low, high)])
+        name, cohort_count = network["network"].iloc[0], network["cohorts"].sum()
+        return pd.DataFrame([(name, cohort_count, roas, low, high)])
 
     schema = "network string, cohorts bigint, roas double, roas_low double, roas_high double"
     intervals = blocks.groupBy("network").applyInPandas(interval, schema)
@@ -62,6 +61,9 @@ def margin_intervals(
 def roas_confidence_intervals(
     spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY
 ) -> DataFrame:
-    """A 95% interval on each network's matured margin, so that noise is not read as a difference."""
+    """Put a 95% interval on each network's margin, so that noise is not read as a difference.
+
+    One row per network with at least 30 cohorts in the days of `matured_d7_cohort`.
+    """
     matured = MATURED_COHORTS.before(report_day).contains("date")
     return margin_intervals(read_funnel(spark, data_dir).where(matured))

@@ -28,5 +28,9 @@ def fit_response_curves(funnel: DataFrame, min_days: int = 15) -> DataFrame:
 
 
 def spend_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every campaign's response curve, to show where a further dollar buys less than the last."""
+    """Show where a further dollar buys less than the last one did.
+
+    One row per campaign with at least 15 paying days. Its `elasticity` is the percent by which
+    installs rise when spend rises by one percent.
+    """
     return fit_response_curves(read_funnel(spark, data_dir))

@@ -14,7 +14,8 @@ from spendloom.workspace import materialize
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """(`node`, `root`) for every node but the smallest of its component, which is the `root`."""
-    downward = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
+    high, low = F.greatest(left, right), F.least(left, right)
+    downward = edges.select(high.alias("high"), low.alias("low"))
     links = materialize(_simplified(downward))
     while not _only_stars(links):
         links = materialize(_small_star(materialize(_large_star(links))))

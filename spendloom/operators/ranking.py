@@ -17,7 +17,7 @@ def with_position(
 
 
 def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
-    """The first `k` rows with their `position`. Each task keeps `k` rows; nothing is sorted whole."""
+    """The first `k` rows with their `position`. Each task keeps `k`; nothing is sorted whole."""
     return with_position(rows.orderBy(*order).limit(k), order)
 
 

@@ -1,5 +1,6 @@
 """Loading a day, or a range of days, for several networks in one run that can be resumed."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
@@ -11,16 +12,22 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import DayRange, month_start
 from spendloom.functions.numbers import money_total
 from spendloom.ingest.daily_tables import Warehouse
+from spendloom.ingest.payloads import RESPONSE_ORDER
 from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor
+from spendloom.operators.ranking import latest
 from spendloom.schemas import DATE, LONG, schema_of
 from spendloom.session import run_side_by_side
 from spendloom.settings import BACKFILL_DAYS, RUN_STAMP
 from spendloom.sinks.partitioned_table import PartitionedTable, distinct_days
 from spendloom.sources.tables import read_responses
 
+log = logging.getLogger(__name__)
+
 # The most work, in days of one network, that a stop can undo.
 DAYS_PER_STEP = 31
 
+_ACCOUNT_DATE = ["network", "date", "account_key"]
+
 _PROGRESS = schema_of(ds=DATE, fingerprint=LONG, month=DATE)
 
 
@@ -49,6 +56,7 @@ def load_days(
             part = own.where(F.col("ds").isin(*step))
             warehouse.load(vendor, part)
             progress.append_new(_fingerprints(part), ["ds", "fingerprint"])
+            log.info("%s: loaded %d days, %s to %s", vendor.network, len(step), step[0], step[-1])
 
     run_side_by_side(warehouse.spark, {v.network: partial(load_vendor, v) for v in vendors})
 
@@ -61,13 +69,11 @@ def load_summary(
     dates = F.explode(F.sequence(F.lit(days.first), F.lit(days.last)))
     parts = [warehouse.spark.range(1).select(networks).withColumn("date", dates)]
     for vendor in vendors:
-        rejects = warehouse.rejects(vendor).read({day.replace(day=1) for day in days.days()})
-        refused = rejects.where(days.contains("ds")).withColumnRenamed("ds", "date")
         parts.append(warehouse.spend_rows(vendor, days).withColumn("is_row", F.lit(True)))
-        parts.append(refused.withColumn("is_row", F.lit(False)))
+        parts.append(warehouse.refusals(vendor, days).withColumn("is_row", F.lit(False)))
     by_account = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        .groupBy("network", "date", "account_key")
+        .groupBy(*_ACCOUNT_DATE)
         .agg(
             F.count_if("is_row").alias("row_count"),
             F.count_if(~F.col("is_row")).alias("rejected"),
@@ -84,6 +90,16 @@ def load_summary(
     )
 
 
+def failed_accounts(
+    warehouse: Warehouse, days: DayRange, vendors: Sequence[Vendor] = DEFAULT_VENDORS
+) -> DataFrame:
+    """The account-days that have only refused responses, each with its last one and the reason."""
+    refused = reduce(DataFrame.unionByName, [warehouse.refusals(v, days) for v in vendors])
+    stored = reduce(DataFrame.unionByName, [warehouse.spend_rows(v, days) for v in vendors])
+    loaded = stored.select(*_ACCOUNT_DATE).distinct()
+    return latest(refused, _ACCOUNT_DATE, RESPONSE_ORDER).join(loaded, _ACCOUNT_DATE, "anti")
+
+
 def daily_load_run(
     spark: SparkSession,
     data_dir: str,
@@ -91,13 +107,16 @@ def daily_load_run(
     output: str | None = None,
     vendors: Sequence[Vendor] = DEFAULT_VENDORS,
 ) -> DataFrame:
-    """Load the day that `run_stamp` shows, whatever its zone, and say what each network's load did.
+    """Load one day for all networks, and say in one row each what their loads did.
 
-    An account has failed if it has responses but no good one; `Warehouse.rejects` holds the reasons.
+    The day is the one that `run_stamp` shows, whatever its zone. An account has failed if it has
+    responses but no good one. `<output>/runs/<day>/failed_accounts` lists those with their reasons.
     """
     day = DayRange(run_stamp.date(), run_stamp.date())
     warehouse = Warehouse.at(spark, output)
     load_days(read_responses(spark, data_dir), warehouse, day, vendors)
+    failures = failed_accounts(warehouse, day, vendors)
+    failures.write.parquet(f"{warehouse.root}/runs/{day.first}/failed_accounts", mode="overwrite")
     return load_summary(warehouse, day, vendors).drop("date")
 
 
@@ -109,7 +128,11 @@ def backfill_range(
     vendors: Sequence[Vendor] = DEFAULT_VENDORS,
     reload: bool = False,
 ) -> DataFrame:
-    """Load a range of days, leaving all others untouched, and describe each network's days."""
+    """Load a range of days for all networks, in a run that can be stopped and resumed.
+
+    Other days stay untouched. One row per network and day comes back, so a day without data shows
+    as zeros.
+    """
     warehouse = Warehouse.at(spark, output)
     load_days(read_responses(spark, data_dir), warehouse, days, vendors, reload)
     return load_summary(warehouse, days, vendors).select(

@@ -1,7 +1,9 @@
-"""The Spark session, and running several of its jobs side by side."""
+"""The Spark session, its settings, and running several of its jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,6 +12,7 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -22,11 +25,40 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change session settings for one block, then leave the session as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def tuned_for_day_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Speed settings for a block that opens many folders. The session's own values prevail."""
+    cores = spark.sparkContext.defaultParallelism
+    preferred = {
+        # Opening a small day's file takes longer than filling it, so few bytes need all cores too.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+    unset = {name: value for name, value in preferred.items() if not spark.conf.get(name, None)}
+    return session_settings(spark, unset)
+
+
 def run_side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], object]]) -> None:
     """Run independent steps at once, each to its end, then raise all their failures together."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    # The steps share the session, so its settings are held here until the last of them ends.
+    with tuned_for_day_folders(spark), ThreadPoolExecutor(max(len(steps), 1)) as pool:
         runs = {
-            name: pool.submit(inheritable_thread_target(spark)(step))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for name, step in steps.items()
         }
     failures = {name: error for name, run in runs.items() if (error := run.exception())}

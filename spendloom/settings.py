@@ -2,13 +2,14 @@
 
 from datetime import date, datetime, time
 
-from spendloom.functions.dates import DayRange
+from spendloom.functions.dates import REPORT_WINDOW, DayRange
 
 REPORT_DAY = date(2024, 2, 7)
 RUN_STAMP = datetime.combine(REPORT_DAY, time.min)
 
 # The days on which every open account is expected to have been pulled.
 PULL_DAYS = DayRange(date(2023, 12, 4), date(2024, 2, 11))
+RECENT_DAYS = REPORT_WINDOW.before(REPORT_DAY)
 BACKFILL_DAYS = DayRange(date(2024, 1, 1), date(2024, 1, 31))
 
 # How far successive runs of the ad set summary read; None reads all that has arrived.

@@ -1,17 +1,22 @@
 """A table of plain files with one folder per day, whose every write is safe to repeat."""
 
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendloom.errors import UnfinishedWriteError
 from spendloom.operators.joins import lookup, null_safe_join
+from spendloom.session import tuned_for_day_folders
 from spendloom.sources.tables import no_rows
-from spendloom.workspace import Folder
+from spendloom.workspace import Folder, materialize, scratch_space
+
+log = logging.getLogger(__name__)
 
 _PENDING, _RECOVERED = ".pending", ".recovered"
 
@@ -38,46 +43,51 @@ class PartitionedTable:
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of `days`, or of all days. A table that was never written is empty."""
+        if self._unfinished_rewrites():
+            raise UnfinishedWriteError(f"{self.path} is not whole; run its last write again")
         stored = self.days()
         return self._read(stored if days is None else stored.intersection(days))
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the days that they name."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(
-            self.path, mode="overwrite"
-        )
+        self.recover()
+        self._overwrite(rows)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add, once each, the rows whose `keys` their day does not hold yet."""
-        stored = self._read(self._stored_days_of(rows))
-        unseen = null_safe_join(rows.dropDuplicates(list(keys)), stored.select(*keys), keys, "anti")
-        # Under the default attempt id, this write would also publish what a killed one left behind.
-        attempt = uuid4().int % 2**31
-        self._writer(unseen).option("mapreduce.job.application.attempt.id", attempt).save(
-            self.path, mode="append"
-        )
+        self.recover()
+        unseen = rows.dropDuplicates(list(keys))
+        with scratch_space(self.spark):
+            if overlap := self._stored_days_of(rows):
+                # An anti join alone would shuffle the stored days. This way round, a small
+                # delivery is broadcast and they are only scanned.
+                stored = self._read(overlap).select(*keys)
+                seen = lookup(stored, unseen.select(*keys), keys, "semi")
+                unseen = null_safe_join(unseen, seen, keys, "anti")
+            # Under the default attempt id, this would also publish what a killed write left behind.
+            attempt = {"mapreduce.job.application.attempt.id": uuid4().int % 2**31}
+            self._write(unseen, "append", attempt)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> None:
         """Replace whole groups of stored rows by the `rows` with the same `keys`.
 
         With `version`, a stored group stays if those columns are greater than the new group's.
         """
-
-        def combine(stored: DataFrame) -> DataFrame:
-            fresh = _not_outdated(rows, stored, keys, version) if version else rows
-            kept = lookup(stored, fresh.select(*keys).distinct(), keys, "anti")
-            return kept.unionByName(self._conformed(fresh))
-
-        self.merge(rows, combine)
+        self.merge(rows, lambda stored: _newest(stored, self._conformed(rows), keys, version))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the days of `rows` as `combine(their stored rows)`, or as `rows` if all are new."""
+        """Rewrite the days of `rows` as `combine(their stored rows)`; as `rows` if all are new."""
         self.recover()
-        overlap = self._stored_days_of(rows)
-        if overlap:
-            self.rewrite_days(combine(self._read(overlap)))
+        if overlap := self._stored_days_of(rows):
+            with scratch_space(self.spark):
+                self.rewrite_days(combine(self._read(overlap)))
         else:
-            self.replace_days(rows)
+            self._overwrite(rows)
+
+    def compact(self, days: Iterable[date]) -> None:
+        """Gather the many small files that frequent appends leave in `days` into few large ones."""
+        self.recover()
+        self.rewrite_days(self.read(days))
 
     def rewrite_days(self, rows: DataFrame) -> None:
         """`replace_days` for rows that were computed from this table.
@@ -93,20 +103,22 @@ class PartitionedTable:
         journal.remove(entry)
 
     def recover(self) -> None:
-        """Finish a `rewrite_days` that an earlier run was stopped in."""
-        journal = self._journal()
-        names = journal.names()
-        for entry in names:
-            if entry + _PENDING in names and entry + _RECOVERED not in names:
-                self._publish(entry)
-                journal.mark(entry + _RECOVERED)
+        """Finish a `rewrite_days` that an earlier run was stopped in. Writes do this themselves."""
+        for entry in self._unfinished_rewrites():
+            log.warning("finishing a stopped rewrite of %s", self.path)
+            self._publish(entry)
+            self._journal().mark(entry + _RECOVERED)
 
     def _journal(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_journal")
 
+    def _unfinished_rewrites(self) -> list[str]:
+        names = self._journal().names()
+        return [n for n in names if n + _PENDING in names and n + _RECOVERED not in names]
+
     def _publish(self, entry: str) -> None:
         saved = self.spark.read.schema(self.schema).parquet(f"{self._journal().path}/{entry}")
-        self.replace_days(saved)
+        self._overwrite(saved)
 
     def _stored_days_of(self, rows: DataFrame) -> set[date]:
         stored = self.days()
@@ -117,17 +129,23 @@ class PartitionedTable:
             return no_rows(self.spark, self.schema)
         folders = [f"{self.path}/{self.day_column}={day}" for day in sorted(days)]
         reader = self.spark.read.options(basePath=self.path, **self.read_options)
-        return reader.load(folders, self.file_format, self.schema).to(self.schema)
+        with tuned_for_day_folders(self.spark):
+            return reader.load(folders, self.file_format, self.schema).to(self.schema)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         if missing := set(self.schema.names) - set(rows.columns):
             raise ValueError(f"rows for {self.path} lack the columns {sorted(missing)}")
         return rows.to(self.schema)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _overwrite(self, rows: DataFrame) -> None:
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
+
+    def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str | int]) -> None:
         # Rebalancing gives a small day one file and spreads a large day over many tasks.
         balanced = self._conformed(rows).hint("rebalance", self.day_column)
-        return balanced.write.format(self.file_format).partitionBy(self.day_column)
+        writer = balanced.write.partitionBy(self.day_column).options(**options)
+        with tuned_for_day_folders(rows.sparkSession):
+            writer.save(self.path, self.file_format, mode)
 
 
 def distinct_days(rows: DataFrame, day_column: str) -> set[date]:
@@ -135,9 +153,16 @@ def distinct_days(rows: DataFrame, day_column: str) -> set[date]:
     return {day for (day,) in rows.select(day_column).distinct().collect()}
 
 
-def _not_outdated(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], version: Sequence[str]
+def _newest(
+    stored: DataFrame, fresh: DataFrame, keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
-    standing = stored.groupBy(*keys).agg(F.max(F.struct(*version)).alias("_standing"))
-    is_current = F.col("_standing").isNull() | (F.struct(*version) >= F.col("_standing"))
-    return lookup(rows, standing, keys).where(is_current).drop("_standing")
+    """The rows of both sides, but of a group that is on both only the newer side's."""
+    age = F.struct(*version) if version else F.lit(0)
+    versions = stored.select(*keys, age.alias("_stored")).unionByName(
+        fresh.select(*keys, age.alias("_fresh")), allowMissingColumns=True
+    )
+    groups = versions.groupBy(*keys).agg((F.max("_fresh") >= F.max("_stored")).alias("_replaced"))
+    contested = materialize(groups.dropna(subset="_replaced"))
+    kept = null_safe_join(stored, contested.where("_replaced"), keys, "anti")
+    added = null_safe_join(fresh, contested.where("NOT _replaced"), keys, "anti")
+    return kept.unionByName(added)

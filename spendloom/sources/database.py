@@ -139,7 +139,7 @@ class Database:
                 self.transact(f"CREATE INDEX {staging}_ix ON {staging} ({columns})")
                 return staging
             self.transact(f"DROP TABLE {staging}")
-        raise RuntimeError(f"repeated tasks doubled rows in all {_STAGING_ATTEMPTS} staging attempts")
+        raise RuntimeError(f"repeated tasks doubled rows in all {_STAGING_ATTEMPTS} attempts")
 
     def _is_sliced(self, table: str) -> bool:
         return _SLICE in self._reader(table).load().columns

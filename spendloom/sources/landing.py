@@ -38,7 +38,19 @@ class LandingZone:
 
     def read(self, days: DayRange | None = None) -> DataFrame:
         """The responses of `days`, or of all days, in the form that the loads take."""
-        return reduce(DataFrame.unionByName, [self._read_network(v, days) for v in self.vendors])
+        landed = [self._folders(vendor).read(days and days.days()) for vendor in self.vendors]
+        return self._as_responses(landed)
+
+    def stream(self, files_per_batch: int = 10_000) -> DataFrame:
+        """The same as a stream, for jobs that follow the responses as they land."""
+        reader = self.spark.readStream.schema(_LANDED).options(
+            maxFilesPerTrigger=files_per_batch, **_READ_WHOLE_BODIES
+        )
+        # A stream takes the folder names from the files that it starts with. Reading the day from
+        # each file's own path also works for a network that has none yet.
+        day = F.to_date(F.regexp_extract("_metadata.file_path", r"/ds=([^/]+)/[^/]+$", 1))
+        patterns = [f"{self._folders(vendor).path}/ds=*/*.json" for vendor in self.vendors]
+        return self._as_responses([reader.json(files).withColumn("ds", day) for files in patterns])
 
     def _folders(self, vendor: Vendor) -> PartitionedTable:
         path = f"{self.root}/{vendor.network}"
@@ -48,11 +60,13 @@ class LandingZone:
         own = responses.where(F.col("network") == vendor.network)
         self._folders(vendor).append_new(own, ["response_id"])
 
-    def _read_network(self, vendor: Vendor, days: DayRange | None) -> DataFrame:
-        landed = self._folders(vendor).read(days.days() if days else None)
-        return landed.withColumns(
-            {"network": F.lit(vendor.network), "fetched_at": F.to_timestamp_ntz("fetched_at")}
-        ).select(*REPORT_RESPONSES.names)
+    def _as_responses(self, landed_by_vendor: Sequence[DataFrame]) -> DataFrame:
+        labelled = [
+            landed.withColumn("network", F.lit(vendor.network))
+            for vendor, landed in zip(self.vendors, landed_by_vendor, strict=True)
+        ]
+        responses = reduce(DataFrame.unionByName, labelled).select(*REPORT_RESPONSES.names)
+        return responses.withColumn("fetched_at", F.to_timestamp_ntz("fetched_at"))
 
 
 def record_counts(responses: DataFrame, vendors: Sequence[Vendor] = DEFAULT_VENDORS) -> DataFrame:
@@ -64,7 +78,11 @@ def record_counts(responses: DataFrame, vendors: Sequence[Vendor] = DEFAULT_VEND
 
 
 def landed_json_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land all responses, then read the folders back and count each response's records."""
+    """Keep every response as received, then read the folders back to show what they hold.
+
+    One row per distinct response with the length of its record list, which is null if the body has
+    none. Landing again adds no copies.
+    """
     zone = LandingZone(spark, output or new_folder(spark, "landing"))
     zone.land(read_responses(spark, data_dir))
     return record_counts(zone.read())

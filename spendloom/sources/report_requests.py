@@ -1,9 +1,11 @@
 """How each vendor's service is asked for one account's day. Use it as a `LiveClient`'s fetch."""
 
 import json
+import os
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from string import Template
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
@@ -40,6 +42,14 @@ class Endpoint:
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     parameters: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def with_secrets(self) -> "Endpoint":
+        """Fill in each `${NAME}` in a header or parameter from the environment, or fail."""
+
+        def filled(values: Mapping[str, str]) -> dict[str, str]:
+            return {name: Template(text).substitute(os.environ) for name, text in values.items()}
+
+        return Endpoint(self.url, filled(self.headers), filled(self.parameters))
+
 
 @dataclass(frozen=True)
 class ReportFetcher:

@@ -5,7 +5,9 @@ WITH files AS (
     FROM files
 ), fields AS (
     SELECT file_id, line_no,
-           [nullif(nullif(if(regexp_full_match(x, '".*"'), replace(x[2:-2], '""', '"'), x), '\N'), '')
+           [nullif(
+                nullif(if(regexp_full_match(x, '".*"'), replace(x[2:-2], '""', '"'), x), '\N'), ''
+            )
             FOR x IN regexp_extract_all(line || chr(9), '("(?:[^"]|"")*"|[^\t]*)\t', 1)] AS f
     FROM lines
 ), checked AS (

@@ -1,4 +1,9 @@
-"""The input tables, each a Parquet file or folder at `<data_dir>/<name>.parquet`."""
+"""The input tables.
+
+Each is a Parquet file or folder at `<data_dir>/<name>.parquet`, unless the session setting
+`spark.spendloom.table.<name>` names a catalog table to read instead. That may be a Hive table, or a
+database table behind Spark's JDBC catalog. Filters and column choices reach either kind.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -6,10 +11,14 @@ from pyspark.sql.types import StructType
 from spendloom.schemas import TABLES
 from spendloom.workspace import Folder
 
+TABLE_SETTING = "spark.spendloom.table.{}"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of a table. No file is opened until an action needs it."""
     schema = TABLES[name]
+    if table := _catalog_table(spark, name):
+        return spark.read.table(table).to(schema)
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").to(schema)
 
 
@@ -29,10 +38,11 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_all_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of a table, followed by any others that its files hold."""
-    stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    declared = TABLES[name].names
-    return stored.select(*declared, *[column for column in stored.columns if column not in declared])
+    """The declared columns of a table, followed by any others that it holds."""
+    table, declared = _catalog_table(spark, name), TABLES[name]
+    stored = spark.read.table(table) if table else spark.read.parquet(f"{data_dir}/{name}.parquet")
+    others = [field for field in stored.schema if field.name.lower() not in declared.names]
+    return stored.to(StructType([*declared, *others]))
 
 
 def stream_table(
@@ -43,13 +53,19 @@ def stream_table(
     A backlog is worked off in batches of `files_per_batch`, so that a stop undoes only one of them.
     """
     schema, path = TABLES[name], f"{data_dir}/{name}.parquet"
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if table := _catalog_table(spark, name):
+        return reader.table(table).to(schema)
     if not Folder(spark, path).exists():
         # A stream accepts a single file only as the match of a pattern, hence the braces.
         path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path).to(schema)
+    return reader.schema(schema).parquet(path).to(schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, and so removes from plans."""
     return spark.range(1).select().to(schema).limit(0)
+
+
+def _catalog_table(spark: SparkSession, name: str) -> str | None:
+    return spark.conf.get(TABLE_SETTING.format(name), None)

@@ -1,10 +1,13 @@
 """Pulling one report per account and day, in parallel, through a client that can be replaced."""
 
 import logging
+import time
+import tomllib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from pathlib import Path
 from typing import Protocol
 
 import pandas as pd
@@ -20,21 +23,19 @@ from spendloom.ingest.payloads import (
     parse_bodies,
     with_verdict,
 )
-from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor
+from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor, belongs_to
+from spendloom.operators.joins import lookup
 from spendloom.operators.ranking import top_k_per_group
-from spendloom.schemas import (
-    DATE,
-    LONG,
-    REPORT_RESPONSES,
-    RESPONSE_HEADER,
-    STRING,
-    TIMESTAMP,
-    schema_of,
-)
+from spendloom.schemas import DATE, LONG, REPORT_RESPONSES, STRING, TIMESTAMP, schema_of
 from spendloom.settings import PULL_DAYS
+from spendloom.sources.report_requests import Endpoint, ReportFetcher
 from spendloom.sources.tables import read_responses, read_table
 from spendloom.workspace import materialize
 
+log = logging.getLogger(__name__)
+
+_ANSWERS = schema_of(network=STRING, account_key=LONG, ds=DATE, fetched_at=TIMESTAMP, body=STRING)
+
 
 class VendorClient(Protocol):
     """Whatever answers report requests."""
@@ -55,9 +56,22 @@ class LiveClient:
 
     fetch: Callable[[str, int, date], str | None]
     connections: int = 64
+    retry_delay_seconds: float = 0
+
+    @classmethod
+    def from_file(cls, path: str) -> "LiveClient":
+        """A client from a TOML file: this class's limits, and `[endpoints.<network>]` tables."""
+        limits = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        endpoints = {
+            network: Endpoint(**endpoint).with_secrets()
+            for network, endpoint in limits.pop("endpoints").items()
+        }
+        return cls(ReportFetcher(endpoints), **limits)
 
     def answer(self, requests: DataFrame, attempt: int) -> DataFrame:
         """Ask the vendors. Answers are stamped in UTC."""
+        if attempt > 1 and self.retry_delay_seconds and not requests.isEmpty():
+            time.sleep(self.retry_delay_seconds)
         fetch = self.fetch
 
         def ask(network: str, account_key: int, day: date) -> tuple:
@@ -65,9 +79,7 @@ class LiveClient:
                 body = fetch(network, account_key, day)
             except Exception as error:
                 # Only the type is logged: an error's text may quote a URL that holds a secret.
-                logging.getLogger(__name__).warning(
-                    "%s account %s on %s: %s", network, account_key, day, type(error).__name__
-                )
+                log.warning("%s account %s, %s: %s", network, account_key, day, type(error))
                 body = None
             return network, account_key, day, pd.Timestamp.now("UTC").tz_localize(None), body
 
@@ -77,11 +89,8 @@ class LiveClient:
                 for request in batch.itertuples(index=False):
                     yield pd.DataFrame([ask(*request)])
 
-        schema = schema_of(
-            network=STRING, account_key=LONG, ds=DATE, fetched_at=TIMESTAMP, body=STRING
-        )
         spread = requests.select(*ACCOUNT_DAY).repartition(self.connections, *ACCOUNT_DAY)
-        return spread.mapInPandas(ask_all, schema).withColumn(
+        return spread.mapInPandas(ask_all, _ANSWERS).withColumn(
             "response_id", F.xxhash64(*ACCOUNT_DAY, "fetched_at")
         )
 
@@ -93,43 +102,47 @@ class RecordedClient:
     responses: DataFrame
 
     def answer(self, requests: DataFrame, attempt: int) -> DataFrame:
-        """Choose the responses by their headers, and only then fetch their bodies."""
-        headers = self.responses.select(*ACCOUNT_DAY, *RESPONSE_ORDER).distinct()
-        earliest = top_k_per_group(headers, ACCOUNT_DAY, RESPONSE_ORDER, attempt)
+        """Each task sends on only its first `attempt` responses of an account-day."""
+        candidates = self.responses
+        if attempt > 1:
+            # Few requests are repeated, and only now could a copy pass for the next response.
+            wanted = lookup(candidates, requests, ACCOUNT_DAY, "semi")
+            candidates = wanted.dropDuplicates(["response_id"])
+        earliest = top_k_per_group(candidates, ACCOUNT_DAY, RESPONSE_ORDER, attempt)
         nth = earliest.where(F.col("position") == attempt).drop("position")
-        chosen = materialize(requests.join(nth, ACCOUNT_DAY, "left"))
-
-        # Copies go first, so that a response delivered very often cannot crowd one task of the join.
-        distinct = self.responses.dropDuplicates(RESPONSE_HEADER.names)
-        answered = distinct.join(chosen.select("response_id"), "response_id", "semi")
-        unanswered = chosen.where(F.col("response_id").isNull())
-        return answered.unionByName(unanswered, allowMissingColumns=True)
+        return requests.join(nth, ACCOUNT_DAY, "left")
 
 
-def pull_reports(
-    accounts: DataFrame,
-    client: VendorClient,
-    days: DayRange,
-    vendors: Sequence[Vendor] = DEFAULT_VENDORS,
+def pull_attempts(
+    requests: DataFrame, client: VendorClient, vendors: Sequence[Vendor] = DEFAULT_VENDORS
 ) -> DataFrame:
-    """The last answer to each open account-day's request, with its `verdict` and `attempts`.
+    """Every answer to `requests`, with its `verdict`, the `attempts` so far and if it `is_last`.
 
     A request is repeated until it gets a good response or its network's attempts are used up. The
     answers of each attempt are saved, so that losing an executor later asks no vendor again.
     """
-    known = accounts.where(F.col("network").isin([vendor.network for vendor in vendors]))
-    requests = expected_account_days(known, days)
-    finished = []
+    requests, attempts = requests.where(belongs_to(vendors)), []
     for attempt in range(1, max(vendor.attempts for vendor in vendors) + 1):
         asked = [vendor for vendor in vendors if vendor.attempts >= attempt]
-        answers = with_verdict(parse_bodies(client.answer(requests, attempt), asked), asked)
-        saved = materialize(answers.select(*REPORT_RESPONSES.names, "verdict"))
+        log.info("attempt %d for %s", attempt, ", ".join(vendor.network for vendor in asked))
+        answers = parse_bodies(client.answer(requests.select(*ACCOUNT_DAY), attempt), asked)
+        saved = materialize(with_verdict(answers, asked).select(*REPORT_RESPONSES.names, "verdict"))
+
+        retry = ~is_good() & belongs_to([vendor for vendor in asked if vendor.attempts > attempt])
+        attempts.append(saved.withColumns({"attempts": F.lit(attempt), "is_last": ~retry}))
+        requests = saved.where(retry)
+    return reduce(DataFrame.unionByName, attempts)
+
 
-        has_attempts_left = F.col("network").isin([v.network for v in asked if v.attempts > attempt])
-        retry = ~is_good() & has_attempts_left
-        finished.append(saved.where(~retry).withColumn("attempts", F.lit(attempt)))
-        requests = saved.where(retry).select(*ACCOUNT_DAY)
-    return reduce(DataFrame.unionByName, finished)
+def pull_reports(
+    accounts: DataFrame,
+    client: VendorClient,
+    days: DayRange,
+    vendors: Sequence[Vendor] = DEFAULT_VENDORS,
+) -> DataFrame:
+    """The last answer to each open account-day's request, with its `verdict` and `attempts`."""
+    answers = pull_attempts(expected_account_days(accounts, days), client, vendors)
+    return answers.where("is_last").drop("is_last")
 
 
 def report_api_source(
@@ -138,13 +151,12 @@ def report_api_source(
     client: VendorClient | None = None,
     days: DayRange = PULL_DAYS,
 ) -> DataFrame:
-    """Pull every open account's `days`; `response_id` and `body` are null where all attempts failed.
+    """Ask the vendors for each open account's report on each of `days`.
 
-    Without a `client`, the stored responses stand in for the vendors.
+    One row per request, with the `attempts` made. `response_id` and `body` are those of the good
+    response, and null if all attempts failed. Without a `client`, the stored responses answer.
     """
-    if client is None:
-        recorded = read_responses(spark, data_dir)
-        client = RecordedClient(recorded.where(days.contains("ds")))
+    client = client or RecordedClient(read_responses(spark, data_dir).where(days.contains("ds")))
     pulled = pull_reports(read_table(spark, data_dir, "ad_accounts"), client, days)
     if_good = [F.when(is_good(), F.col(name)).alias(name) for name in ("response_id", "body")]
     return pulled.select(*ACCOUNT_DAY, "attempts", *if_good)

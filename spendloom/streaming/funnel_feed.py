@@ -72,13 +72,26 @@ class SpendAlerts(StreamJob):
         return sharp.withColumn("withdrawn", F.lit(False))
 
 
-def stream_funnel_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Pass funnel rows on once each, so that a double load does not double the spend."""
-    return CleanFunnel(spark, output).catch_up(stream_table(spark, data_dir, "funnel"))
+def stream_funnel_dedup(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Pass funnel rows on once each, so that a double load does not double the spend.
+
+    A copy is equal in every column, and is recognised however long after the first it arrives.
+    """
+    return CleanFunnel(spark, output).run(stream_table(spark, data_dir, "funnel"), every)
 
 
 def stream_spend_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None, threshold: float = ALERT_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    threshold: float = ALERT_THRESHOLD,
+    every: str | None = None,
 ) -> DataFrame:
-    """Keep a live list of the ad sets whose spend moved sharply from one day to the next."""
-    return SpendAlerts(spark, output, threshold).catch_up(stream_table(spark, data_dir, "funnel"))
+    """Keep a live list of the ad sets whose spend moved sharply from one day to the next.
+
+    One row per ad set and date whose spend is `threshold` dollars or more from the day before. Both
+    days need rows. The list is corrected as late rows arrive.
+    """
+    return SpendAlerts(spark, output, threshold).run(stream_table(spark, data_dir, "funnel"), every)

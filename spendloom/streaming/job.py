@@ -5,14 +5,18 @@ bounded by the calendar is therefore left to Spark's state store. Anything that
 lives in tables stored by day, of which a batch reads only the days that it touches.
 """
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from spendloom.session import tuned_for_day_folders
 from spendloom.sinks.partitioned_table import PartitionedTable
-from spendloom.workspace import new_folder
+from spendloom.workspace import new_folder, scratch_space
+
+log = logging.getLogger(__name__)
 
 
 class StreamJob(ABC):
@@ -38,21 +42,28 @@ class StreamJob(ABC):
         """What the tables show now."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Resume from the saved progress: at an interval such as `"1 minute"`, or until caught up."""
-        return (
+        """Resume from the saved progress, until caught up or at an interval like `"1 minute"`."""
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(self.apply)
+            .foreachBatch(self._process)
             .option("checkpointLocation", f"{self.location}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start()
         )
+        # A stream keeps the settings that it starts with.
+        with tuned_for_day_folders(self.spark):
+            return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all that has arrived since the saved progress, then return the `result`."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """`start` the job, wait for its end and return the `result`."""
+        self.start(stream, every).awaitTermination()
         return self.result()
 
     def table(self, name: str, schema: StructType, day_column: str = "date") -> PartitionedTable:
         """One of the job's tables."""
         return PartitionedTable(self.spark, f"{self.location}/{name}", schema, day_column)
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_space(self.spark):
+            self.apply(batch, batch_id)
+        log.info("%s applied batch %d", type(self).__name__, batch_id)

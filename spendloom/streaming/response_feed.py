@@ -126,23 +126,38 @@ def recoveries(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def incremental_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the responses that have arrived, and show which one stands for each account and day."""
+def incremental_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep the networks' daily tables current as responses arrive, in whatever order they do.
+
+    One row per loaded account-day comes back: the response that stands, its rows and their spend.
+    """
     responses = stream_table(spark, data_dir, "report_responses")
-    return IncrementalIngest(spark, output).catch_up(responses)
+    return IncrementalIngest(spark, output).run(responses, every)
+
 
+def stream_payload_health(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Watch how many of the vendors' answers fail, to notice an outage before the report does.
 
-def stream_payload_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Watch how many of the vendors' answers fail, hour by hour."""
-    return PayloadHealth(spark, output).catch_up(stream_table(spark, data_dir, "report_responses"))
+    One row per network and hour of arrival. A response that is delivered again counts once.
+    """
+    responses = stream_table(spark, data_dir, "report_responses")
+    return PayloadHealth(spark, output).run(responses, every)
 
 
 def stream_failure_recovery(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Show how long each failed pull took to be made good, and which are still open."""
+    """Show how long each failed pull took to be made good, and which are still open.
+
+    One row per failed response. `recovery_id` is the first good response on the same account and
+    day that is not older than the failure, and null while there is none.
+    """
     responses = stream_table(spark, data_dir, "report_responses")
-    return FailureRecovery(spark, output).catch_up(responses)
+    return FailureRecovery(spark, output).run(responses, every)
 
 
 def _log_and_recall(log: PartitionedTable, batch: DataFrame) -> DataFrame:

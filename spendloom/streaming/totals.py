@@ -4,6 +4,7 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from spendloom.functions.dates import month_start
@@ -11,11 +12,14 @@ from spendloom.functions.metrics import cost_per_install
 from spendloom.funnel.rows import totals, with_numbers
 from spendloom.reports.audience import headline_sums, segment_day
 from spendloom.schemas import DATE, DOUBLE, LONG, STRING, schema_of
+from spendloom.session import session_settings
 from spendloom.sinks.partitioned_table import PartitionedTable
 from spendloom.sources.tables import stream_table
 from spendloom.streaming.job import StreamJob
 from spendloom.workspace import cached
 
+_MAX_STATE_STORES = 16
+
 
 class DailyTotals(StreamJob):
     """A streaming aggregation whose changed rows replace those in a table stored by month."""
@@ -27,6 +31,13 @@ class DailyTotals(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The aggregation, with one row of `schema` for each value of `keys`."""
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start with few state stores. A cluster's default would make thousands of empty ones."""
+        setting = "spark.sql.shuffle.partitions"
+        stores = min(int(self.spark.conf.get(setting)), _MAX_STATE_STORES)
+        with session_settings(self.spark, {setting: stores}):
+            return super().start(stream, every)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.withColumn("month", month_start("date"))) as changed:
             self._totals().upsert(changed, self.keys)
@@ -68,11 +79,21 @@ class AudienceTotals(DailyTotals):
         return known.groupBy("edition", segment_day()).agg(*headline_sums())
 
 
-def stream_network_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each day's figures by network current. A late row counts towards its own date."""
-    return NetworkTotals(spark, output).catch_up(stream_table(spark, data_dir, "funnel"))
+def stream_network_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep each day's spend, installs and cost per install by network current as rows arrive.
+
+    One row per date and network. A row counts towards its own date however late it comes.
+    """
+    return NetworkTotals(spark, output).run(stream_table(spark, data_dir, "funnel"), every)
+
 
+def stream_kpi_overview(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep every edition's daily audience figures current as the markets' rows arrive.
 
-def stream_kpi_overview(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep every edition's daily audience figures current as the markets' rows arrive."""
-    return AudienceTotals(spark, output).catch_up(stream_table(spark, data_dir, "kpi_segments"))
+    One row per edition and date, with the figures of `kpi_overview`.
+    """
+    return AudienceTotals(spark, output).run(stream_table(spark, data_dir, "kpi_segments"), every)

@@ -1,14 +1,21 @@
 """Storage that every executor can reach, for intermediate results and default outputs."""
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The intermediate results written in the innermost `scratch_space` block, if there is one.
+_scratch_names: ContextVar[list[str] | None] = ContextVar("scratch_names", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single machine may do without one."""
@@ -23,20 +30,41 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    """An unused path in the shared folder, for a job that was given no place for its output."""
+    path = f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    log.info("no output location was given, using %s", path)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and continue from the files.
 
     This cuts the lineage in a way that outlives any executor, fixes results that would differ if
-    computed again, and gives the planner their true size.
+    computed again, and gives the planner their true size. The files last until the enclosing
+    `scratch_space` block ends, or else until the application does.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    shared, name = Folder(spark, shared_folder(spark)), f"step-{uuid4().hex}"
+    rows.write.parquet(f"{shared.path}/{name}")
+    scratch_names = _scratch_names.get()
+    if scratch_names is None:
+        shared.remove_at_exit(name)
+    else:
+        scratch_names.append(name)
+    return spark.read.schema(rows.schema).parquet(f"{shared.path}/{name}")
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove what `materialize` wrote in the block, so that a long stream does not pile it up."""
+    names: list[str] = []
+    outer = _scratch_names.set(names)
+    try:
+        yield
+    finally:
+        _scratch_names.reset(outer)
+        for name in names:
+            Folder(spark, shared_folder(spark)).remove(name)
 
 
 @contextmanager
@@ -54,7 +82,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -73,3 +101,7 @@ class Folder:
     def remove(self, name: str) -> None:
         """Remove a child that the caller made in this run."""
         self._files.delete(self._to_path(self.path, name), True)
+
+    def remove_at_exit(self, name: str) -> None:
+        """`remove`, once the application ends."""
+        self._files.deleteOnExit(self._to_path(self.path, name))

@@ -1,4 +1,4 @@
-"""Six small tables in which odd rows are the rule. All content, broken text included, is made up."""
+"""Six small tables in which odd rows are the rule. All content, broken text too, is made up."""
 
 import json
 import math

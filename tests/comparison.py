@@ -45,6 +45,6 @@ def _agree(mine: object, wanted: object) -> bool:
 
 def _sort_key(row: tuple) -> list[tuple]:
     numeric = [isinstance(value, float | int) for value in row]
-    labels = [(repr(value),) for value, is_number in zip(row, numeric, strict=True) if not is_number]
+    labels = [repr(value) for value, is_number in zip(row, numeric, strict=True) if not is_number]
     numbers = [round(value, 7) for value, is_number in zip(row, numeric, strict=True) if is_number]
     return [tuple(numeric), tuple(labels), tuple(numbers)]

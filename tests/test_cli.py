@@ -14,7 +14,8 @@ def test_a_job_runs_for_the_given_day_and_saves_its_result(spark, tmp_path):
 
 
 def test_options_become_the_jobs_arguments():
-    line = "backfill_range --data d --days 2024-02-06..2024-02-07 --vendors pinsight adwords --reload"
+    line = "backfill_range --data d --days 2024-02-06..2024-02-07 --vendors pinsight adwords"
+    line += " --reload"
     options = build_parser().parse_args(line.split())
     assert (options.days, options.vendors) == (DayRange(day(-1), day(0)), [PINSIGHT, ADWORDS])
     assert options.reload and "output" not in options

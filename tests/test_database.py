@@ -80,7 +80,8 @@ def test_bulk_loading_twice_equals_loading_once(spark, database, tmp_path):
         header = {"file_id": file_id, "account_key": account, "staged_at": moment(day(1), hours)}
         return {**header, "ds": day(0), "content": line * 2 if clicks else ""}
 
-    old = [{"account_key": n, "date": day(0), "network": "iron_source", "clicks": 1} for n in (1, 2)]
+    stale = {"date": day(0), "network": "iron_source", "clicks": 1}
+    old = [{**stale, "account_key": key} for key in (1, 2)]
     files = [file(1, 1, 2, 5), file(2, 1, 1, 6), file(3, 1, 3, "n/a"), file(4, 2, 1, 7, stated=1)]
     add_file(tmp_path, "ironsource_stored", old)
     data = add_file(tmp_path, "ironsource_staged", [*files, file(5, 2, 2, None)])

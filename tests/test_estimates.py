@@ -76,7 +76,8 @@ def test_heavy_campaigns(spark, data):
     spends = dict(truth.fetchall())
     total = sum(spends.values())
     found = tuples(approx_heavy_campaigns(spark, data))
-    assert {name for name, spend in spends.items() if spend >= 0.002 * total} <= {r[0] for r in found}
+    heavy = {name for name, spend in spends.items() if spend >= 0.002 * total}
+    assert heavy <= {row[0] for row in found}
     for name, estimate, total_spend in found:
         assert spends[name] >= 0.001 * total
         assert (estimate, total_spend) == pytest.approx((spends[name], total))

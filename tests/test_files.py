@@ -57,7 +57,9 @@ def test_a_staged_file_marks_nulls_and_quotes_only_where_needed(spark, tmp_path)
         stage_daily_rows(frame(spark, STAGED_LINE, [row]), IRON_SOURCE, str(tmp_path))
     (file,) = tmp_path.glob("date=2024-02-07/*.txt")
     content = file.read_text(encoding="utf-8")
-    assert content == '2024-02-07\tiron_source\t" a\t""b"" \\é"\t\t50.0\t\\N\t-3\t1099511627776\tN,A\n'
+    assert content == (
+        '2024-02-07\tiron_source\t" a\t""b"" \\é"\t\t50.0\t\\N\t-3\t1099511627776\tN,A\n'
+    )
 
     staged = frame(spark, IRONSOURCE_STAGED, [(1, 1, day(0), moment(day(1), 0), content)])
     assert tuples(parse_lines(staged), *STAGED_LINE.names) == [(*row[:3], None, *row[4:])]

@@ -1,4 +1,5 @@
 import math
+import re
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -12,7 +13,8 @@ from spendloom.functions.display import format_count, format_currency, format_da
 from spendloom.functions.numbers import exact_sum, finite, money_total, nearest_integer, ratio
 from spendloom.functions.parsing import day_from, integer_from, number_from
 from spendloom.schemas import DATE, DOUBLE, LONG, STRING, schema_of
-from tests.rows import frame, session_settings, tuples
+from spendloom.session import session_settings
+from tests.rows import frame, tuples
 
 
 def evaluate(spark, expression, data_type, values):
@@ -63,6 +65,18 @@ def test_exact_sum_takes_each_amount_at_six_decimals(spark, amounts):
     assert evaluate(spark, exact_sum("x"), DOUBLE, amounts) == [float(expected)]
 
 
+def test_an_absurd_amount_does_not_overflow_the_sum(spark):
+    assert evaluate(spark, exact_sum("x"), DOUBLE, [1e30, 1e30, 0.5]) == [pytest.approx(2e30)]
+
+
+@given(st.lists(st.text("0123456789" * 2 + ".+-eExXpPdf,_/ \t\n\0", max_size=6), min_size=400))
+def test_numbers_are_read_as_a_pattern_would_read_them(spark, texts):
+    pattern = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+    numbers = [float(text) if pattern.fullmatch(text) else math.inf for text in texts]
+    expected = [number if math.isfinite(number) else None for number in numbers]
+    assert evaluate(spark, F.expr(number_from("x")), STRING, texts) == expected
+
+
 def test_a_sum_of_nulls_is_null_but_a_total_is_zero(spark):
     assert evaluate(spark, exact_sum("x"), DOUBLE, [None]) == [None]
     assert evaluate(spark, money_total("x"), DOUBLE, [None]) == [0.0]
@@ -88,7 +102,8 @@ def test_nearest_integer_takes_halves_away_from_zero(spark):
     ],
 )
 def test_display_text(spark, display, data_type, shown):
-    assert evaluate(spark, display(F.col("x")), data_type, [*shown, None]) == [*shown.values(), None]
+    cells = evaluate(spark, display(F.col("x")), data_type, [*shown, None])
+    assert cells == [*shown.values(), None]
 
 
 def test_a_lookback_is_the_same_seen_from_either_end(spark):

@@ -98,6 +98,8 @@ def test_a_restart_finishes_the_failed_network_and_leaves_the_other(spark, tmp_p
     summary = daily_load_run(spark, data, stamp, warehouse.root, [IRON_SOURCE, PINSIGHT])
     assert_same_rows(summary, [("iron_source", 1, 1, 1, 2, 3.0), ("pinsight", 1, 0, 0, 1, 2.5)])
     assert files_in(warehouse.daily_table(IRON_SOURCE).path) == finished
+    failed = spark.read.parquet(f"{warehouse.root}/runs/2024-02-07/failed_accounts")
+    assert tuples(failed, "network", "account_key", "reason") == [("iron_source", 3, "unreadable")]
 
 
 def test_a_backfill_redoes_only_unfinished_and_changed_days(spark, warehouse):

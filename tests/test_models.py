@@ -21,10 +21,12 @@ from spendloom.models.install_lift import (
     non_negative_least_squares,
 )
 from spendloom.models.intervals import margin_intervals, roas_confidence_intervals
+from spendloom.models.scorecards import cohort_model_scorecard, forecast_errors
 from spendloom.schemas import DOUBLE, FUNNEL, KPI_SEGMENTS, STRING, schema_of
+from spendloom.session import session_settings
 from spendloom.sources.tables import read_funnel
 from tests.comparison import assert_same_rows, duck_over
-from tests.rows import day, frame, funnel_row, segment_row, session_settings, tuples
+from tests.rows import day, frame, funnel_row, segment_row, tuples
 
 
 @pytest.fixture(params=["medium_tables", "awkward_tables"])
@@ -87,6 +89,47 @@ def test_cohort_rates_ignore_later_outcomes_and_cover_unseen_names(spark):
     assert dict(tuples(rates, "campaign_name", "rate")) == pytest.approx(expected, abs=0.005)
 
 
+def test_the_scorecard_equals_scoring_the_predictions_one_by_one(spark, awkward_tables):
+    cohorts = ask(
+        awkward_tables,
+        f"""SELECT date, network, campaign_name, coalesce(adset_name, '-') AS adset_name,
+                   country_code, sum(n_installs) AS installs,
+                   if(count(n_value) = count(*), sum(n_value) / sum(n_installs), NULL) AS label
+            FROM ({expected_sql("parsed_funnel")})
+            WHERE n_installs > 0 AND network IS NOT NULL AND campaign_name IS NOT NULL
+            GROUP BY 1, 2, 3, 4, 5 HAVING label IS NOT NULL""",
+    )
+    training = cohorts[cohorts["date"] <= day(-15)]
+    mean = np.average(training["label"], weights=training["installs"])
+    expected = []
+    scored = local(early_value_model(spark, awkward_tables)).merge(cohorts)
+    for network, own in scored.groupby("network"):
+        label, guess = own["label"], own["value_per_install"]
+        terms = [label, guess, (guess - label) ** 2, (mean - label) ** 2]
+        actual, predicted, error, naive = np.average(terms, axis=1, weights=own["installs"])
+        expected.append((network, len(own), actual, predicted, error / naive))
+    scores = cohort_model_scorecard(spark, awkward_tables)
+    assert_same_rows(scores.where("outcome = 'total_predicted_value'").drop("outcome"), expected)
+
+
+def test_the_backtest_scores_each_week_with_what_was_known_before_it(spark):
+    # A steady rise of 1 a day is forecast exactly, until 100 users join unforeseen on day 1.
+    rows = [
+        *[segment_row(n, dau=1000 + n + 100 * (n > 0)) for n in range(-50, 8)],
+        *[segment_row(n, market_id=2, dau=None) for n in range(-50, 8)],
+        *[segment_row(n, market_id=3, dau=9) for n in range(-20, 8)],
+        segment_row(3, edition=None, dau=10**9),
+    ]
+    before, after = 7 * 997, 7 * 1104
+    assert_same_rows(
+        forecast_errors(frame(spark, KPI_SEGMENTS, rows), [day(-7), day(0)]),
+        [
+            (day(-7), "en_US", 7, 0.0, 0.0, 49 / before),
+            (day(0), "en_US", 7, -700 / after, 700 / after, 749 / after),
+        ],
+    )
+
+
 def test_the_forecast_beats_the_mean_on_the_following_week(spark, medium_tables):
     actual = ask(medium_tables, expected_sql("market_days")).fillna({"dau": 0})
     means = actual[actual["date"] <= day(-3)].groupby(["edition", "market_id"])["dau"]
@@ -130,7 +173,11 @@ def test_reallocation_equals_a_search_for_the_factor(spark, data):
 
 def test_reallocation_when_every_adset_is_at_a_limit_or_alone(spark):
     schema = schema_of(**dict.fromkeys(ADSET, STRING), spend=DOUBLE, predicted_value=DOUBLE)
-    adsets = [("n", "c", "poor", 0.2, 0.001), ("n", "c", "rich", 0.1, 9e6), ("m", "c", "only", 7.0, 3.0)]
+    adsets = [
+        ("n", "c", "poor", 0.2, 0.001),
+        ("n", "c", "rich", 0.1, 9e6),
+        ("m", "c", "only", 7.0, 3.0),
+    ]
     result = reallocate(frame(spark, schema, adsets)).select("adset_name", "new_spend")
     assert_same_rows(result, [("poor", 0.1), ("rich", 0.2), ("only", 7.0)])
 
@@ -151,13 +198,15 @@ def test_efficiency_factors_reproduce_both_margins(spark, data):
     for keys, factor in ((CAMPAIGN, "campaign_factor"), ("country_code", "country_factor")):
         groups = fit.groupby(keys)
         assert (groups[factor].nunique() == 1).all() and (fit[factor] > 0).all()
-        assert (groups["fitted_installs"].sum() / groups["installs"].sum()).between(0.99, 1.01).all()
+        fitted_share = groups["fitted_installs"].sum() / groups["installs"].sum()
+        assert fitted_share.between(0.99, 1.01).all()
 
 
 @pytest.mark.parametrize("seed", range(40))
 def test_the_bounded_solver_matches_trying_every_subset(seed):
     random = np.random.default_rng(seed)
-    design = random.normal(size=(random.integers(2, 12), 6)) * 10.0 ** random.integers(-3, 6, size=6)
+    design = random.normal(size=(random.integers(2, 12), 6))
+    design *= 10.0 ** random.integers(-3, 6, size=6)
     design[:, 5] = 3 * design[:, 4]
     target = random.normal(size=len(design))
 
@@ -188,7 +237,8 @@ def test_no_change_of_a_lift_coefficient_would_improve_the_fit(spark, data):
 
     design = np.column_stack([np.ones(len(spend)), spend])
     x = np.array([*fit["organic_installs"].unique(), *fit["installs_per_dollar"]])
-    pull = design.T @ (target - design @ x) / np.linalg.norm(design, axis=0) / np.linalg.norm(target)
+    lengths = np.linalg.norm(design, axis=0) * np.linalg.norm(target)
+    pull = design.T @ (target - design @ x) / lengths
     assert (x >= 0).all() and (pull < 1e-7).all() and (pull[x > 0] > -1e-7).all()
 
 
@@ -225,7 +275,8 @@ def test_intervals_agree_with_redrawing_single_cohorts(spark, data):
 
 def test_intervals_do_not_depend_on_partitioning(spark, awkward_tables):
     funnel = read_funnel(spark, awkward_tables)
-    one, other = [sorted(tuples(margin_intervals(funnel.repartition(n), draws=500))) for n in (1, 5)]
+    intervals = [margin_intervals(funnel.repartition(n), draws=500) for n in (1, 5)]
+    one, other = [sorted(tuples(found)) for found in intervals]
     assert one == other
 
 

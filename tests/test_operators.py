@@ -8,8 +8,9 @@ from spendloom.operators.joins import lookup, null_safe_join
 from spendloom.operators.ranking import latest, top_k, top_k_per_group
 from spendloom.operators.running import running_sums, with_previous
 from spendloom.schemas import LONG, STRING, schema_of
+from spendloom.session import session_settings
 from tests.comparison import assert_same_rows
-from tests.rows import frame, session_settings, tuples
+from tests.rows import frame, tuples
 
 EVENTS = schema_of(key=STRING, step=LONG, value=LONG)
 
@@ -62,7 +63,7 @@ def test_components_equal_those_of_a_flood_fill(spark):
             root[a] = root[b] = min(root[a], root[b])
 
     found = connected_components(frame(spark, schema_of(a=LONG, b=LONG), edges), "a", "b")
-    assert_same_rows(found, [(node, smallest) for node, smallest in root.items() if node != smallest])
+    assert_same_rows(found, [(node, least) for node, least in root.items() if node != least])
 
 
 def test_null_keys_match_each_other(spark):

@@ -6,7 +6,7 @@ import pytest
 
 from spendloom.cli import find_jobs
 from spendloom.ingest.vendors import DEFAULT_VENDORS
-from tests.rows import session_settings
+from spendloom.session import session_settings
 
 JOBS = find_jobs()
 

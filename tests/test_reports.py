@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from spendloom.audits.revisions import revised_cells
 from spendloom.errors import RejectedInputError
 from spendloom.expected_sql import expected_sql
 from spendloom.plans.daily_report import daily_report
@@ -16,7 +17,7 @@ from spendloom.reports.rankings import Ranking, best_campaigns, worst_campaigns
 from spendloom.reports.spend_changes import largest_moves, top_spend_changes
 from spendloom.schemas import FUNNEL
 from tests.comparison import assert_same_rows, duck_over
-from tests.rows import add_file, day, files_in, frame, funnel_row, segment_row, tuples
+from tests.rows import add_file, day, files_in, frame, funnel_row, moment, segment_row, tuples
 
 # Days from the report day, then the funnel's columns from `network` to `total_predicted_value`.
 FUNNEL_ROWS = [
@@ -53,8 +54,14 @@ SEGMENT_ROWS = [
 @pytest.fixture(scope="module")
 def data(tmp_path_factory):
     folder = tmp_path_factory.mktemp("by_hand")
-    funnel = [funnel_row(n, **dict(zip(FUNNEL.names[1:8], r, strict=True))) for n, *r in FUNNEL_ROWS]
-    segments = [segment_row(n, **dict(zip(SEGMENT_COLUMNS, r, strict=True))) for n, *r in SEGMENT_ROWS]
+    funnel = [
+        funnel_row(offset, **dict(zip(FUNNEL.names[1:8], values, strict=True)))
+        for offset, *values in FUNNEL_ROWS
+    ]
+    segments = [
+        segment_row(offset, **dict(zip(SEGMENT_COLUMNS, values, strict=True)))
+        for offset, *values in SEGMENT_ROWS
+    ]
     matured = segment_row(26, days_since_install="exactly_27d", four_wau=3)
     add_file(folder, "funnel", funnel)
     return add_file(folder, "kpi_segments", [*segments, matured])
@@ -83,7 +90,7 @@ def test_a_day_without_rows_still_has_its_total(spark, data):
 
 def test_the_overview_takes_exact_halves_to_the_even_cent(spark):
     figures = {"a": (1.015, "1"), "b": (1.025, "1"), "c": (0.495, "3"), "d": (3.0, "1.5")}
-    rows = [funnel_row(0, spend, network=n, installs=count) for n, (spend, count) in figures.items()]
+    rows = [funnel_row(0, cost, network=n, installs=count) for n, (cost, count) in figures.items()]
     assert tuples(overview_of(frame(spark, FUNNEL, rows), day(0))) == [
         (1, "d", 3.0, 1, 2.0),
         (2, "b", 1.02, 1, 1.02),
@@ -150,7 +157,8 @@ def test_a_ranking_takes_its_own_settings(spark):
         for name, spend in (("cheap", 2.0), ("dear", 8.0))
     ]
     ranking = Ranking(install_floor=1, ltv_multiplier=2, length=1)
-    assert_lines(ranking.best(frame(spark, FUNNEL, rows), day(0)), [("facebook", "c", "cheap", 2, 1, 5, 4)])
+    best = ranking.best(frame(spark, FUNNEL, rows), day(0))
+    assert_lines(best, [("facebook", "c", "cheap", 2, 1, 5, 4)])
 
 
 def test_the_export_is_plain_csv_and_a_rerun_replaces_it(spark, data, tmp_path):
@@ -217,3 +225,25 @@ def test_a_rerun_of_the_report_replaces_only_its_own_day(spark, data, tmp_path):
     assert_same_rows(daily_report(spark, data, day(0), str(tmp_path)), first)
     assert files_in(tmp_path / f"report_day={day(-1)}") == other_day
     assert len(list(Path(tmp_path, f"report_day={day(0)}", "master_export").glob("*.csv"))) == 1
+
+
+def test_revisions_list_only_the_cells_that_late_rows_visibly_changed(spark):
+    rows = [
+        funnel_row(0, 10.0, installs="5", loaded_at=moment(day(1), 12.5)),
+        funnel_row(0, 0.001, installs="n/a", loaded_at=moment(day(1), 12.6)),
+        funnel_row(0, 2.0, network="pinsight", campaign_name=None, loaded_at=moment(day(9), 0)),
+    ]
+    revised = revised_cells(frame(spark, FUNNEL, rows), day(0))
+    assert_same_rows(
+        revised.drop("section"),
+        [
+            (1, 2, "network", "Total", "pinsight"),
+            (1, 2, "spend", "$10.00", "$2.00"),
+            (1, 2, "installs", "5", "0"),
+            (1, 2, "cpi", "$2.00", None),
+            (1, 3, "network", None, "Total"),
+            (1, 3, "spend", None, "$12.00"),
+            (1, 3, "installs", None, "5"),
+            (1, 3, "cpi", None, "$2.40"),
+        ],
+    )

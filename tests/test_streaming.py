@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spendloom.expected_sql import expected_sql
-from spendloom.schemas import FUNNEL
+from spendloom.ingest.vendors import IRON_SOURCE, PINSIGHT
+from spendloom.schemas import FUNNEL, REPORT_RESPONSES
+from spendloom.sources.landing import LandingZone
 from spendloom.sources.tables import stream_table
 from spendloom.streaming.funnel_feed import CleanFunnel, SpendAlerts
 from spendloom.streaming.response_feed import (
@@ -19,7 +21,17 @@ from spendloom.streaming.response_feed import (
 )
 from spendloom.streaming.totals import AudienceTotals, NetworkTotals, stream_network_totals
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.rows import Stopped, add_file, campaigns_body, day, frame, funnel_row, response, tuples
+from tests.rows import (
+    Stopped,
+    add_file,
+    campaigns_body,
+    cost_body,
+    day,
+    frame,
+    funnel_row,
+    response,
+    tuples,
+)
 
 
 @pytest.mark.parametrize(
@@ -51,7 +63,7 @@ def test_a_restart_loses_and_doubles_nothing(
     def run():
         stream = stream_table(spark, data, table, files_per_batch=1)
         with patch.object(job_type, "apply", crash_once_after_the_second_batch):
-            return job_type(spark, str(tmp_path / "job")).catch_up(stream)
+            return job_type(spark, str(tmp_path / "job")).run(stream)
 
     with pytest.raises(StreamingQueryException):
         run()
@@ -64,7 +76,7 @@ def test_late_rows_raise_change_and_withdraw_alerts(spark, tmp_path):
 
     def after(*rows):
         data = add_file(tmp_path, "funnel", rows)
-        return job.catch_up(stream_table(spark, data, "funnel")).select("date", "spend_change")
+        return job.run(stream_table(spark, data, "funnel")).select("date", "spend_change")
 
     assert_same_rows(after(funnel_row(-1, 6.4), funnel_row(1, 40.0)), [])
     assert_same_rows(after(funnel_row(0, 16.4)), [(day(0), 10.0), (day(1), 23.6)])
@@ -89,3 +101,22 @@ def test_a_source_stored_by_date_can_be_streamed(spark, tmp_path):
     funnel.write.partitionBy("date").parquet(str(tmp_path / "funnel.parquet"))
     totals = stream_network_totals(spark, str(tmp_path))
     assert_same_rows(totals.select("date", "spend"), [(day(0), 5.0), (day(1), 4.0)])
+
+
+def test_responses_are_loaded_as_they_land(spark, tmp_path):
+    zone = LandingZone(spark, str(tmp_path / "zone"), [IRON_SOURCE, PINSIGHT])
+    job = IncrementalIngest(spark, str(tmp_path / "job"), zone.vendors)
+    query = job.start(zone.stream(), every="0 seconds")
+
+    def after(*responses):
+        zone.land(frame(spark, REPORT_RESPONSES, responses))
+        query.processAllAvailable()
+        return job.result().select("network", "date", "response_id")
+
+    try:
+        assert_same_rows(after(response(1, campaigns_body(a=1))), [("iron_source", day(0), 1)])
+        restated = response(2, campaigns_body(a=2), hours=50)
+        standing = after(restated, response(3, cost_body(), "pinsight", offset=-1))
+        assert_same_rows(standing, [("iron_source", day(0), 2), ("pinsight", day(-1), 3)])
+    finally:
+        query.stop()

@@ -24,7 +24,7 @@ def test_live_requests_are_repeated_up_to_their_networks_limit(spark, tmp_path):
         return bodies[network]
 
     networks = ["iron_source", "iron_source", "pinsight", "pinsight"]
-    accounts = frame(spark, AD_ACCOUNTS, [(n, name, day(0), None) for n, name in enumerate(networks)])
+    accounts = frame(spark, AD_ACCOUNTS, [(*pair, day(0), None) for pair in enumerate(networks)])
     client = LiveClient(fail_as_often_as_the_account_number, connections=2)
     pulled = pull_reports(accounts, client, DayRange(day(-3), day(0)))
     for _ in range(2):
@@ -64,3 +64,18 @@ def test_pages_are_joined_and_a_broken_page_fails_the_request():
     pages["p2"] = {"error": "quota"}
     with pytest.raises(KeyError):
         fetch("facebook", 1, day(0))
+
+
+def test_a_client_file_takes_its_secrets_from_the_environment(tmp_path, monkeypatch):
+    file = tmp_path / "vendors.toml"
+    file.write_text("""
+        connections = 4
+        [endpoints.pinsight]
+        url = "https://stats.invalid/{account}"
+        parameters = { api_key = "${MADE_UP_KEY}" }
+    """)
+    with pytest.raises(KeyError, match="MADE_UP_KEY"):
+        LiveClient.from_file(str(file))
+    monkeypatch.setenv("MADE_UP_KEY", "k")
+    endpoint = Endpoint("https://stats.invalid/{account}", parameters={"api_key": "k"})
+    assert LiveClient.from_file(str(file)) == LiveClient(ReportFetcher({"pinsight": endpoint}), 4)

@@ -3,8 +3,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from spendloom.session import run_side_by_side
-from spendloom.workspace import materialize, shared_folder
+from spendloom.session import run_side_by_side, session_settings, tuned_for_day_folders
+from spendloom.workspace import materialize, scratch_space, shared_folder
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -26,3 +26,24 @@ def test_a_failing_step_does_not_stop_the_others(spark):
     with pytest.raises(ExceptionGroup, match="failed: broken"):
         run_side_by_side(spark, steps)
     assert finished == [3]
+
+
+def test_a_scratch_space_removes_its_own_intermediate_results_and_no_others(spark):
+    shared = Path(shared_folder(spark))
+    earlier = materialize(spark.range(2))
+    before = set(shared.iterdir())
+    with scratch_space(spark):
+        materialize(spark.range(3))
+        run_side_by_side(spark, {"other thread": lambda: materialize(spark.range(4))})
+        assert len(set(shared.iterdir()) - before) == 2
+    assert set(shared.iterdir()) == before and earlier.count() == 2
+
+
+def test_speed_settings_yield_to_the_sessions_own_and_are_taken_back(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.getAll
+    with session_settings(spark, {setting: "5m"}), tuned_for_day_folders(spark):
+        assert spark.conf.get(setting) == "5m"
+    with tuned_for_day_folders(spark):
+        assert spark.conf.getAll != before
+    assert spark.conf.getAll == before
