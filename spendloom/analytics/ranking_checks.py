@@ -13,6 +13,7 @@ from spendloom.functions.metrics import (
 )
 from spendloom.functions.numbers import ratio
 from spendloom.funnel.rows import ADSET, MARGIN_MEASURES, named_rows, totals
+from spendloom.reports.cohorts import is_matured
 from spendloom.reports.rankings import Ranking
 from spendloom.settings import REPORT_DAY
 from spendloom.sources.tables import read_funnel
@@ -39,8 +40,9 @@ def margins_after_listing(funnel: DataFrame, ranking: Ranking) -> DataFrame:
     )
 
 
-def break_even(adsets: DataFrame) -> DataFrame:
-    """Add the multiplier at which summed predicted value equals spend, and the `verdict`."""
+def break_even(funnel: DataFrame) -> DataFrame:
+    """Each ad set's sums, the multiplier at which its value equals its spend, and its `verdict`."""
+    adsets = named_rows(funnel).groupBy(*ADSET).agg(*totals(*MARGIN_MEASURES))
     cautious, hopeful = [
         projected_ltv(multiplier) >= F.col("spend")
         for multiplier in (COHORT_LTV_MULTIPLIER, RANKING_LTV_MULTIPLIER)
@@ -65,7 +67,7 @@ def adset_break_even(
 ) -> DataFrame:
     """Find the ad sets whose profit depends on which lifetime-value multiplier one believes.
 
-    The cohort table and the rankings use different ones. Each ranked ad set `pays` under both,
-    `loses` under both, or is `disputed`.
+    The cohort table and the rankings use different ones. Over all its matured days, each ad set
+    `pays` under both, `loses` under both, or is `disputed`.
     """
-    return break_even(Ranking().contenders(read_funnel(spark, data_dir), report_day))
+    return break_even(read_funnel(spark, data_dir).where(is_matured(report_day)))

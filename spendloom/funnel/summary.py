@@ -28,12 +28,11 @@ class AdsetSummary:
 
     spark: SparkSession
     path: str
-    measures: Sequence[str] = tuple(MEASURES)
 
     @property
     def table(self) -> PartitionedTable:
         """The stored rows. `last_run` is the last run that brought a row anything."""
-        names, sums = dict.fromkeys(ADSET, STRING), dict.fromkeys(self.measures, DOUBLE)
+        names, sums = dict.fromkeys(ADSET, STRING), dict.fromkeys(MEASURES, DOUBLE)
         schema = schema_of(date=DATE, **names, row_count=LONG, **sums, last_run=INT)
         return PartitionedTable(self.spark, self.path, schema)
 
@@ -42,7 +41,7 @@ class AdsetSummary:
         increments = (
             named_rows(funnel_rows)
             .groupBy(*_KEYS)
-            .agg(F.count("*").alias("row_count"), *totals(*self.measures))
+            .agg(F.count("*").alias("row_count"), *totals(*MEASURES))
             .withColumn("last_run", F.lit(run))
         )
 
@@ -50,16 +49,16 @@ class AdsetSummary:
             is_due = F.col("old.last_run").isNull() | (F.col("old.last_run") < run)
             return F.zeroifnull(f"old.{name}") + F.zeroifnull(F.when(is_due, F.col(f"new.{name}")))
 
-        def added_to(stored: DataFrame) -> DataFrame:
-            both = stored.alias("old").join(increments.alias("new"), _KEYS, "full")
+        def added(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+            both = stored.alias("old").join(arrived.alias("new"), _KEYS, "full")
             return both.select(
                 *_KEYS,
                 plus_increment("row_count").alias("row_count"),
-                *[at_six_decimals(plus_increment(name)).alias(name) for name in self.measures],
+                *[at_six_decimals(plus_increment(name)).alias(name) for name in MEASURES],
                 F.greatest("old.last_run", "new.last_run").alias("last_run"),
             )
 
-        self.table.merge(increments, added_to)
+        self.table.merge(increments, added)
 
     def advance(self, funnel: DataFrame, until: datetime | None = None) -> None:
         """Add the rows loaded after the previous run's cutoff, up to and including `until`.

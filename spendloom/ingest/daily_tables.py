@@ -44,8 +44,9 @@ class Warehouse:
 
     def daily_table(self, vendor: Vendor) -> PartitionedTable:
         """A network's rows, with the `fetched_at` and `response_id` that they came from."""
+        path = f"{self.root}/daily/{vendor.network}"
         schema = schema_of(vendor.table_schema, _LINEAGE)
-        return PartitionedTable(self.spark, f"{self.root}/daily/{vendor.network}", schema)
+        return PartitionedTable(self.spark, path, schema, bucket_by="account_key")
 
     def rejects(self, vendor: Vendor) -> PartitionedTable:
         """A network's refused responses, each with its reason. They are few, so stored by month."""
@@ -97,7 +98,7 @@ class Warehouse:
         return stored.where(days.contains("ds")).withColumnRenamed("ds", "date").drop("month")
 
     def _store(self, vendor: Vendor, rows: DataFrame) -> None:
-        self.daily_table(vendor).upsert(rows, ["account_key", "date"], RESPONSE_ORDER)
+        self.daily_table(vendor).upsert(rows, ["account_key"], RESPONSE_ORDER)
 
 
 def load_network(

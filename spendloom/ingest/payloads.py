@@ -1,8 +1,8 @@
 """Parsing, validating and flattening the vendors' responses.
 
 One scan serves all networks, each body is parsed once, and no body is shuffled: only the verdict
-and the columns that the caller asks for leave the task that read it. The expressions are SQL,
-written out from each `Vendor` description.
+and the columns that the caller asks for leave the task that read it. The expressions are written
+out from each `Vendor` description as SQL, since building them call by call takes seconds.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from spendloom.functions.parsing import integer_from, is_junk, number_from
+from spendloom.functions.parsing import integer_from, number_from
 from spendloom.ingest.vendors import DEFAULT_VENDORS, Field, Vendor, belongs_to
 from spendloom.operators.ranking import latest
-from spendloom.schemas import BOOLEAN, LONG, RESPONSE_HEADER, STRING, schema_of
+from spendloom.schemas import BOOLEAN, DOUBLE, LONG, RESPONSE_HEADER, STRING, schema_of
 
 ACCOUNT_DAY = ["network", "account_key", "ds"]
 
@@ -39,6 +39,12 @@ _STRICT_JSON = """map(
     'columnNameOfCorruptRecord', 'misfit'
 )"""
 
+# How each kind of measure is read, and its usual form, which is sure to be valid and quick to test.
+_NUMBER_RULES = {
+    LONG: (integer_from, r"\A[0-9]{1,18}\z"),
+    DOUBLE: (number_from, r"\A[0-9]{1,18}\.?[0-9]{0,18}\z"),
+}
+
 
 def is_good() -> Column:
     """Whether a response with a verdict may be loaded."""
@@ -175,9 +181,10 @@ def _has_bad_value(vendor: Vendor) -> str:
 
 
 def _is_bad_measure(field: Field) -> str:
-    parse = integer_from if field.data_type == LONG else number_from
-    number = parse(_text(field, "record"))
-    return f"{number} IS NULL" if field.required else is_junk(f"record['{field.key}']", number)
+    text = _text(field, "record")
+    parse, usual_form = _NUMBER_RULES[field.data_type]
+    is_junk = f"({text} NOT RLIKE r'{usual_form}' AND {parse(text)} IS NULL)"
+    return f"record['{field.key}'] IS NULL OR {is_junk}" if field.required else is_junk
 
 
 def _has_wrong_day(vendor: Vendor) -> str:

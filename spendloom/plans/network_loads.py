@@ -20,6 +20,7 @@ from spendloom.session import run_side_by_side
 from spendloom.settings import BACKFILL_DAYS, RUN_STAMP
 from spendloom.sinks.partitioned_table import PartitionedTable, distinct_days
 from spendloom.sources.tables import read_responses
+from spendloom.workspace import materialize, scratch_space
 
 log = logging.getLogger(__name__)
 
@@ -52,13 +53,16 @@ def load_days(
         due = _fingerprints(own)
         if not reload:
             due = due.join(progress.read(), ["ds", "fingerprint"], "anti")
+        # Fixed before the load, so that a response arriving meanwhile is not recorded as loaded.
+        due = materialize(due)
         for step in batched(sorted(distinct_days(due, "ds")), days_per_step):
-            part = own.where(F.col("ds").isin(*step))
-            warehouse.load(vendor, part)
-            progress.append_new(_fingerprints(part), ["ds", "fingerprint"])
+            in_step = F.col("ds").isin(*step)
+            warehouse.load(vendor, own.where(in_step))
+            progress.append_new(due.where(in_step), ["ds", "fingerprint"])
             log.info("%s: loaded %d days, %s to %s", vendor.network, len(step), step[0], step[-1])
 
-    run_side_by_side(warehouse.spark, {v.network: partial(load_vendor, v) for v in vendors})
+    with scratch_space(warehouse.spark):
+        run_side_by_side(warehouse.spark, {v.network: partial(load_vendor, v) for v in vendors})
 
 
 def load_summary(

@@ -16,7 +16,7 @@ WITH answers AS (
 ), calendar AS (
     SELECT unnest(['facebook', 'iron_source', 'digital_turbine', 'pinsight']) AS network,
            day::DATE AS date
-    FROM generate_series(DATE '2024-01-24', DATE '2024-02-07', INTERVAL 1 DAY) AS days(day)
+    FROM generate_series(DATE '2023-12-04', DATE '2024-02-11', INTERVAL 1 DAY) AS days(day)
 )
 SELECT network, date,
        count(response_id) AS accounts_loaded,

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -41,7 +41,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) ->
                 spark.conf.set(name, value)
 
 
-def tuned_for_day_folders(spark: SparkSession) -> AbstractContextManager[None]:
+@contextmanager
+def tuned_for_day_folders(spark: SparkSession) -> Iterator[None]:
     """Speed settings for a block that opens many folders. The session's own values prevail."""
     cores = spark.sparkContext.defaultParallelism
     preferred = {
@@ -49,8 +50,15 @@ def tuned_for_day_folders(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
-    unset = {name: value for name, value in preferred.items() if not spark.conf.get(name, None)}
-    return session_settings(spark, unset)
+    # These are only ever unset again, never restored, so overlapping threads leave none behind.
+    added = [name for name in preferred if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, preferred[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
 
 
 def run_side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], object]]) -> None:

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,9 @@ from spendloom.workspace import Folder, materialize, scratch_space
 
 log = logging.getLogger(__name__)
 
+BUCKETS_SETTING = "spark.spendloom.buckets"
+
+_BUCKETS_MARK = "_buckets-"
 _PENDING, _RECOVERED = ".pending", ".recovered"
 
 
@@ -27,6 +30,9 @@ class PartitionedTable:
 
     A write reads and replaces only the days that its rows name, so its cost follows the change and
     not the table. To learn those days it evaluates its rows more than once: cache costly ones.
+
+    With `bucket_by`, a day is divided further into as many folders as `spark.spendloom.buckets`
+    said when the table was first written. `upsert` then rewrites single buckets, not whole days.
     """
 
     spark: SparkSession
@@ -34,7 +40,8 @@ class PartitionedTable:
     schema: StructType
     day_column: str = "date"
     file_format: str = "parquet"
-    read_options: Mapping[str, str] = field(default_factory=dict)
+    format_options: Mapping[str, str] = field(default_factory=dict)
+    bucket_by: str | None = None
 
     def days(self) -> set[date]:
         """The days that have a folder."""
@@ -46,13 +53,24 @@ class PartitionedTable:
         if self._unfinished_rewrites():
             raise UnfinishedWriteError(f"{self.path} is not whole; run its last write again")
         stored = self.days()
-        return self._read(stored if days is None else stored.intersection(days))
+        return self._read_days(stored if days is None else stored.intersection(days))
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the days that they name."""
+        self._require_whole_days()
         self.recover()
         self._overwrite(rows)
 
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Write the new days of `rows` as they are, and the others as `combine(stored, rows)`."""
+        self._require_whole_days()
+        self.recover()
+        overlap = self._stored_days_of(rows)
+        is_stored = F.col(self.day_column).isin(overlap)
+        self._overwrite(rows.where(~is_stored))
+        if overlap:
+            self._rewrite(combine(self._read_days(overlap), rows.where(is_stored)))
+
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add, once each, the rows whose `keys` their day does not hold yet."""
         self.recover()
@@ -61,39 +79,53 @@ class PartitionedTable:
             if overlap := self._stored_days_of(rows):
                 # An anti join alone would shuffle the stored days. This way round, a small
                 # delivery is broadcast and they are only scanned.
-                stored = self._read(overlap).select(*keys)
+                stored = self._read_days(overlap).select(*keys)
                 seen = lookup(stored, unseen.select(*keys), keys, "semi")
                 unseen = null_safe_join(unseen, seen, keys, "anti")
-            # Under the default attempt id, this would also publish what a killed write left behind.
-            attempt = {"mapreduce.job.application.attempt.id": uuid4().int % 2**31}
-            self._write(unseen, "append", attempt)
+            self._append(unseen)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> None:
-        """Replace whole groups of stored rows by the `rows` with the same `keys`.
+        """Replace whole groups of stored rows by the `rows` with the same day and `keys`.
 
         With `version`, a stored group stays if those columns are greater than the new group's.
+        Only folders that lose a group are rewritten; the others are appended to. If an append is
+        stopped halfway, its groups count as stored the next time and are replaced whole.
         """
-        self.merge(rows, lambda stored: _newest(stored, self._conformed(rows), keys, version))
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the days of `rows` as `combine(their stored rows)`; as `rows` if all are new."""
         self.recover()
-        if overlap := self._stored_days_of(rows):
-            with scratch_space(self.spark):
-                self.rewrite_days(combine(self._read(overlap)))
-        else:
-            self._overwrite(rows)
+        rows, group = self._conformed(rows), list(dict.fromkeys([self.day_column, *keys]))
+        overlap = self._stored_days_of(rows)
+        if not overlap:
+            self._append(rows)
+            return
+        with scratch_space(self.spark):
+            contested = materialize(_contested(self._read_days(overlap), rows, group, version))
+            replaced, outdated = contested.where("_replaced"), contested.where("NOT _replaced")
+            fresh = null_safe_join(rows, outdated, group, "anti")
+
+            folder = self._folder_name()
+            losing = [name for (name,) in replaced.select(folder).distinct().collect()]
+            self._append(fresh.where(~folder.isin(losing)))
+            if losing:
+                kept = null_safe_join(self._read_folders(losing), replaced, group, "anti")
+                self._rewrite(kept.unionByName(fresh.where(folder.isin(losing))))
 
     def compact(self, days: Iterable[date]) -> None:
         """Gather the many small files that frequent appends leave in `days` into few large ones."""
         self.recover()
-        self.rewrite_days(self.read(days))
+        self._rewrite(self.read(days))
+
+    def recover(self) -> None:
+        """Finish a rewrite that an earlier run was stopped in. Every write begins with this."""
+        for entry in self._unfinished_rewrites():
+            log.warning("finishing a stopped rewrite of %s", self.path)
+            self._publish(entry)
+            self._journal().mark(entry + _RECOVERED)
 
-    def rewrite_days(self, rows: DataFrame) -> None:
-        """`replace_days` for rows that were computed from this table.
+    def _rewrite(self, rows: DataFrame) -> None:
+        """Overwrite folders with rows that were computed from them.
 
-        Spark swaps a day by deleting its folder and then moving the new one in. A stop in between
-        would lose rows that exist nowhere else, so they are saved first, for `recover` to find.
+        Spark swaps a folder by deleting it and then moving the new one in. A stop in between would
+        lose rows that exist nowhere else, so they are saved first, for `recover` to find.
         """
         journal, entry = self._journal(), uuid4().hex
         self._conformed(rows).write.parquet(f"{journal.path}/{entry}")
@@ -102,13 +134,6 @@ class PartitionedTable:
         journal.remove(entry + _PENDING)
         journal.remove(entry)
 
-    def recover(self) -> None:
-        """Finish a `rewrite_days` that an earlier run was stopped in. Writes do this themselves."""
-        for entry in self._unfinished_rewrites():
-            log.warning("finishing a stopped rewrite of %s", self.path)
-            self._publish(entry)
-            self._journal().mark(entry + _RECOVERED)
-
     def _journal(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_journal")
 
@@ -120,15 +145,42 @@ class PartitionedTable:
         saved = self.spark.read.schema(self.schema).parquet(f"{self._journal().path}/{entry}")
         self._overwrite(saved)
 
+    def _partitions(self) -> dict[str, Column]:
+        """The values that name a row's folders, from the top."""
+        partitions = {self.day_column: F.col(self.day_column)}
+        if self.bucket_by and (buckets := self._settled_buckets()) > 1:
+            partitions["bucket"] = F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets))
+        return partitions
+
+    def _settled_buckets(self) -> int:
+        root = Folder(self.spark, self.path)
+        marks = [name for name in root.names() if name.startswith(_BUCKETS_MARK)]
+        if marks:
+            return int(marks[0].removeprefix(_BUCKETS_MARK))
+        buckets = 1 if self.days() else int(self.spark.conf.get(BUCKETS_SETTING, "1"))
+        root.mark(f"{_BUCKETS_MARK}{buckets}")
+        return buckets
+
+    def _require_whole_days(self) -> None:
+        if self.bucket_by:
+            raise ValueError(f"{self.path} has buckets, of which an overwrite would miss some")
+
+    def _folder_name(self) -> Column:
+        levels = [F.concat_ws("=", F.lit(name), part) for name, part in self._partitions().items()]
+        return F.concat_ws("/", *levels)
+
     def _stored_days_of(self, rows: DataFrame) -> set[date]:
         stored = self.days()
         return stored and stored & distinct_days(rows, self.day_column)
 
-    def _read(self, days: set[date]) -> DataFrame:
-        if not days:
+    def _read_days(self, days: set[date]) -> DataFrame:
+        return self._read_folders([f"{self.day_column}={day}" for day in sorted(days)])
+
+    def _read_folders(self, names: Sequence[str]) -> DataFrame:
+        if not names:
             return no_rows(self.spark, self.schema)
-        folders = [f"{self.path}/{self.day_column}={day}" for day in sorted(days)]
-        reader = self.spark.read.options(basePath=self.path, **self.read_options)
+        folders = [f"{self.path}/{name}" for name in names]
+        reader = self.spark.read.options(basePath=self.path, **self.format_options)
         with tuned_for_day_folders(self.spark):
             return reader.load(folders, self.file_format, self.schema).to(self.schema)
 
@@ -140,12 +192,17 @@ class PartitionedTable:
     def _overwrite(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
+    def _append(self, rows: DataFrame) -> None:
+        # Under the default attempt id, this would also publish what a killed write left behind.
+        self._write(rows, "append", {"mapreduce.job.application.attempt.id": uuid4().int % 2**31})
+
     def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str | int]) -> None:
-        # Rebalancing gives a small day one file and spreads a large day over many tasks.
-        balanced = self._conformed(rows).hint("rebalance", self.day_column)
-        writer = balanced.write.partitionBy(self.day_column).options(**options)
+        partitions = self._partitions()
+        # Rebalancing gives a small folder one file and spreads a large one over many tasks.
+        balanced = self._conformed(rows).withColumns(partitions).hint("rebalance", *partitions)
+        writer = balanced.write.partitionBy(*partitions).options(**self.format_options)
         with tuned_for_day_folders(rows.sparkSession):
-            writer.save(self.path, self.file_format, mode)
+            writer.save(self.path, self.file_format, mode, **options)
 
 
 def distinct_days(rows: DataFrame, day_column: str) -> set[date]:
@@ -153,16 +210,13 @@ def distinct_days(rows: DataFrame, day_column: str) -> set[date]:
     return {day for (day,) in rows.select(day_column).distinct().collect()}
 
 
-def _newest(
+def _contested(
     stored: DataFrame, fresh: DataFrame, keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
-    """The rows of both sides, but of a group that is on both only the newer side's."""
+    """The groups that both sides have, and whether the stored one is `_replaced`."""
     age = F.struct(*version) if version else F.lit(0)
     versions = stored.select(*keys, age.alias("_stored")).unionByName(
         fresh.select(*keys, age.alias("_fresh")), allowMissingColumns=True
     )
     groups = versions.groupBy(*keys).agg((F.max("_fresh") >= F.max("_stored")).alias("_replaced"))
-    contested = materialize(groups.dropna(subset="_replaced"))
-    kept = null_safe_join(stored, contested.where("_replaced"), keys, "anti")
-    added = null_safe_join(fresh, contested.where("NOT _replaced"), keys, "anti")
-    return kept.unionByName(added)
+    return groups.dropna(subset="_replaced")

@@ -20,12 +20,18 @@ from spendloom.workspace import new_folder
 # time is stored as text, since Spark's JSON format for timestamps drops the microseconds.
 _LANDED = schema_of(response_id=LONG, account_key=LONG, fetched_at=STRING, body=STRING, ds=DATE)
 
-_READ_WHOLE_BODIES = {"maxStringLen": str(2**31 - 1), "mode": "FAILFAST"}
+_JSON = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    # A body of any length is read whole, and a damaged file is an error rather than a null row.
+    "maxStringLen": str(2**31 - 1),
+    "mode": "FAILFAST",
+}
 
 
 @dataclass(frozen=True)
 class LandingZone:
-    """JSON lines under `<root>/<network>/ds=<yyyy-MM-dd>`, one line per response."""
+    """Gzipped JSON lines under `<root>/<network>/ds=<yyyy-MM-dd>`, one line per response."""
 
     spark: SparkSession
     root: str
@@ -43,18 +49,17 @@ class LandingZone:
 
     def stream(self, files_per_batch: int = 10_000) -> DataFrame:
         """The same as a stream, for jobs that follow the responses as they land."""
-        reader = self.spark.readStream.schema(_LANDED).options(
-            maxFilesPerTrigger=files_per_batch, **_READ_WHOLE_BODIES
-        )
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_JSON)
         # A stream takes the folder names from the files that it starts with. Reading the day from
         # each file's own path also works for a network that has none yet.
         day = F.to_date(F.regexp_extract("_metadata.file_path", r"/ds=([^/]+)/[^/]+$", 1))
-        patterns = [f"{self._folders(vendor).path}/ds=*/*.json" for vendor in self.vendors]
-        return self._as_responses([reader.json(files).withColumn("ds", day) for files in patterns])
+        patterns = [f"{self._folders(vendor).path}/ds=*/part-*" for vendor in self.vendors]
+        landed = [reader.json(files, _LANDED).withColumn("ds", day) for files in patterns]
+        return self._as_responses(landed)
 
     def _folders(self, vendor: Vendor) -> PartitionedTable:
         path = f"{self.root}/{vendor.network}"
-        return PartitionedTable(self.spark, path, _LANDED, "ds", "json", _READ_WHOLE_BODIES)
+        return PartitionedTable(self.spark, path, _LANDED, "ds", "json", _JSON)
 
     def _land_network(self, vendor: Vendor, responses: DataFrame) -> None:
         own = responses.where(F.col("network") == vendor.network)

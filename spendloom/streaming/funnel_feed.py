@@ -5,20 +5,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.funnel.rows import ADSET
-from spendloom.funnel.summary import AdsetSummary
+from spendloom.funnel.rows import ADSET, named_rows, totals
 from spendloom.reports.spend_changes import SPENDS, day_over_day
-from spendloom.schemas import BOOLEAN, DATE, DOUBLE, FUNNEL, STRING, schema_of
+from spendloom.schemas import BOOLEAN, DATE, DOUBLE, FUNNEL, LONG, STRING, schema_of
 from spendloom.sinks.partitioned_table import distinct_days
 from spendloom.sources.tables import stream_table
 from spendloom.streaming.job import StreamJob
+from spendloom.workspace import cached, materialize
 
 ALERT_THRESHOLD = 100
 
-_ALERT_KEYS = [*ADSET, "date"]
-_ALERTS = schema_of(
-    **dict.fromkeys(ADSET, STRING), date=DATE, **dict.fromkeys(SPENDS, DOUBLE), withdrawn=BOOLEAN
-)
+_ADSET_DAY = schema_of(**dict.fromkeys(ADSET, STRING), date=DATE)
+_SPEND_LOG = schema_of(_ADSET_DAY, batch_id=LONG, spend=DOUBLE)
+_ALERTS = schema_of(_ADSET_DAY, **dict.fromkeys(SPENDS, DOUBLE), withdrawn=BOOLEAN)
 
 
 class CleanFunnel(StreamJob):
@@ -34,7 +33,8 @@ class CleanFunnel(StreamJob):
 class SpendAlerts(StreamJob):
     """Ad sets whose spend differs from the day before by `threshold` dollars or more.
 
-    A late row can raise, change or withdraw the alerts of its own date and the next. A withdrawn
+    Each batch's sums are appended to a log, and only the ad sets in the batch are judged anew. A
+    late row can raise, change or withdraw the alerts of its own date and the next. A withdrawn
     alert stays in the table, marked as such, for whoever has already acted on it.
     """
 
@@ -43,33 +43,35 @@ class SpendAlerts(StreamJob):
     ):
         super().__init__(spark, location)
         self.threshold = threshold
-        self.summary = AdsetSummary(spark, f"{self.location}/adset_days", ["spend"])
+        self.spend_log = self.table("spend_log", _SPEND_LOG)
         self.alerts = self.table("alerts", _ALERTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*_ALERT_KEYS, "spend")
+        return named_rows(stream.select(*_ADSET_DAY.names, "spend"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.summary.add(batch, batch_id)
-        touched = distinct_days(batch, "date")
-        due = touched | {day + timedelta(1) for day in touched}
-        days = self.summary.table.read(due | {day - timedelta(1) for day in touched})
-        live = self._sharp_moves(days).where(F.col("date").isin(due))
-
         self.alerts.recover()
-        if due.isdisjoint(self.alerts.days()):
-            self.alerts.replace_days(live)
-        else:
-            gone = self.alerts.read(due).join(live, _ALERT_KEYS, "anti")
-            self.alerts.rewrite_days(live.unionByName(gone.withColumn("withdrawn", F.lit(True))))
+        sums = batch.groupBy(*_ADSET_DAY.names).agg(*totals("spend"))
+        with cached(sums.withColumn("batch_id", F.lit(batch_id))) as arrived:
+            self.alerts.upsert(materialize(self._changed_alerts(arrived, batch_id)), ADSET)
+            self.spend_log.append_new(arrived, [*_ADSET_DAY.names, "batch_id"])
 
     def result(self) -> DataFrame:
         return self.alerts.read().where(~F.col("withdrawn")).drop("withdrawn")
 
-    def _sharp_moves(self, days: DataFrame) -> DataFrame:
-        moves = day_over_day(days).withColumnRenamed("report_day", "date")
-        sharp = moves.where(F.abs("spend_change") >= self.threshold)
-        return sharp.withColumn("withdrawn", F.lit(False))
+    def _changed_alerts(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        touched = distinct_days(arrived, "date")
+        due = touched | {day + timedelta(1) for day in touched}
+        logged = self.spend_log.read(due | {day - timedelta(1) for day in touched})
+        earlier = logged.where(F.col("batch_id") < batch_id).join(arrived, ADSET, "semi")
+
+        moves = day_over_day(earlier.unionByName(arrived)).withColumnRenamed("report_day", "date")
+        sharp = moves.where(F.col("date").isin(due) & (F.abs("spend_change") >= self.threshold))
+        live = sharp.withColumn("withdrawn", F.lit(False))
+
+        standing = self.alerts.read(due).where(~F.col("withdrawn")).join(arrived, ADSET, "semi")
+        gone = standing.join(live, _ADSET_DAY.names, "anti").withColumn("withdrawn", F.lit(True))
+        return live.join(standing, _ALERTS.names, "anti").unionByName(gone)
 
 
 def stream_funnel_dedup(

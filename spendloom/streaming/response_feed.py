@@ -10,6 +10,7 @@ from spendloom.functions.numbers import money_total, ratio
 from spendloom.ingest.daily_tables import Warehouse
 from spendloom.ingest.payloads import ACCOUNT_DAY, RESPONSE_ORDER, UNREADABLE, is_good, validate
 from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor
+from spendloom.operators.joins import lookup
 from spendloom.operators.running import with_previous
 from spendloom.schemas import DATE, DOUBLE, LONG, RESPONSE_HEADER, STRING, TIMESTAMP, schema_of
 from spendloom.session import run_side_by_side
@@ -72,7 +73,8 @@ class PayloadHealth(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         log = self.table("verdicts", schema_of(_VERDICTS, fetch_day=DATE), "fetch_day")
-        self._health().replace_days(hourly_health(_log_and_recall(log, batch)))
+        with cached(batch):
+            self._health().replace_days(hourly_health(_log_and_recall(log, batch)))
 
     def result(self) -> DataFrame:
         return self._health().read().drop("fetch_day")
@@ -89,7 +91,11 @@ class FailureRecovery(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         log = self.table("verdicts", _VERDICTS, "ds")
-        self._failures().replace_days(recoveries(_log_and_recall(log, batch)))
+        with cached(batch):
+            touched = batch.select(*ACCOUNT_DAY).distinct()
+            history = lookup(_log_and_recall(log, batch), touched, ACCOUNT_DAY, "semi")
+        with cached(recoveries(history)) as failures:
+            self._failures().upsert(failures, ["response_id"])
 
     def result(self) -> DataFrame:
         return self._failures().read()
@@ -162,6 +168,5 @@ def stream_failure_recovery(
 
 def _log_and_recall(log: PartitionedTable, batch: DataFrame) -> DataFrame:
     """Log the batch's unseen responses, and return all that are logged on the days it touches."""
-    with cached(batch):
-        log.append_new(batch, ["response_id"])
-        return log.read(distinct_days(batch, log.day_column))
+    log.append_new(batch, ["response_id"])
+    return log.read(distinct_days(batch, log.day_column))

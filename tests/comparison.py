@@ -1,10 +1,12 @@
 """Holding a job's result against a DuckDB statement over the same tables."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from spendloom.schemas import TABLES
@@ -37,6 +39,20 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(result, answer.fetchall())
 
 
+def started_together(
+    request: pytest.FixtureRequest, check: Callable[[str], None]
+) -> Iterator[dict[str, Future]]:
+    """For a fixture: `check(name)` under way for each selected test that uses it.
+
+    One small job leaves most cores idle, so running several at once saves minutes.
+    """
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in users)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(check, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 def _agree(mine: object, wanted: object) -> bool:
     if isinstance(mine, float) and isinstance(wanted, float | int):
         return math.isclose(mine, wanted, rel_tol=1e-9, abs_tol=1e-9)

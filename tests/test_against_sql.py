@@ -7,15 +7,23 @@ import pytest
 import spendloom
 from spendloom.cli import find_jobs
 from spendloom.expected_sql import expected_sql
-from tests.comparison import assert_matches_sql, duck_over
+from tests.comparison import assert_matches_sql, duck_over, started_together
 
 JOBS = find_jobs()
 STATEMENTS = {path.stem for path in Path(spendloom.__file__).parent.glob("*/sql/*.sql")}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_tables):
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, awkward_tables), expected_sql(name), awkward_tables)
+
+    yield from started_together(request, compare)
+
+
 @pytest.mark.parametrize("name", sorted(JOBS.keys() & STATEMENTS))
-def test_job_returns_what_its_statement_returns(spark, awkward_tables, name):
-    assert_matches_sql(JOBS[name](spark, awkward_tables), expected_sql(name), awkward_tables)
+def test_job_returns_what_its_statement_returns(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
