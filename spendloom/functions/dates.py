@@ -1,5 +1,6 @@
 """Ranges of days, and the calendar rules of the daily report. No time zone affects any of them."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -57,6 +58,18 @@ class Lookback:
 REPORT_WINDOW = Lookback(14)
 
 
+def shifted(days: Iterable[date], offset: int) -> set[date]:
+    """The days `offset` days after `days`, as far as the calendar has them."""
+    ordinals = {day.toordinal() + offset for day in days}
+    return {date.fromordinal(n) for n in ordinals if 1 <= n <= date.max.toordinal()}
+
+
+def is_among(day_column: str, days: Iterable[date]) -> Column:
+    """Like `isin`, which is slow to build for many dates and fails on placeholders in year 1."""
+    literals = ", ".join(f"DATE'{day}'" for day in sorted(days))
+    return F.expr(f"`{day_column}` IN ({literals})" if literals else "false")
+
+
 def week_start(day: ColumnOrName) -> Column:
     """The Monday on or before `day`."""
     return F.trunc(day, "week")

@@ -9,12 +9,13 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.dates import DayRange, month_start
+from spendloom.functions.dates import DayRange, is_among, month_start
 from spendloom.functions.numbers import money_total
 from spendloom.ingest.daily_tables import Warehouse
 from spendloom.ingest.payloads import RESPONSE_ORDER
 from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor
 from spendloom.operators.ranking import latest
+from spendloom.plans.handover import hand_over
 from spendloom.schemas import DATE, LONG, schema_of
 from spendloom.session import run_side_by_side
 from spendloom.settings import BACKFILL_DAYS, RUN_STAMP
@@ -56,10 +57,10 @@ def load_days(
         # Fixed before the load, so that a response arriving meanwhile is not recorded as loaded.
         due = materialize(due)
         for step in batched(sorted(distinct_days(due, "ds")), days_per_step):
-            in_step = F.col("ds").isin(*step)
+            in_step = is_among("ds", step)
             warehouse.load(vendor, own.where(in_step))
             progress.append_new(due.where(in_step), ["ds", "fingerprint"])
-            log.info("%s: loaded %d days, %s to %s", vendor.network, len(step), step[0], step[-1])
+            log.info("%s: loaded the due days from %s to %s", vendor.network, step[0], step[-1])
 
     with scratch_space(warehouse.spark):
         run_side_by_side(warehouse.spark, {v.network: partial(load_vendor, v) for v in vendors})
@@ -110,6 +111,8 @@ def daily_load_run(
     run_stamp: datetime = RUN_STAMP,
     output: str | None = None,
     vendors: Sequence[Vendor] = DEFAULT_VENDORS,
+    stage: bool = False,
+    publish: bool = False,
 ) -> DataFrame:
     """Load one day for all networks, and say in one row each what their loads did.
 
@@ -121,6 +124,7 @@ def daily_load_run(
     load_days(read_responses(spark, data_dir), warehouse, day, vendors)
     failures = failed_accounts(warehouse, day, vendors)
     failures.write.parquet(f"{warehouse.root}/runs/{day.first}/failed_accounts", mode="overwrite")
+    hand_over(warehouse, day, vendors, stage, publish)
     return load_summary(warehouse, day, vendors).drop("date")
 
 
@@ -131,6 +135,8 @@ def backfill_range(
     output: str | None = None,
     vendors: Sequence[Vendor] = DEFAULT_VENDORS,
     reload: bool = False,
+    stage: bool = False,
+    publish: bool = False,
 ) -> DataFrame:
     """Load a range of days for all networks, in a run that can be stopped and resumed.
 
@@ -139,6 +145,7 @@ def backfill_range(
     """
     warehouse = Warehouse.at(spark, output)
     load_days(read_responses(spark, data_dir), warehouse, days, vendors, reload)
+    hand_over(warehouse, days, vendors, stage, publish)
     return load_summary(warehouse, days, vendors).select(
         "network", "date", F.col("accounts_loaded").alias("accounts"), "row_count", "spend"
     )

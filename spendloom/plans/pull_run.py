@@ -1,7 +1,6 @@
 """The whole way from the vendors' services to loaded tables, as one run."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +9,9 @@ from spendloom.functions.dates import DayRange
 from spendloom.ingest.checks import unloaded_account_days
 from spendloom.ingest.daily_tables import Warehouse
 from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor
-from spendloom.plans.database_loads import publish_days
+from spendloom.plans.handover import hand_over
 from spendloom.plans.network_loads import load_days, load_summary
-from spendloom.plans.staging import stage_daily_rows
-from spendloom.session import run_side_by_side
 from spendloom.settings import PULL_DAYS
-from spendloom.sources.database import Database
 from spendloom.sources.landing import LandingZone
 from spendloom.sources.tables import read_responses, read_table
 from spendloom.sources.vendor_api import RecordedClient, VendorClient, pull_attempts
@@ -32,16 +28,6 @@ def pull_missing(
         zone.land(answers.where(F.col("response_id").isNotNull()))
 
 
-def stage_days(warehouse: Warehouse, days: DayRange, vendors: Sequence[Vendor]) -> None:
-    """Write loaded `days` as tab-separated files under `<warehouse>/staged/<network>`."""
-
-    def stage(vendor: Vendor) -> None:
-        path = f"{warehouse.root}/staged/{vendor.network}"
-        stage_daily_rows(warehouse.rows(vendor, days), vendor, path)
-
-    run_side_by_side(warehouse.spark, {v.network: partial(stage, v) for v in vendors})
-
-
 def pull_and_load(
     spark: SparkSession,
     data_dir: str,
@@ -65,8 +51,5 @@ def pull_and_load(
 
     pull_missing(read_table(spark, data_dir, "ad_accounts"), client, zone, days)
     load_days(zone.read(days), warehouse, days, vendors)
-    if stage:
-        stage_days(warehouse, days, vendors)
-    if publish:
-        publish_days(warehouse, Database.of_session(spark), days, vendors)
+    hand_over(warehouse, days, vendors, stage, publish)
     return load_summary(warehouse, days, vendors)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -42,18 +42,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) ->
 
 
 @contextmanager
-def tuned_for_day_folders(spark: SparkSession) -> Iterator[None]:
-    """Speed settings for a block that opens many folders. The session's own values prevail."""
-    cores = spark.sparkContext.defaultParallelism
-    preferred = {
-        # Opening a small day's file takes longer than filling it, so few bytes need all cores too.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-    }
+def preferred_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Use speed settings for one block, except those to which the session gives its own value."""
     # These are only ever unset again, never restored, so overlapping threads leave none behind.
-    added = [name for name in preferred if spark.conf.get(name, None) is None]
+    added = [name for name in settings if spark.conf.get(name, None) is None]
     for name in added:
-        spark.conf.set(name, preferred[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -61,6 +55,17 @@ def tuned_for_day_folders(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def tuned_for_day_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """The `preferred_settings` of a block that opens many folders."""
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        # Opening a small day's file takes longer than filling it, so few bytes need all cores too.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+    return preferred_settings(spark, settings)
+
+
 def run_side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], object]]) -> None:
     """Run independent steps at once, each to its end, then raise all their failures together."""
     # The steps share the session, so its settings are held here until the last of them ends.

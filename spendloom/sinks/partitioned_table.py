@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendloom.errors import UnfinishedWriteError
+from spendloom.functions.dates import is_among
 from spendloom.operators.joins import lookup, null_safe_join
 from spendloom.session import tuned_for_day_folders
 from spendloom.sources.tables import no_rows
@@ -66,7 +67,7 @@ class PartitionedTable:
         self._require_whole_days()
         self.recover()
         overlap = self._stored_days_of(rows)
-        is_stored = F.col(self.day_column).isin(overlap)
+        is_stored = is_among(self.day_column, overlap)
         self._overwrite(rows.where(~is_stored))
         if overlap:
             self._rewrite(combine(self._read_days(overlap), rows.where(is_stored)))

@@ -18,6 +18,7 @@ from spendloom.schemas import TIMESTAMP
 from spendloom.workspace import new_folder
 
 URL_SETTING = "spark.spendloom.jdbc.url"
+CONNECTIONS_SETTING = "spark.spendloom.jdbc.connections"
 
 # Tables made here deal their rows into slices, so that even one large day is read in parallel.
 _SLICE = "read_slice"
@@ -42,16 +43,23 @@ class Database:
     # The most tasks that talk to the database at once.
     connections: int = 8
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> "Database":
+        """The database named by `spark.spendloom.jdbc.url`."""
+        url = spark.conf.get(URL_SETTING, None)
+        if not url:
+            raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+        return cls(spark, url, connections=int(spark.conf.get(CONNECTIONS_SETTING, "8")))
+
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Database":
-        """The database named by `spark.spendloom.jdbc.url`, or else a new embedded one.
+        """The `configured` database, or else a new embedded one.
 
         Only its own process sees an embedded database, so a cluster needs the setting.
         """
-        if url := spark.conf.get(URL_SETTING, None):
-            return cls(spark, url)
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+        is_one_process = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+        if spark.conf.get(URL_SETTING, None) or not is_one_process:
+            return cls.configured(spark)
         folder = urlparse(new_folder(spark, "database")).path
         spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}.log")
         embedded = cls(spark, f"jdbc:derby:{folder};create=true")

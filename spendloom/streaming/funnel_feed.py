@@ -1,10 +1,9 @@
 """Jobs that follow the arriving funnel rows one ad set or one row at a time."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendloom.functions.dates import is_among, shifted
 from spendloom.funnel.rows import ADSET, named_rows, totals
 from spendloom.reports.spend_changes import SPENDS, day_over_day
 from spendloom.schemas import BOOLEAN, DATE, DOUBLE, FUNNEL, LONG, STRING, schema_of
@@ -61,12 +60,12 @@ class SpendAlerts(StreamJob):
 
     def _changed_alerts(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         touched = distinct_days(arrived, "date")
-        due = touched | {day + timedelta(1) for day in touched}
-        logged = self.spend_log.read(due | {day - timedelta(1) for day in touched})
+        due = touched | shifted(touched, 1)
+        logged = self.spend_log.read(due | shifted(touched, -1))
         earlier = logged.where(F.col("batch_id") < batch_id).join(arrived, ADSET, "semi")
 
         moves = day_over_day(earlier.unionByName(arrived)).withColumnRenamed("report_day", "date")
-        sharp = moves.where(F.col("date").isin(due) & (F.abs("spend_change") >= self.threshold))
+        sharp = moves.where(is_among("date", due) & (F.abs("spend_change") >= self.threshold))
         live = sharp.withColumn("withdrawn", F.lit(False))
 
         standing = self.alerts.read(due).where(~F.col("withdrawn")).join(arrived, ADSET, "semi")

@@ -9,10 +9,15 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendloom.session import preferred_settings
+
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, a small cached result keeps all of a cluster's thousands of shuffle partitions.
+_SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 # The intermediate results written in the innermost `scratch_space` block, if there is one.
 _scratch_names: ContextVar[list[str] | None] = ContextVar("scratch_names", default=None)
 
@@ -70,7 +75,8 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions in the block. Blocks lost with an executor are recomputed."""
-    rows.persist()
+    with preferred_settings(rows.sparkSession, _SIZE_CACHED_PARTITIONS):
+        rows.persist()
     try:
         yield rows
     finally:

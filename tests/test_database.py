@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import DayRange
 from spendloom.ingest.daily_tables import Warehouse
 from spendloom.ingest.vendors import PINSIGHT
-from spendloom.plans.database_loads import database_replace_day, publish_days
+from spendloom.plans.database_loads import database_replace_day
+from spendloom.plans.handover import publish_days
 from spendloom.schemas import DATE, FUNNEL, LONG, REPORT_RESPONSES, schema_of
 from spendloom.sources.database import Database
 from tests.comparison import assert_same_rows

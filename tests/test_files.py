@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import DayRange
 from spendloom.ingest.vendors import IRON_SOURCE, PINSIGHT
-from spendloom.plans.staging import stage_daily_rows
+from spendloom.plans.staging import stage_daily_rows, stage_tsv
 from spendloom.schemas import (
     DOUBLE,
     IRONSOURCE_STAGED,
@@ -65,6 +65,11 @@ def test_a_staged_file_marks_nulls_and_quotes_only_where_needed(spark, tmp_path)
     assert tuples(parse_lines(staged), *STAGED_LINE.names) == [(*row[:3], None, *row[4:])]
 
 
+def test_staging_days_without_rows_gives_no_lines(spark, tmp_path):
+    lines = stage_tsv(spark, add_file(tmp_path, "ironsource_stored", []))
+    assert lines.columns == ["date", "line"] and lines.isEmpty()
+
+
 def test_every_line_feed_ends_a_staged_line(spark):
     good = "2024-02-07\tn\tc\t1\t1.5\t1\t1\t1\tUS"
     contents = ["", None, "\n", good, f"{good}\n\n", f"{good}\tUSD\n{good}"]
@@ -76,6 +81,16 @@ def test_every_line_feed_ends_a_staged_line(spark):
     )
 
 
+def test_a_very_long_line_is_read_whole_or_refused_but_never_fails_the_job(spark):
+    name = 'a\t""' * 30_000
+    good = f'2024-02-07\tn\t"{name}"\t1\t1.5\t1\t1\t1\tUS'
+    wrong_line_ends = "2024-02-07\tn\tc\t1\t1.5\t1\t1\t1\tUS\r" * 5_000
+    file = (1, 1, day(0), moment(day(1), 0), f"{good}\n{wrong_line_ends}\n" + "\t" * 4095)
+    lines = parse_lines(frame(spark, IRONSOURCE_STAGED, [file]))
+    expected = [(True, name.replace('""', '"')), (False, None), (False, None)]
+    assert tuples(lines, "is_valid", "campaign_name") == expected
+
+
 def test_landing_keeps_each_response_once_and_unchanged(spark, tmp_path):
     responses = [
         response(1, cost_body(), "pinsight", hours=25.0000001),

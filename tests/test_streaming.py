@@ -1,5 +1,6 @@
 """Streams fed in several batches, with a crash between writing a batch and recording it."""
 
+from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 
@@ -78,7 +79,8 @@ def test_late_rows_raise_change_and_withdraw_alerts(spark, tmp_path):
         data = add_file(tmp_path, "funnel", rows)
         return job.run(stream_table(spark, data, "funnel")).select("date", "spend_change")
 
-    assert_same_rows(after(funnel_row(-1, 6.4), funnel_row(1, 40.0)), [])
+    placeholders = [funnel_row(date=date.min), funnel_row(date=date.max)]
+    assert_same_rows(after(funnel_row(-1, 6.4), funnel_row(1, 40.0), *placeholders), [])
     assert_same_rows(after(funnel_row(0, 16.4)), [(day(0), 10.0), (day(1), 23.6)])
     assert_same_rows(after(funnel_row(0, 20.0)), [(day(0), 30.0)])
     assert tuples(job.alerts.read().where("withdrawn"), "date") == [(day(1),)]
