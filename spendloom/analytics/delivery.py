@@ -7,27 +7,19 @@ from spendloom.functions.dates import week_start
 from spendloom.functions.metrics import cost_per_install
 from spendloom.functions.numbers import exact_sum, ratio
 from spendloom.funnel.rows import totals
-from spendloom.ingest.payloads import current_rows
+from spendloom.ingest.unified import VendorRows
 from spendloom.ingest.vendors import DEFAULT_VENDORS, FACEBOOK
-from spendloom.schemas import DOUBLE, LONG, STRING, schema_of
-from spendloom.sources.tables import read_responses
 
 # The levels of the ad hierarchy from the top, and the id that each adds.
 _LEVELS = {"account": "account_key", "campaign": "campaign_id", "adset": "adset_id", "ad": "ad_id"}
 
-_AD_COLUMNS = schema_of(
-    campaign_id=STRING, adset_id=STRING, ad_id=STRING, spend=DOUBLE, impressions=LONG, clicks=LONG
-)
+_AD_COLUMNS = ["campaign_id", "adset_id", "ad_id", "spend", "impressions", "clicks"]
 
 
-def by_country(responses: DataFrame) -> DataFrame:
+def by_country(rows: DataFrame) -> DataFrame:
     """Weekly figures per network and country, with the country's share of the network's spend."""
-    vendors = [vendor for vendor in DEFAULT_VENDORS if vendor.field_for("country_code")]
-    columns = schema_of(country_code=STRING, spend=DOUBLE, clicks=LONG, installs=LONG)
-    sums = (
-        current_rows(responses, columns, vendors)
-        .groupBy(week_start("date").alias("week_start"), "network", "country_code")
-        .agg(*totals("spend", "clicks", "installs"))
+    sums = rows.groupBy(week_start("date").alias("week_start"), "network", "country_code").agg(
+        *totals("spend", "clicks", "installs")
     )
     network_spend = exact_sum("spend", Window.partitionBy("week_start", "network"))
     return sums.select(
@@ -38,10 +30,10 @@ def by_country(responses: DataFrame) -> DataFrame:
     )
 
 
-def by_ad_level(responses: DataFrame) -> DataFrame:
+def by_ad_level(rows: DataFrame) -> DataFrame:
     """Delivery and cost at each level. Reach and frequency do not add up and are left out."""
     ids, measures = list(_LEVELS.values()), ["spend", "impressions", "clicks"]
-    ads = current_rows(responses, _AD_COLUMNS, [FACEBOOK]).groupBy(*ids).agg(*totals(*measures))
+    ads = rows.groupBy(*ids).agg(*totals(*measures))
     depth = len(ids) - F.bit_count(F.grouping_id())
     levels = ads.groupingSets([ids[: n + 1] for n in range(len(ids))], *ids).agg(
         F.element_at(F.lit(list(_LEVELS)), depth).alias("level"),
@@ -59,12 +51,10 @@ def by_ad_level(responses: DataFrame) -> DataFrame:
     )
 
 
-def by_ad_age(responses: DataFrame) -> DataFrame:
+def by_ad_age(rows: DataFrame) -> DataFrame:
     """Each campaign's click rate by `age_weeks`, the whole weeks since an ad's first impression."""
     campaign = ["account_key", "campaign_id"]
-    shown = current_rows(responses, _AD_COLUMNS, [FACEBOOK]).where(
-        F.col("ad_id").isNotNull() & (F.col("impressions") > 0)
-    )
+    shown = rows.where(F.col("ad_id").isNotNull() & (F.col("impressions") > 0))
     ad_days = shown.groupBy(*campaign, "ad_id", "date").agg(*totals("impressions", "clicks"))
     first_day = F.min("date").over(Window.partitionBy(*campaign, "ad_id"))
     ages = (
@@ -77,27 +67,33 @@ def by_ad_age(responses: DataFrame) -> DataFrame:
     return ages.withColumn("ctr_kept", ratio("ctr", when_new))
 
 
-def country_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_performance(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Show what installs cost in each country, for the vendors that report countries.
 
     One row per week from Monday, network and country, from each account-day's latest good response.
     """
-    return by_country(read_responses(spark, data_dir))
+    vendors = [vendor for vendor in DEFAULT_VENDORS if vendor.field_for("country_code")]
+    source = VendorRows(spark, data_dir, warehouse, vendors)
+    return by_country(source.read("country_code", "spend", "clicks", "installs"))
 
 
-def ad_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_hierarchy_rollup(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Show delivery and cost of facebook ads, with subtotals for drilling down.
 
     One row per account, campaign, ad set and ad over all days. Ids below a row's `level` are null,
     so only `level` tells a subtotal from a missing id.
     """
-    return by_ad_level(read_responses(spark, data_dir))
+    return by_ad_level(VendorRows(spark, data_dir, warehouse, [FACEBOOK]).read(*_AD_COLUMNS))
 
 
-def ad_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_fatigue(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Show how fast a campaign's facebook ads wear out, to time fresh creatives.
 
     One row per campaign and week of ad age. `ctr_kept` is the share of the first week's click rate
     that is left.
     """
-    return by_ad_age(read_responses(spark, data_dir))
+    return by_ad_age(VendorRows(spark, data_dir, warehouse, [FACEBOOK]).read(*_AD_COLUMNS))

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.numbers import exact_sum
 from spendloom.funnel.rows import totals
-from spendloom.ingest.unified import network_stats
+from spendloom.ingest.unified import VendorRows
 from spendloom.operators.components import connected_components
 from spendloom.operators.joins import lookup
-from spendloom.sources.tables import read_responses
 from spendloom.workspace import materialize
 
 _CAMPAIGN = ["network", "campaign_id"]
@@ -59,19 +58,22 @@ def families(stats: DataFrame) -> DataFrame:
     return lookup(members, sums, ["root"]).drop("node", "root", "spend")
 
 
-def campaign_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_name_history(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Show which name each campaign carried when, since a rename splits it in the reports.
 
     One row per campaign id and period. `valid_to` is exclusive, and null for the current name.
     """
-    responses = read_responses(spark, data_dir)
-    return name_periods(network_stats(responses, "campaign_id", "campaign_name"))
+    return name_periods(VendorRows(spark, data_dir, warehouse).read("campaign_id", "campaign_name"))
 
 
-def campaign_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_identity_groups(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Link renamed and relaunched campaigns, so that their spend can be reported together.
 
     One row per network and campaign id, with the id, size and spend of its family.
     """
-    responses = read_responses(spark, data_dir)
-    return families(network_stats(responses, "campaign_id", "campaign_name", "spend"))
+    source = VendorRows(spark, data_dir, warehouse)
+    return families(source.read("campaign_id", "campaign_name", "spend"))

@@ -23,7 +23,7 @@ from spendloom.workspace import materialize
 def margins_after_listing(funnel: DataFrame, ranking: Ranking) -> DataFrame:
     """Every day's listed ad sets, with their figures in the window that follows the ranked one."""
     listed = materialize(ranking.by_day(funnel))
-    # A row without a predicted value is too young to judge, and would count as pure cost.
+    # A row without a predicted value is too young, and would count as pure cost.
     valued = named_rows(funnel).where(F.col("total_predicted_value").isNotNull())
     # Two short lists for each day of the calendar bound the broadcast.
     followed = valued.join(F.broadcast(listed.select(*ADSET)), ADSET, "semi")

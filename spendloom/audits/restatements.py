@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import report_start
 from spendloom.functions.numbers import at_six_decimals, exact_sum, money_total
 from spendloom.ingest.payloads import ACCOUNT_DAY, RESPONSE_ORDER, current_rows, is_good, validate
-from spendloom.ingest.vendors import IRON_SOURCE
+from spendloom.ingest.vendors import IRON_SOURCE, columns_named
 from spendloom.operators.joins import lookup
 from spendloom.operators.running import with_previous
-from spendloom.schemas import DOUBLE, STRING, schema_of
 from spendloom.sources.tables import read_responses, read_table
 
 
@@ -21,7 +20,7 @@ def changes_between_pulls(responses: DataFrame) -> DataFrame:
     )
     repeated = lookup(responses, pulls.where("repeated"), ACCOUNT_DAY, "semi")
     good = (
-        validate(repeated, columns=schema_of(campaign_id=STRING, spend=DOUBLE))
+        validate(repeated, columns=columns_named("campaign_id", "spend"))
         .where(is_good())
         .dropDuplicates(["response_id"])
     )
@@ -58,7 +57,7 @@ def freshness(responses: DataFrame) -> DataFrame:
     spend = F.aggregate(
         "rows", F.lit(0.0), lambda so_far, row: at_six_decimals(so_far + F.zeroifnull(row["spend"]))
     )
-    validated = validate(responses, columns=schema_of(spend=DOUBLE)).withColumn("spend", spend)
+    validated = validate(responses, columns=columns_named("spend")).withColumn("spend", spend)
     in_time = F.col("fetched_at") <= report_start("ds")
     accounts = validated.groupBy(*ACCOUNT_DAY).agg(
         _latest_spend(is_good() & in_time).alias("at_report"),
@@ -115,7 +114,7 @@ def replace_day_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per account-day that would be written, with its rows and spend before and after.
     """
-    fresh = current_rows(read_responses(spark, data_dir), schema_of(spend=DOUBLE), [IRON_SOURCE])
+    fresh = current_rows(read_responses(spark, data_dir), columns_named("spend"), [IRON_SOURCE])
     return pending_replacements(read_table(spark, data_dir, "ironsource_stored"), fresh)
 
 

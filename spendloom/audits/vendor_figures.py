@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.numbers import at_six_decimals, exact_sum, ratio
-from spendloom.ingest.payloads import current_rows
-from spendloom.ingest.unified import network_stats
+from spendloom.ingest.unified import VendorRows
 from spendloom.ingest.vendors import DEFAULT_VENDORS, DIGITAL_TURBINE, belongs_to
-from spendloom.schemas import DOUBLE, LONG, STRING, schema_of
-from spendloom.sources.tables import read_funnel, read_responses
+from spendloom.sources.tables import read_funnel
 
 _CENT = Decimal("0.01")
 
@@ -55,21 +53,22 @@ def stated_cpi_errors(rows: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_funnel_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_funnel_spend(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Find where the funnel's spend differs from what the vendors billed.
 
     One row per date, network and campaign name on either side. The `status` is `match`, `differs`,
     `vendor_only` or `funnel_only`.
     """
-    stats = network_stats(read_responses(spark, data_dir), "campaign_name", "spend")
+    stats = VendorRows(spark, data_dir, warehouse).read("campaign_name", "spend")
     return reconciliation(stats, read_funnel(spark, data_dir).where(belongs_to(DEFAULT_VENDORS)))
 
 
-def vendor_cpi_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_cpi_audit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Check the cost per install that digital_turbine states and its load passes on as sent.
 
     One row per account and campaign: how many rows lack it or misstate it, and the true figure.
     """
-    columns = schema_of(campaign_id=STRING, spend=DOUBLE, installs=LONG, cpi=DOUBLE)
-    responses = read_responses(spark, data_dir)
-    return stated_cpi_errors(current_rows(responses, columns, [DIGITAL_TURBINE]))
+    source = VendorRows(spark, data_dir, warehouse, [DIGITAL_TURBINE])
+    return stated_cpi_errors(source.read("campaign_id", "spend", "installs", "cpi"))

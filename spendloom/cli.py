@@ -53,6 +53,7 @@ _DATED_OPTIONS = {
 _OPTIONS = {
     **_DATED_OPTIONS,
     "output": {"metavar": "PATH", "help": "where the job keeps its tables, or else a new folder"},
+    "warehouse": {"metavar": "PATH", "help": "read a load's --output instead of raw responses"},
     "vendors": {"type": network, "nargs": "+", "metavar": "NETWORK", "help": "networks to load"},
     "client": {"type": LiveClient.from_file, "metavar": "TOML", "help": "the vendors' endpoints"},
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '5 minutes', say"},

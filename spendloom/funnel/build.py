@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import DayRange
 from spendloom.functions.numbers import exact_sum
 from spendloom.funnel.rows import TEXT_MEASURES, with_numbers
-from spendloom.ingest.payloads import current_rows
+from spendloom.ingest.unified import VendorRows
 from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor, belongs_to
-from spendloom.schemas import DOUBLE, FUNNEL, LONG, MONEY, STRING, schema_of
+from spendloom.schemas import FUNNEL
+from spendloom.sinks.delimited import plain_decimal
 from spendloom.sinks.partitioned_table import PartitionedTable
-from spendloom.sources.tables import read_funnel, read_responses
+from spendloom.sources.tables import read_funnel
 from spendloom.workspace import new_folder
 
 _DETAILS = ["campaign_name", "adset_name", "country_code"]
 
-_VENDOR_COLUMNS = schema_of(**dict.fromkeys(_DETAILS, STRING), spend=DOUBLE, installs=LONG)
-
 
 def assemble_funnel(
-    responses: DataFrame, attribution: DataFrame, vendors: Sequence[Vendor] = DEFAULT_VENDORS
+    vendor_rows: DataFrame, attribution: DataFrame, vendors: Sequence[Vendor] = DEFAULT_VENDORS
 ) -> DataFrame:
     """Funnel rows for the networks of `vendors`, at the finest grain that each vendor reports.
 
@@ -29,7 +28,7 @@ def assemble_funnel(
     it has no installs, the vendor's own count stands in. Spend without outcomes and outcomes
     without spend both keep their row, so the totals of both sides are preserved.
     """
-    billed = current_rows(responses, _VENDOR_COLUMNS, vendors).withColumnsRenamed(
+    billed = vendor_rows.withColumnsRenamed(
         {"installs": "vendor_installs", "fetched_at": "loaded_at"}
     )
     outcomes = with_numbers(_at_vendor_grain(attribution, vendors))
@@ -54,20 +53,20 @@ def build_funnel(
     attribution: DataFrame | None = None,
     days: DayRange | None = None,
     output: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Write a funnel of the vendors' current spend for `days`, or for all days, and return it.
 
     Without an `attribution` feed, the outcomes are those that the existing funnel has recorded. The
     result has the funnel's schema, so every report runs on it unchanged.
     """
-    responses = read_responses(spark, data_dir)
+    billed = VendorRows(spark, data_dir, warehouse).read(*_DETAILS, "spend", "installs", days=days)
     if attribution is None:
         attribution = read_funnel(spark, data_dir).drop("spend")
     if days:
-        responses = responses.where(days.contains("ds"))
         attribution = attribution.where(days.contains("date"))
     table = PartitionedTable(spark, output or new_folder(spark, "funnel"), FUNNEL)
-    table.replace_days(assemble_funnel(responses, attribution))
+    table.replace_days(assemble_funnel(billed, attribution))
     return table.read()
 
 
@@ -83,6 +82,5 @@ def _at_vendor_grain(attribution: DataFrame, vendors: Sequence[Vendor]) -> DataF
 
 def _as_text(measure: str) -> Column:
     """Without exponent or trailing zeros, so that a whole count passes strict parsing."""
-    number = F.col(measure)
-    plain = F.regexp_replace(number.try_cast(MONEY).cast("string"), r"\.?0*$", "")
-    return F.coalesce(plain, number.cast("string"))
+    number, whole = F.col(measure), F.floor(measure)
+    return F.when(whole == number, whole.cast("string")).otherwise(plain_decimal(number))

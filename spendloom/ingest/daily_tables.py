@@ -1,5 +1,6 @@
 """One typed table per network, stored by date, in which a new pull replaces its account's day."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,16 +17,19 @@ from spendloom.ingest.vendors import (
     IRON_SOURCE,
     PINSIGHT,
     Vendor,
+    belongs_to,
+    columns_named,
 )
 from spendloom.operators.ranking import latest
 from spendloom.schemas import DATE, LONG, RESPONSE_HEADER, STRING, TIMESTAMP, schema_of
 from spendloom.session import run_side_by_side
 from spendloom.sinks.partitioned_table import PartitionedTable
 from spendloom.sources.tables import read_responses, read_table
-from spendloom.workspace import cached, new_folder
+from spendloom.workspace import Folder, cached, new_folder
 
 # Every stored row names the response it came from, so that an older pull cannot undo a newer one.
 _LINEAGE = schema_of(fetched_at=TIMESTAMP, response_id=LONG)
+_ORIGIN = schema_of(_LINEAGE, network=STRING, account_key=LONG, date=DATE)
 
 _REJECTS = schema_of(RESPONSE_HEADER, reason=STRING, month=DATE)
 
@@ -42,6 +46,13 @@ class Warehouse:
         """The warehouse at `root`, or an empty one in the shared folder."""
         return cls(spark, root or new_folder(spark, "warehouse"))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The warehouse at `root`, for readers to whom a mistyped path must not look empty."""
+        if not Folder(spark, f"{root}/daily").exists():
+            raise FileNotFoundError(f"there are no daily tables under {root}")
+        return cls(spark, root)
+
     def daily_table(self, vendor: Vendor) -> PartitionedTable:
         """A network's rows, with the `fetched_at` and `response_id` that they came from."""
         path = f"{self.root}/daily/{vendor.network}"
@@ -60,22 +71,31 @@ class Warehouse:
         also stops the load before the table changes. The outcome does not depend on how responses
         are divided among calls, on their order, or on how often one is delivered.
         """
-        validated = validate(responses, [vendor], vendor.field_schema)
+        self.load_together([vendor], responses, fail_on_rejected)
+
+    def load_together(
+        self, vendors: Sequence[Vendor], responses: DataFrame, fail_on_rejected: bool = False
+    ) -> None:
+        """`load` for several networks from a single scan of `responses`."""
+        validated = validate(responses, vendors, schema_of(*[v.field_schema for v in vendors]))
         # A refused response competes only with its own copies, so one shuffle settles both kinds.
         contenders = validated.withColumn("refused_id", F.when(~is_good(), F.col("response_id")))
         with cached(latest(contenders, [*ACCOUNT_DAY, "refused_id"], RESPONSE_ORDER)) as settled:
+            rows = flatten(settled.where(is_good()))
             refused = settled.where(~is_good()).select(
                 *RESPONSE_HEADER.names, F.col("verdict").alias("reason")
             )
-            by_month = refused.withColumn("month", month_start("ds"))
-            record = partial(self.rejects(vendor).append_new, by_month, ["response_id"])
-            store = partial(self._store, vendor, flatten(settled.where(is_good())))
+            records = {f"{v.network} rejects": partial(self._record, v, refused) for v in vendors}
+            stores = {
+                f"{v.network} rows": partial(self._store, v, rows.where(belongs_to([v])))
+                for v in vendors
+            }
             if fail_on_rejected:
-                record()
-                require_none(refused, f"{vendor.network} responses were rejected")
-                store()
+                run_side_by_side(self.spark, records)
+                require_none(refused, "responses were rejected")
+                run_side_by_side(self.spark, stores)
             else:
-                run_side_by_side(self.spark, {"rejects": record, "daily table": store})
+                run_side_by_side(self.spark, records | stores)
 
     def adopt(self, vendor: Vendor, rows: DataFrame) -> None:
         """Take over rows that were loaded elsewhere. They count as older than any response."""
@@ -86,17 +106,24 @@ class Warehouse:
         """A network's rows of `days`, or of all days, without the lineage columns."""
         return self.daily_table(vendor).read(days and days.days()).to(vendor.table_schema)
 
-    def spend_rows(self, vendor: Vendor, days: DayRange | None = None) -> DataFrame:
-        """The keys and the `spend` of a network's rows, under the same names for every network."""
-        spend = F.col(vendor.field_for("spend").column).alias("spend")
+    def common_rows(
+        self, vendor: Vendor, names: Sequence[str], days: DayRange | None = None
+    ) -> DataFrame:
+        """A network's keys, lineage and named columns, in a shape that all networks share."""
+        fields = {name: field for name in names if (field := vendor.field_for(name))}
         stored = self.daily_table(vendor).read(days and days.days())
-        return stored.select("network", "account_key", "date", "response_id", spend)
+        renamed = [F.col(field.column).alias(name) for name, field in fields.items()]
+        return stored.select(*_ORIGIN.names, *renamed).to(schema_of(_ORIGIN, columns_named(*names)))
 
     def refusals(self, vendor: Vendor, days: DayRange) -> DataFrame:
         """A network's refused responses on `days`, with `ds` as `date`."""
         stored = self.rejects(vendor).read({day.replace(day=1) for day in days.days()})
         return stored.where(days.contains("ds")).withColumnRenamed("ds", "date").drop("month")
 
+    def _record(self, vendor: Vendor, refused: DataFrame) -> None:
+        own = refused.where(belongs_to([vendor])).withColumn("month", month_start("ds"))
+        self.rejects(vendor).append_new(own, ["response_id"])
+
     def _store(self, vendor: Vendor, rows: DataFrame) -> None:
         self.daily_table(vendor).upsert(rows, ["account_key"], RESPONSE_ORDER)
 

@@ -1,50 +1,76 @@
-"""All networks' daily rows in one table with common columns."""
+"""All networks' daily rows under common column names."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.functions.dates import DayRange
+from spendloom.ingest.daily_tables import Warehouse
 from spendloom.ingest.payloads import current_rows
-from spendloom.schemas import DATE, DOUBLE, LONG, STRING, schema_of
+from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor, columns_named
+from spendloom.schemas import DATE, LONG, STRING, schema_of
 from spendloom.sinks.partitioned_table import PartitionedTable
 from spendloom.sources.tables import read_responses
 from spendloom.workspace import new_folder
 
-COMMON_COLUMNS = schema_of(
-    campaign_id=STRING,
-    campaign_name=STRING,
-    adset_name=STRING,
-    country_code=STRING,
-    spend=DOUBLE,
-    impressions=LONG,
-    clicks=LONG,
-    installs=LONG,
-    conversions=LONG,
-)
+COMMON_COLUMNS = [
+    "campaign_id",
+    "campaign_name",
+    "adset_name",
+    "country_code",
+    "spend",
+    "impressions",
+    "clicks",
+    "installs",
+    "conversions",
+]
 
 _KEYS = schema_of(date=DATE, network=STRING, account_key=LONG)
 
 
-def network_stats(responses: DataFrame, *columns: str) -> DataFrame:
-    """The current rows of all networks with the named common columns, or with all of them.
+@dataclass(frozen=True)
+class VendorRows:
+    """The rows of each account-day's latest good response.
 
-    What a network does not report is null rather than 0, and conversions are never taken for
-    installs. Naming the columns keeps the others out of the parser and the shuffle.
+    They come from the daily tables that the loads keep under `warehouse`. Without one, the raw
+    responses are parsed, which gives the same rows at many times the cost.
     """
-    names = columns or COMMON_COLUMNS.names
-    wanted = schema_of(**{name: COMMON_COLUMNS[name].dataType for name in names})
-    return current_rows(responses, wanted).select(*_KEYS.names, *names)
+
+    spark: SparkSession
+    data_dir: str
+    warehouse: str | None = None
+    vendors: Sequence[Vendor] = DEFAULT_VENDORS
+
+    def read(self, *names: str, days: DayRange | None = None) -> DataFrame:
+        """The named columns of `days`, or of all days, with `date` and their response's header.
+
+        What a network does not report is null rather than 0, and conversions are never taken for
+        installs.
+        """
+        if self.warehouse:
+            tables = Warehouse.existing(self.spark, self.warehouse)
+            parts = [tables.common_rows(vendor, names, days) for vendor in self.vendors]
+            return reduce(DataFrame.unionByName, parts)
+        responses = read_responses(self.spark, self.data_dir)
+        chosen = responses.where(days.contains("ds")) if days else responses
+        return current_rows(chosen, columns_named(*names), self.vendors)
 
 
 def unified_network_stats(
-    spark: SparkSession, data_dir: str, days: DayRange | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    days: DayRange | None = None,
+    output: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Store all networks' daily rows in one table with common columns, and return it.
 
     It has one row for each row of the networks' own tables. A run replaces `days`, or all days that
     have a good response.
     """
-    responses = read_responses(spark, data_dir)
     path = output or new_folder(spark, "network_stats")
-    table = PartitionedTable(spark, path, schema_of(_KEYS, COMMON_COLUMNS))
-    table.replace_days(network_stats(responses.where(days.contains("ds")) if days else responses))
+    table = PartitionedTable(spark, path, schema_of(_KEYS, columns_named(*COMMON_COLUMNS)))
+    table.replace_days(VendorRows(spark, data_dir, warehouse).read(*COMMON_COLUMNS, days=days))
     return table.read()

@@ -170,3 +170,10 @@ VENDORS = {vendor.network: vendor for vendor in (*DEFAULT_VENDORS, ADWORDS)}
 def belongs_to(vendors: Sequence[Vendor]) -> Column:
     """Whether a row's `network` is that of one of `vendors`."""
     return F.col("network").isin([vendor.network for vendor in vendors])
+
+
+def columns_named(*names: str) -> StructType:
+    """The schema of columns that some vendor reports, under its own name or the common one."""
+    fields = [field for vendor in VENDORS.values() for field in vendor.fields]
+    types = {name: f.data_type for f in fields for name in (f.column, f.common_name)}
+    return schema_of(**{name: types[name] for name in names})

@@ -74,7 +74,8 @@ def load_summary(
     dates = F.explode(F.sequence(F.lit(days.first), F.lit(days.last)))
     parts = [warehouse.spark.range(1).select(networks).withColumn("date", dates)]
     for vendor in vendors:
-        parts.append(warehouse.spend_rows(vendor, days).withColumn("is_row", F.lit(True)))
+        stored = warehouse.common_rows(vendor, ["spend"], days)
+        parts.append(stored.withColumn("is_row", F.lit(True)))
         parts.append(warehouse.refusals(vendor, days).withColumn("is_row", F.lit(False)))
     by_account = (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
@@ -100,7 +101,7 @@ def failed_accounts(
 ) -> DataFrame:
     """The account-days that have only refused responses, each with its last one and the reason."""
     refused = reduce(DataFrame.unionByName, [warehouse.refusals(v, days) for v in vendors])
-    stored = reduce(DataFrame.unionByName, [warehouse.spend_rows(v, days) for v in vendors])
+    stored = reduce(DataFrame.unionByName, [warehouse.common_rows(v, [], days) for v in vendors])
     loaded = stored.select(*_ACCOUNT_DATE).distinct()
     return latest(refused, _ACCOUNT_DATE, RESPONSE_ORDER).join(loaded, _ACCOUNT_DATE, "anti")
 

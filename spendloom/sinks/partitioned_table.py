@@ -78,8 +78,8 @@ class PartitionedTable:
         unseen = rows.dropDuplicates(list(keys))
         with scratch_space(self.spark):
             if overlap := self._stored_days_of(rows):
-                # An anti join alone would shuffle the stored days. This way round, a small
-                # delivery is broadcast and they are only scanned.
+                # An anti join alone would shuffle the stored days. With a semi join first, a
+                # small delivery is broadcast and they are only scanned.
                 stored = self._read_days(overlap).select(*keys)
                 seen = lookup(stored, unseen.select(*keys), keys, "semi")
                 unseen = null_safe_join(unseen, seen, keys, "anti")

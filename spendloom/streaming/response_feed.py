@@ -1,7 +1,7 @@
 """Jobs that follow the vendors' responses as they arrive."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor
 from spendloom.operators.joins import lookup
 from spendloom.operators.running import with_previous
 from spendloom.schemas import DATE, DOUBLE, LONG, RESPONSE_HEADER, STRING, TIMESTAMP, schema_of
-from spendloom.session import run_side_by_side
 from spendloom.sinks.partitioned_table import PartitionedTable, distinct_days
 from spendloom.sources.tables import stream_table
 from spendloom.streaming.job import StreamJob
@@ -55,11 +54,12 @@ class IncrementalIngest(StreamJob):
         self.warehouse = Warehouse(spark, self.location)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        loads = {v.network: partial(self.warehouse.load, v, batch) for v in self.vendors}
-        run_side_by_side(self.spark, loads)
+        # No filter reaches a batch's files, so each network's own load would read all of them.
+        self.warehouse.load_together(self.vendors, batch)
 
     def result(self) -> DataFrame:
-        rows = reduce(DataFrame.unionByName, map(self.warehouse.spend_rows, self.vendors))
+        parts = [self.warehouse.common_rows(vendor, ["spend"]) for vendor in self.vendors]
+        rows = reduce(DataFrame.unionByName, parts)
         return rows.groupBy("network", "account_key", "date", "response_id").agg(
             F.count("*").alias("row_count"), money_total("spend").alias("spend")
         )
@@ -92,8 +92,10 @@ class FailureRecovery(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         log = self.table("verdicts", _VERDICTS, "ds")
         with cached(batch):
-            touched = batch.select(*ACCOUNT_DAY).distinct()
-            history = lookup(_log_and_recall(log, batch), touched, ACCOUNT_DAY, "semi")
+            logged = _log_and_recall(log, batch)
+            failed = logged.where(~is_good()).select(*ACCOUNT_DAY).distinct()
+            affected = failed.intersect(batch.select(*ACCOUNT_DAY).distinct())
+            history = lookup(logged, affected, ACCOUNT_DAY, "semi")
         with cached(recoveries(history)) as failures:
             self._failures().upsert(failures, ["response_id"])
 
