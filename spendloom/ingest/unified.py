@@ -35,7 +35,7 @@ class VendorRows:
     """The rows of each account-day's latest good response.
 
     They come from the daily tables that the loads keep under `warehouse`. Without one, the raw
-    responses are parsed, which gives the same rows at many times the cost.
+    responses are parsed, which gives the same rows at several times the cost.
     """
 
     spark: SparkSession

@@ -42,6 +42,8 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     # The most tasks that talk to the database at once.
     connections: int = 8
+    # Small days share a transaction up to this size. A day is never divided.
+    rows_per_transaction: int = 1_000_000
 
     @classmethod
     def configured(cls, spark: SparkSession) -> "Database":
@@ -86,20 +88,24 @@ class Database:
         self.transact(f"{rename} TO {table}")
 
     def replace_groups(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the stored rows that share `keys` with any of `rows`, or change nothing at all.
+        """Replace the stored rows that share their date and `keys` with any of `rows`.
 
-        The executors fill a staging table. The database then deletes and inserts in one
-        transaction, so readers never see a group missing or half loaded.
+        The executors fill a staging table. The database then deletes and inserts each day in one
+        transaction, so neither readers nor a failure ever find a group missing or half loaded.
         """
+        keys, spans = list(dict.fromkeys(["date", *keys])), self._transaction_spans(rows)
         columns = rows.columns + ([_SLICE] if self._is_sliced(table) else [])
         names = ", ".join(map(self._quoted, columns))
         staging = self._stage(rows, indexed=keys)
         match = " AND ".join(f"s.{key} = {table}.{key}" for key in map(self._quoted, keys))
         try:
-            self.transact(
-                f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {match})",
-                f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}",
-            )
+            for span in spans:
+                due = f"{self._quoted('date')} BETWEEN {{d '{span.first}'}} AND {{d '{span.last}'}}"
+                is_restated = f"EXISTS (SELECT 1 FROM {staging} s WHERE {match})"
+                self.transact(
+                    f"DELETE FROM {table} WHERE {due} AND {is_restated}",
+                    f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging} WHERE {due}",
+                )
         finally:
             self.transact(f"DROP TABLE {staging}")
 
@@ -129,6 +135,16 @@ class Database:
                 connection.rollback()
                 raise
 
+    def _transaction_spans(self, rows: DataFrame) -> list[DayRange]:
+        spans, size = [], 0
+        for day, count in sorted(rows.groupBy("date").count().collect()):
+            if spans and size + count <= self.rows_per_transaction:
+                spans[-1], size = DayRange(spans[-1].first, day), size + count
+            else:
+                spans.append(DayRange(day, day))
+                size = count
+        return spans
+
     def _stage(self, rows: DataFrame, indexed: Sequence[str] = ("date", _SLICE)) -> str:
         """Write `rows` to a new table, exactly once, and return its name.
 

@@ -88,7 +88,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -97,8 +98,13 @@ class Folder:
 
     def names(self) -> set[str]:
         """The folder's direct children; none if it does not exist yet."""
-        children = self._files.listStatus(self._to_path(self.path)) if self.exists() else []
-        return {child.getPath().getName() for child in children}
+        if not self.exists():
+            return set()
+        # Joined in the JVM, since fetching years of day folders one by one takes seconds.
+        children = self._files.listStatus(self._to_path(self.path))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(children)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return {path.rpartition("/")[2] for path in listing.splitlines()}
 
     def mark(self, name: str) -> None:
         """Create an empty file. Having no content, it appears whole or not at all."""

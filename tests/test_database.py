@@ -1,5 +1,6 @@
 """JDBC loads and scans, against the embedded database that ships with Spark."""
 
+from dataclasses import replace
 from datetime import datetime
 from unittest.mock import patch
 
@@ -61,6 +62,17 @@ def test_a_failed_insert_takes_its_delete_back(spark, database):
     assert_same_rows(database.read("made_elsewhere", CLICKS), [(1, day(0), 11), *START[2:]])
 
 
+def test_a_large_load_commits_day_by_day_and_never_half_a_day(spark, database):
+    columns = '"account_key" BIGINT, "date" DATE, "clicks" BIGINT CHECK ("clicks" >= 0)'
+    database.transact(f"CREATE TABLE in_steps ({columns})")
+    stepwise = replace(database, rows_per_transaction=1)
+    stepwise.replace_groups("in_steps", frame(spark, CLICKS, START), KEYS)
+    restated = [(1, day(0), 11), (1, day(1), 31), (2, day(1), -1)]
+    with pytest.raises(Py4JJavaError, match="Constraint"):
+        stepwise.replace_groups("in_steps", frame(spark, CLICKS, restated), KEYS)
+    assert_same_rows(database.read("in_steps", CLICKS), [restated[0], *START[2:]])
+
+
 def test_rows_doubled_by_a_repeated_task_never_reach_the_table(spark, database):
     write, tables = DataFrameWriter.jdbc, []
 
