@@ -103,6 +103,7 @@ class PartitionedTable:
             replaced, outdated = contested.where("_replaced"), contested.where("NOT _replaced")
             fresh = null_safe_join(rows, outdated, group, "anti")
 
+            # There are no more folders than days times buckets, whatever the row count.
             folder = self._folder_name()
             losing = [name for (name,) in replaced.select(folder).distinct().collect()]
             self._append(fresh.where(~folder.isin(losing)))

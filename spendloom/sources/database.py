@@ -136,6 +136,7 @@ class Database:
                 raise
 
     def _transaction_spans(self, rows: DataFrame) -> list[DayRange]:
+        """The runs of days that commit together. One count per day is all that is fetched."""
         spans, size = [], 0
         for day, count in sorted(rows.groupBy("date").count().collect()):
             if spans and size + count <= self.rows_per_transaction:
@@ -154,7 +155,9 @@ class Database:
         expected = rows.count()
         as_text = {name: F.col(name).cast("string") for name in _timestamps(rows.schema)}
         dealt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(_SLICES)).cast("int")
-        writer = rows.withColumns({**as_text, _SLICE: dealt}).repartition(self.connections).write
+        # Slices depend on row order. Dealt before the shuffle, they would make a repeated task send
+        # its rows elsewhere, losing some and doubling others under an unchanged count.
+        writer = rows.repartition(self.connections).withColumns({**as_text, _SLICE: dealt}).write
         for _ in range(_STAGING_ATTEMPTS):
             staging = f"staged_{uuid4().hex[:16]}"
             writer.jdbc(self.url, staging, properties=dict(self.properties))

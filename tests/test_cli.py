@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from spendloom.cli import build_parser, find_jobs, main
@@ -38,3 +40,8 @@ def test_wrong_options_are_refused(capsys, line, complaint):
 def test_the_help_lists_every_job():
     text = build_parser().format_help()
     assert all(name in text for name in find_jobs()) and "read_funnel" not in text
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in find_jobs() if f"`{name}`" not in readme] == []

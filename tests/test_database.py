@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import pytest
@@ -113,3 +114,10 @@ def test_publishing_copies_only_the_given_days(spark, database, tmp_path):
         publish_days(warehouse, database, today, [PINSIGHT])
     published = database.read("pinsight_daily", PINSIGHT.table_schema)
     assert tuples(published) == [(1, day(0), "pinsight", 1.0, 1)]
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_executors_in_other_processes_are_not_given_an_embedded_database(master):
+    session = SimpleNamespace(sparkContext=SimpleNamespace(master=master), conf={})
+    with pytest.raises(RuntimeError, match="spark.spendloom.jdbc.url"):
+        Database.of_session(session)
