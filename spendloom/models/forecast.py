@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendloom.analytics.engagement import MARKET, market_days
@@ -14,6 +14,9 @@ from spendloom.sources.tables import read_segments
 # A day counts half as much as one that is this many days more recent.
 HALF_LIFE_DAYS = 21
 
+# How often the days are weighed anew by how far the previous fit missed them.
+REWEIGHTINGS = 3
+
 _FIT = [*MARKET, "training_end"]
 
 
@@ -22,45 +25,45 @@ def forecasts_after(
 ) -> DataFrame:
     """`dau_forecast` for the `horizon` days after each `training_end`, from the days up to it.
 
-    Each market with enough history gets a level for each weekday and one linear trend, by least
-    squares that weigh recent days more. That fit has a closed form in weighted sums, so all markets
-    and training ends take two aggregations together.
+    Each market with enough history gets a level for each weekday and one linear trend, by weighted
+    least squares. Recent days weigh more. Days far off the fit weigh less, since a missing or a
+    doubled row says nothing about next week. All fits share one shuffle of the daily sums.
     """
-    t, y = F.datediff("date", "training_end"), F.zeroifnull("dau")
-    history = daily.withColumn("training_end", F.explode(F.lit(list(training_ends)))).where(t <= 0)
-    weight = F.pow(2.0, t / HALF_LIFE_DAYS)
-
-    def mean(value: Column) -> Column:
-        return ratio(F.sum(weight * value), F.sum(weight))
-
-    weekdays = history.groupBy(*_FIT, F.dayofweek("date").alias("weekday")).agg(
-        F.count("*").alias("days"),
-        F.sum(weight).alias("weight"),
-        mean(t).alias("t"),
-        mean(y).alias("y"),
-        (mean(t * y) - mean(t) * mean(y)).alias("covariance"),
-        (mean(F.pow(t, 2)) - mean(t) * mean(t)).alias("variance"),
+    t = F.datediff("date", "training_end")
+    history = (
+        daily.withColumn("training_end", F.explode(F.lit(list(training_ends))))
+        .where(t <= 0)
+        .select(
+            *_FIT,
+            F.dayofweek("date").alias("weekday"),
+            t.alias("t"),
+            F.zeroifnull("dau").alias("y"),
+        )
+        .repartition(*_FIT)
     )
-
-    def pooled(name: str) -> Column:
-        return ratio(F.sum(F.col("weight") * F.col(name)), F.sum("weight")).alias(name)
-
-    weekday_means = F.collect_list(F.struct("weekday", F.struct("t", "y")))
-    fits = weekdays.groupBy(*_FIT).agg(
-        F.sum("days").alias("days"),
-        F.zeroifnull(ratio(pooled("covariance"), pooled("variance"))).alias("trend"),
-        F.map_from_entries(weekday_means).alias("anchors"),
-        F.struct(pooled("t"), pooled("y")).alias("overall"),
+    recency = F.pow(2.0, F.col("t") / HALF_LIFE_DAYS)
+    fitted = _with_line(history.withColumn("weight", recency))
+    for _ in range(REWEIGHTINGS):
+        fitted = _with_line(fitted.withColumn("weight", recency * _trust()))
+
+    fits = (
+        fitted.groupBy(*_FIT, "weekday")
+        .agg(F.count("*").alias("days"), *[F.max(name).alias(name) for name in ("level", "trend")])
+        .groupBy(*_FIT)
+        .agg(
+            F.sum("days").alias("days"),
+            F.max("trend").alias("trend"),
+            F.map_from_entries(F.collect_list(F.struct("weekday", "level"))).alias("levels"),
+            F.avg("level").alias("mean_level"),
+        )
     )
-
     future = F.array(*[F.date_add("training_end", n) for n in range(1, horizon + 1)])
-    # The trend runs through the weekday's mean point, or the market's if it never had that weekday.
-    anchor = F.coalesce(F.try_element_at("anchors", F.dayofweek("date")), "overall")
-    forecast = anchor["y"] + F.col("trend") * (t - anchor["t"])
+    level = F.coalesce(F.try_element_at("levels", F.dayofweek("date")), "mean_level")
+    forecast = F.greatest(level + F.col("trend") * t, F.lit(0.0))
     return (
         fits.where(F.col("days") >= min_days)
         .withColumn("date", F.explode(future))
-        .select(*_FIT, "date", F.greatest(forecast, F.lit(0.0)).alias("dau_forecast"))
+        .select(*_FIT, "date", forecast.alias("dau_forecast"))
     )
 
 
@@ -78,3 +81,28 @@ def dau_forecast(
     One row per edition, market and date, for the markets with at least 28 days of history.
     """
     return forecast_users(read_segments(spark, data_dir), training_end)
+
+
+def _with_line(history: DataFrame) -> DataFrame:
+    """Add the weighted fit of `y` on `t`: the market's `trend`, and the weekday's `level` at 0."""
+    market, weekday = Window.partitionBy(*_FIT), Window.partitionBy(*_FIT, "weekday")
+    weight = F.col("weight")
+    weekday_weight = F.sum(weight).over(weekday)
+    weekday_means = {
+        f"mean_{name}": ratio(F.sum(weight * F.col(name)).over(weekday), weekday_weight)
+        for name in ("t", "y")
+    }
+    t, y = F.col("t") - F.col("mean_t"), F.col("y") - F.col("mean_y")
+    trend = ratio(F.sum(weight * t * y).over(market), F.sum(weight * t * t).over(market))
+    return (
+        history.withColumns(weekday_means)
+        .withColumn("trend", F.zeroifnull(trend))
+        .withColumn("level", F.col("mean_y") - F.col("trend") * F.col("mean_t"))
+    )
+
+
+def _trust() -> Column:
+    """1 for a day on the fitted line, a half at about twice the market's usual miss, then less."""
+    miss = F.abs(F.col("y") - F.col("level") - F.col("trend") * F.col("t"))
+    usual_miss = F.median(miss).over(Window.partitionBy(*_FIT))
+    return 1 / (1 + F.pow(miss / (2 * usual_miss + 1), 2))

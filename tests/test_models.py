@@ -157,6 +157,12 @@ def test_the_forecast_continues_a_trend_with_a_weekly_pattern(spark):
     )
 
 
+def test_a_doubled_and_a_missing_day_hardly_move_the_forecast(spark):
+    rows = [segment_row(n, dau=None if n == -9 else 1000) for n in [*range(-40, 1), -1]]
+    forecast = local(forecast_users(frame(spark, KPI_SEGMENTS, rows), day(0)))
+    assert list(forecast["dau_forecast"]) == pytest.approx([1000] * 7, rel=0.01)
+
+
 def test_reallocation_equals_a_search_for_the_factor(spark, data):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         result = local(budget_reallocation(spark, data))
