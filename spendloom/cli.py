@@ -1,6 +1,6 @@
 """The command line: `spendloom JOB --data DIR [options]`.
 
-A job is any public function of the package that takes `(spark, data_dir)`. Its further parameters
+A job is any public function in `JOB_PACKAGES` that takes `(spark, data_dir)`. Its further parameters
 become options, and its docstring becomes its help.
 """
 
@@ -11,6 +11,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from importlib import import_module
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +23,18 @@ from spendloom.sources.vendor_api import LiveClient
 
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = (
+    "analytics",
+    "audits",
+    "funnel",
+    "ingest",
+    "models",
+    "plans",
+    "reports",
+    "sources",
+    "streaming",
+)
+
 
 def day_range(text: str) -> DayRange:
     """`FIRST..LAST`, or a single day."""
@@ -74,9 +87,11 @@ _OPTIONS = {
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every job of the package, by name."""
+    """Every job of the `JOB_PACKAGES`, by name."""
+    packages = [import_module(f"spendloom.{name}") for name in JOB_PACKAGES]
+    modules = [pkgutil.iter_modules(each.__path__, f"{each.__name__}.") for each in packages]
     jobs = {}
-    for found in pkgutil.walk_packages(spendloom.__path__, "spendloom."):
+    for found in chain(*modules):
         for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
             leading = list(inspect.signature(function).parameters)[:2]
             is_reader = function.__module__ == "spendloom.sources.tables"
