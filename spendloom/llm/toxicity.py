@@ -6,8 +6,9 @@ It must also be among the best explanations of some toxic text, which rules out
 of a toxic text that was copied many times. Only the text is ever an input of a score.
 
 A text without a cue, such as a null or empty one, scores the share of toxic texts among those.
-Labels with a null id or value are ignored, a text that is labelled both ways counts as toxic, and
-copies count once. With no labels, or only toxic ones, there is nothing to learn and all score 0.
+Labels with a null id or value are ignored, an id that is labelled both ways counts as toxic, and
+copies and most near copies count once. With no labels, or only toxic ones, there is nothing to
+learn and all texts score 0.
 """
 
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spendloom.llm.deobfuscation import Deobfuscator, valid_text
 from spendloom.llm.frames import Columns, broadcast_if_small, count_keys, map_texts, stored
-from spendloom.llm.hashing import LETTER, hash_slices
+from spendloom.llm.hashing import LETTER, hash_ngrams, hash_slices, hash_words
 from spendloom.llm.ragged import Ragged, find, ranges
 
 _STEM_BYTES = (4, 6)
@@ -85,14 +86,19 @@ class Toxicity:
         return ToxicityModel(deobfuscator, _explaining(self._candidates(examples), examples))
 
     def _examples(self, docs: DataFrame, labels: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
-        """(restored `text`, `toxic`)."""
+        """(restored `text`, `toxic`), with one example for the texts that have the same MinHash."""
         toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
         known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(toxic)
         sample = stored(known.orderBy(F.xxhash64("doc_id")).limit(self.max_examples))
-        sample = broadcast_if_small(sample)
-        chosen = docs.select("doc_id", "text").join(sample, "doc_id", "left_semi")
-        restored = deobfuscator.restore(chosen).join(sample, "doc_id")
-        return stored(restored.groupBy(F.col("restored").alias("text")).agg(toxic))
+        chosen = docs.select("doc_id", "text").join(broadcast_if_small(sample), "doc_id")
+        shared = docs.sparkSession.sparkContext.broadcast(deobfuscator)
+
+        def restore(texts: Ragged) -> Columns:
+            restored = shared.value.restore_batch(texts)
+            return {"text": restored.to_binary(), "min_hash": _min_hashes(restored)}
+
+        examples = map_texts(chosen.select("toxic", valid_text()), restore, "text binary, min_hash long")
+        return stored(examples.groupBy("min_hash", "toxic").agg(F.min("text").alias("text")))
 
     def _candidates(self, examples: DataFrame) -> Cues:
         base = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
@@ -150,6 +156,14 @@ def _features(restored: Ragged) -> Ragged:
     return starts.with_values((hashes >> 2).view(np.int64))
 
 
+def _min_hashes(texts: Ragged) -> np.ndarray:
+    """The least hash of each text's word triples, which most near copies share, or of all of it."""
+    least = hash_slices(texts.values, texts.offsets[:-1], texts.offsets[1:])
+    triples = hash_ngrams(hash_words(texts, LETTER), 3)
+    np.minimum.at(least, triples.owners, triples.values)
+    return least.view(np.int64)
+
+
 def _labelled_features(piece: pa.RecordBatch) -> np.ndarray:
     """Each text's different features, with its label as the lowest bit."""
     words = _features(Ragged.of_texts(piece["text"]))
