@@ -27,8 +27,6 @@ ID_TYPE = np.dtype("<u4")
 
 _START = 0
 _WORDS_AT_ONCE = 20_000
-# The bytes that a byte-level vocabulary writes as themselves. The others follow U+0100 in order.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 # A state is known by the arcs that it lacks, as ranges of columns.
 State = tuple[tuple[int, int], ...]
@@ -56,9 +54,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A vocabulary with a byte-level decoder gives back the bytes. One without a decoder gives its
     tokens as it writes them, with spaces in between.
     """
-    as_bytes = vocabulary.decodes_bytes
-    labels = _byte_labels(vocabulary.tokens) if as_bytes else vocabulary.tokens
-    shared = rows.sparkSession.sparkContext.broadcast(pa.array(labels, pa.binary()))
+    separator = b"" if vocabulary.decodes_bytes else b" "
+    shared = rows.sparkSession.sparkContext.broadcast(pa.array(vocabulary.labels(), pa.binary()))
 
     def run(packed: Ragged) -> Columns:
         if np.any(packed.offsets % ID_TYPE.itemsize):
@@ -66,7 +63,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         ids = Ragged(packed.values.view(ID_TYPE), packed.offsets // ID_TYPE.itemsize)
         ids = ids.where(ids.values < len(shared.value))
         emitted = ids.with_values(shared.value.take(ids.values)).to_lists()
-        joined = pc.binary_join(emitted, b"" if as_bytes else b" ").to_pylist()
+        joined = pc.binary_join(emitted, separator).to_pylist()
         return {"decoded": pa.array([text.decode(errors="replace") for text in joined])}
 
     return map_texts(rows.withColumn("decoded", F.col("token_ids")), run, "decoded string", "decoded")
@@ -204,13 +201,3 @@ def _edges(state: State) -> np.ndarray:
         else:
             edges += [low, high]
     return np.array(edges, np.int64)
-
-
-def _byte_labels(tokens: list[str]) -> list[bytes]:
-    others = sorted(set(range(256)) - set(_PRINTABLE))
-    bytes_of = {chr(byte): byte for byte in _PRINTABLE}
-    bytes_of |= {chr(0x100 + number): byte for number, byte in enumerate(others)}
-    return [
-        bytes(map(bytes_of.get, token)) if bytes_of.keys() >= set(token) else token.encode()
-        for token in tokens
-    ]

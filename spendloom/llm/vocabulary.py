@@ -1,21 +1,21 @@
 """A byte-level BPE vocabulary in the JSON format of `tokenizers`, and splitting texts into words.
 
-The file's own normalizer and pre-tokenizer define the words. They see each different chunk of a
-batch once, and the merging, which is done elsewhere, sees each different word once.
+The file's own normalizer and pre-tokenizer define the words. They are applied to each different
+chunk of a batch once, and the merging, which is done elsewhere, sees each different word once.
 """
 
 import json
 import os
 import re
-from array import array
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from spendloom.llm.hashing import ByteClass
+from spendloom.llm.hashing import NOT_BLANK, ByteClass
 from spendloom.llm.ragged import Ragged, offsets_of, run_starts
 
 DEFAULT_FILE = "word_bpe_49k.json"
@@ -29,6 +29,25 @@ _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 # The bytes with which white space can begin in UTF-8.
 _MAY_BE_BLANK = ByteClass(rb"[\s\xC2\xE1-\xE3]")
 
+# The bytes that a byte-level vocabulary writes as themselves. The others follow U+0100 in order.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
+_BYTE_OF = {byte: byte for byte in _PRINTABLE} | dict(enumerate(_UNPRINTABLE, start=0x100))
+
+# No UTF-8 holds this byte, so it tells a special token from a word that is spelled the same.
+_SPECIAL = b"\xff"
+
+# The normalizer and word pattern of lower-case vocabularies with word ends. On the Latin characters
+# below, Arrow's lower case and regular expressions agree with them, and take a whole batch at once.
+_LOWER_CASING = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLIT = {"type": "Split", "pattern": {"Regex": _WORD}, "behavior": "Removed", "invert": True}
+_LATIN = r"^[\t\n\r -~\x{A1}-\x{12F}\x{131}-\x{21F}]*$"
+
 
 def default_path() -> str:
     """`DEFAULT_FILE` in the folder that the environment variable `TOKENIZER_DIR` names."""
@@ -55,7 +74,12 @@ class Vocabulary:
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
         self._added = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '$.'})")
+        self._splits_latin_in_bulk = (
+            (config["normalizer"] or {}).get("normalizers") == _LOWER_CASING
+            and config["pre_tokenizer"].get("pretokenizers", [])[:-1] == [_WORD_SPLIT]
+            and not config["pre_tokenizer"]["pretokenizers"][-1].get("use_regex", True)
+        )
         self.decodes_bytes = config["decoder"] is not None
 
         ids = model["vocab"] | self._added
@@ -67,11 +91,16 @@ class Vocabulary:
         self.merges = np.array(merges, np.int64).reshape(-1, 3)
         _require_ordered(self.merges, len(self.tokens))
 
-        alphabet, suffix = ByteLevel.alphabet(), model["end_of_word_suffix"] or ""
-        self._inner_ids, self._final_ids = np.zeros((2, ord(max(alphabet)) + 1), np.int32)
-        for letter in alphabet:
-            self._inner_ids[ord(letter)] = ids[letter]
-            self._final_ids[ord(letter)] = ids[letter + suffix]
+        letters, suffix = map(chr, sorted(_BYTE_OF, key=_BYTE_OF.get)), model["end_of_word_suffix"]
+        by_byte = [(ids[letter], ids[letter + (suffix or "")]) for letter in letters]
+        self._inner_ids, self._final_ids = np.array(by_byte, np.int32).T
+
+    def labels(self) -> list[bytes]:
+        """What each id decodes to: the bytes that it stands for, or without a decoder its name."""
+        return [
+            _as_bytes(token) if self.decodes_bytes and token not in self._added else token.encode()
+            for token in self.tokens
+        ]
 
     def split(self, texts: Ragged) -> SplitTexts:
         """The words of a batch. A special token's string is a word of that one token."""
@@ -81,38 +110,56 @@ class Vocabulary:
         cuts = np.sort(np.concatenate([spaces, texts.offsets]), kind="stable")
         cuts = cuts[run_starts(cuts)]
         chunks = Ragged(data, cuts).to_binary().dictionary_encode()
-
-        numbers: dict[str | int, int] = {token: n for n, token in enumerate(self._added.values())}
-        in_chunks, ends = array("i"), array("q", [0])
-        for chunk in chunks.dictionary.to_numpy(zero_copy_only=False):
-            for word in self._words(chunk.decode(errors="replace")):
-                in_chunks.append(numbers.setdefault(word, len(numbers)))
-            ends.append(len(in_chunks))
+        words = self._words_of(chunks.dictionary)
+        numbered = words.flatten().dictionary_encode()
         return SplitTexts(
             Ragged(chunks.indices.to_numpy(), np.searchsorted(cuts, texts.offsets)),
-            Ragged(np.asarray(in_chunks), np.asarray(ends)),
-            self._spelled(list(numbers)[len(self._added) :]),
+            Ragged(numbered.indices.to_numpy(), offsets_of(words.value_lengths().to_numpy())),
+            self._spelled(numbered.dictionary),
         )
 
-    def _words(self, chunk: str) -> list[str | int]:
+    def _words_of(self, chunks: pa.Array) -> pa.Array:
+        """Each chunk's list of words, as bytes."""
+        as_text = chunks.view(pa.string())
+        has_special = pc.match_substring_regex(as_text, self._added_pattern.pattern)
+        is_latin = pc.and_not(pc.match_substring_regex(as_text, _LATIN), has_special)
+        in_bulk = pc.and_(is_latin, self._splits_latin_in_bulk).to_numpy(zero_copy_only=False)
+        one_by_one = map(self._words_in, chunks.filter(~in_bulk).to_pylist())
+        parts = [_latin_words(as_text.filter(in_bulk)), pa.array(one_by_one, pa.list_(pa.binary()))]
+        places = np.where(in_bulk, np.cumsum(in_bulk), in_bulk.sum() + np.cumsum(~in_bulk)) - 1
+        return pa.concat_arrays(parts).take(places)
+
+    def _words_in(self, chunk: bytes) -> list[bytes]:
         words = []
-        for part in self._added_pattern.split(chunk):
+        for part in self._added_pattern.split(chunk.decode(errors="replace")):
             if part in self._added:
-                words.append(self._added[part])
+                words.append(_SPECIAL + part.encode())
             else:
                 normal = part if self._normalizer is None else self._normalizer.normalize_str(part)
-                words += [word for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
+                words += [_as_bytes(word) for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
         return words
 
-    def _spelled(self, words: list[str]) -> Ragged:
-        """The special tokens, and then `words`."""
-        letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        symbols, last = self._inner_ids[letters], np.cumsum(lengths) - 1
-        symbols[last] = self._final_ids[letters[last]]
-        special = np.fromiter(self._added.values(), np.int32)
-        lengths = np.concatenate([np.ones_like(special), lengths])
-        return Ragged(np.concatenate([special, symbols]), offsets_of(lengths))
+    def _spelled(self, words: pa.Array) -> Ragged:
+        """The ids of each word's bytes, or the one id of a special token."""
+        letters = Ragged.of_texts(words)
+        symbols, last = self._inner_ids[letters.values], letters.offsets[1:] - 1
+        symbols[last] = self._final_ids[letters.values[last]]
+        for row in letters.rows_at(np.flatnonzero(letters.values == _SPECIAL[0])):
+            symbols[letters.offsets[row] : last[row]] = -1
+            symbols[last[row]] = self._added[words[row].as_py()[1:].decode()]
+        return letters.with_values(symbols).where(symbols >= 0)
+
+
+def _as_bytes(written: str) -> bytes:
+    return written.translate(_BYTE_OF).encode("latin-1")
+
+
+def _latin_words(chunks: pa.Array) -> pa.Array:
+    spaced = Ragged.of_texts(pc.replace_substring_regex(pc.utf8_lower(chunks), _WORD, r"\0 "))
+    visible = NOT_BLANK(spaced.values)
+    starts, ends = spaced.runs(visible)
+    words = Ragged(spaced.values[visible], offsets_of(ends.values - starts.values))
+    return starts.with_values(words.to_binary()).to_lists()
 
 
 def _require_supported(config: dict) -> None:
