@@ -3,7 +3,8 @@
 One slur makes a text toxic however long it is, so the classifier is a noisy OR of cues. A cue is a
 restored word, or the stem of one, that mostly occurs in toxic texts and too often so for chance.
 It must also be among the best explanations of some toxic text, which rules out the harmless words
-of a toxic text that was copied many times. Only the text is ever an input of a score.
+of a toxic text that was copied many times. A stem speaks only for words that are no cue themselves,
+and is judged by those, so `loser` does not taint `loses`. Only the text is an input of a score.
 
 A text without a cue, such as a null or empty one, scores the share of toxic texts among those.
 Labels with a null id or value are ignored, an id that is labelled both ways counts as toxic, and
@@ -23,11 +24,13 @@ from spendloom.llm.frames import Columns, broadcast_if_small, count_keys, map_te
 from spendloom.llm.hashing import LETTER, hash_ngrams, hash_slices, hash_words
 from spendloom.llm.ragged import Ragged, find, ranges
 
-_STEM_BYTES = (4, 6)
-# A toxic text is explained by so many of its cues, each with this share of the best one's evidence.
+# From the more to the less specific.
+_STEM_BYTES = (6, 4)
+_MIN_STRENGTH = 0.5
+# A toxic text is explained by so many of its words, each with this share of the best's evidence.
 _EXPLANATIONS, _SHARE_OF_BEST = 3, 0.5
-# Counted beside the explaining cues: the texts that have no cue.
-_CLEAN_WITHOUT_CUE, _TOXIC_WITHOUT_CUE = -2, -1
+# What is counted for each cue: the clean and the toxic texts with it, and the words that explain.
+_TALLIES = _CLEAN, _TOXIC, _EXPLAINS = range(3)
 
 
 @dataclass(frozen=True)
@@ -39,16 +42,22 @@ class Cues:
     strength: np.ndarray
     background: float = 0.0
 
-    def found_in(self, restored: Ragged) -> Ragged:
-        """The numbers of each text's cues in ascending order. A word counts by its best cue."""
-        order, none = np.argsort(self.features), len(self.features)
-        known, numbers = self.features[order], np.append(order, none)
-        words = _features(restored)
-        best = words.with_values(numbers[find(known, words.values)].min(axis=1))
-        return best.where(best.values < none).distinct()
+    def __len__(self) -> int:
+        return len(self.features)
+
+    def of_words(self, restored: Ragged) -> Ragged:
+        """For each word that has a cue, the numbers of its features; `len(self)` stands for none."""
+        order, words = np.argsort(self.features), _features(restored)
+        numbers = np.append(order, len(self))[find(self.features[order], words.values)]
+        return words.with_values(numbers).where(numbers.min(axis=1) < len(self))
+
+    def of_texts(self, words: Ragged) -> Ragged:
+        """Each text's different cues. A word counts by the most specific one that it has."""
+        specific = np.argmax(words.values < len(self), axis=1)
+        return words.with_values(words.values[np.arange(len(specific)), specific]).distinct()
 
     def score(self, restored: Ragged) -> Columns:
-        found = self.found_in(restored)
+        found = self.of_texts(self.of_words(restored))
         log_harmless = found.with_values(np.log1p(-self.strength[found.values])).sums()
         return {"score": 1 - (1 - self.background) * np.exp(log_harmless), "n_cues": found.lengths}
 
@@ -115,7 +124,7 @@ class Toxicity:
         strength = (rate - base) / (1 - base)
         best = (
             counts.select("feature", evidence.alias("evidence"), strength.alias("strength"))
-            .where((F.col("evidence") >= self.min_evidence) & (F.col("strength") >= 0.5))
+            .where((F.col("evidence") >= self.min_evidence) & (F.col("strength") >= _MIN_STRENGTH))
             .orderBy(F.desc("evidence"), "feature")
             .limit(self.max_cues)
         )
@@ -123,27 +132,38 @@ class Toxicity:
 
 
 def _explaining(candidates: Cues, examples: DataFrame) -> Cues:
-    """The candidates that explain some toxic text, with the rate of toxic texts that have none."""
+    """The candidates that explain some toxic text, each judged by the texts that it speaks for."""
     shared = examples.sparkSession.sparkContext.broadcast(candidates)
-
-    def explanations(piece: pa.RecordBatch) -> np.ndarray:
-        toxic = piece["toxic"].to_numpy(zero_copy_only=False)
-        found = shared.value.found_in(Ragged.of_texts(piece["text"]))
-        evidence = shared.value.evidence[found.values]
-        near_best = evidence >= _SHARE_OF_BEST * evidence[found.offsets[found.owners]]
-        explains = toxic[found.owners] & near_best & (ranges(0, found.lengths) < _EXPLANATIONS)
-        without = np.where(toxic, _TOXIC_WITHOUT_CUE, _CLEAN_WITHOUT_CUE)[found.lengths == 0]
-        return np.concatenate([found.values[explains], without])
-
-    counts = dict(count_keys(examples, explanations).collect())
-    toxic, clean = counts.pop(_TOXIC_WITHOUT_CUE, 0), counts.pop(_CLEAN_WITHOUT_CUE, 0)
-    kept = sorted(counts)
-    return Cues(
-        candidates.features[kept],
-        candidates.evidence[kept],
-        candidates.strength[kept],
-        background=toxic / (toxic + clean) if clean else 0.0,
-    )
+    counted = count_keys(examples, lambda piece: _tally(shared.value, piece)).toArrow()
+    counts = np.zeros((len(_TALLIES), len(candidates) + 1))
+    counts.flat[counted["key"].to_numpy()] = counted["count"].to_numpy()
+
+    (clean, toxic, explains), without_cue = counts[:, :-1], counts[:, -1]
+    strength = np.minimum((toxic + candidates.strength) / (toxic + clean + 1), candidates.strength)
+    kept = (explains > 0) & (strength >= _MIN_STRENGTH)
+    background = without_cue[_TOXIC] / without_cue.sum() if without_cue[_CLEAN] else 0.0
+    return Cues(candidates.features[kept], candidates.evidence[kept], strength[kept], background)
+
+
+def _tally(cues: Cues, examples: pa.RecordBatch) -> np.ndarray:
+    """Cells of a table of `_TALLIES` by cue, whose last column is for the texts without any."""
+    toxic = examples["toxic"].to_numpy(zero_copy_only=False)
+    words = cues.of_words(Ragged.of_texts(examples["text"]))
+    found, best = cues.of_texts(words), words.values.min(axis=1)
+
+    ranked = words.with_values(best).distinct()
+    first = ranked.offsets[words.owners]
+    last = first + np.minimum(ranked.lengths[words.owners], _EXPLANATIONS) - 1
+    near_best = cues.evidence[best] >= _SHARE_OF_BEST * cues.evidence[ranked.values[first]]
+    explaining = words.values[toxic[words.owners] & near_best & (best <= ranked.values[last])]
+
+    labels = np.where(toxic, _TOXIC, _CLEAN)
+    cells = [
+        (labels[found.owners], found.values),
+        (labels[found.lengths == 0], len(cues)),
+        (_EXPLAINS, explaining[explaining < len(cues)]),
+    ]
+    return np.concatenate([tally * (len(cues) + 1) + cue for tally, cue in cells])
 
 
 def _features(restored: Ragged) -> Ragged:

@@ -21,7 +21,7 @@ DISGUISES = {
 
 @pytest.fixture(scope="module")
 def model(spark):
-    clean = [prose(seed, 60) for seed in range(400)]
+    clean = [with_word(prose(seed, 60), "blocks" if seed < 3 else "so") for seed in range(400)]
     toxic = [with_word(prose(seed, 60), INSULTS[seed % 3]) for seed in range(400, 490)]
     copied = [edited(with_word(toxic[0], "teapot"), seed, 1) for seed in range(20)]
     labels = [(number, int(number >= 400)) for number in range(510)]
@@ -45,8 +45,8 @@ def test_one_insult_in_any_form_flags_an_unseen_text_of_any_length(spark, model)
     assert 0.9 < min(scores) <= max(scores) <= 1
 
 
-def test_clean_texts_score_low_even_with_a_word_of_a_copied_toxic_one(spark, model):
-    texts = [*ODD_TEXTS, *map(prose, range(2000, 2100)), prose(7, 90_000), "a teapot"]
+def test_clean_texts_score_low_even_with_a_shared_stem_or_a_word_of_a_toxic_copy(spark, model):
+    texts = [*ODD_TEXTS, *map(prose, range(2000, 2100)), prose(7, 90_000), "a teapot", "blocked"]
     assert max(by_id(model.score(documents(spark, texts)), "score")) < 0.1
 
 
