@@ -109,7 +109,8 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 32 << 20)
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, RECORD)
 
-    return splits.repartition(max(splits.count(), 1)).mapInArrow(read, from_arrow_schema(RECORD))
+    one_per_task = splits.repartitionByRange(max(splits.count(), 1), "path", "start")
+    return one_per_task.mapInArrow(read, from_arrow_schema(RECORD))
 
 
 def read_split(uri: str, start: int, end: int) -> Iterator[dict]:
