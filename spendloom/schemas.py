@@ -84,6 +84,28 @@ IRONSOURCE_STAGED = schema_of(
     file_id=LONG, account_key=LONG, ds=DATE, staged_at=TIMESTAMP, content=STRING
 )
 
+OTHER_NETWORK_SPEND = schema_of(
+    date=DATE,
+    network=STRING,
+    campaign_name=STRING,
+    adset_name=STRING,
+    country_code=STRING,
+    spend=DOUBLE,
+)
+
+ATTRIBUTED_INSTALLS = schema_of(
+    install_id=LONG,
+    date=DATE,
+    network=STRING,
+    campaign_name=STRING,
+    adset_name=STRING,
+    country_code=STRING,
+    d7_active=BOOLEAN,
+    predicted_value=DOUBLE,
+)
+
+KPI_ARRIVALS = schema_of(market_id=LONG, dt=STRING, loaded_at=TIMESTAMP)
+
 TABLES = {
     "funnel": FUNNEL,
     "kpi_segments": KPI_SEGMENTS,
@@ -91,4 +113,7 @@ TABLES = {
     "ad_accounts": AD_ACCOUNTS,
     "ironsource_stored": IRONSOURCE_STORED,
     "ironsource_staged": IRONSOURCE_STAGED,
+    "other_network_spend": OTHER_NETWORK_SPEND,
+    "attributed_installs": ATTRIBUTED_INSTALLS,
+    "kpi_arrivals": KPI_ARRIVALS,
 }

@@ -6,6 +6,7 @@ database table behind Spark's JDBC catalog. Filters and column choices reach eit
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from spendloom.schemas import TABLES
@@ -45,6 +46,14 @@ def read_all_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return stored.to(StructType([*declared, *others]))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of new files, however old a move or a copy has left their modification time.
+
+    By default Spark silently skips those that are a week older than the newest that it has seen.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
@@ -53,7 +62,7 @@ def stream_table(
     A backlog is worked off in batches of `files_per_batch`, so that a stop undoes only one of them.
     """
     schema, path = TABLES[name], f"{data_dir}/{name}.parquet"
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch)
     if table := _catalog_table(spark, name):
         return reader.table(table).to(schema)
     if not Folder(spark, path).exists():

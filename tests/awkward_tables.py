@@ -1,4 +1,4 @@
-"""Six small tables in which odd rows are the rule. All content, broken text too, is made up."""
+"""Small tables in which odd rows are the rule. All content, broken text too, is made up."""
 
 import json
 import math
@@ -31,7 +31,52 @@ def write_awkward_tables(folder: Path) -> str:
         for part in range(3):
             add_file(folder, name, repeated[part::3])
     add_file(folder, "ad_accounts", _accounts())
-    return add_file(folder, "ironsource_staged", _staged(random))
+    add_file(folder, "ironsource_staged", _staged(random))
+    fruitless = [funnel_row(-n, campaign_name="idle", installs="0") for n in range(4)]
+    add_file(folder, "funnel", fruitless)
+    add_file(folder, "other_network_spend", _other_spend(random) * 2)
+    add_file(folder, "attributed_installs", _installs(random))
+    return add_file(folder, "kpi_arrivals", _arrivals(random))
+
+
+def _names(random: Random, networks: list[str | None]) -> dict:
+    return {
+        "date": day(random.choice(PULLED_DAYS)),
+        "network": random.choice(networks),
+        "campaign_name": random.choice(NAMES),
+        "adset_name": random.choice(["a", None]),
+        "country_code": random.choice(["US", "NA", None]),
+    }
+
+
+def _other_spend(random: Random) -> list[dict]:
+    amounts = [12.5, 0.0, -3.25, None]
+    networks = ["adwords", "Adwords"]
+    return [{**_names(random, networks), "spend": random.choice(amounts)} for _ in range(150)]
+
+
+def _installs(random: Random) -> list[dict]:
+    installs = [
+        {
+            "install_id": install_id,
+            **_names(random, [*VENDOR_NETWORKS, "adwords", "facebook ", None]),
+            "d7_active": random.choice([True, False, None]),
+            "predicted_value": random.choice([0.1, 0.2, 2.0, None]),
+        }
+        for install_id in range(900)
+    ]
+    return installs + installs[::7]
+
+
+def _arrivals(random: Random) -> list[dict]:
+    return [
+        {
+            "market_id": random.randrange(2),
+            "dt": day(offset).isoformat(),
+            "loaded_at": moment(day(offset), random.choice([30, 900])),
+        }
+        for offset in random.choices(range(-45, 6), k=100)
+    ]
 
 
 def _funnel(random: Random) -> list[dict]:

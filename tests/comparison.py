@@ -9,17 +9,13 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from spendloom.schemas import TABLES
-
 
 def duck_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each input table that `data_dir` holds."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 

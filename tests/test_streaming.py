@@ -1,5 +1,7 @@
 """Streams fed in several batches, with a crash between writing a batch and recording it."""
 
+import os
+import time
 from datetime import date
 from pathlib import Path
 from unittest.mock import patch
@@ -28,6 +30,7 @@ from tests.rows import (
     campaigns_body,
     cost_body,
     day,
+    files_in,
     frame,
     funnel_row,
     response,
@@ -35,6 +38,11 @@ from tests.rows import (
 )
 
 
+def backdate(file):
+    """Leave a file a month old, as a move or a copy that keeps its time would."""
+    os.utime(file, (time.time() - 30 * 86_400,) * 2)
+
+
 @pytest.mark.parametrize(
     ("job_type", "table", "statement"),
     [
@@ -47,12 +55,12 @@ from tests.rows import (
         (FailureRecovery, "report_responses", "stream_failure_recovery"),
     ],
 )
-def test_a_restart_loses_and_doubles_nothing(
+def test_a_restart_and_an_old_file_lose_and_double_nothing(
     spark, awkward_tables, tmp_path, job_type, table, statement
 ):
     rows = pq.read_table(Path(awkward_tables, f"{table}.parquet")).to_pylist()
-    add_file(tmp_path, table, rows[::2])
-    data = add_file(tmp_path, table, rows[1::2])
+    add_file(tmp_path, table, rows[::3])
+    data = add_file(tmp_path, table, rows[1::3])
     apply, applied = job_type.apply, []
 
     def crash_once_after_the_second_batch(self, batch, batch_id):
@@ -68,8 +76,10 @@ def test_a_restart_loses_and_doubles_nothing(
 
     with pytest.raises(StreamingQueryException):
         run()
+    add_file(tmp_path, table, rows[2::3])
+    backdate(tmp_path / f"{table}.parquet" / "part-2.parquet")
     assert_matches_sql(run(), expected_sql(statement), data)
-    assert applied == [0, 1, 1]
+    assert applied == [0, 1, 1, 2]
 
 
 def test_late_rows_raise_change_and_withdraw_alerts(spark, tmp_path):
@@ -122,3 +132,13 @@ def test_responses_are_loaded_as_they_land(spark, tmp_path):
         assert_same_rows(standing, [("iron_source", day(0), 2), ("pinsight", day(-1), 3)])
     finally:
         query.stop()
+
+
+def test_an_old_file_in_the_landing_zone_is_loaded(spark, tmp_path):
+    zone = LandingZone(spark, str(tmp_path / "zone"), [PINSIGHT])
+    job = IncrementalIngest(spark, str(tmp_path / "job"), zone.vendors)
+    zone.land(frame(spark, REPORT_RESPONSES, [response(1, cost_body(), "pinsight")]))
+    job.run(zone.stream())
+    zone.land(frame(spark, REPORT_RESPONSES, [response(2, cost_body(), "pinsight", offset=-1)]))
+    backdate(*files_in(tmp_path / "zone" / "pinsight" / f"ds={day(-1)}"))
+    assert sorted(tuples(job.run(zone.stream()), "response_id")) == [(1,), (2,)]
