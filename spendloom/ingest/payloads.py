@@ -6,6 +6,7 @@ out from each `Vendor` description as SQL, since building them call by call take
 """
 
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,11 @@ WRONG_DAY = "wrong_day"
 OK = "ok"
 
 # Spark's JSON readers stop after the first value and would overlook text behind it. So the body is
-# read as the first item of a list, and is valid only if the expected second item follows.
-_FRAMED_BODY = """concat('{"items":[', body, ',{"end_of_body":true}]}')"""
+# read as the first item of a list, and is valid only if the expected second item follows. Their key
+# is drawn at random, so that no body can hold it.
+_FRAME = f"frame_{uuid4().hex}"
+_END_OF_BODY = f'{{"{_FRAME}":true}}'
+_FRAMED_BODY = f"""concat('{{"{_FRAME}":[', body, ',{_END_OF_BODY}]}}')"""
 
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false',
@@ -102,17 +106,16 @@ def parse_bodies(
     """The responses of `vendors`, each parsed by its network's schema for `entries` to read.
 
     `from_json` gives up on a whole list over one item of the wrong type. The few bodies that it
-    flags are read again as variants, which is slower but nulls only what does not fit.
+    flags are read again by the same parser a level at a time, which is slower but keeps the rest.
     """
     first_try, settled = {}, {}
     for vendor in vendors:
-        parsed = _parsed(vendor)
-        body = _body_type(vendor, record_type(vendor))
-        items = ArrayType(schema_of(body, end_of_body=BOOLEAN)).simpleString()
-        by_schema = f"from_json({_FRAMED_BODY}, 'items {items}, misfit string', {_STRICT_JSON})"
-        by_variant = f"try_variant_get(try_parse_json({_FRAMED_BODY}), '$.items', '{items}')"
-        first_try[parsed] = F.expr(f"if(network = '{vendor.network}', {by_schema}, NULL)")
-        settled[parsed] = F.expr(f"if({parsed}.misfit IS NULL, {parsed}.items, {by_variant})")
+        parsed, body = _parsed(vendor), _body_type(vendor, record_type(vendor))
+        items = ArrayType(schema_of(body, **{_FRAME: BOOLEAN}))
+        at_once = _from_json(_FRAMED_BODY, schema_of(**{_FRAME: items}, misfit=STRING))
+        first_try[parsed] = F.expr(f"if(network = '{vendor.network}', {at_once}, NULL)")
+        by_level = _items_by_level(vendor, body)
+        settled[parsed] = F.expr(f"if({parsed}.misfit IS NULL, {parsed}.{_FRAME}, {by_level})")
     return responses.where(belongs_to(vendors)).withColumns(first_try).withColumns(settled)
 
 
@@ -143,13 +146,65 @@ def _body_type(vendor: Vendor, record_type: DataType) -> StructType:
     return schema_of(**{vendor.envelope: ArrayType(element)})
 
 
+def _from_json(text: str, schema: DataType) -> str:
+    return f"from_json({text}, '{schema.simpleString()}', {_STRICT_JSON})"
+
+
+def _items_by_level(vendor: Vendor, body: StructType) -> str:
+    """SQL for the framed body's two items, or null if it is not valid JSON."""
+    element = body[vendor.envelope].dataType.elementType
+    if vendor.wrapped_in:
+        # Only the first element is parsed. The path leads nowhere unless that is an object.
+        path = f"$.{vendor.envelope}[0].{vendor.wrapped_in}"
+        first = f"if(get_json_object(body, '{path}') IS NULL, NULL, {_object('head', element)})"
+        envelope = f"transform(slice({_texts('body', vendor.envelope)}, 1, 1), head -> {first})"
+    else:
+        envelope = _objects("body", vendor.envelope, element)
+    is_valid = f"slice({_texts(_FRAMED_BODY, _FRAME)}, 2, 2) = array('{_END_OF_BODY}')"
+    envelope = rf"if(body RLIKE r'\A\s*[{{]', {envelope}, NULL)"
+    return f"""if({is_valid}, array(
+        named_struct('{vendor.envelope}', {envelope}, '{_FRAME}', false),
+        named_struct('{vendor.envelope}', NULL, '{_FRAME}', true)
+    ), NULL)"""
+
+
+def _texts(holder: str, key: str) -> str:
+    """SQL for the JSON text of each item of a list; null if `key` holds no list."""
+    return f"{_from_json(holder, schema_of(**{key: ArrayType(STRING)}))}['{key}']"
+
+
+def _objects(holder: str, key: str, element: DataType) -> str:
+    """SQL for the parsed items of a list. If one of them is no object, all are null."""
+    shapes = schema_of(**{key: ArrayType(schema_of(**{_FRAME: STRING}))}, misfit=STRING)
+    texts, item = _texts(holder, key), f"{holder}_item"
+    return f"""if(
+        {_from_json(holder, shapes)}.misfit IS NULL,
+        transform({texts}, {item} -> if({item} IS NULL, NULL, {_object(item, element)})),
+        transform({texts}, {item} -> NULL)
+    )"""
+
+
+def _object(text: str, wanted: DataType) -> str:
+    """SQL for a JSON object, whose own lists are parsed apart from its other fields."""
+    fields = wanted.fields if isinstance(wanted, StructType) else []
+    if not any(isinstance(field.dataType, ArrayType) for field in fields):
+        return _from_json(text, wanted)
+
+    def value(field: StructField) -> str:
+        if isinstance(field.dataType, ArrayType):
+            return _objects(text, field.name, field.dataType.elementType)
+        return f"{_from_json(text, StructType([field]))}['{field.name}']"
+
+    return f"named_struct({', '.join(f'{field.name!r}, {value(field)}' for field in fields)})"
+
+
 def _parsed(vendor: Vendor) -> str:
     return f"_parsed_{vendor.network}"
 
 
 def _is_readable(vendor: Vendor) -> str:
     items = _parsed(vendor)
-    return f"coalesce(array_size({items}) = 2 AND get({items}, 1).end_of_body, false)"
+    return f"coalesce(array_size({items}) = 2 AND get({items}, 1).{_FRAME}, false)"
 
 
 def _envelope(vendor: Vendor) -> str:

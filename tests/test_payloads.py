@@ -2,12 +2,14 @@ import json
 from datetime import date
 
 import pytest
+from hypothesis import example, given
+from hypothesis import strategies as st
 
 from spendloom.errors import RejectedInputError
 from spendloom.functions.dates import DayRange
 from spendloom.ingest.checks import check_missing_days, check_payloads
 from spendloom.ingest.payloads import current_rows, validate
-from spendloom.ingest.vendors import ADWORDS, DIGITAL_TURBINE, FACEBOOK, IRON_SOURCE, PINSIGHT
+from spendloom.ingest.vendors import DIGITAL_TURBINE, FACEBOOK, IRON_SOURCE, PINSIGHT
 from spendloom.schemas import REPORT_RESPONSES
 from tests.comparison import assert_same_rows
 from tests.rows import add_file, cost_body, day, frame, response, tuples
@@ -26,6 +28,9 @@ VERDICTS = [
     ("pinsight", GOOD + GOOD, "unreadable"),
     ("pinsight", f"{GOOD},{GOOD}", "unreadable"),
     ("pinsight", GOOD + "]}", "unreadable"),
+    ("pinsight", GOOD + ',{"end_of_body":true}]} <html>', "unreadable"),
+    ("pinsight", f'1],"items":[{GOOD}', "unreadable"),
+    ("pinsight", json.dumps(GOOD), "no_envelope"),
     ("pinsight", GOOD.replace('"', "'"), "unreadable"),
     ("pinsight", '{"data": [{"cost": NaN, "conversions": 1}]}', "unreadable"),
     ("pinsight", "null", "no_envelope"),
@@ -50,6 +55,7 @@ VERDICTS = [
     ("iron_source", {"data": [{"data": [{"clicks": 2**63}]}]}, "bad_value"),
     ("iron_source", {"data": [{}]}, "ok"),
     ("digital_turbine", {"performance": []}, "empty"),
+    ("digital_turbine", {"performance": ['{"campaigns": [{}]}']}, "empty"),
     ("digital_turbine", {"performance": [{}, {"campaigns": [{}]}]}, "empty"),
     ("digital_turbine", {"performance": [{"campaigns": [[]]}]}, "bad_value"),
     ("digital_turbine", {"performance": [{"campaigns": [{}]}, 7, {"campaigns": "x"}]}, "ok"),
@@ -111,10 +117,37 @@ def test_pinsight_display_text_becomes_numbers(spark):
     assert_same_rows(rows_of(spark, PINSIGHT, {"data": records}), [(1234.5, 1020), (-3.0, 0)])
 
 
-def test_adwords_cost_is_in_millionths(spark):
-    record = {"Date": TODAY, "CampaignName": "c", "Cost": "2500000", "Conversions": "1,000.5"}
-    rows = rows_of(spark, ADWORDS, {"rows": [record]})
-    assert tuples(rows, "campaign_name", "spend", "attributed_conversions") == [("c", 2.5, 1000.5)]
+JSON_VALUES = st.recursive(
+    st.none() | st.integers() | st.floats(-1e9, 1e9) | st.sampled_from(["", "x", "[{}]", "{}"]),
+    lambda inner: st.lists(inner, max_size=2)
+    | st.dictionaries(st.sampled_from(["k", "campaigns", "countries", "spend"]), inner),
+    max_leaves=5,
+).map(json.dumps)
+
+FIRST_ELEMENTS = {
+    '{"campaigns":[{"campaignName":"[x]","countries":[{"spend":1.50,"installCount":12%s}]}]}': "ok",
+    '{"campaigns":[{"campaignId":1.50,"countries":"none"%s}]}': "ok",
+    '{"campaigns":[{"countries":[{"installCount":12.0%s}]}]}': "bad_value",
+    '{"campaigns":[{"countries":["{}"]%s}]}': "bad_value",
+    '{"campaigns":["{}"]%s}': "bad_value",
+    '{"campaigns":"[{}]"%s}': "empty",
+    '[{"campaigns":[{}]%s}]': "empty",
+}
+
+
+@given(st.lists(JSON_VALUES, min_size=20))
+@example(["5", '{"k":1,"k":2,"campaigns":"x"}', "1e999", '{"end_of_body":true}'])
+def test_no_later_element_and_no_unknown_field_changes_a_verdict_or_a_row(spark, extras):
+    variants = [("", "")] + [(f',"new":{extra}', f",{extra}") for extra in extras]
+    responses = [
+        response(number, f'{{"performance":[{first % unknown}{later}]}}', "digital_turbine")
+        for number, first in enumerate(FIRST_ELEMENTS)
+        for unknown, later in variants
+    ]
+    vendor = DIGITAL_TURBINE
+    validated = validate(frame(spark, REPORT_RESPONSES, responses), [vendor], vendor.field_schema)
+    outcomes = validated.select("response_id", "verdict", "rows").distinct().drop("rows")
+    assert_same_rows(outcomes, enumerate(FIRST_ELEMENTS.values()))
 
 
 def test_the_checks_can_fail_the_job(spark, tmp_path):

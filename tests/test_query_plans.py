@@ -1,6 +1,7 @@
 """The properties of the physical plans that the jobs' scaling rests on."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -54,7 +55,9 @@ def test_each_days_top_ten_is_cut_before_the_shuffle(plan_of, name):
 def test_bodies_are_scanned_once_parsed_once_and_never_shuffled(plan_of, name):
     plan = plan_of(name)
     assert plan.count("ReadSchema") == 1
-    assert plan.count("from_json(") == len(DEFAULT_VENDORS)
+    # Per vendor, one parse for every body and one way back for the few that it flags.
+    parses = re.findall(r"from_json\(StructField\(frame_\w+,ArrayType\((\w+)", plan)
+    assert Counter(parses) == dict.fromkeys(["StructType", "StringType"], len(DEFAULT_VENDORS))
     shuffled = re.findall(r"\) Exchange\nInput .*", plan)
     assert shuffled and not any("body#" in columns for columns in shuffled)
 
