@@ -39,8 +39,10 @@ def stated_cpi_errors(rows: DataFrame) -> DataFrame:
     installs = F.col("installs")
     # Multiplying instead of dividing keeps the test exact, so a gap of just one cent passes.
     implied_spend = F.col("cpi").try_cast("decimal(17,9)") * installs
-    gap = F.abs(implied_spend - F.col("spend").cast("decimal(28,9)"))
-    is_wrong = F.col("cpi").isNotNull() & ~(gap <= installs * _CENT).eqNullSafe(True)
+    gap = F.abs(implied_spend - F.col("spend").try_cast("decimal(28,9)"))
+    # Figures too large for those decimals are compared as doubles.
+    rough_gap = at_six_decimals(F.abs(F.col("cpi") - ratio("spend", installs)))
+    is_wrong = F.coalesce(gap > installs * _CENT, rough_gap > _CENT)
     return (
         rows.where(F.col("spend").isNotNull() & (installs > 0))
         .groupBy("account_key", "campaign_id")

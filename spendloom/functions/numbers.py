@@ -1,6 +1,7 @@
 """Sums that do not depend on how the rows are partitioned, and safe quotients."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -40,6 +41,12 @@ def at_six_decimals(amount: Column) -> Column:
     return F.rint(amount * _MILLION) / _MILLION
 
 
+def unrounded_sum(amount: ColumnOrName) -> Column:
+    """`exact_sum`, plus whatever the amounts have beyond six decimals."""
+    coarse = at_six_decimals(as_column(amount))
+    return exact_sum(coarse) + F.sum(as_column(amount) - coarse)
+
+
 def money_total(amount: ColumnOrName, where: Column | None = None) -> Column:
     """`exact_sum` of all rows or of those `where` holds. Missing values add 0, as does no row."""
     return F.zeroifnull(exact_sum(amount if where is None else F.when(where, as_column(amount))))
@@ -60,10 +67,18 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
-def decimal_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """`ratio` as a decimal of 14 places, for rounding: a double cannot tell an exact half."""
+def ratio_in_cents(
+    numerator: ColumnOrName,
+    denominator: ColumnOrName,
+    rounding: Callable[[Column, int], Column] = F.round,
+) -> Column:
+    """`ratio` rounded to two places, in decimals because a double cannot tell an exact half.
+
+    Operands that are too large for that have no cents left, and are divided as doubles.
+    """
     operands = [as_column(side).try_cast("decimal(24,6)") for side in (numerator, denominator)]
-    return F.try_divide(*operands)
+    exact = rounding(F.try_divide(*operands), 2).cast("double")
+    return F.coalesce(exact, rounding(ratio(numerator, denominator), 2))
 
 
 def nearest_integer(number: Column) -> Column:

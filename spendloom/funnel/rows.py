@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.numbers import money_total, total
+from spendloom.functions.numbers import ColumnOrName, exact_sum, unrounded_sum
 from spendloom.functions.parsing import integer_from, is_junk, number_from
 
 CAMPAIGN = ["network", "campaign_name"]
@@ -63,9 +63,15 @@ def named_rows(funnel: DataFrame) -> DataFrame:
     return with_numbers(with_adset_default(funnel.where(has_names)))
 
 
+def sum_of(measure: str, values: ColumnOrName | None = None) -> Column:
+    """The sum of a numeric measure, or of `values` of it. Only spend is taken at six decimals."""
+    add = {"spend": exact_sum, "total_predicted_value": unrounded_sum}.get(measure, F.sum)
+    return add(measure if values is None else values).alias(measure)
+
+
 def totals(*measures: str) -> list[Column]:
-    """The sums of numeric measures under their own names. Those of money are exact."""
-    return [(money_total if m in MONEY_MEASURES else total)(m).alias(m) for m in measures]
+    """The `sum_of` each measure, which is 0 without any value."""
+    return [F.zeroifnull(sum_of(measure)).alias(measure) for measure in measures]
 
 
 def on_report_days(rows: DataFrame, funnel: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ WITH numbers AS (
 )
 SELECT * EXCLUDE (pattern),
        CAST(spend AS DECIMAL(30, 6)) AS money,
-       CAST(n_value AS DECIMAL(30, 6)) AS worth,
+       CAST(if(n_value IS NULL, NULL, total_predicted_value) AS DECIMAL(38, 15)) AS worth,
        CAST(installs IS NOT NULL AND n_installs IS NULL AS INTEGER)
            + CAST(d7_retained IS NOT NULL AND n_retained IS NULL AS INTEGER)
            + CAST(total_predicted_value IS NOT NULL AND n_value IS NULL AS INTEGER) AS junk_cells,

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import clock_time
 from spendloom.functions.numbers import at_six_decimals
-from spendloom.funnel.rows import ADSET, MEASURES, named_rows, totals
+from spendloom.funnel.rows import ADSET, MEASURES, TEXT_MEASURES, named_rows, totals
 from spendloom.schemas import DATE, DOUBLE, INT, LONG, STRING, schema_of
 from spendloom.settings import SUMMARY_CUTOFFS
 from spendloom.sinks.partitioned_table import PartitionedTable
 from spendloom.sources.tables import read_funnel
-from spendloom.workspace import Folder, new_folder
+from spendloom.workspace import Folder, cached, new_folder
 
 _KEYS = ["date", *ADSET]
 
@@ -53,12 +53,13 @@ class AdsetSummary:
             both = stored.alias("old").join(arrived.alias("new"), _KEYS, "full")
             return both.select(
                 *_KEYS,
-                plus_increment("row_count").alias("row_count"),
-                *[at_six_decimals(plus_increment(name)).alias(name) for name in MEASURES],
+                at_six_decimals(plus_increment("spend")).alias("spend"),
+                *[plus_increment(name).alias(name) for name in ["row_count", *TEXT_MEASURES]],
                 F.greatest("old.last_run", "new.last_run").alias("last_run"),
             )
 
-        self.table.merge(increments, added)
+        with cached(increments):
+            self.table.merge(increments, added)
 
     def advance(self, funnel: DataFrame, until: datetime | None = None) -> None:
         """Add the rows loaded after the previous run's cutoff, up to and including `until`.

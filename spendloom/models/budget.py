@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.numbers import ratio
+from spendloom.functions.numbers import at_six_decimals, ratio
 from spendloom.funnel.rows import ADSET
 from spendloom.operators.joins import lookup
 from spendloom.operators.running import running_sums
@@ -42,7 +42,8 @@ def budget_reallocation(
     old.
     """
     ranked = Ranking().contenders(read_funnel(spark, data_dir), report_day)
-    adsets = ranked.select(*ADSET, "spend", F.col("total_predicted_value").alias("predicted_value"))
+    value = at_six_decimals(F.col("total_predicted_value")).alias("predicted_value")
+    adsets = ranked.select(*ADSET, "spend", value)
     return reallocate(adsets.where((F.col("spend") > 0) & (F.col("predicted_value") > 0)))
 
 

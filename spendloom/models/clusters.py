@@ -17,7 +17,7 @@ _MIN_TASKS = 8
 _POINTS_PER_TASK = 200_000
 
 
-def cluster_adsets(economics: DataFrame, clusters: int = 5) -> DataFrame:
+def cluster_adsets(economics: DataFrame, clusters: int = 5, max_steps: int = 500) -> DataFrame:
     """Add `cluster`, by k-means over the standardized `d7_rr`, `ultv` and logarithm of `cpi`."""
     adsets = materialize(economics.select(*ADSET, "cpi", "d7_rr", "ultv"))
     axes = [F.col("d7_rr"), F.col("ultv"), F.log("cpi")]
@@ -30,10 +30,11 @@ def cluster_adsets(economics: DataFrame, clusters: int = 5) -> DataFrame:
     # The first centres are drawn by partition and row order. Fixing both by the data alone makes
     # the groups independent of the cluster's size and of how the input was split.
     arranged = points.repartition(max(_MIN_TASKS, count // _POINTS_PER_TASK), *ADSET)
-    kmeans = KMeans(
-        featuresCol="point", predictionCol="cluster", k=clusters, seed=1, tol=0.01, maxIter=100
-    )
-    return kmeans.fit(arranged.sortWithinPartitions(*ADSET)).transform(points).drop("point")
+    kmeans = KMeans(featuresCol="point", predictionCol="cluster", k=clusters, seed=1, tol=0.01)
+    model = kmeans.setMaxIter(max_steps + 1).fit(arranged.sortWithinPartitions(*ADSET))
+    if model.summary.numIter > max_steps:
+        raise ArithmeticError(f"the clusters did not settle within {max_steps} steps")
+    return model.transform(points).drop("point")
 
 
 def adset_performance_clusters(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spendloom.funnel.rows import CAMPAIGN, named_rows, totals
 from spendloom.operators.joins import null_safe_join
 from spendloom.sources.tables import read_funnel
-from spendloom.workspace import materialize
+from spendloom.workspace import cached, materialize
 
 _MAX_PASSES = 1000
 
@@ -28,17 +28,20 @@ def fit_efficiency(funnel: DataFrame, tolerance: float = 0.009) -> DataFrame:
     # Each country's plain installs per dollar is already close to its factor.
     first_guess = (F.sum("installs") / F.sum("spend")).alias("country_factor")
     countries = materialize(cells.groupBy("country_code").agg(first_guess))
-    for _ in range(_MAX_PASSES):
-        fitted = _fit_campaigns(cells, countries.select("country_code", "country_factor"))
-        excess = F.sum("fitted_installs") / F.sum("installs")
-        countries = materialize(
-            fitted.groupBy("country_code").agg(
-                (F.max("country_factor") / excess).alias("country_factor"),
-                F.abs(excess - 1).alias("error"),
+    # Dealt out by campaign once, so that no pass has to shuffle the cells for its window.
+    tasks = max(len(cells.inputFiles()), 1)
+    with cached(cells.repartition(tasks, *CAMPAIGN).sortWithinPartitions(*CAMPAIGN)) as dealt:
+        for _ in range(_MAX_PASSES):
+            fitted = _fit_campaigns(dealt, countries.select("country_code", "country_factor"))
+            excess = F.sum("fitted_installs") / F.sum("installs")
+            countries = materialize(
+                fitted.groupBy("country_code").agg(
+                    (F.max("country_factor") / excess).alias("country_factor"),
+                    F.abs(excess - 1).alias("error"),
+                )
             )
-        )
-        if countries.where(F.col("error") > tolerance).isEmpty():
-            return fitted
+            if countries.where(F.col("error") > tolerance).isEmpty():
+                return fitted
     raise ArithmeticError(f"the factors did not settle within {_MAX_PASSES} passes")
 
 

@@ -53,19 +53,21 @@ def install_lift_model(spark: SparkSession, data_dir: str, edition: str = EDITIO
     return fit_install_lift(read_funnel(spark, data_dir), segments)
 
 
-def non_negative_least_squares(design: np.ndarray, target: np.ndarray) -> np.ndarray:
+def non_negative_least_squares(
+    design: np.ndarray, target: np.ndarray, steps_per_column: int = 10
+) -> np.ndarray:
     """The `x >= 0` that brings `design @ x` closest to `target` (Lawson and Hanson's method)."""
     lengths = np.linalg.norm(design, axis=0)
     unit = design / lengths
     x = np.zeros(len(lengths))
-    for _ in range(10 * len(x)):
+    for _ in range(steps_per_column * len(x) + 1):
         pull = np.where(x > 0, 0, unit.T @ (target - unit @ x))
         if pull.max() <= _NEGLIGIBLE * np.linalg.norm(target):
-            break
+            return x / lengths
         free = x > 0
         free[pull.argmax()] = True
         x = _best_on(free, x, unit, target)
-    return x / lengths
+    raise ArithmeticError("the least squares fit did not settle")
 
 
 def _best_on(free: np.ndarray, x: np.ndarray, design: np.ndarray, target: np.ndarray) -> np.ndarray:

@@ -1,61 +1,66 @@
 """Bootstrap intervals for each network's margin per install."""
 
+import math
+from collections.abc import Iterator
 from datetime import date
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.metrics import COHORT_LTV_MULTIPLIER, projected_ltv
+from spendloom.functions.numbers import ratio
 from spendloom.funnel.rows import ADSET, MARGIN_MEASURES, named_rows, totals
 from spendloom.reports.cohorts import MATURED_COHORTS
 from spendloom.settings import REPORT_DAY
 from spendloom.sources.tables import read_funnel
-
-_BLOCKS = 1024
-_DRAWS_PER_STEP = 500
+from spendloom.workspace import materialize
 
 
 def margin_intervals(
     funnel: DataFrame,
     confidence: float = 0.95,
     min_cohorts: int = 30,
-    draws: int = 10_000,
+    draws: int = 4_000,
     ltv_multiplier: float = COHORT_LTV_MULTIPLIER,
 ) -> DataFrame:
     """Each network's `roas`, and the range it falls in when its cohorts are redrawn at random.
 
-    A cohort is one ad set's installs of one day. Cohorts are dealt by a hash of their names into at
-    most 1,024 blocks per network, and the blocks are redrawn. Sums of random blocks vary as the
-    sums of their cohorts do, so the interval is the same but for a few percent of its width, while
-    the redrawing costs the same for any number of cohorts. The same input gives the same result.
+    A cohort is one ad set's installs of one day. This is a Poisson bootstrap: how often a cohort is
+    drawn follows from its own names, so every task sums its cohorts for all draws by itself, and
+    the same input gives the same result.
     """
-    cohorts = named_rows(funnel).groupBy("date", *ADSET).agg(*totals(*MARGIN_MEASURES))
-    block = F.pmod(F.xxhash64("date", *ADSET), F.lit(_BLOCKS)).alias("block")
-    blocks = (
-        cohorts.where(F.col("installs") > 0)
-        .groupBy("network", block)
+    margin = projected_ltv(ltv_multiplier) - F.col("spend")
+    sums = named_rows(funnel).groupBy("date", *ADSET).agg(*totals(*MARGIN_MEASURES))
+    seed = F.xxhash64("date", *ADSET).alias("seed")
+    cohorts = materialize(sums.where("installs > 0").select("network", seed, *MARGIN_MEASURES))
+    networks = materialize(
+        cohorts.groupBy("network")
         .agg(F.count("*").alias("cohorts"), *totals(*MARGIN_MEASURES))
-        .withColumn("margin", projected_ltv(ltv_multiplier) - F.col("spend"))
-        .select("network", "block", "cohorts", "margin", "installs")
+        .where(F.col("cohorts") >= min_cohorts)
+        .select("network", "cohorts", ratio(margin, "installs").alias("roas"))
     )
-
-    def interval(network: pd.DataFrame) -> pd.DataFrame:
-        margin, installs = network.sort_values("block")[["margin", "installs"]].to_numpy().T
-        random = np.random.default_rng(0)
-        redrawn = []
-        for _ in range(0, draws, _DRAWS_PER_STEP):
-            picks = random.integers(len(margin), size=(_DRAWS_PER_STEP, len(margin)))
-            redrawn.append(margin[picks].sum(axis=1) / installs[picks].sum(axis=1))
-        low, high = np.quantile(redrawn, [(1 - confidence) / 2, (1 + confidence) / 2])
-        roas = margin.sum() / installs.sum()
-        name, cohort_count = network["network"].iloc[0], network["cohorts"].sum()
-        return pd.DataFrame([(name, cohort_count, roas, low, high)])
-
-    schema = "network string, cohorts bigint, roas double, roas_low double, roas_high double"
-    intervals = blocks.groupBy("network").applyInPandas(interval, schema)
-    return intervals.where(F.col("cohorts") >= min_cohorts)
+    # Whole millionths add up the same in any order.
+    terms = [F.rint(term * 1e6) for term in (margin, F.col("installs"))]
+    redrawn = (
+        cohorts.join(networks, "network", "semi")
+        .select("network", "seed", terms[0].alias("margin"), terms[1].alias("installs"))
+        # A row is small but much work, so Spark's own sizing would leave most cores idle.
+        .repartition(funnel.sparkSession.sparkContext.defaultParallelism, "seed")
+        .sortWithinPartitions("network")
+        .mapInArrow(partial(_redraw, draws), "network string, draw long, margin double, n double")
+        .groupBy("network", "draw")
+        .agg(ratio(F.sum("margin"), F.sum("n")).alias("roas"))
+    )
+    ends = redrawn.groupBy("network").agg(
+        F.percentile("roas", (1 - confidence) / 2).alias("roas_low"),
+        F.percentile("roas", (1 + confidence) / 2).alias("roas_high"),
+    )
+    return networks.join(ends, "network")
 
 
 def roas_confidence_intervals(
@@ -67,3 +72,19 @@ def roas_confidence_intervals(
     """
     matured = MATURED_COHORTS.before(report_day).contains("date")
     return margin_intervals(read_funnel(spark, data_dir).where(matured))
+
+
+def _redraw(draws: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each network's margin and installs in every draw, over one task's cohorts."""
+    # Every cohort shuffles the same exact Poisson quantiles, so none is too often lucky by chance.
+    chances = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(20)])
+    weights = np.searchsorted(chances, (np.arange(draws) + 0.5) / draws).astype(float)
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for network, cohorts in groupby(rows, itemgetter("network")):
+        margin, installs = np.zeros((2, draws))
+        for cohort in cohorts:
+            drawn = np.random.default_rng(cohort["seed"] % 2**64).permutation(weights)
+            margin += drawn * cohort["margin"]
+            installs += drawn * cohort["installs"]
+        keys = {"network": [network] * draws, "draw": np.arange(draws)}
+        yield pa.record_batch({**keys, "margin": margin, "n": installs})

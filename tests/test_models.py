@@ -307,3 +307,23 @@ def test_identical_adsets_form_one_cluster(spark):
     schema = schema_of(**dict.fromkeys(ADSET, STRING), cpi=DOUBLE, d7_rr=DOUBLE, ultv=DOUBLE)
     adsets = frame(spark, schema, [("n", "c", name, 2.0, 0.1, 3.0) for name in "abc"])
     assert tuples(cluster_adsets(adsets), "cluster") == [(0,)] * 3
+
+
+@pytest.mark.parametrize("prefix", ["a", "b", "c"])
+def test_two_dominant_cohorts_widen_the_interval_whatever_their_names(spark, prefix):
+    spends = np.array([-3000.0, 3000.0, *np.linspace(-20, 20, 38)])
+    rows = [
+        funnel_row(-10, spend, adset_name=f"{prefix}{n}", installs="100")
+        for n, spend in enumerate(spends)
+    ]
+    redrawn = np.random.default_rng(0).choice(-spends, (20_000, 40)).sum(1) / 4000
+    low, high = np.quantile(redrawn, [0.025, 0.975])
+    (bounds,) = tuples(margin_intervals(frame(spark, FUNNEL, rows)), "roas_low", "roas_high")
+    assert bounds == pytest.approx((low, high), abs=0.05 * (high - low))
+
+
+def test_a_fit_that_has_not_settled_is_an_error(spark, small_tables):
+    with pytest.raises(ArithmeticError):
+        non_negative_least_squares(np.eye(2), np.ones(2), steps_per_column=0)
+    with pytest.raises(ArithmeticError):
+        cluster_adsets(adset_unit_economics(spark, small_tables).where("cpi > 0"), max_steps=1)
