@@ -55,17 +55,31 @@ def spending_flights(funnel: DataFrame) -> DataFrame:
     return flights.drop("flight")
 
 
-def spend_since_last_install(funnel: DataFrame) -> DataFrame:
-    """The ad sets that have spent since their `last_install_day`; null if they never had one."""
-    daily = named_rows(funnel).groupBy(*ADSET, "date").agg(*totals("spend", "installs"))
-    install_day = F.when(F.col("installs") > 0, F.col("date"))
-    last_install_day = F.max(install_day).over(Window.partitionBy(*ADSET))
+def spend_since_last_install(funnel: DataFrame, min_spending_days: int) -> DataFrame:
+    """The ad sets that end with at least so many spending days that are known to have no installs.
+
+    A day with a missing or unreadable count may have had installs, so the run starts after it.
+    """
+    is_unknown = F.bool_or(F.col("installs").isNull()).alias("is_unknown")
+    daily = named_rows(funnel).groupBy(*ADSET, "date").agg(*totals("spend", "installs"), is_unknown)
+    adset, day, has_installs = Window.partitionBy(*ADSET), F.col("date"), F.col("installs") > 0
+    dated = daily.withColumns(
+        {
+            "last_install_day": F.max(F.when(has_installs, day)).over(adset),
+            "before_run": F.max(F.when(has_installs | F.col("is_unknown"), day)).over(adset),
+        }
+    )
+    spending_day = F.when(F.col("spend") > 0, day)
     return (
-        daily.withColumn("last_install_day", last_install_day)
-        .where(F.col("last_install_day").isNull() | (F.col("date") > F.col("last_install_day")))
+        dated.where(F.col("before_run").isNull() | (day > F.col("before_run")))
         .groupBy(*ADSET, "last_install_day")
-        .agg(F.count_if(F.col("spend") > 0).alias("spending_days"), *totals("spend"))
-        .where(F.col("spend") > 0)
+        .agg(
+            F.min(spending_day).alias("first_day"),
+            F.max(spending_day).alias("last_day"),
+            F.count(spending_day).alias("spending_days"),
+            *totals("spend"),
+        )
+        .where((F.col("spending_days") >= min_spending_days) & (F.col("spend") > 0))
     )
 
 
@@ -89,10 +103,13 @@ def adset_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending_flights(read_funnel(spark, data_dir))
 
 
-def fruitless_spend(spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY) -> DataFrame:
-    """Find ad sets that spend without bringing installs, which the worst list's floor hides.
+def fruitless_spend(
+    spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY, min_spending_days: int = 3
+) -> DataFrame:
+    """Find ad sets that keep spending without installs, which the worst list's floor hides.
 
-    One row per such ad set, with its spend since its last install and up to the report day.
+    One row per ad set whose last `min_spending_days` or more spending days up to the report day
+    brought none, with the first and last of those days and what they cost.
     """
     funnel = read_funnel(spark, data_dir)
-    return spend_since_last_install(funnel.where(F.col("date") <= report_day))
+    return spend_since_last_install(funnel.where(F.col("date") <= report_day), min_spending_days)

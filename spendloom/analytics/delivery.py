@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import week_start
 from spendloom.functions.metrics import cost_per_install
-from spendloom.functions.numbers import exact_sum, ratio
+from spendloom.functions.numbers import exact_sum, ratio, total
 from spendloom.funnel.rows import totals
 from spendloom.ingest.unified import VendorRows
 from spendloom.ingest.vendors import DEFAULT_VENDORS, FACEBOOK
+from spendloom.operators.joins import lookup
+from spendloom.workspace import materialize
 
 # The levels of the ad hierarchy from the top, and the id that each adds.
 _LEVELS = {"account": "account_key", "campaign": "campaign_id", "adset": "adset_id", "ad": "ad_id"}
@@ -51,20 +53,30 @@ def by_ad_level(rows: DataFrame) -> DataFrame:
     )
 
 
-def by_ad_age(rows: DataFrame) -> DataFrame:
-    """Each campaign's click rate by `age_weeks`, the whole weeks since an ad's first impression."""
+def by_ad_age(rows: DataFrame, quiet_days: int = 7) -> DataFrame:
+    """Each campaign's click rate by `age_weeks`, the whole weeks since an ad's launch.
+
+    A first impression counts as a launch only if the account's rows begin `quiet_days` or more
+    before it. Any other ad may be older than the data, and has a null age.
+    """
     campaign = ["account_key", "campaign_id"]
-    shown = rows.where(F.col("ad_id").isNotNull() & (F.col("impressions") > 0))
-    ad_days = shown.groupBy(*campaign, "ad_id", "date").agg(*totals("impressions", "clicks"))
+    is_shown = F.col("ad_id").isNotNull() & (F.col("impressions") > 0)
+    delivery = [total(name, is_shown).alias(name) for name in ("impressions", "clicks")]
+    ad_days = materialize(rows.groupBy(*campaign, "ad_id", "date").agg(*delivery))
+    accounts = ad_days.groupBy("account_key").agg(F.min("date").alias("observed_from"))
+
     first_day = F.min("date").over(Window.partitionBy(*campaign, "ad_id"))
+    saw_launch = F.datediff(first_day, "observed_from") >= quiet_days
     ages = (
-        ad_days.withColumn("age_weeks", F.floor(F.datediff("date", first_day) / 7))
+        lookup(ad_days.where(is_shown), accounts, ["account_key"])
+        .withColumn("age_weeks", F.when(saw_launch, F.floor(F.datediff("date", first_day) / 7)))
         .groupBy(*campaign, "age_weeks")
         .agg(*totals("impressions", "clicks"))
         .withColumn("ctr", ratio("clicks", "impressions"))
     )
-    when_new = F.first("ctr").over(Window.partitionBy(*campaign).orderBy("age_weeks"))
-    return ages.withColumn("ctr_kept", ratio("ctr", when_new))
+    age, ctr = F.col("age_weeks"), F.col("ctr")
+    when_new = F.max(F.when(age == 0, ctr)).over(Window.partitionBy(*campaign))
+    return ages.withColumn("ctr_kept", F.when(age.isNotNull(), ratio(ctr, when_new)))
 
 
 def country_performance(
@@ -94,6 +106,6 @@ def ad_fatigue(spark: SparkSession, data_dir: str, warehouse: str | None = None)
     """Show how fast a campaign's facebook ads wear out, to time fresh creatives.
 
     One row per campaign and week of ad age. `ctr_kept` is the share of the first week's click rate
-    that is left.
+    that is left. Ads that already ran in their account's first week have a row of unknown age.
     """
     return by_ad_age(VendorRows(spark, data_dir, warehouse, [FACEBOOK]).read(*_AD_COLUMNS))

@@ -13,30 +13,36 @@ from spendloom.functions.metrics import (
 )
 from spendloom.functions.numbers import ratio
 from spendloom.funnel.rows import ADSET, MARGIN_MEASURES, named_rows, totals
-from spendloom.reports.cohorts import is_matured
+from spendloom.reports.cohorts import MATURED_COHORTS, is_matured
 from spendloom.reports.rankings import Ranking
 from spendloom.settings import REPORT_DAY
 from spendloom.sources.tables import read_funnel
 from spendloom.workspace import materialize
 
 
-def margins_after_listing(funnel: DataFrame, ranking: Ranking) -> DataFrame:
-    """Every day's listed ad sets, with their figures in the window that follows the ranked one."""
+def margins_after_listing(funnel: DataFrame, ranking: Ranking, last_matured: date) -> DataFrame:
+    """Every day's listed ad sets, with their figures in the window that follows the ranked one.
+
+    Days after `last_matured` are left out, since they have no value yet and would be pure cost.
+    """
     listed = materialize(ranking.by_day(funnel))
-    # A row without a predicted value is too young, and would count as pure cost.
-    valued = named_rows(funnel).where(F.col("total_predicted_value").isNotNull())
+    window = ranking.window.following()
+    valued = named_rows(funnel.where(F.col("date") <= last_matured))
     # Two short lists for each day of the calendar bound the broadcast.
     followed = valued.join(F.broadcast(listed.select(*ADSET)), ADSET, "semi")
     *_, roas = margin_metrics(ranking.ltv_multiplier)
     afterwards = (
-        followed.withColumn("report_day", F.explode(ranking.window.following().report_days("date")))
+        followed.withColumn("report_day", F.explode(window.report_days("date")))
         .groupBy("report_day", *ADSET)
         .agg(*totals(*MARGIN_MEASURES))
         .select("report_day", *ADSET, "installs", roas.alias("roas_after"))
         .withColumnRenamed("installs", "installs_after")
     )
-    return listed.join(afterwards, ["report_day", *ADSET], "left").select(
-        "report_day", "ranking", "position", *ADSET, "roas", "installs_after", "roas_after"
+    matured_days = F.datediff(F.lit(last_matured), F.date_sub("report_day", window.oldest)) + 1
+    covered = F.least(F.greatest(matured_days, F.lit(0)), F.lit(window.oldest - window.newest + 1))
+    lines = listed.select("report_day", "ranking", "position", *ADSET, "roas")
+    return lines.join(afterwards, ["report_day", *ADSET], "left").select(
+        *lines.columns, covered.alias("days_covered"), "installs_after", "roas_after"
     )
 
 
@@ -53,13 +59,17 @@ def break_even(funnel: DataFrame) -> DataFrame:
     )
 
 
-def ranking_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_follow_through(
+    spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY
+) -> DataFrame:
     """See whether the ad sets listed as best and worst stayed so, or were only lucky or unlucky.
 
     One row per line of `campaign_ranking_history`. `roas_after` covers the nine days after the nine
-    that were ranked, and is null if the ad set has no installs with a predicted value in them.
+    that were ranked, by the ranking's own rules, as far as they have matured by the report day.
+    `days_covered` says how many have. Without installs on those days, `roas_after` is null.
     """
-    return margins_after_listing(read_funnel(spark, data_dir), Ranking())
+    last_matured = MATURED_COHORTS.before(report_day).last
+    return margins_after_listing(read_funnel(spark, data_dir), Ranking(), last_matured)
 
 
 def adset_break_even(

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from spendloom.functions.numbers import total
 from spendloom.reports.audience import ENGAGED_SEGMENTS, segment_day
 from spendloom.sources.tables import read_segments
+from spendloom.workspace import materialize
 
 KNOWN_SEGMENTS = ["Light", *ENGAGED_SEGMENTS]
 
 
 def audience_defects(segments: DataFrame) -> DataFrame:
-    """Per date and edition, the markets that reported and what their doubtful rows amount to."""
+    """Per date and edition, the markets that came or not, and what doubtful rows amount to."""
     copies, dau = F.col("copies"), F.col("dau")
     is_unlabelled = ~F.col("fq28_segment").isin(KNOWN_SEGMENTS).eqNullSafe(True)
     defects = {
@@ -23,17 +24,40 @@ def audience_defects(segments: DataFrame) -> DataFrame:
         "impossible_rows": total(copies, dau > F.col("four_wau")),
     }
     distinct = segments.groupBy(*segments.columns).agg(F.count("*").alias("copies"))
-    return distinct.groupBy(segment_day(), "edition").agg(
-        F.count_distinct("market_id").alias("markets"),
-        *[figure.alias(name) for name, figure in defects.items()],
+    market_days = materialize(
+        distinct.groupBy(segment_day(), "edition", "market_id").agg(
+            *[figure.alias(name) for name, figure in defects.items()]
+        )
+    )
+    expected = market_days.unionByName(_absences(market_days), allowMissingColumns=True)
+    return expected.groupBy("date", "edition").agg(
+        F.count("row_count").alias("markets"),
+        F.count_if(F.col("row_count").isNull()).alias("missing_markets"),
+        *[total(name).alias(name) for name in defects],
     )
 
 
 def audience_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell a real change in the audience from one that the feed made.
 
-    One row per date and edition. A drop in `markets` means missing rows, `repeated_dau` are users
-    counted twice, and `unlabelled_dau` can never count as medium or heavy. `impossible_rows` have
-    more users on the day than in its last 28 days.
+    One row per date and edition, also for a day on which nothing came. A market is expected on
+    every day from its first, and one without any row counts among the `missing_markets` of its
+    usual edition. `repeated_dau` are users counted twice, and `unlabelled_dau` can never count as
+    medium or heavy. `impossible_rows` have more users on the day than in its last 28 days.
     """
     return audience_defects(read_segments(spark, data_dir))
+
+
+def _absences(market_days: DataFrame) -> DataFrame:
+    """(`date`, `edition`) of each day that a market lacks, from its first to the table's last."""
+    last_day = market_days.agg(F.max("date")).scalar()
+    # The calendar bounds these lists of days.
+    editions = market_days.groupBy("market_id", "edition").agg(
+        F.sum("row_count").alias("rows"), F.collect_set("date").alias("days")
+    )
+    markets = editions.groupBy("market_id").agg(
+        F.max(F.struct("rows", "edition"))["edition"].alias("edition"),
+        F.flatten(F.collect_list("days")).alias("days"),
+    )
+    gaps = F.array_except(F.sequence(F.array_min("days"), last_day), "days")
+    return markets.withColumn("gaps", gaps).select(F.explode("gaps").alias("date"), "edition")

@@ -9,33 +9,27 @@ from spendloom.ingest.payloads import ACCOUNT_DAY, RESPONSE_ORDER, current_rows,
 from spendloom.ingest.vendors import IRON_SOURCE, columns_named
 from spendloom.operators.joins import lookup
 from spendloom.operators.running import with_previous
+from spendloom.schemas import RESPONSE_HEADER
 from spendloom.sources.tables import read_responses, read_table
+from spendloom.workspace import materialize
+
+_MAX_BROADCAST_DAYS = 1_000_000
 
 
 def changes_between_pulls(responses: DataFrame) -> DataFrame:
     """Per good response, the campaigns `added`, `removed` or `changed` since the one before it."""
-    # Most account-days are pulled once. The headers show which, so their bodies are not parsed.
-    pulls = responses.groupBy(*ACCOUNT_DAY).agg(
-        (F.min("response_id") < F.max("response_id")).alias("repeated")
-    )
-    repeated = lookup(responses, pulls.where("repeated"), ACCOUNT_DAY, "semi")
-    good = (
-        validate(repeated, columns=columns_named("campaign_id", "spend"))
-        .where(is_good())
-        .dropDuplicates(["response_id"])
-    )
-    paired = with_previous(good, ACCOUNT_DAY, RESPONSE_ORDER, F.col("rows"), "rows_before")
-
-    both_sides = paired.where(F.col("rows_before").isNotNull()).select(
-        *ACCOUNT_DAY,
-        "response_id",
-        F.posexplode(F.array("rows_before", "rows")).alias("side", "rows"),
+    sums = materialize(_campaign_sums(_pulled_again(responses)))
+    headers = sums.select(*RESPONSE_HEADER.names).distinct()
+    paired = with_previous(headers, ACCOUNT_DAY, RESPONSE_ORDER, F.col("response_id"), "before_id")
+    both_sides = paired.where(F.col("before_id").isNotNull()).select(
+        "response_id", F.posexplode(F.array("before_id", "response_id")).alias("side", "source_id")
     )
-    before, after = [F.when(F.col("side") == side, F.zeroifnull("spend")) for side in (0, 1)]
+    before, after = [F.when(F.col("side") == side, F.col("spend")) for side in (0, 1)]
+    sources = sums.withColumnRenamed("response_id", "source_id")
     campaigns = (
-        both_sides.select(*ACCOUNT_DAY, "response_id", "side", F.inline("rows"))
+        lookup(sources, both_sides, ["source_id"], "inner")
         .groupBy(*ACCOUNT_DAY, "response_id", "campaign_id")
-        .agg(exact_sum(before).alias("spend_before"), exact_sum(after).alias("spend_after"))
+        .agg(F.max(before).alias("spend_before"), F.max(after).alias("spend_after"))
     )
     change_type = (
         F.when(F.col("spend_before").isNull(), "added")
@@ -118,5 +112,28 @@ def replace_day_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending_replacements(read_table(spark, data_dir, "ironsource_stored"), fresh)
 
 
+def _pulled_again(responses: DataFrame) -> DataFrame:
+    """The responses, less those that their headers show to be alone on their account-day.
+
+    That spares parsing most bodies, but is not worth shuffling them. So if the other account-days
+    are too many to broadcast, all responses go on.
+    """
+    is_repeated = (F.min("response_id") < F.max("response_id")).alias("is_repeated")
+    account_days = responses.groupBy("account_key", "ds").agg(is_repeated)
+    repeated = materialize(account_days.where("is_repeated"))
+    if repeated.count() > _MAX_BROADCAST_DAYS:
+        return responses
+    return responses.join(F.broadcast(repeated), ["account_key", "ds"], "semi")
+
+
+def _campaign_sums(responses: DataFrame) -> DataFrame:
+    """The spend of each distinct good response by campaign, summed in the task that parsed it."""
+    good = validate(responses, columns=columns_named("campaign_id", "spend")).where(is_good())
+    deliveries = good.withColumn("delivery", F.monotonically_increasing_id())
+    rows = deliveries.select(*RESPONSE_HEADER.names, "delivery", F.inline("rows"))
+    sums = rows.groupBy(*RESPONSE_HEADER.names, "delivery", "campaign_id")
+    return sums.agg(money_total("spend").alias("spend")).drop("delivery").distinct()
+
+
 def _latest_spend(counts: Column) -> Column:
     return F.max_by("spend", F.when(counts, F.struct(*RESPONSE_ORDER)))

@@ -2,32 +2,73 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.dates import report_start
-from spendloom.reports.sections import CELL_KEYS, as_cells, report_sections
-from spendloom.schemas import KPI_SEGMENTS
-from spendloom.settings import REPORT_DAY
-from spendloom.sources.tables import no_rows, read_funnel
+from spendloom.functions.dates import REPORT_WINDOW, report_start
+from spendloom.funnel.rows import ADSET, MEASURES, passes_strict_parsing, sum_of, with_numbers
+from spendloom.operators.joins import lookup
+from spendloom.reports.sections import CELL_KEYS, FUNNEL_WINDOW, as_cells, report_sections
+from spendloom.settings import EDITION, REPORT_DAY
+from spendloom.sources.tables import read_funnel, read_segments, read_table
+from spendloom.workspace import materialize
 
 
-def revised_cells(funnel: DataFrame, report_day: date) -> DataFrame:
-    """The cells whose text `as_sent` differs from their text `now`; null where there is no cell."""
-    # Audience rows carry no arrival time, so their section is left empty on both sides.
-    segments = no_rows(funnel.sparkSession, KPI_SEGMENTS)
-    in_time = funnel.where(F.col("loaded_at") <= report_start(F.lit(report_day)))
-    as_sent = as_cells(report_sections(in_time, segments, report_day), "as_sent")
-    now = as_cells(report_sections(funnel, segments, report_day), "now")
+def revised_cells(
+    funnel: DataFrame, segments: DataFrame, arrivals: DataFrame, report_day: date
+) -> DataFrame:
+    """The cells whose text `as_sent` differs from their text `now`; null where there is no cell.
+
+    Each input is scanned once, into sums from which both versions of the report are built.
+    """
+    deadline = report_start(F.lit(report_day))
+    recent = REPORT_WINDOW.before(report_day).contains_text("dt")
+    inputs = [
+        _funnel_sums(funnel.where(FUNNEL_WINDOW.before(report_day).contains("date")), deadline),
+        _audience_sums(segments.where(recent), arrivals.where(recent), deadline),
+    ]
+    in_time = [sums.where("in_time") for sums in inputs]
+    as_sent = as_cells(report_sections(*in_time, report_day), "as_sent")
+    now = as_cells(report_sections(*inputs, report_day), "now")
     return as_sent.join(now, CELL_KEYS, "full").where(~F.col("as_sent").eqNullSafe(F.col("now")))
 
 
 def report_revisions(
     spark: SparkSession, data_dir: str, report_day: date = REPORT_DAY
 ) -> DataFrame:
-    """List the corrections that late funnel rows have since made to a day's report.
+    """List the corrections that late funnel and audience rows have since made to a day's report.
 
     One row per cell that reads differently now. Changes too small to show are not listed, so an
     empty result means that the report need not be sent again.
     """
-    return revised_cells(read_funnel(spark, data_dir), report_day)
+    funnel, segments = read_funnel(spark, data_dir), read_segments(spark, data_dir)
+    return revised_cells(funnel, segments, read_table(spark, data_dir, "kpi_arrivals"), report_day)
+
+
+def _funnel_sums(funnel: DataFrame, deadline: Column) -> DataFrame:
+    """Funnel rows that each stand for an ad set's day, and that the report reads the same way."""
+    flags = {"in_time": F.col("loaded_at") <= deadline, "is_strict": passes_strict_parsing()}
+    rows = with_numbers(funnel.withColumns(flags))
+    sums = rows.groupBy("date", *ADSET, *flags).agg(*map(sum_of, MEASURES))
+
+    def whole(count: str) -> Column:
+        return F.when(F.col("is_strict"), F.col(count).cast("long").cast("string"))
+
+    texts = {
+        "installs": whole("installs").otherwise(F.col("installs").cast("string")),
+        # Only the strict section reads this, and has to go on refusing the doubtful rows.
+        "d7_retained": whole("d7_retained").otherwise("refused"),
+        "total_predicted_value": F.col("total_predicted_value").cast("string"),
+    }
+    return materialize(sums.withColumns(texts))
+
+
+def _audience_sums(segments: DataFrame, arrivals: DataFrame, deadline: Column) -> DataFrame:
+    """Audience rows summed over the markets. A market's day is late only if all its notices are."""
+    notices = arrivals.groupBy("market_id", "dt").agg(F.min("loaded_at").alias("arrived"))
+    late = notices.where(F.col("arrived") > deadline)
+    return materialize(
+        lookup(segments.where(F.col("edition") == EDITION), late, ["market_id", "dt"])
+        .groupBy("dt", "edition", "fq28_segment", F.col("arrived").isNull().alias("in_time"))
+        .agg(*[F.sum(name).alias(name) for name in ("dau", "four_wau", "installs")])
+    )

@@ -15,7 +15,7 @@ from spendloom.reports.export import master_export
 from spendloom.reports.networks import network_overview, overview_of
 from spendloom.reports.rankings import Ranking, best_campaigns, worst_campaigns
 from spendloom.reports.spend_changes import largest_moves, top_spend_changes
-from spendloom.schemas import FUNNEL
+from spendloom.schemas import FUNNEL, KPI_ARRIVALS, KPI_SEGMENTS
 from tests.comparison import assert_same_rows, duck_over
 from tests.rows import add_file, day, files_in, frame, funnel_row, moment, segment_row, tuples
 
@@ -233,7 +233,11 @@ def test_revisions_list_only_the_cells_that_late_rows_visibly_changed(spark):
         funnel_row(0, 0.001, installs="n/a", loaded_at=moment(day(1), 12.6)),
         funnel_row(0, 2.0, network="pinsight", campaign_name=None, loaded_at=moment(day(9), 0)),
     ]
-    revised = revised_cells(frame(spark, FUNNEL, rows), day(0))
+    # The first market came in time and again later, the second only late; the third has no notice.
+    segments = frame(spark, KPI_SEGMENTS, [segment_row(market_id=n, installs=n) for n in (1, 2, 4)])
+    notices = [(n, str(day(0)), moment(day(1), at)) for n, at in ((1, 12.5), (1, 40), (2, 12.6))]
+    arrivals = frame(spark, KPI_ARRIVALS, notices)
+    revised = revised_cells(frame(spark, FUNNEL, rows), segments, arrivals, day(0))
     assert_same_rows(
         revised.drop("section"),
         [
@@ -245,5 +249,16 @@ def test_revisions_list_only_the_cells_that_late_rows_visibly_changed(spark):
             (1, 3, "spend", None, "$12.00"),
             (1, 3, "installs", None, "5"),
             (1, 3, "cpi", None, "$2.40"),
+            (2, 1, "installs", "5", "7"),
         ],
     )
+
+
+def test_predicted_values_are_not_rounded_before_they_are_ranked(spark):
+    values = {"a": "1.0000001", "b": "1.0000004"}
+    rows = [
+        funnel_row(-7, adset_name=name, installs="31", total_predicted_value=value)
+        for name, value in values.items()
+    ]
+    best = Ranking().best(frame(spark, FUNNEL, rows), day(0))
+    assert tuples(best, "adset_name") == [("b",), ("a",)]
