@@ -1,7 +1,7 @@
 """The command line: `spendloom JOB --data DIR [options]`.
 
-A job is any public function in `JOB_PACKAGES` that takes `(spark, data_dir)`. Its further parameters
-become options, and its docstring becomes its help.
+A job is any public function in `JOB_PACKAGES` that takes `(spark, data_dir)`. Its further
+parameters become options, and its docstring becomes its help.
 """
 
 import argparse
@@ -76,6 +76,12 @@ _OPTIONS = {
     "blocked_campaigns": {"nargs": "*", "metavar": "NAME", "help": "do not export these campaigns"},
     "table": {"help": "the database table"},
     "threshold": {"type": float, "metavar": "DOLLARS", "help": "the smallest move to alert on"},
+    "min_spending_days": {"type": int, "metavar": "DAYS", "help": "the shortest run to list"},
+    "refresh_before": {
+        "type": datetime.fromisoformat,
+        "metavar": "TIME",
+        "help": "pull again what was fetched before this time in UTC",
+    },
     "weeks": {"type": int, "help": "how many weeks to replay"},
     "align_cohort": {"action": "store_true", "help": "follow cohorts beyond the report's days"},
     "reload": {"action": "store_true", "help": "also load the days that are already finished"},

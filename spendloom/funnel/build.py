@@ -1,86 +1,151 @@
-"""The step between the loads and the reports: vendors' spend joined with attributed outcomes."""
+"""The step between the loads and the reports: every network's spend with its attributed installs.
+
+Installs come from the attribution feed alone. The vendors count installs too, but by other rules
+and under other spellings, so mixing the two would count some twice. Names compare exactly, and
+`funnel_match_audit` shows what that leaves apart.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import DayRange
-from spendloom.functions.numbers import exact_sum
-from spendloom.funnel.rows import TEXT_MEASURES, with_numbers
+from spendloom.functions.numbers import money_total, ratio, total
+from spendloom.funnel.rows import MEASURES, TEXT_MEASURES, sum_of
 from spendloom.ingest.unified import VendorRows
 from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor, belongs_to
+from spendloom.operators.joins import lookup
 from spendloom.schemas import FUNNEL
 from spendloom.sinks.delimited import plain_decimal
 from spendloom.sinks.partitioned_table import PartitionedTable
-from spendloom.sources.tables import read_funnel
-from spendloom.workspace import new_folder
+from spendloom.sources.tables import read_table
+from spendloom.workspace import materialize, new_folder
 
 _DETAILS = ["campaign_name", "adset_name", "country_code"]
+_KEYS = ["date", "network", *_DETAILS]
 
 
-def assemble_funnel(
-    vendor_rows: DataFrame, attribution: DataFrame, vendors: Sequence[Vendor] = DEFAULT_VENDORS
-) -> DataFrame:
-    """Funnel rows for the networks of `vendors`, at the finest grain that each vendor reports.
+@dataclass(frozen=True)
+class FunnelSources:
+    """Rows of `spend` by date, network and details, and the `installs` of the attribution feed."""
 
-    `attribution` has the funnel's columns apart from `spend`, which comes from the vendors. Where
-    it has no installs, the vendor's own count stands in. Spend without outcomes and outcomes
-    without spend both keep their row, so the totals of both sides are preserved.
-    """
-    billed = vendor_rows.withColumnsRenamed(
-        {"installs": "vendor_installs", "fetched_at": "loaded_at"}
-    )
-    outcomes = with_numbers(_at_vendor_grain(attribution, vendors))
-    # Grouping the union is a full outer join of the two sides' sums, in a single shuffle.
-    joined = (
-        billed.unionByName(outcomes, allowMissingColumns=True)
-        .groupBy("date", "network", *_DETAILS)
-        .agg(
-            exact_sum("spend").alias("spend"),
-            F.coalesce(exact_sum("installs"), F.sum("vendor_installs")).alias("installs"),
-            exact_sum("d7_retained").alias("d7_retained"),
-            exact_sum("total_predicted_value").alias("total_predicted_value"),
-            F.max("loaded_at").alias("loaded_at"),
+    spend: DataFrame
+    installs: DataFrame
+    vendors: Sequence[Vendor] = DEFAULT_VENDORS
+
+    @classmethod
+    def read(
+        cls, spark: SparkSession, data_dir: str, days: DayRange | None, warehouse: str | None
+    ) -> "FunnelSources":
+        """The vendors' current rows, the other networks' spend and the feed, for `days` or all."""
+        billed = VendorRows(spark, data_dir, warehouse).read(*_DETAILS, "spend", days=days)
+        others, installs = [
+            read_table(spark, data_dir, name).where(days.contains("date") if days else F.lit(True))
+            for name in ("other_network_spend", "attributed_installs")
+        ]
+        return cls(billed.unionByName(others, allowMissingColumns=True), installs)
+
+    def outcomes(self) -> DataFrame:
+        """The paid installs, each once, summed by their own names. All unknown sums to null."""
+        paid = self.installs.where(F.col("network").isNotNull()).distinct()
+        return paid.groupBy(*_KEYS).agg(
+            F.count("*").alias("installs"),
+            sum_of("d7_retained", F.col("d7_active").cast("long")),
+            sum_of("total_predicted_value", "predicted_value"),
         )
-    )
-    return joined.withColumns({name: _as_text(name) for name in TEXT_MEASURES}).to(FUNNEL)
+
+    def joined(self, outcomes: DataFrame) -> DataFrame:
+        """Spend and outcomes at the finest grain that each network bills by.
+
+        Spend without installs and installs without spend both keep their row, so the totals of
+        both sides are preserved.
+        """
+        as_billed = outcomes.withColumns(self._billed_by())
+        # Grouping the union is a full outer join of the two sides' sums, in a single shuffle.
+        return (
+            self.spend.unionByName(as_billed, allowMissingColumns=True)
+            .groupBy(*_KEYS)
+            .agg(*map(sum_of, MEASURES), F.max("fetched_at").alias("fetched_at"))
+            .fillna({"installs": 0})
+        )
+
+    def funnel(self) -> DataFrame:
+        """`joined` in the funnel's schema. Without a response, `loaded_at` is the day's end."""
+        end_of_day = F.date_add("date", 1).cast("timestamp_ntz")
+        columns = {
+            "total_predicted_value": plain_decimal(F.col("total_predicted_value")),
+            "loaded_at": F.coalesce("fetched_at", end_of_day),
+        }
+        return self.joined(self.outcomes()).withColumns(columns).to(FUNNEL)
+
+    def allocated(self) -> DataFrame:
+        """The `outcomes`, each with its installs' share of the spend, and the spend without any."""
+        outcomes = materialize(self.outcomes())
+        joined = materialize(self.joined(outcomes))
+        billed_by = {f"billed_{name}": value for name, value in self._billed_by().items()}
+        bills = joined.where(F.col("installs") > 0).select(*_KEYS, "spend", "installs")
+        bills = bills.toDF("date", "network", *billed_by, "billed_spend", "billed_installs")
+        # A network without details bills its whole day in one row, which is a hot key.
+        shares = lookup(outcomes.withColumns(billed_by), bills, ["date", "network", *billed_by])
+        spend = F.col("billed_spend") * ratio("installs", "billed_installs")
+        unallocated = joined.where(F.col("installs") == 0).select(*_KEYS, *MEASURES)
+        return shares.select(*_KEYS, spend.alias("spend"), *TEXT_MEASURES).union(unallocated)
+
+    def match_rates(self) -> DataFrame:
+        """Per date and network, how much of either side found the other."""
+        has_installs, has_spend = F.col("installs") > 0, F.col("spend").isNotNull()
+        by_network = self.joined(self.outcomes()).groupBy("date", "network")
+        sums = by_network.agg(
+            money_total("spend", has_installs).alias("matched_spend"),
+            money_total("spend", ~has_installs).alias("spend_without_installs"),
+            total("installs", has_spend).alias("matched_installs"),
+            total("installs", ~has_spend).alias("installs_without_spend"),
+        )
+        installs = F.col("matched_installs") + F.col("installs_without_spend")
+        return sums.withColumn("install_match_rate", ratio("matched_installs", installs))
+
+    def _billed_by(self) -> dict[str, Column]:
+        """The details, each blank for the networks whose spend is not broken down by it."""
+        lacking = {name: [v for v in self.vendors if not v.field_for(name)] for name in _DETAILS}
+        return {name: F.when(~belongs_to(lacking[name]), F.col(name)) for name in _DETAILS}
 
 
 def build_funnel(
     spark: SparkSession,
     data_dir: str,
-    attribution: DataFrame | None = None,
     days: DayRange | None = None,
     output: str | None = None,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Write a funnel of the vendors' current spend for `days`, or for all days, and return it.
+    """Write a funnel of all networks' spend and attributed installs, and return it.
 
-    Without an `attribution` feed, the outcomes are those that the existing funnel has recorded. The
-    result has the funnel's schema, so every report runs on it unchanged.
+    A run replaces `days`, or the whole table. The result has the funnel's schema, so every report
+    runs on it unchanged. Organic installs are left out.
     """
-    billed = VendorRows(spark, data_dir, warehouse).read(*_DETAILS, "spend", "installs", days=days)
-    if attribution is None:
-        attribution = read_funnel(spark, data_dir).drop("spend")
-    if days:
-        attribution = attribution.where(days.contains("date"))
     table = PartitionedTable(spark, output or new_folder(spark, "funnel"), FUNNEL)
-    table.replace_days(assemble_funnel(billed, attribution))
+    table.replace_range(FunnelSources.read(spark, data_dir, days, warehouse).funnel(), days)
     return table.read()
 
 
-def _at_vendor_grain(attribution: DataFrame, vendors: Sequence[Vendor]) -> DataFrame:
-    """Blank the details by which a network's spend is not broken down."""
-    details = {
-        name: F.when(belongs_to([v for v in vendors if v.field_for(name)]), F.col(name))
-        for name in _DETAILS
-    }
-    own = attribution.where(belongs_to(vendors))
-    return own.withColumns(details).select(*[name for name in FUNNEL.names if name != "spend"])
+def spend_allocation(
+    spark: SparkSession, data_dir: str, days: DayRange | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Give a cost to the campaigns, ad sets and countries for which a vendor reports none.
 
+    Each row of `build_funnel` is spread over the names of its installs, in proportion to their
+    number. Spend without installs keeps its row, so every day's totals stay the same.
+    """
+    return FunnelSources.read(spark, data_dir, days, warehouse).allocated()
 
-def _as_text(measure: str) -> Column:
-    """Without exponent or trailing zeros, so that a whole count passes strict parsing."""
-    number, whole = F.col(measure), F.floor(measure)
-    return F.when(whole == number, whole.cast("string")).otherwise(plain_decimal(number))
+
+def funnel_match_audit(
+    spark: SparkSession, data_dir: str, days: DayRange | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Show the spend and the installs that `build_funnel` could not bring together.
+
+    One row per date and network. A falling `install_match_rate` means that spend is missing, or
+    that the feed and a network spell their names differently.
+    """
+    return FunnelSources.read(spark, data_dir, days, warehouse).match_rates()

@@ -1,35 +1,5 @@
-WITH billed AS (
-    SELECT date, network, campaign_name, adset_name, country_code,
-           sum(money) AS money, sum(installs) AS installs, max(fetched_at) AS loaded_at
-    FROM ${standing_rows}
-    GROUP BY ALL
-), attributed AS (
-    SELECT date, network,
-           CASE WHEN network <> 'pinsight' THEN campaign_name END AS campaign_name,
-           CASE WHEN network = 'facebook' THEN adset_name END AS adset_name,
-           CASE WHEN network IN ('iron_source', 'digital_turbine') THEN country_code END
-               AS country_code,
-           sum(n_installs::DECIMAL(30, 6)) AS installs,
-           sum(n_retained::DECIMAL(30, 6)) AS retained,
-           sum(worth) AS worth,
-           max(loaded_at) AS loaded_at
-    FROM ${parsed_funnel}
-    WHERE network IN ('facebook', 'iron_source', 'digital_turbine', 'pinsight')
-    GROUP BY 1, 2, 3, 4, 5
-)
-SELECT coalesce(b.date, a.date) AS date,
-       coalesce(b.network, a.network) AS network,
-       coalesce(b.campaign_name, a.campaign_name) AS campaign_name,
-       coalesce(b.adset_name, a.adset_name) AS adset_name,
-       b.money::DOUBLE AS spend,
-       coalesce(rtrim(rtrim(a.installs::VARCHAR, '0'), '.'), b.installs::VARCHAR) AS installs,
-       rtrim(rtrim(a.retained::VARCHAR, '0'), '.') AS d7_retained,
-       rtrim(rtrim(a.worth::VARCHAR, '0'), '.') AS total_predicted_value,
-       coalesce(b.country_code, a.country_code) AS country_code,
-       greatest(b.loaded_at, a.loaded_at) AS loaded_at
-FROM billed b
-FULL JOIN attributed a
-  ON b.date = a.date AND b.network = a.network
- AND b.campaign_name IS NOT DISTINCT FROM a.campaign_name
- AND b.adset_name IS NOT DISTINCT FROM a.adset_name
- AND b.country_code IS NOT DISTINCT FROM a.country_code
+SELECT date, network, campaign_name, adset_name, money::DOUBLE AS spend,
+       installs::VARCHAR AS installs, retained::VARCHAR AS d7_retained,
+       worth::VARCHAR AS total_predicted_value, country_code,
+       coalesce(fetched_at, date + INTERVAL 1 DAY) AS loaded_at
+FROM ${built_rows}

@@ -24,12 +24,11 @@ def funnel_typed_table(
 ) -> DataFrame:
     """Store the funnel by date with its text measures as numbers, and return that table.
 
-    Every row is kept, and junk becomes null. A run replaces `days`, or all days that the funnel
-    has.
+    Every row is kept, and junk becomes null. A run replaces `days`, or the whole table, so a day
+    that has lost its rows ends up empty.
     """
-    funnel = read_funnel(spark, data_dir)
-    typed = typed_rows(funnel.where(days.contains("date")) if days else funnel)
+    typed = typed_rows(read_funnel(spark, data_dir))
     path = output or new_folder(spark, "typed_funnel")
     table = PartitionedTable(spark, path, schema_of(typed.schema))
-    table.replace_days(typed)
+    table.replace_range(typed, days)
     return table.read()

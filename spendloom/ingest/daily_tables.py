@@ -11,7 +11,6 @@ from spendloom.errors import require_none
 from spendloom.functions.dates import DayRange, month_start
 from spendloom.ingest.payloads import ACCOUNT_DAY, RESPONSE_ORDER, flatten, is_good, validate
 from spendloom.ingest.vendors import (
-    ADWORDS,
     DIGITAL_TURBINE,
     FACEBOOK,
     IRON_SOURCE,
@@ -22,11 +21,15 @@ from spendloom.ingest.vendors import (
 )
 from spendloom.operators.ranking import latest
 from spendloom.schemas import DATE, LONG, RESPONSE_HEADER, STRING, TIMESTAMP, schema_of
-from spendloom.session import run_side_by_side
+from spendloom.session import failures_of, raise_together, run_side_by_side
 from spendloom.sinks.partitioned_table import PartitionedTable
 from spendloom.sources.tables import read_responses, read_table
 from spendloom.workspace import Folder, cached, new_folder
 
+ADWORDS = "adwords"
+
+_ADOPTED = "_adopted"
+
 # Every stored row names the response it came from, so that an older pull cannot undo a newer one.
 _LINEAGE = schema_of(fetched_at=TIMESTAMP, response_id=LONG)
 _ORIGIN = schema_of(_LINEAGE, network=STRING, account_key=LONG, date=DATE)
@@ -57,7 +60,7 @@ class Warehouse:
         """A network's rows, with the `fetched_at` and `response_id` that they came from."""
         path = f"{self.root}/daily/{vendor.network}"
         schema = schema_of(vendor.table_schema, _LINEAGE)
-        return PartitionedTable(self.spark, path, schema, bucket_by="account_key")
+        return PartitionedTable(self.spark, path, schema, sliced=True)
 
     def rejects(self, vendor: Vendor) -> PartitionedTable:
         """A network's refused responses, each with its reason. They are few, so stored by month."""
@@ -77,6 +80,12 @@ class Warehouse:
         self, vendors: Sequence[Vendor], responses: DataFrame, fail_on_rejected: bool = False
     ) -> None:
         """`load` for several networks from a single scan of `responses`."""
+        raise_together(self.try_load(vendors, responses, fail_on_rejected))
+
+    def try_load(
+        self, vendors: Sequence[Vendor], responses: DataFrame, fail_on_rejected: bool = False
+    ) -> dict[str, BaseException]:
+        """`load_together`, but return the errors of the networks that failed."""
         validated = validate(responses, vendors, schema_of(*[v.field_schema for v in vendors]))
         # A refused response competes only with its own copies, so one shuffle settles both kinds.
         contenders = validated.withColumn("refused_id", F.when(~is_good(), F.col("response_id")))
@@ -93,14 +102,16 @@ class Warehouse:
             if fail_on_rejected:
                 run_side_by_side(self.spark, records)
                 require_none(refused, "responses were rejected")
-                run_side_by_side(self.spark, stores)
-            else:
-                run_side_by_side(self.spark, records | stores)
+            failures = failures_of(self.spark, stores if fail_on_rejected else records | stores)
+        return {step.split()[0]: error for step, error in failures.items()}
 
     def adopt(self, vendor: Vendor, rows: DataFrame) -> None:
-        """Take over rows that were loaded elsewhere. They count as older than any response."""
-        unknown = {field.name: F.lit(None).cast(field.dataType) for field in _LINEAGE}
-        self._store(vendor, rows.withColumns(unknown))
+        """Take over, once, rows that were loaded elsewhere. They are older than any response."""
+        folder = Folder(self.spark, self.daily_table(vendor).path)
+        if _ADOPTED not in folder.names():
+            unknown = {field.name: F.lit(None).cast(field.dataType) for field in _LINEAGE}
+            self._store(vendor, rows.withColumns(unknown))
+            folder.mark(_ADOPTED)
 
     def rows(self, vendor: Vendor, days: DayRange | None = None) -> DataFrame:
         """A network's rows of `days`, or of all days, without the lineage columns."""
@@ -207,18 +218,18 @@ def load_pinsight(
 
 
 def load_adwords(
-    spark: SparkSession,
-    data_dir: str,
-    days: DayRange | None = None,
-    output: str | None = None,
-    fail_on_rejected: bool = False,
+    spark: SparkSession, data_dir: str, days: DayRange | None = None, output: str | None = None
 ) -> DataFrame:
-    """Load adwords' daily table: one row per ad group and day.
+    """Load adwords' daily table: spend by ad set, country and day.
 
-    The latest good response stands for its account's day. The vendor's millionths become dollars.
+    This network's report comes as rows of `other_network_spend`. A delivered day replaces the whole
+    stored day. As with the other networks, a day for which nothing came replaces nothing.
     """
-    responses = read_responses(spark, data_dir)
-    return load_network(responses, ADWORDS, days, output, fail_on_rejected)
+    rows = read_table(spark, data_dir, "other_network_spend").where(F.col("network") == ADWORDS)
+    path = f"{Warehouse.at(spark, output).root}/daily/{ADWORDS}"
+    table = PartitionedTable(spark, path, rows.schema)
+    table.replace_days(rows.where(days.contains("date")) if days else rows)
+    return table.read()
 
 
 def replace_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -67,10 +67,11 @@ def unified_network_stats(
 ) -> DataFrame:
     """Store all networks' daily rows in one table with common columns, and return it.
 
-    It has one row for each row of the networks' own tables. A run replaces `days`, or all days that
-    have a good response.
+    It has one row for each row of the networks' own tables. A run replaces `days`, or the whole
+    table, so a day without a good response ends up empty.
     """
     path = output or new_folder(spark, "network_stats")
     table = PartitionedTable(spark, path, schema_of(_KEYS, columns_named(*COMMON_COLUMNS)))
-    table.replace_days(VendorRows(spark, data_dir, warehouse).read(*COMMON_COLUMNS, days=days))
+    rows = VendorRows(spark, data_dir, warehouse).read(*COMMON_COLUMNS, days=days)
+    table.replace_range(rows, days)
     return table.read()

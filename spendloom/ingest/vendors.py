@@ -67,10 +67,15 @@ class Vendor:
         """The columns that come from the body."""
         return schema_of(**{field.column: field.data_type for field in self.fields})
 
+    @property
+    def line_schema(self) -> StructType:
+        """The fields of a line of a bulk-load file, in order."""
+        return schema_of(schema_of(date=DATE, network=STRING), self.field_schema)
+
     @property
     def table_schema(self) -> StructType:
         """The columns of the daily table."""
-        return schema_of(schema_of(account_key=LONG, date=DATE, network=STRING), self.field_schema)
+        return schema_of(schema_of(account_key=LONG), self.line_schema)
 
     def field_for(self, name: str) -> Field | None:
         """The field with this column name or common name, if the vendor reports it."""
@@ -143,28 +148,10 @@ PINSIGHT = Vendor(
     attempts=3,
 )
 
-# The ad group performance report. Cost is in millionths, and conversions may be fractional.
-ADWORDS = Vendor(
-    network="adwords",
-    envelope="rows",
-    record_fields=(
-        Field("campaign_name", sent_as="CampaignName"),
-        Field("campaign_id", sent_as="CampaignId"),
-        Field("adset_name", sent_as="AdGroupName"),
-        Field("adset_id", sent_as="AdGroupId"),
-        Field("impressions", LONG, sent_as="Impressions"),
-        Field("clicks", LONG, sent_as="Clicks"),
-        Field("attributed_conversions", DOUBLE, sent_as="Conversions", decoration=","),
-        Field("spend", DOUBLE, sent_as="Cost", units_per_dollar=1_000_000),
-    ),
-    day_key="Date",
-    attempts=3,
-)
-
 # The networks that a job covers unless it is given others.
 DEFAULT_VENDORS = (FACEBOOK, IRON_SOURCE, DIGITAL_TURBINE, PINSIGHT)
 
-VENDORS = {vendor.network: vendor for vendor in (*DEFAULT_VENDORS, ADWORDS)}
+VENDORS = {vendor.network: vendor for vendor in DEFAULT_VENDORS}
 
 
 def belongs_to(vendors: Sequence[Vendor]) -> Column:

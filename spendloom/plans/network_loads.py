@@ -1,37 +1,36 @@
 """Loading a day, or a range of days, for several networks in one run that can be resumed."""
 
 import logging
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 from functools import partial, reduce
 from itertools import batched
+from operator import or_
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.dates import DayRange, is_among, month_start
+from spendloom.functions.dates import DayRange, is_among
 from spendloom.functions.numbers import money_total
 from spendloom.ingest.daily_tables import Warehouse
 from spendloom.ingest.payloads import RESPONSE_ORDER
-from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor
+from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor, belongs_to
 from spendloom.operators.ranking import latest
 from spendloom.plans.handover import hand_over
-from spendloom.schemas import DATE, LONG, schema_of
-from spendloom.session import run_side_by_side
+from spendloom.session import raise_together
 from spendloom.settings import BACKFILL_DAYS, RUN_STAMP
-from spendloom.sinks.partitioned_table import PartitionedTable, distinct_days
 from spendloom.sources.tables import read_responses
-from spendloom.workspace import materialize, scratch_space
+from spendloom.workspace import Folder
 
 log = logging.getLogger(__name__)
 
-# The most work, in days of one network, that a stop can undo.
+# The most work, in days, that a stop can undo.
 DAYS_PER_STEP = 31
 
 _ACCOUNT_DATE = ["network", "date", "account_key"]
 
-_PROGRESS = schema_of(ds=DATE, fingerprint=LONG, month=DATE)
-
 
 def load_days(
     responses: DataFrame,
@@ -40,30 +39,25 @@ def load_days(
     vendors: Sequence[Vendor] = DEFAULT_VENDORS,
     reload: bool = False,
     days_per_step: int = DAYS_PER_STEP,
+    finish: Callable[[Sequence[Vendor]], None] | None = None,
 ) -> None:
-    """Load `days` for all `vendors` side by side. One network's failure does not stop the others.
+    """Load `days` for all `vendors`, from one pass over the headers and one over the bodies.
 
-    Each finished day is recorded with a fingerprint of its responses. A restart skips the days
-    whose responses are still the same, unless `reload` is set, and so does only what is left.
+    Each finished day is marked with a fingerprint of its responses. A restart skips the days whose
+    responses are still the same, unless `reload` is set, and so does only what is left. A network's
+    failure is raised only once the others have been loaded and passed to `finish`.
     """
-
-    def load_vendor(vendor: Vendor) -> None:
-        own = responses.where((F.col("network") == vendor.network) & days.contains("ds"))
-        path = f"{warehouse.root}/progress/{vendor.network}"
-        progress = PartitionedTable(warehouse.spark, path, _PROGRESS, "month")
-        due = _fingerprints(own)
-        if not reload:
-            due = due.join(progress.read(), ["ds", "fingerprint"], "anti")
-        # Fixed before the load, so that a response arriving meanwhile is not recorded as loaded.
-        due = materialize(due)
-        for step in batched(sorted(distinct_days(due, "ds")), days_per_step):
-            in_step = is_among("ds", step)
-            warehouse.load(vendor, own.where(in_step))
-            progress.append_new(due.where(in_step), ["ds", "fingerprint"])
-            log.info("%s: loaded the due days from %s to %s", vendor.network, step[0], step[-1])
-
-    with scratch_space(warehouse.spark):
-        run_side_by_side(warehouse.spark, {v.network: partial(load_vendor, v) for v in vendors})
+    chosen = responses.where(days.contains("ds"))
+    failures = _try_loading(chosen, warehouse, vendors, reload, days_per_step)
+    if len(failures) > 1:
+        # One network's unreadable file fails the scans that all share, so each gets its own try.
+        for vendor in [vendor for vendor in vendors if failures.pop(vendor.network, None)]:
+            failures |= _try_loading(chosen, warehouse, [vendor], reload, days_per_step)
+    try:
+        if finish and (loaded := [v for v in vendors if v.network not in failures]):
+            finish(loaded)
+    finally:
+        raise_together(failures)
 
 
 def load_summary(
@@ -122,10 +116,13 @@ def daily_load_run(
     """
     day = DayRange(run_stamp.date(), run_stamp.date())
     warehouse = Warehouse.at(spark, output)
-    load_days(read_responses(spark, data_dir), warehouse, day, vendors)
-    failures = failed_accounts(warehouse, day, vendors)
-    failures.write.parquet(f"{warehouse.root}/runs/{day.first}/failed_accounts", mode="overwrite")
-    hand_over(warehouse, day, vendors, stage, publish)
+
+    def finish(loaded: Sequence[Vendor]) -> None:
+        path = f"{warehouse.root}/runs/{day.first}/failed_accounts"
+        failed_accounts(warehouse, day, loaded).write.parquet(path, mode="overwrite")
+        hand_over(warehouse, day, loaded, stage, publish)
+
+    load_days(read_responses(spark, data_dir), warehouse, day, vendors, finish=finish)
     return load_summary(warehouse, day, vendors).drop("date")
 
 
@@ -145,15 +142,56 @@ def backfill_range(
     as zeros.
     """
     warehouse = Warehouse.at(spark, output)
-    load_days(read_responses(spark, data_dir), warehouse, days, vendors, reload)
-    hand_over(warehouse, days, vendors, stage, publish)
+    finish = partial(hand_over, warehouse, days, stage=stage, publish=publish)
+    load_days(read_responses(spark, data_dir), warehouse, days, vendors, reload, finish=finish)
     return load_summary(warehouse, days, vendors).select(
         "network", "date", F.col("accounts_loaded").alias("accounts"), "row_count", "spend"
     )
 
 
-def _fingerprints(responses: DataFrame) -> DataFrame:
-    """A figure per day that changes whenever a response arrives. No body is read for it."""
+def _try_loading(
+    responses: DataFrame,
+    warehouse: Warehouse,
+    vendors: Sequence[Vendor],
+    reload: bool,
+    days_per_step: int,
+) -> dict[str, BaseException]:
+    """Load what is due of `vendors` together, and return the errors of those that failed."""
+    root = f"{warehouse.root}/progress"
+    progress = {vendor: Folder(warehouse.spark, f"{root}/{vendor.network}") for vendor in vendors}
+    try:
+        due = _due_marks(responses, progress, reload)
+    except (Py4JJavaError, PySparkException) as error:
+        return {vendor.network: error for vendor in vendors}
+
+    failures: dict[str, BaseException] = {}
+    for step in batched(sorted(set().union(*due.values())), days_per_step):
+        wanted = [v for v in vendors if v.network not in failures and due[v].keys() & step]
+        if not wanted:
+            continue
+        is_due = [belongs_to([v]) & is_among("ds", due[v].keys() & step) for v in wanted]
+        failures |= warehouse.try_load(wanted, responses.where(reduce(or_, is_due)))
+        for vendor in (vendor for vendor in wanted if vendor.network not in failures):
+            for day in due[vendor].keys() & step:
+                progress[vendor].mark(due[vendor][day])
+            log.info("%s: loaded the due days from %s to %s", vendor.network, step[0], step[-1])
+    return failures
+
+
+def _due_marks(
+    responses: DataFrame, progress: Mapping[Vendor, Folder], reload: bool
+) -> dict[Vendor, dict[date, str]]:
+    """The days left to load, each with a name that changes whenever a response arrives.
+
+    No body is read. The names are fixed before the load, so that a response arriving meanwhile is
+    not taken for loaded.
+    """
     deliveries = F.sum(F.xxhash64("response_id").cast("decimal(19,0)"))
-    by_day = responses.groupBy("ds").agg(F.xxhash64(deliveries).alias("fingerprint"))
-    return by_day.withColumn("month", month_start("ds"))
+    mark = F.concat_ws("_", "ds", F.hex(F.xxhash64(deliveries))).alias("mark")
+    marks = responses.where(belongs_to(list(progress))).groupBy("network", "ds").agg(mark).collect()
+    due = {}
+    for vendor, folder in progress.items():
+        done = set() if reload else folder.names()
+        own = [row for row in marks if row.network == vendor.network]
+        due[vendor] = {row.ds: row.mark for row in own if row.mark not in done}
+    return due

@@ -1,11 +1,14 @@
 """The whole way from the vendors' services to loaded tables, as one run."""
 
 from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.dates import DayRange
+from spendloom.functions.dates import DayRange, clock_time
 from spendloom.ingest.checks import unloaded_account_days
 from spendloom.ingest.daily_tables import Warehouse
 from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor
@@ -19,13 +22,25 @@ from spendloom.workspace import scratch_space
 
 
 def pull_missing(
-    accounts: DataFrame, client: VendorClient, zone: LandingZone, days: DayRange
+    accounts: DataFrame,
+    client: VendorClient,
+    zone: LandingZone,
+    days: DayRange,
+    refresh_before: datetime | None = None,
 ) -> None:
-    """Ask for the account-days that have no good response in `zone`, and land every answer."""
-    missing = unloaded_account_days(accounts, zone.read(days), days, zone.vendors)
-    with scratch_space(zone.spark):
-        answers = pull_attempts(missing, client, zone.vendors)
-        zone.land(answers.where(F.col("response_id").isNotNull()))
+    """Ask for the account-days that have no good response in `zone`, and land every answer.
+
+    Responses fetched before `refresh_before` do not count. The answers land a few days at a time.
+    """
+    for step in batched(days.days(), client.days_per_step):
+        span = DayRange(step[0], step[-1])
+        landed = zone.read(span)
+        if refresh_before:
+            landed = landed.where(F.col("fetched_at") >= clock_time(refresh_before))
+        missing = unloaded_account_days(accounts, landed, span, zone.vendors)
+        with scratch_space(zone.spark):
+            answers = pull_attempts(missing, client, zone.vendors)
+            zone.land(answers.where(F.col("response_id").isNotNull()))
 
 
 def pull_and_load(
@@ -37,11 +52,15 @@ def pull_and_load(
     vendors: Sequence[Vendor] = DEFAULT_VENDORS,
     stage: bool = False,
     publish: bool = False,
+    refresh_before: datetime | None = None,
 ) -> DataFrame:
     """Pull what `days` still lack, keep the raw answers, and load them into the daily tables.
 
     Run nightly over a trailing range, it fetches the new day and closes older gaps. Only accounts
-    without a good response are asked, so a restart costs no vendor quota for what has landed.
+    without a good response are asked, so a restart costs no vendor quota for what has landed. To
+    pick up restated spend, give a time in UTC as `refresh_before`: what was fetched before it is
+    asked for again, and a good answer replaces the old one.
+
     `stage` also writes bulk-load files, and `publish` copies the days to the session's database.
     Without a `client`, the stored responses answer. One summary row per network and day comes back.
     """
@@ -49,7 +68,7 @@ def pull_and_load(
     warehouse = Warehouse.at(spark, output)
     zone = LandingZone(spark, f"{warehouse.root}/landing", vendors)
 
-    pull_missing(read_table(spark, data_dir, "ad_accounts"), client, zone, days)
-    load_days(zone.read(days), warehouse, days, vendors)
-    hand_over(warehouse, days, vendors, stage, publish)
+    pull_missing(read_table(spark, data_dir, "ad_accounts"), client, zone, days, refresh_before)
+    finish = partial(hand_over, warehouse, days, stage=stage, publish=publish)
+    load_days(zone.read(days), warehouse, days, vendors, finish=finish)
     return load_summary(warehouse, days, vendors)

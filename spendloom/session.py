@@ -68,14 +68,27 @@ def tuned_for_day_folders(spark: SparkSession) -> AbstractContextManager[None]:
     return preferred_settings(spark, settings)
 
 
-def run_side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], object]]) -> None:
-    """Run independent steps at once, each to its end, then raise all their failures together."""
+def failures_of(
+    spark: SparkSession, steps: Mapping[str, Callable[[], object]], at_once: int | None = None
+) -> dict[str, BaseException]:
+    """Run independent steps, all or so many `at_once`, each to its end. Return their errors."""
     # The steps share the session, so its settings are held here until the last of them ends.
-    with tuned_for_day_folders(spark), ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with tuned_for_day_folders(spark), ThreadPoolExecutor(at_once or max(len(steps), 1)) as pool:
         runs = {
             name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for name, step in steps.items()
         }
-    failures = {name: error for name, run in runs.items() if (error := run.exception())}
+    return {name: error for name, run in runs.items() if (error := run.exception())}
+
+
+def raise_together(failures: Mapping[str, BaseException]) -> None:
+    """Raise the errors of the named steps as one group, if there are any."""
     if failures:
         raise ExceptionGroup(f"failed: {', '.join(failures)}", list(failures.values()))
+
+
+def run_side_by_side(
+    spark: SparkSession, steps: Mapping[str, Callable[[], object]], at_once: int | None = None
+) -> None:
+    """Run independent steps, each to its end, then raise all their failures together."""
+    raise_together(failures_of(spark, steps, at_once))

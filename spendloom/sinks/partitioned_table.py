@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,18 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendloom.errors import UnfinishedWriteError
-from spendloom.functions.dates import is_among
+from spendloom.functions.dates import DayRange, is_among
 from spendloom.operators.joins import lookup, null_safe_join
+from spendloom.schemas import STRING, schema_of
 from spendloom.session import tuned_for_day_folders
+from spendloom.sinks.day_folders import overwrite_with_no_rows, replacing, stored_days
 from spendloom.sources.tables import no_rows
 from spendloom.workspace import Folder, materialize, scratch_space
 
 log = logging.getLogger(__name__)
 
-BUCKETS_SETTING = "spark.spendloom.buckets"
-
-_BUCKETS_MARK = "_buckets-"
-_PENDING, _RECOVERED = ".pending", ".recovered"
+_SLICE = "slice"
+_PENDING, _RECOVERED, _VACATED = ".pending", ".recovered", "_vacated-"
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,8 @@ class PartitionedTable:
     A write reads and replaces only the days that its rows name, so its cost follows the change and
     not the table. To learn those days it evaluates its rows more than once: cache costly ones.
 
-    With `bucket_by`, a day is divided further into as many folders as `spark.spendloom.buckets`
-    said when the table was first written. `upsert` then rewrites single buckets, not whole days.
+    Spark replaces only whole folders. In a `sliced` table every file has a folder of its own within
+    its day, so that `upsert` rewrites just the files that hold a replaced group.
     """
 
     spark: SparkSession
@@ -42,25 +43,30 @@ class PartitionedTable:
     day_column: str = "date"
     file_format: str = "parquet"
     format_options: Mapping[str, str] = field(default_factory=dict)
-    bucket_by: str | None = None
+    sliced: bool = False
 
     def days(self) -> set[date]:
         """The days that have a folder."""
-        folders = [name.partition("=") for name in Folder(self.spark, self.path).names()]
-        return {date.fromisoformat(day) for column, _, day in folders if column == self.day_column}
+        return stored_days(self.spark, self.path, self.day_column)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of `days`, or of all days. A table that was never written is empty."""
         if self._unfinished_rewrites():
             raise UnfinishedWriteError(f"{self.path} is not whole; run its last write again")
         stored = self.days()
-        return self._read_days(stored if days is None else stored.intersection(days))
+        return self._read_days(stored if days is None else stored.intersection(days)).drop(_SLICE)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the days that they name."""
         self._require_whole_days()
         self.recover()
-        self._overwrite(rows)
+        self._overwrite(self._arranged(rows))
+
+    def replace_range(self, rows: DataFrame, days: DayRange | None) -> None:
+        """Make `rows` the whole content of `days`, or of all days, emptying those without any."""
+        self.recover()
+        with replacing(self.spark, self.path, self.day_column, days):
+            self.replace_days(rows.where(days.contains(self.day_column)) if days else rows)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Write the new days of `rows` as they are, and the others as `combine(stored, rows)`."""
@@ -68,53 +74,69 @@ class PartitionedTable:
         self.recover()
         overlap = self._stored_days_of(rows)
         is_stored = is_among(self.day_column, overlap)
-        self._overwrite(rows.where(~is_stored))
+        self._overwrite(self._arranged(rows.where(~is_stored)))
         if overlap:
-            self._rewrite(combine(self._read_days(overlap), rows.where(is_stored)))
+            self._rewrite(self._arranged(combine(self._read_days(overlap), rows.where(is_stored))))
+
+    def append_new(
+        self, rows: DataFrame, keys: Sequence[str], could_match: Column | None = None
+    ) -> None:
+        """Add, once each, the rows whose `keys` their day does not hold yet.
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add, once each, the rows whose `keys` their day does not hold yet."""
+        `could_match` narrows the scan. It must hold for all stored rows with a new row's keys.
+        """
         self.recover()
         unseen = rows.dropDuplicates(list(keys))
         with scratch_space(self.spark):
             if overlap := self._stored_days_of(rows):
+                stored = self._read_days(overlap)
+                stored = stored if could_match is None else stored.where(could_match)
                 # An anti join alone would shuffle the stored days. With a semi join first, a
                 # small delivery is broadcast and they are only scanned.
-                stored = self._read_days(overlap).select(*keys)
-                seen = lookup(stored, unseen.select(*keys), keys, "semi")
+                seen = lookup(stored.select(*keys), unseen.select(*keys), keys, "semi")
                 unseen = null_safe_join(unseen, seen, keys, "anti")
-            self._append(unseen)
+            self._append(self._arranged(unseen))
+
+    def append_as_dealt(self, rows: DataFrame) -> None:
+        """Add `rows` without a shuffle. Each partition gives one file to each of its days."""
+        self.recover()
+        self._append(self._in_new_slices(self._conformed(rows)))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> None:
         """Replace whole groups of stored rows by the `rows` with the same day and `keys`.
 
         With `version`, a stored group stays if those columns are greater than the new group's.
-        Only folders that lose a group are rewritten; the others are appended to. If an append is
+        Only folders that lose a group are rewritten; new groups are appended. If an append is
         stopped halfway, its groups count as stored the next time and are replaced whole.
         """
         self.recover()
         rows, group = self._conformed(rows), list(dict.fromkeys([self.day_column, *keys]))
         overlap = self._stored_days_of(rows)
         if not overlap:
-            self._append(rows)
+            self._append(self._arranged(rows))
             return
         with scratch_space(self.spark):
-            contested = materialize(_contested(self._read_days(overlap), rows, group, version))
-            replaced, outdated = contested.where("_replaced"), contested.where("NOT _replaced")
-            fresh = null_safe_join(rows, outdated, group, "anti")
-
-            # There are no more folders than days times buckets, whatever the row count.
-            folder = self._folder_name()
-            losing = [name for (name,) in replaced.select(folder).distinct().collect()]
-            self._append(fresh.where(~folder.isin(losing)))
-            if losing:
-                kept = null_safe_join(self._read_folders(losing), replaced, group, "anti")
-                self._rewrite(kept.unionByName(fresh.where(folder.isin(losing))))
+            stored = self._read_days(overlap).withColumn("_folder", self._folder_name())
+            contested = materialize(_contested(stored, rows, group, version))
+            replaced = contested.where("_replaced").withColumn("_home", F.array_min("_folders"))
+            self._append(self._arranged(null_safe_join(rows, contested, group, "anti")))
+
+            # One row per folder, so no more than the listing of these days had.
+            by_folder = replaced.withColumn("name", F.explode("_folders")).groupBy("name")
+            is_home = dict(by_folder.agg(F.bool_or(F.col("name") == F.col("_home"))).collect())
+            if is_home:
+                kept = null_safe_join(self._read_folders(sorted(is_home)), replaced, group, "anti")
+                fresh = null_safe_join(rows, replaced, group, "inner")
+                fresh = fresh.withColumn(_SLICE, F.substring_index("_home", "=", -1))
+                content = kept.union(fresh.select(kept.columns)).hint("rebalance", *self._levels())
+                self._rewrite(content, vacated=[name for name in is_home if not is_home[name]])
 
     def compact(self, days: Iterable[date]) -> None:
         """Gather the many small files that frequent appends leave in `days` into few large ones."""
         self.recover()
-        self._rewrite(self.read(days))
+        days = self.days().intersection(days)
+        old_slices = self._day_folders(days) if self.sliced else []
+        self._rewrite(self._arranged(self.read(days)), vacated=old_slices)
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier run was stopped in. Every write begins with this."""
@@ -123,14 +145,18 @@ class PartitionedTable:
             self._publish(entry)
             self._journal().mark(entry + _RECOVERED)
 
-    def _rewrite(self, rows: DataFrame) -> None:
-        """Overwrite folders with rows that were computed from them.
+    def _rewrite(self, arranged: DataFrame, vacated: Sequence[str] = ()) -> None:
+        """Overwrite folders with rows that were computed from them. `vacated` ones may get none.
 
         Spark swaps a folder by deleting it and then moving the new one in. A stop in between would
         lose rows that exist nowhere else, so they are saved first, for `recover` to find.
         """
         journal, entry = self._journal(), uuid4().hex
-        self._conformed(rows).write.parquet(f"{journal.path}/{entry}")
+        saved = Folder(self.spark, f"{journal.path}/{entry}")
+        with tuned_for_day_folders(arranged.sparkSession):
+            arranged.write.partitionBy(*self._levels()).parquet(saved.path)
+        for name in vacated:
+            saved.mark(_VACATED + quote(name, safe=""))
         journal.mark(entry + _PENDING)
         self._publish(entry)
         journal.remove(entry + _PENDING)
@@ -144,66 +170,72 @@ class PartitionedTable:
         return [n for n in names if n + _PENDING in names and n + _RECOVERED not in names]
 
     def _publish(self, entry: str) -> None:
-        saved = self.spark.read.schema(self.schema).parquet(f"{self._journal().path}/{entry}")
-        self._overwrite(saved)
-
-    def _partitions(self) -> dict[str, Column]:
-        """The values that name a row's folders, from the top."""
-        partitions = {self.day_column: F.col(self.day_column)}
-        if self.bucket_by and (buckets := self._settled_buckets()) > 1:
-            partitions["bucket"] = F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets))
-        return partitions
-
-    def _settled_buckets(self) -> int:
-        root = Folder(self.spark, self.path)
-        marks = [name for name in root.names() if name.startswith(_BUCKETS_MARK)]
-        if marks:
-            return int(marks[0].removeprefix(_BUCKETS_MARK))
-        buckets = 1 if self.days() else int(self.spark.conf.get(BUCKETS_SETTING, "1"))
-        root.mark(f"{_BUCKETS_MARK}{buckets}")
-        return buckets
+        """The saved files are laid out like the table, so copying them takes no shuffle."""
+        saved = Folder(self.spark, f"{self._journal().path}/{entry}")
+        for mark in saved.names():
+            if mark.startswith(_VACATED):
+                name = unquote(mark.removeprefix(_VACATED))
+                overwrite_with_no_rows(self.spark, f"{self.path}/{name}")
+        with tuned_for_day_folders(self.spark):
+            self._overwrite(self.spark.read.schema(self._stored_schema()).parquet(saved.path))
+
+    def _levels(self) -> list[str]:
+        """The columns that name a row's folders, from the top."""
+        return [self.day_column, _SLICE] if self.sliced else [self.day_column]
+
+    def _stored_schema(self) -> StructType:
+        return schema_of(self.schema, **({_SLICE: STRING} if self.sliced else {}))
 
     def _require_whole_days(self) -> None:
-        if self.bucket_by:
-            raise ValueError(f"{self.path} has buckets, of which an overwrite would miss some")
+        if self.sliced:
+            raise ValueError(f"{self.path} has slices, which an overwrite would miss")
 
     def _folder_name(self) -> Column:
-        levels = [F.concat_ws("=", F.lit(name), part) for name, part in self._partitions().items()]
-        return F.concat_ws("/", *levels)
+        return F.concat_ws("/", *[F.concat_ws("=", F.lit(name), name) for name in self._levels()])
+
+    def _day_folders(self, days: set[date]) -> list[str]:
+        return [f"{self.day_column}={day}" for day in sorted(days)]
 
     def _stored_days_of(self, rows: DataFrame) -> set[date]:
         stored = self.days()
         return stored and stored & distinct_days(rows, self.day_column)
 
     def _read_days(self, days: set[date]) -> DataFrame:
-        return self._read_folders([f"{self.day_column}={day}" for day in sorted(days)])
+        return self._read_folders(self._day_folders(days))
 
     def _read_folders(self, names: Sequence[str]) -> DataFrame:
+        schema = self._stored_schema()
         if not names:
-            return no_rows(self.spark, self.schema)
+            return no_rows(self.spark, schema)
         folders = [f"{self.path}/{name}" for name in names]
         reader = self.spark.read.options(basePath=self.path, **self.format_options)
         with tuned_for_day_folders(self.spark):
-            return reader.load(folders, self.file_format, self.schema).to(self.schema)
+            return reader.load(folders, self.file_format, schema).to(schema)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         if missing := set(self.schema.names) - set(rows.columns):
             raise ValueError(f"rows for {self.path} lack the columns {sorted(missing)}")
         return rows.to(self.schema)
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small day one file and spreads a large one over many tasks."""
+        return self._in_new_slices(self._conformed(rows).hint("rebalance", self.day_column))
 
-    def _append(self, rows: DataFrame) -> None:
+    def _in_new_slices(self, rows: DataFrame) -> DataFrame:
+        name = F.concat(F.lit(f"w{uuid4().hex[:16]}-"), F.spark_partition_id())
+        return rows.withColumn(_SLICE, name) if self.sliced else rows
+
+    def _overwrite(self, arranged: DataFrame) -> None:
+        self._write(arranged, "overwrite", {"partitionOverwriteMode": "dynamic"})
+
+    def _append(self, arranged: DataFrame) -> None:
         # Under the default attempt id, this would also publish what a killed write left behind.
-        self._write(rows, "append", {"mapreduce.job.application.attempt.id": uuid4().int % 2**31})
-
-    def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str | int]) -> None:
-        partitions = self._partitions()
-        # Rebalancing gives a small folder one file and spreads a large one over many tasks.
-        balanced = self._conformed(rows).withColumns(partitions).hint("rebalance", *partitions)
-        writer = balanced.write.partitionBy(*partitions).options(**self.format_options)
-        with tuned_for_day_folders(rows.sparkSession):
+        attempt = {"mapreduce.job.application.attempt.id": uuid4().int % 2**31}
+        self._write(arranged, "append", attempt)
+
+    def _write(self, arranged: DataFrame, mode: str, options: Mapping[str, str | int]) -> None:
+        writer = arranged.write.partitionBy(*self._levels()).options(**self.format_options)
+        with tuned_for_day_folders(arranged.sparkSession):
             writer.save(self.path, self.file_format, mode, **options)
 
 
@@ -215,10 +247,13 @@ def distinct_days(rows: DataFrame, day_column: str) -> set[date]:
 def _contested(
     stored: DataFrame, fresh: DataFrame, keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
-    """The groups that both sides have, and whether the stored one is `_replaced`."""
+    """The groups that both sides have, their `_folders`, and if the stored one is `_replaced`."""
     age = F.struct(*version) if version else F.lit(0)
-    versions = stored.select(*keys, age.alias("_stored")).unionByName(
-        fresh.select(*keys, age.alias("_fresh")), allowMissingColumns=True
-    )
-    groups = versions.groupBy(*keys).agg((F.max("_fresh") >= F.max("_stored")).alias("_replaced"))
-    return groups.dropna(subset="_replaced")
+    # Without these, the maximum of a struct would sort every row.
+    versions = stored.select(*keys, "_folder", age.alias("_stored")).distinct()
+    offered = fresh.select(*keys, age.alias("_fresh")).distinct()
+    groups = versions.unionByName(offered, allowMissingColumns=True).groupBy(*keys)
+    return groups.agg(
+        (F.max("_fresh") >= F.max("_stored")).alias("_replaced"),
+        F.collect_set("_folder").alias("_folders"),
+    ).dropna(subset="_replaced")

@@ -11,7 +11,7 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from spendloom.functions.dates import DayRange
 from spendloom.schemas import TIMESTAMP
@@ -111,18 +111,28 @@ class Database:
 
     def read(self, table: str, schema: StructType, days: DayRange | None = None) -> DataFrame:
         """The columns of `schema`, for `days` or all days. Other days never leave the database."""
-        reader = self._reader(table)
-        if self._is_sliced(table):
-            reader = reader.options(partitionColumn=_SLICE, lowerBound=0, upperBound=_SLICES)
+        as_text = ", ".join(f"{name} string" for name in _timestamps(schema))
+        reader, stored = self._reader(table).option("customSchema", as_text), self._schema(table)
+        numbers = [column.name for column in stored if isinstance(column.dataType, NumericType)]
+        if _SLICE in numbers:
+            rows = reader.load(partitionColumn=_SLICE, lowerBound=0, upperBound=_SLICES)
+        elif numbers:
+            rows = reader.jdbc(self.url, table, predicates=self._shares_by(numbers[0]))
         elif span := days or self._stored_days(table):
             end = span.last + timedelta(1)
-            reader = reader.options(partitionColumn="date", lowerBound=span.first, upperBound=end)
-        as_text = ", ".join(f"{name} string" for name in _timestamps(schema))
-        rows = reader.option("customSchema", as_text).load()
+            rows = reader.load(partitionColumn="date", lowerBound=span.first, upperBound=end)
+        else:
+            rows = reader.load()
         if days:
             rows = rows.where(days.contains("date"))
         return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
+    def columns_of(self, table: str, declared: StructType) -> StructType:
+        """The `declared` columns, followed by any others that `table` holds."""
+        known = {*declared.names, _SLICE}
+        others = [column for column in self._schema(table) if column.name.lower() not in known]
+        return StructType([*declared, *others])
+
     def transact(self, *statements: str) -> None:
         """Run SQL statements so that all of them take effect, or none."""
         with self._connection() as connection:
@@ -168,8 +178,23 @@ class Database:
             self.transact(f"DROP TABLE {staging}")
         raise RuntimeError(f"repeated tasks doubled rows in all {_STAGING_ATTEMPTS} attempts")
 
+    def _schema(self, table: str) -> StructType:
+        return self._reader(table).load().schema
+
     def _is_sliced(self, table: str) -> bool:
-        return _SLICE in self._reader(table).load().columns
+        return _SLICE in self._schema(table).names
+
+    def _shares_by(self, number: str) -> list[str]:
+        """A condition per connection, of which each row meets one, for a table made elsewhere.
+
+        The fraction of a number times the golden ratio is a hash that any database can compute. It
+        divides even a single day.
+        """
+        scaled = f"COALESCE({self._quoted(number)}, 0) * 0.6180339887E0"
+        share = f"({scaled} - FLOOR({scaled})) * {self.connections}"
+        lower = ["1 = 1", *(f"{share} >= {cut}" for cut in range(1, self.connections))]
+        upper = [*(f"{share} < {cut}" for cut in range(1, self.connections)), "1 = 1"]
+        return [f"{low} AND {high}" for low, high in zip(lower, upper, strict=True)]
 
     def _stored_days(self, table: str) -> DayRange | None:
         day = self._quoted("date")

@@ -1,25 +1,30 @@
 """The landing zone: every response as received, kept so that any load can be repeated."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial, reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import DayRange
 from spendloom.ingest.payloads import entries, parse_bodies, per_vendor
-from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor
+from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor, belongs_to
+from spendloom.operators.joins import lookup
 from spendloom.schemas import DATE, LONG, REPORT_RESPONSES, STRING, schema_of
-from spendloom.session import run_side_by_side
+from spendloom.session import run_side_by_side, tuned_for_day_folders
 from spendloom.sinks.partitioned_table import PartitionedTable
-from spendloom.sources.tables import read_responses
-from spendloom.workspace import new_folder
+from spendloom.sources.tables import file_stream, read_responses
+from spendloom.workspace import cached, new_folder, scratch_space
 
 # The body is stored as a JSON string, so that a broken one cannot spill into the next line. The
 # time is stored as text, since Spark's JSON format for timestamps drops the microseconds.
 _LANDED = schema_of(response_id=LONG, account_key=LONG, fetched_at=STRING, body=STRING, ds=DATE)
 
+_RESPONSES_PER_FILE = 5_000
+
 _JSON = {
     "compression": "gzip",
     "zlib.compress.level": "BEST_SPEED",
@@ -38,18 +43,34 @@ class LandingZone:
     vendors: Sequence[Vendor] = DEFAULT_VENDORS
 
     def land(self, responses: DataFrame) -> None:
-        """Add the responses that are not there yet."""
-        steps = {v.network: partial(self._land_network, v, responses) for v in self.vendors}
-        run_side_by_side(self.spark, steps)
+        """Add the responses that are not there yet.
+
+        The bodies are scanned once, and one shuffle both removes copies and lays out the files.
+        """
+        own = responses.where(belongs_to(self.vendors)).select(*REPORT_RESPONSES.names)
+        counts = own.groupBy("network", "ds").count().collect()
+        if not counts:
+            return
+        files_per_day = ceil(max(count for _, _, count in counts) / _RESPONSES_PER_FILE)
+        place = ["network", "ds", "file"]
+        with scratch_space(self.spark):
+            dealt = (
+                self._unseen(own, {day for _, day, _ in counts})
+                .withColumn("file", F.pmod(F.xxhash64("response_id"), F.lit(files_per_day)))
+                .repartition(*place)
+                .dropDuplicates([*place, "response_id"])
+            )
+            with tuned_for_day_folders(self.spark), cached(dealt):
+                steps = {v.network: partial(self._land_network, v, dealt) for v in self.vendors}
+                run_side_by_side(self.spark, steps)
 
     def read(self, days: DayRange | None = None) -> DataFrame:
         """The responses of `days`, or of all days, in the form that the loads take."""
-        landed = [self._folders(vendor).read(days and days.days()) for vendor in self.vendors]
-        return self._as_responses(landed)
+        return self._read(days and days.days())
 
     def stream(self, files_per_batch: int = 10_000) -> DataFrame:
         """The same as a stream, for jobs that follow the responses as they land."""
-        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_JSON)
+        reader = file_stream(self.spark, files_per_batch).options(**_JSON)
         # A stream takes the folder names from the files that it starts with. Reading the day from
         # each file's own path also works for a network that has none yet.
         day = F.to_date(F.regexp_extract("_metadata.file_path", r"/ds=([^/]+)/[^/]+$", 1))
@@ -61,9 +82,18 @@ class LandingZone:
         path = f"{self.root}/{vendor.network}"
         return PartitionedTable(self.spark, path, _LANDED, "ds", "json", _JSON)
 
-    def _land_network(self, vendor: Vendor, responses: DataFrame) -> None:
-        own = responses.where(F.col("network") == vendor.network)
-        self._folders(vendor).append_new(own, ["response_id"])
+    def _read(self, days: Collection[date] | None) -> DataFrame:
+        return self._as_responses([self._folders(vendor).read(days) for vendor in self.vendors])
+
+    def _unseen(self, responses: DataFrame, days: set[date]) -> DataFrame:
+        if not any(days & self._folders(vendor).days() for vendor in self.vendors):
+            return responses
+        # Only ids meet here, and usually few or none of them are left to hold against the bodies.
+        seen = self._read(days).select("response_id").join(responses, "response_id", "semi")
+        return lookup(responses, seen, ["response_id"], "anti")
+
+    def _land_network(self, vendor: Vendor, dealt: DataFrame) -> None:
+        self._folders(vendor).append_as_dealt(dealt.where(belongs_to([vendor])))
 
     def _as_responses(self, landed_by_vendor: Sequence[DataFrame]) -> DataFrame:
         labelled = [

@@ -57,6 +57,8 @@ class ReportFetcher:
 
     endpoints: Mapping[str, Endpoint]
     get: Callable[[str, Mapping[str, str]], str] = http_get
+    # A report is one value in one row. A longer one fails its request, instead of its worker.
+    max_characters: int = 1 << 29
 
     def __call__(self, network: str, account_key: int, day: date) -> str:
         """The body as received. A report that comes in pages is joined into one body."""
@@ -68,8 +70,13 @@ class ReportFetcher:
             parameters = urlencode({**query, **endpoint.parameters, **cursor})
             return self.get(f"{url}?{parameters}", endpoint.headers)
 
-        pages = [get_page()]
+        pages, followed = [get_page()], set()
         while cursor := _next_cursor(pages[-1]):
+            if cursor in followed:
+                raise ValueError("the report's pages lead back to an earlier one")
+            if sum(map(len, pages)) > self.max_characters:
+                raise ValueError(f"the report is longer than {self.max_characters} characters")
+            followed.add(cursor)
             pages.append(get_page(after=cursor))
         if len(pages) == 1:
             return pages[0]

@@ -40,6 +40,9 @@ _ANSWERS = schema_of(network=STRING, account_key=LONG, ds=DATE, fetched_at=TIMES
 class VendorClient(Protocol):
     """Whatever answers report requests."""
 
+    # How many days are asked for before their answers are landed: the most that a stop loses.
+    days_per_step: int
+
     def answer(self, requests: DataFrame, attempt: int) -> DataFrame:
         """Add `response_id`, `fetched_at` and `body` to each (`network`, `account_key`, `ds`).
 
@@ -57,6 +60,7 @@ class LiveClient:
     fetch: Callable[[str, int, date], str | None]
     connections: int = 64
     retry_delay_seconds: float = 0
+    days_per_step: int = 3
 
     @classmethod
     def from_file(cls, path: str) -> "LiveClient":
@@ -100,6 +104,8 @@ class RecordedClient:
     """Replays stored responses: attempt n receives the nth distinct one of its account and day."""
 
     responses: DataFrame
+    # Asking again costs no quota.
+    days_per_step: int = 366
 
     def answer(self, requests: DataFrame, attempt: int) -> DataFrame:
         """Each task sends on only its first `attempt` responses of an account-day."""

@@ -1,13 +1,13 @@
 """Jobs that follow the arriving funnel rows one ad set or one row at a time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import is_among, shifted
 from spendloom.funnel.rows import ADSET, named_rows, totals
 from spendloom.reports.spend_changes import SPENDS, day_over_day
 from spendloom.schemas import BOOLEAN, DATE, DOUBLE, FUNNEL, LONG, STRING, schema_of
-from spendloom.sinks.partitioned_table import distinct_days
+from spendloom.sinks.partitioned_table import PartitionedTable, distinct_days
 from spendloom.sources.tables import stream_table
 from spendloom.streaming.job import StreamJob
 from spendloom.workspace import cached, materialize
@@ -20,13 +20,24 @@ _ALERTS = schema_of(_ADSET_DAY, **dict.fromkeys(SPENDS, DOUBLE), withdrawn=BOOLE
 
 
 class CleanFunnel(StreamJob):
-    """Each distinct funnel row once. The clean table is its own memory of what has been seen."""
+    """Each distinct funnel row once. The clean table is its own memory of what has been seen.
+
+    Copies share `loaded_at`, so the table is stored by that day. A batch then looks only at the
+    rows that arrived in its own stretch of time, however many old dates its late rows have.
+    """
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.withColumn("load_day", F.col("loaded_at").cast("date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table("clean", FUNNEL).append_new(batch, FUNNEL.names)
+        with cached(batch):
+            self._clean().append_new(batch, FUNNEL.names, could_match=_loaded_during(batch))
 
     def result(self) -> DataFrame:
-        return self.table("clean", FUNNEL).read()
+        return self._clean().read().drop("load_day")
+
+    def _clean(self) -> PartitionedTable:
+        return self.table("clean", schema_of(FUNNEL, load_day=DATE), "load_day")
 
 
 class SpendAlerts(StreamJob):
@@ -96,3 +107,13 @@ def stream_spend_alerts(
     days need rows. The list is corrected as late rows arrive.
     """
     return SpendAlerts(spark, output, threshold).run(stream_table(spark, data_dir, "funnel"), every)
+
+
+def _loaded_during(batch: DataFrame) -> Column:
+    """Whether `loaded_at` lies between the batch's first and last arrival of some day."""
+    ends = [end("loaded_at").cast("string") for end in (F.min, F.max)]
+    stretches = [
+        f"loaded_at BETWEEN TIMESTAMP_NTZ'{first}' AND TIMESTAMP_NTZ'{last}'"
+        for _, first, last in batch.groupBy("load_day").agg(*ends).collect()
+    ]
+    return F.expr(" OR ".join(stretches) or "false")

@@ -4,7 +4,7 @@ import pytest
 
 from spendloom.cli import build_parser, find_jobs, main
 from spendloom.functions.dates import DayRange
-from spendloom.ingest.vendors import ADWORDS, PINSIGHT
+from spendloom.ingest.vendors import FACEBOOK, PINSIGHT
 from tests.rows import add_file, day, funnel_row, tuples
 
 
@@ -16,10 +16,10 @@ def test_a_job_runs_for_the_given_day_and_saves_its_result(spark, tmp_path):
 
 
 def test_options_become_the_jobs_arguments():
-    line = "backfill_range --data d --days 2024-02-06..2024-02-07 --vendors pinsight adwords"
+    line = "backfill_range --data d --days 2024-02-06..2024-02-07 --vendors pinsight facebook"
     line += " --reload"
     options = build_parser().parse_args(line.split())
-    assert (options.days, options.vendors) == (DayRange(day(-1), day(0)), [PINSIGHT, ADWORDS])
+    assert (options.days, options.vendors) == (DayRange(day(-1), day(0)), [PINSIGHT, FACEBOOK])
     assert options.reload and "output" not in options
 
 

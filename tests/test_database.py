@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import DayRange
 from spendloom.ingest.daily_tables import Warehouse
 from spendloom.ingest.vendors import PINSIGHT
-from spendloom.plans.database_loads import database_replace_day
+from spendloom.plans.daily_report import daily_report
+from spendloom.plans.database_loads import (
+    database_daily_report,
+    database_replace_day,
+    load_staged_days,
+)
 from spendloom.plans.handover import publish_days
 from spendloom.schemas import DATE, FUNNEL, LONG, REPORT_RESPONSES, schema_of
+from spendloom.sinks.delimited import read_csv
 from spendloom.sources.database import Database
 from tests.comparison import assert_same_rows
 from tests.rows import add_file, cost_body, day, frame, funnel_row, moment, response, tuples
@@ -121,3 +127,46 @@ def test_executors_in_other_processes_are_not_given_an_embedded_database(master)
     session = SimpleNamespace(sparkContext=SimpleNamespace(master=master), conf={})
     with pytest.raises(RuntimeError, match="spark.spendloom.jdbc.url"):
         Database.of_session(session)
+
+
+def test_one_day_of_a_table_made_elsewhere_is_read_in_parallel(spark, database):
+    rows = [(key, day(0), 1) for key in [None, *range(-100, 100)]]
+    frame(spark, CLICKS, rows).write.jdbc(database.url, "foreign_day")
+    one_day = database.read("foreign_day", CLICKS, DayRange(day(0), day(0)))
+    assert_same_rows(one_day, rows)
+    assert one_day.select(F.spark_partition_id()).distinct().count() == database.connections
+
+
+def test_the_report_from_a_database_equals_that_from_files(
+    spark, database, awkward_tables, tmp_path
+):
+    from_files = daily_report(spark, awkward_tables, output=f"{tmp_path}/files")
+    from_database = database_daily_report(spark, awkward_tables, database, output=f"{tmp_path}/db")
+    assert_same_rows(from_database, from_files.collect())
+    exports = [f"{tmp_path}/{side}/report_day={day(0)}/master_export" for side in ("files", "db")]
+    assert_same_rows(*[read_csv(spark, path, FUNNEL).collect() for path in exports])
+
+
+def test_a_refused_staged_day_keeps_its_rows_and_stops_no_other(spark, database, tmp_path):
+    # The damaged files are made up for the test.
+    contents = {
+        0: (f'{day(0)}\t"two\nlines"\t2.0\t1\n' * 2, None),
+        1: ("", "empty"),
+        2: (f"{day(2)}\tpinsight\t2.0\t1", "bad_line"),
+        3: (f'{day(3)}\t"cut\t2.0\t1\n', "bad_line"),
+        4: (f"{day(4)}\tpinsight\t2.0\t1\n\n", "bad_line"),
+        5: (f"{day(6)}\tpinsight\t2.0\t1\n", "wrong_day"),
+    }
+    for offset, (content, _) in contents.items():
+        folder = tmp_path / "staged" / "pinsight" / f"date={day(offset)}"
+        folder.mkdir(parents=True)
+        (folder / "part-0.txt").write_text(content)
+    old = [(day(offset), "pinsight", 1.0, 1) for offset in range(7)]
+    database.create_if_absent("by_day", frame(spark, PINSIGHT.line_schema, old))
+    for _ in range(2):
+        load_staged_days(database, "by_day", PINSIGHT, str(tmp_path))
+
+    loaded = [(day(0), "two\nlines", 2.0, 1)] * 2
+    assert_same_rows(database.read("by_day", PINSIGHT.line_schema), loaded + old[1:])
+    refused = spark.read.parquet(str(tmp_path / "refused_days" / "pinsight")).select("ds", "reason")
+    assert_same_rows(refused, [(day(n), reason) for n, (_, reason) in contents.items() if reason])

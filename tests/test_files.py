@@ -3,6 +3,7 @@
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -112,3 +113,11 @@ def test_a_very_large_body_is_landed_and_read_whole(spark, tmp_path):
     data = add_file(tmp_path, "report_responses", [response(1, body, "pinsight")])
     zone.land(read_responses(spark, data))
     assert tuples(record_counts(zone.read()), "record_count") == [(21_000,)]
+
+
+@pytest.mark.parametrize("name", ["c", "c" * 50_000], ids=["short", "long"])
+def test_a_stray_quote_hides_no_tab_at_any_length(spark, name):
+    endings = {'"US\t1\t2\t3': False, '"x\ta"b': False, '"U\tS"': True, 'U"S': True}
+    content = "".join(f"2024-02-07\tn\t{name}\t1\t1.5\t1\t1\t1\t{end}\n" for end in endings)
+    lines = parse_lines(frame(spark, IRONSOURCE_STAGED, [(1, 1, day(0), None, content)]))
+    assert tuples(lines, "is_valid") == [(is_valid,) for is_valid in endings.values()]

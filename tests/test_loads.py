@@ -5,10 +5,12 @@ import pytest
 
 from spendloom.errors import RejectedInputError
 from spendloom.functions.dates import DayRange
-from spendloom.ingest.daily_tables import Warehouse, load_ironsource, replace_day
+from spendloom.ingest.daily_tables import Warehouse, load_adwords, load_ironsource, replace_day
 from spendloom.ingest.vendors import IRON_SOURCE, PINSIGHT
 from spendloom.plans.network_loads import daily_load_run, load_days
 from spendloom.schemas import REPORT_RESPONSES
+from spendloom.sinks.partitioned_table import PartitionedTable
+from spendloom.sources.landing import LandingZone
 from tests.comparison import assert_same_rows
 from tests.rows import (
     Stopped,
@@ -83,16 +85,18 @@ def test_a_restart_finishes_the_failed_network_and_leaves_the_other(spark, tmp_p
     data = add_file(tmp_path, "report_responses", [FIRST, cost, response(7, "", account=3)])
     # Late evening in New York is already the next day in UTC.
     stamp = datetime(2024, 2, 7, 23, 30, tzinfo=timezone(timedelta(hours=-5)))
-    load = Warehouse.load
+    upsert = PartitionedTable.upsert
 
-    def fail_for_pinsight(self, vendor, responses):
-        if vendor is PINSIGHT:
+    def fail_for_pinsight(self, *arguments):
+        if self.path.endswith("pinsight"):
             raise Stopped
-        load(self, vendor, responses)
+        upsert(self, *arguments)
 
-    with patch.object(Warehouse, "load", fail_for_pinsight):
+    with patch.object(PartitionedTable, "upsert", fail_for_pinsight):
         with pytest.raises(ExceptionGroup, match="failed: pinsight"):
-            daily_load_run(spark, data, stamp, warehouse.root, [IRON_SOURCE, PINSIGHT])
+            daily_load_run(spark, data, stamp, warehouse.root, [IRON_SOURCE, PINSIGHT], stage=True)
+    assert files_in(f"{warehouse.root}/staged/iron_source")
+    assert files_in(f"{warehouse.root}/runs/2024-02-07/failed_accounts")
     finished = files_in(warehouse.daily_table(IRON_SOURCE).path)
 
     summary = daily_load_run(spark, data, stamp, warehouse.root, [IRON_SOURCE, PINSIGHT])
@@ -103,20 +107,20 @@ def test_a_restart_finishes_the_failed_network_and_leaves_the_other(spark, tmp_p
 
 
 def test_a_backfill_redoes_only_unfinished_and_changed_days(spark, warehouse):
-    load, loaded = Warehouse.load, []
+    load, loaded = Warehouse.try_load, []
 
-    def stop_once_at_the_second_step(self, vendor, responses):
+    def stop_once_at_the_second_step(self, vendors, responses):
         loaded.append(responses.first().ds)
         if len(loaded) == 2:
             raise Stopped
-        load(self, vendor, responses)
+        return load(self, vendors, responses)
 
     def backfill(*responses, reload=False):
         rows, days = frame(spark, REPORT_RESPONSES, responses), DayRange(day(-5), day(0))
-        with patch.object(Warehouse, "load", stop_once_at_the_second_step):
+        with patch.object(Warehouse, "try_load", stop_once_at_the_second_step):
             load_days(rows, warehouse, days, [IRON_SOURCE], reload, days_per_step=1)
 
-    with pytest.raises(ExceptionGroup):
+    with pytest.raises(Stopped):
         backfill(OTHER_DAY, FIRST)
     backfill(OTHER_DAY, FIRST)
     backfill(OTHER_DAY, FIRST)
@@ -125,3 +129,34 @@ def test_a_backfill_redoes_only_unfinished_and_changed_days(spark, warehouse):
     backfill(OTHER_DAY, reload=True)
     assert loaded[3:] == [day(0), day(-1)]
     assert_same_rows(stored(warehouse), [(1, day(-1), "a", 3.0), (1, day(0), "a", 1.5)])
+
+
+def test_one_networks_unreadable_file_does_not_stop_the_other(spark, tmp_path, warehouse):
+    zone, today = LandingZone(spark, str(tmp_path), [IRON_SOURCE, PINSIGHT]), DayRange(day(), day())
+    zone.land(frame(spark, REPORT_RESPONSES, [RESTATED, response(8, cost_body(), "pinsight")]))
+    for file in files_in(tmp_path / "pinsight"):
+        file.write_text("deliberately corrupted for the test")
+    with pytest.raises(ExceptionGroup, match="failed: pinsight"):
+        load_days(zone.read(), warehouse, today, zone.vendors)
+    assert_same_rows(stored(warehouse), [(1, day(0), "a", 1.5)])
+
+
+def test_restating_one_account_of_a_day_of_many_files_rewrites_one_file(spark, warehouse):
+    for account in (1, 2, 3):
+        pull = response(10 + account, campaigns_body(a=100), account=account)
+        warehouse.load(IRON_SOURCE, frame(spark, REPORT_RESPONSES, [pull]))
+    before = files_in(warehouse.root)
+    warehouse.load(IRON_SOURCE, frame(spark, REPORT_RESPONSES, [RESTATED]))
+    assert len(before) == 3 and len(before - files_in(warehouse.root)) == 1
+    assert sorted(tuples(stored(warehouse), "account_key", "spend")) == [(1, 1.5), (2, 1), (3, 1)]
+
+
+def test_a_delivered_adwords_day_replaces_only_itself(spark, tmp_path, warehouse):
+    def deliver(name, *rows):
+        delivery = [{"date": day(n), "network": name, "spend": cost} for n, name, cost in rows]
+        data = add_file(tmp_path / name, "other_network_spend", delivery)
+        return load_adwords(spark, data, output=warehouse.root).select("date", "spend")
+
+    deliver("first", (-1, "adwords", 1.0), (0, "adwords", 2.0), (0, "adwords", 3.0))
+    restated = deliver("second", (0, "adwords", 4.0), (0, "adwords", 4.0), (-1, "radio", 9.0))
+    assert_same_rows(restated, [(day(-1), 1.0), (day(0), 4.0), (day(0), 4.0)])

@@ -79,3 +79,10 @@ def test_a_client_file_takes_its_secrets_from_the_environment(tmp_path, monkeypa
     monkeypatch.setenv("MADE_UP_KEY", "k")
     endpoint = Endpoint("https://stats.invalid/{account}", parameters={"api_key": "k"})
     assert LiveClient.from_file(str(file)) == LiveClient(ReportFetcher({"pinsight": endpoint}), 4)
+
+
+def test_pages_that_lead_in_a_circle_fail_the_request():
+    page = json.dumps({"data": [1], "paging": {"cursors": {"after": "same"}, "next": "more"}})
+    fetch = ReportFetcher({"facebook": Endpoint("https://insights.invalid")}, lambda *_: page)
+    with pytest.raises(ValueError, match="lead back"):
+        fetch("facebook", 1, day(0))
