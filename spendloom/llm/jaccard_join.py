@@ -1,30 +1,42 @@
 """An exact n-gram Jaccard self-join, and the groups of near duplicates that it links.
 
 Equal sets are joined as one. With its shingles ordered from rare to common, a set must share two of
-its first few, its prefix, with any similar set. That overlap join is size-aware (Deng, Tao and Li,
-2018): a small prefix enumerates its two-element subsets and meets the other small ones on those,
-while a large one scans the inverted list of each of its shingles. The boundary between them is the
-size at which the estimated cost of both is least. Every candidate is verified on the whole sets.
+its first few, its prefix, with any similar set. The size-aware `overlap_join` finds those pairs,
+and each is verified on the whole sets.
 
-A list may hold a third of the corpus, so its pairs are never spelled out wholesale. Every set is
-first held against the most central set of its lists, which joins a group of near copies with one
-test per member. Then all pairs that still lie in different groups are tested. A pair inside one
-group cannot change the result, so nothing is lost.
+A group of near copies may hold a third of the corpus, and has far too many links to spell out. So
+groups grow in steps: a set is tested against the most central set of its lists, then against the
+nearest set of each other group, and at last against all sets that are still in other groups. A link
+inside one group cannot change the result, so nothing is lost.
 
 A null or blank text has an empty set and is linked with nothing. Rows that share an id are separate
 documents. A row without an id can link others, and its group is named by the ids that it does have.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.frames import having_keys, row_key, stored, without_keys
+from spendloom.llm.overlap_join import (
+    SUBSET_SIZE,
+    list_entries,
+    meetings,
+    open_entries,
+    overlapping,
+    pairs_with_centres,
+)
 from spendloom.llm.shingles import Shingling
 from spendloom.operators.components import connected_components
 
-_SUBSET_SIZE = 2
+
+class Links(NamedTuple):
+    """`members` gives each `doc_id` the `digest` of its set, and `pairs` links different sets."""
+
+    members: DataFrame
+    pairs: DataFrame
 
 
 @dataclass(frozen=True)
@@ -55,184 +67,92 @@ class JaccardJoin:
     def keep(self, docs: DataFrame) -> DataFrame:
         """One row of each component: the one with the least id, and one only if it is repeated."""
         members = self._members(docs).where(F.col("size") > 0)
-        rows = members.groupBy("group", "key", "doc_id").count()
         first = F.min_by("key", F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("first")
-        judged = rows.join(stored(members.groupBy("group").agg(first)), "group")
-        stays = F.col("key") == F.col("first")
-        changed = stored(judged.where(~stays | (F.col("count") > 1)))
-        kept, repeated = without_keys(docs, changed), changed.where(stays)
+        judged = members.join(stored(members.groupBy("group").agg(first)), "group")
+        rows = judged.groupBy("key", (F.col("key") == F.col("first")).alias("stays")).count()
+        changed = stored(rows.where("NOT stays OR count > 1"))
+        kept, repeated = without_keys(docs, changed), changed.where("stays")
         if repeated.isEmpty():
             return kept
         copies = having_keys(docs, repeated).groupBy(row_key(docs))
         return kept.union(copies.agg(F.first(F.struct(docs["*"])).alias("row")).select("row.*"))
 
+    def links(self, docs: DataFrame) -> Links:
+        """Every link, once, as (`digest`, `partner_digest`, `similarity`).
+
+        Their number is the square of a group of near copies, which `components` never pays.
+        """
+        summaries, groups, sets = self._prepared(docs)
+        entries = open_entries(list_entries(sets, self.percent, self.boundary), groups)
+        similar = self._verified(overlapping(meetings(entries, sets, self.percent)), sets)
+        digests = groups.select("set_id", "digest")
+        of_partner = digests.toDF("partner", "partner_digest")
+        pairs = similar.join(digests, "set_id").join(of_partner, "partner")
+        return Links(
+            summaries.where(F.col("size") > 0).select("doc_id", "digest"),
+            pairs.select("digest", "partner_digest", "similarity"),
+        )
+
     def _members(self, docs: DataFrame) -> DataFrame:
         """(`key`, `doc_id`, `size`, `group`) for every row."""
-        summaries = self._shingling.summarize(docs)
-        sets = self._shingling.linkable(docs, summaries)
-        ranked = self._rarest_first(sets)
-        entries = self._list_entries(ranked)
-        groups = sets.select("set_id", "digest", F.col("set_id").alias("group"))
-        groups = _united(groups, self._verified(_pairs_with_centres(entries), ranked))
-        groups = _united(groups, self._verified(_pairs_across(entries, groups), ranked))
+        summaries, groups, sets = self._prepared(docs)
+        entries = list_entries(sets, self.percent, self.boundary)
+        groups = _united(groups, self._verified(pairs_with_centres(entries), sets))
+        for choose in (_nearest_of_each_group, overlapping):
+            entries = open_entries(entries, groups)
+            if entries.isEmpty():
+                break
+            pairs = stored(choose(meetings(entries, sets, self.percent)))
+            if pairs.isEmpty():
+                break
+            groups = _united(groups, self._verified(pairs, sets))
+
         # A set that can link with no other is a group of its own, and so is each empty one.
         unlinked = F.when(F.col("group").isNull(), F.col("digest"))
         number = F.when(F.col("size") == 0, F.col("row")).otherwise(F.col("group"))
         group = F.struct(number.alias("number"), unlinked.alias("digest")).alias("group")
-        return stored(summaries.join(groups, "digest", "left").select("key", "doc_id", "size", group))
-
-    @property
-    def _shingling(self) -> Shingling:
-        return Shingling(self.shingle_words, self.percent)
+        members = summaries.join(groups, "digest", "left")
+        return stored(members.select("key", "doc_id", "size", group))
 
-    def _rarest_first(self, sets: DataFrame) -> DataFrame:
-        """(`set_id`, `size`, the `tokens` that other sets have too, `others` having each of the prefix).
+    def _prepared(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Every row's summary, a group for each set that may link, and those sets for the join.
 
         A set's unique tokens come first in the order. They match nothing, so they are left out.
         """
-        postings = sets.select("set_id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+        shingling = Shingling(self.shingle_words, self.percent)
+        summaries = shingling.summarize(docs)
+        linkable = shingling.linkable(docs, summaries)
+        postings = linkable.select("set_id", "size", F.explode("tokens").alias("token"))
         others = (F.count("*") - 1).alias("others")
         counts = stored(postings.groupBy("token").agg(others).where(F.col("others") > 0))
-        # Gathering is no smaller for being done twice, so the postings are dealt out first.
-        gathered = (
+        prefix = F.size("shared") - F.ceil(F.col("size") * self.percent / 100) + SUBSET_SIZE
+        sets = (
             postings.join(counts, "token")
+            # Gathering is no smaller for being done twice, so the postings are dealt out first.
             .repartition("set_id")
             .groupBy("set_id", "size")
             .agg(F.sort_array(F.collect_list(F.struct("others", "token"))).alias("shared"))
-            .where(self._shingling.can_reach(F.size("shared"), F.col("size")))
-        )
-        least_overlap = F.ceil(F.col("size").cast("long") * self.percent / 100)
-        prefix = (F.size("shared") - least_overlap + _SUBSET_SIZE).cast("int")
-        return stored(
-            gathered.select(
-                "set_id",
-                "size",
-                F.col("shared.token").alias("tokens"),
-                F.slice("shared.others", 1, prefix).alias("others"),
-            )
-        )
-
-    def _list_entries(self, ranked: DataFrame) -> DataFrame:
-        """Each set's entries in the lists of its prefix tokens and, if it is small, of their pairs.
-
-        An entry that `probes` looks for partners in its list, where the others are only found.
-        Meeting there proves `weight` shared tokens. If those are the first that two sets share, the
-        tokens after them bound the overlap, and so the size that a partner can have: its `reach`.
-        """
-        boundary = self.boundary
-        if boundary is None:
-            boundary = cheapest_boundary(_costs_by_size(ranked).collect())
-        last, is_small = F.size("others") - 1, F.size("others") <= boundary
-        tokens, size = F.col("tokens"), F.col("size").cast("long")
-
-        def entry(name: Column, position: Column, probes: Column, weight: int) -> Column:
-            overlap = F.size("tokens") - position + _SUBSET_SIZE - 1
-            reach = F.floor(overlap.cast("long") * (100 + self.percent) / self.percent) - size
-            fields = {"list": name, "reach": reach, "probes": probes, "weight": F.lit(weight)}
-            return F.struct(*[value.alias(field) for field, value in fields.items()])
-
-        def subsets_ending_at(later: Column) -> Column:
-            def subset(earlier: Column) -> Column:
-                return entry(F.xxhash64(earlier, tokens[later]), later, F.lit(True), _SUBSET_SIZE)
-
-            return F.transform(F.slice(tokens, 1, later), subset)
-
-        positions = F.sequence(F.lit(0), last)
-        singles = F.transform(positions, lambda at: entry(tokens[at], at, ~is_small, 1))
-        subsets = F.flatten(F.transform(positions, subsets_ending_at))
-        entries = F.when(is_small, F.concat(singles, subsets)).otherwise(singles)
-        # High for a set whose rarest tokens are still common, as those of an original are.
-        commonness = F.aggregate("others", F.lit(0.0), lambda total, n: total + F.log1p(n))
-        centrality = commonness / (size - F.size("tokens") + F.size("others"))
-        return stored(
-            ranked.withColumn("centrality", centrality).select(
-                "set_id", "size", "centrality", F.inline(entries)
-            )
+            .where(shingling.can_reach(F.size("shared"), F.col("size")))
+            .withColumn("tokens", F.col("shared.token"))
+            .withColumn("others", F.slice("shared.others", 1, prefix.cast("int")))
         )
+        groups = linkable.select("set_id", "digest", F.col("set_id").alias("group"))
+        return summaries, groups, stored(sets.drop("shared"))
 
-    def _verified(self, pairs: DataFrame, ranked: DataFrame) -> DataFrame:
-        """The pairs (`set_id`, `partner`) that are similar."""
-        ours = ranked.select("set_id", "size", "tokens")
+    def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The pairs (`set_id`, `partner`) that are similar, with their `similarity`."""
+        ours = sets.select("set_id", "size", "tokens")
         theirs = ours.toDF("partner", "partner_size", "partner_tokens")
-        overlap = F.size(F.array_intersect("tokens", "partner_tokens")).cast("long")
-        sizes = F.col("size").cast("long") + F.col("partner_size")
-        both = pairs.join(ours, "set_id").join(theirs, "partner")
-        similar = (100 + self.percent) * overlap >= self.percent * sizes
-        return stored(both.where(similar).select("set_id", "partner"))
-
+        shared = F.size(F.array_intersect("tokens", "partner_tokens")).cast("long")
+        both = pairs.select("set_id", "partner").join(ours, "set_id").join(theirs, "partner")
+        union = F.col("size") + F.col("partner_size") - shared
+        counted = both.select("set_id", "partner", shared.alias("shared"), union.alias("united"))
+        similar = stored(counted).where(f"100 * shared >= {self.percent} * united")
+        return similar.selectExpr("set_id", "partner", "shared / united AS similarity")
 
-def cheapest_boundary(classes: list[Row]) -> int:
-    """The prefix size up to which subsets are enumerated, from the rows of `_costs_by_size`.
 
-    The cost is the entries written plus the entries met. A subset's list holds only small sets, so
-    it shortens with their share.
-    """
-    classes = sorted(classes, key=lambda row: row.largest)
-    total, costs = sum(row.sets for row in classes), {0: 0.0}
-    sets = written = met = spared = 0.0
-    for row in classes:
-        sets, written = sets + row.sets, written + row.subsets
-        met, spared = met + row.met_on_subsets, spared + row.met_by_scanning
-        costs[row.largest] = written + met * sets / total - spared
-    return min(costs, key=costs.get)
-
-
-def _costs_by_size(ranked: DataFrame) -> DataFrame:
-    """Both ways' work, summed by prefix size in steps of a tenth: a few hundred rows at most."""
-    size = F.size("others").cast("double")
-
-    def total(terms: Column) -> Column:
-        return F.sum(F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term))
-
-    # A subset's list is no longer than that of its rarer token.
-    on_subsets = F.transform("others", lambda others, at: others * (size - 1 - at))
-    return ranked.groupBy(F.ceil(F.log(1.1, size))).agg(
-        F.max(F.size("others")).alias("largest"),
-        F.count("*").alias("sets"),
-        F.sum(size * (size - 1) / 2).alias("subsets"),
-        total(on_subsets).alias("met_on_subsets"),
-        (total(F.col("others")) + F.sum(size)).alias("met_by_scanning"),
-    )
-
-
-def _pairs_with_centres(entries: DataFrame) -> DataFrame:
-    """One pair per set: with the set that is the most central in the most of its lists."""
-    centre = F.max(F.struct("centrality", "set_id")).alias("centre")
-    centres = stored(entries.groupBy("list").agg(centre, F.count("*").alias("n")).where("n > 1"))
-    votes = entries.where("probes").join(centres, "list").groupBy("set_id", "centre").count()
-    choice = F.max(F.struct("count", "centre"))["centre"]["set_id"].alias("partner")
-    return votes.where(F.col("centre.set_id") != F.col("set_id")).groupBy("set_id").agg(choice)
-
-
-def _pairs_across(entries: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs from different groups that meet on a subset, or in enough inverted lists.
-
-    A probe meets each other group of its list as a whole first, and the members only if their
-    sizes allow. It never meets the members of its own group.
-    """
-    entries = stored(entries.join(groups.select("set_id", "group"), "set_id").drop("centrality"))
-    bounds = [F.min("size").alias("least_size"), F.max("reach").alias("most_reach")]
-    within_bounds = (F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach"))
-
-    is_mixed = (F.min("group") < F.max("group")) & F.bool_or("probes")
-    mixed = stored(entries.groupBy("list").agg(*bounds, is_mixed.alias("mixed")).where("mixed"))
-    entries = stored(entries.join(mixed, "list").where(within_bounds).select(entries.columns))
-
-    rivals = stored(entries.groupBy("list", F.col("group").alias("rival")).agg(*bounds))
-    found = entries.select("list", "group", "set_id", "size", "reach", "probes").toDF(
-        "list", "rival", "partner", "least_size", "most_reach", "probes_too"
-    )
-    return (
-        entries.where("probes")
-        .join(rivals, "list")
-        .where((F.col("group") != F.col("rival")) & within_bounds)
-        .drop("least_size", "most_reach")
-        .join(found, ["list", "rival"])
-        .where(within_bounds & (~F.col("probes_too") | (F.col("group") < F.col("rival"))))
-        .groupBy("set_id", "partner")
-        .agg(F.sum("weight").alias("shared"))
-        .where(F.col("shared") >= _SUBSET_SIZE)
-    )
+def _nearest_of_each_group(met: DataFrame) -> DataFrame:
+    return met.groupBy("set_id", "rival").agg(F.min_by("partner", "distance").alias("partner"))
 
 
 def _united(groups: DataFrame, links: DataFrame) -> DataFrame:

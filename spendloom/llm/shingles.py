@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spendloom.llm.frames import Columns, broadcast_if_small, keyed, map_slices, map_texts, stored
 from spendloom.llm.hashing import GOLDEN, NOT_BLANK, ascii_lower, hash_ngrams, hash_words, mix
-from spendloom.llm.ragged import Ragged, offsets_of, ranges, run_starts
+from spendloom.llm.ragged import Ragged, offsets_of, run_starts
 
 _POSTINGS_PER_BUCKET = 500_000
 _POSTING_BATCH_BYTES = 4 << 20
@@ -36,7 +36,8 @@ class Shingling:
         words = hash_words(ascii_lower(texts), NOT_BLANK)
         missing = np.maximum(self.words - words.lengths, 0) * (words.lengths > 0)
         padded = np.insert(words.values, np.repeat(words.offsets[1:], missing), 0)
-        return hash_ngrams(Ragged(padded, offsets_of(words.lengths + missing)), self.words).distinct()
+        shingles = hash_ngrams(Ragged(padded, offsets_of(words.lengths + missing)), self.words)
+        return shingles.distinct()
 
     def summarize(self, docs: DataFrame) -> DataFrame:
         """(`key`, `doc_id`, `row` number, the set's `size` and 128-bit `digest`, `n_screened`)."""
@@ -56,7 +57,7 @@ class Shingling:
         return stored(summaries.withColumn("row", F.monotonically_increasing_id()))
 
     def linkable(self, docs: DataFrame, summaries: DataFrame) -> DataFrame:
-        """(`set_id`, `digest`, `tokens`) of each different set that may be similar to another."""
+        """(`set_id`, `digest`, `size`, `tokens`) of each different set that may have a link."""
         different = (
             summaries.where(F.col("size") > 0)
             .groupBy("digest", "size", "n_screened")
@@ -67,7 +68,7 @@ class Shingling:
         chosen = stored(
             different.join(shared, F.col("key.text") == F.col("owner"), "left")
             .where(self.can_reach(F.col("size") - unique, F.col("size")))
-            .select("key", "set_id", "digest")
+            .select("key", "set_id", "digest", "size")
         )
         texts = keyed(docs).join(broadcast_if_small(chosen), "key").drop("key", "doc_id")
 

@@ -24,15 +24,27 @@ def spans_of(positions: set[int]) -> list[tuple[int, int]]:
     return [(run[0], run[-1] + 1) for run in runs]
 
 
+def shingles(text: str | None, width: int = 5) -> set[tuple]:
+    parts = words(lower(text))
+    return set(windows(parts, min(width, len(parts)))) if parts else set()
+
+
+def links(sets: list[set], percent: int = 80) -> list[tuple]:
+    """(lower index, higher index, similarity) of all similar sets."""
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2))
+    return [
+        (a, b, shared / union)
+        for a, b, shared in overlaps
+        if shared and 100 * shared >= percent * (union := len(sets[a] | sets[b]))
+    ]
+
+
 def components(texts: list[str | None], width: int = 5, percent: int = 80) -> list[tuple]:
     """(id, set size, least linked id), a text's id being its index."""
-    sequences = [words(lower(text)) for text in texts]
-    sets = [set(windows(each, min(width, len(each)))) if each else set() for each in sequences]
-    least = list(range(len(texts)))
-    for a, b in combinations(range(len(sets)), 2):
-        shared = len(sets[a] & sets[b])
-        if shared and 100 * shared >= percent * len(sets[a] | sets[b]):
-            low, high = sorted((least[a], least[b]))
+    sets, least = [shingles(text, width) for text in texts], list(range(len(texts)))
+    for a, b, _ in links(sets, percent):
+        low, high = sorted((least[a], least[b]))
+        if low < high:
             least = [low if label == high else label for label in least]
     return [(number, len(sets[number]), label) for number, label in enumerate(least)]
 

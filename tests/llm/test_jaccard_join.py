@@ -4,7 +4,9 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import Row
 
-from spendloom.llm.jaccard_join import JaccardJoin, cheapest_boundary
+from spendloom.llm import overlap_join
+from spendloom.llm.jaccard_join import JaccardJoin
+from spendloom.llm.overlap_join import cheapest_boundary
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, frame, prose
 
@@ -23,21 +25,29 @@ def mixed_corpus():
         *[f"{prose(seed, dice.randrange(1, 16))} {footer}" for seed in range(100, 160)],
         # A chain whose ends share nothing, and pairs at and just under the threshold.
         *[numbered("chain", start, start + 40) for start in range(0, 60, 4)],
-        *[numbered(prefix, 0, stop) for prefix, stop in (("at", 104), ("at", 84), ("few", 8))],
-        *[numbered(prefix, 0, stop) for prefix, stop in (("under", 104), ("under", 83), ("few", 9))],
+        *[numbered(name, 0, stop) for name, stop in (("at", 104), ("at", 84), ("few", 8))],
+        *[numbered(name, 0, stop) for name, stop in (("under", 104), ("under", 83), ("few", 9))],
         *["Two words", "two\tWORDS ", "two words more", "É", "é"],
     ]
 
 
-@pytest.mark.parametrize(
-    "boundary", [None, 0, 10_000], ids=["by cost", "only scanning", "only subsets"]
-)
-def test_components_equal_brute_force_at_any_boundary(spark, boundary):
+def test_components_equal_brute_force(spark):
     texts = mixed_corpus()
-    found = JaccardJoin(boundary=boundary).components(documents(spark, texts))
+    found = JaccardJoin().components(documents(spark, texts))
     assert by_id(found, "doc_id", "n_shingles", "component_id") == brute_force.components(texts)
 
 
+@pytest.mark.parametrize("boundary", [0, 6, 10_000], ids=["only scanning", "both", "only subsets"])
+def test_every_link_is_found_once_at_any_boundary(spark, monkeypatch, boundary):
+    monkeypatch.setattr(overlap_join, "_TILE_SIDE", 8)
+    texts = mixed_corpus()
+    members, pairs = JaccardJoin(boundary=boundary).links(documents(spark, texts))
+    sets = {row.digest: brute_force.shingles(texts[row.doc_id]) for row in members.collect()}
+    number = list(sets).index
+    found = [(*sorted(map(number, pair)), similarity) for *pair, similarity in pairs.collect()]
+    assert sorted(found) == brute_force.links(list(sets.values()))
+
+
 def test_sets_over_few_frequent_words_equal_brute_force(spark):
     dice = random.Random(2)
     texts = [" ".join(dice.choices("abcde", k=dice.randrange(14))) for _ in range(400)]
@@ -47,15 +57,17 @@ def test_sets_over_few_frequent_words_equal_brute_force(spark):
 
 
 def test_a_large_group_of_near_copies_takes_few_tests_per_member(spark):
-    original, verified, tested = prose(5, 300), JaccardJoin._verified, []
+    original, verified, tested = prose(5, 150), JaccardJoin._verified, []
 
     def counting(self, pairs, *arguments):
         tested.append(pairs.count())
         return verified(self, pairs, *arguments)
 
-    texts = [edited(original, seed, 1 + seed % 3) for seed in range(1500)]
+    # Some of them are just within the threshold of a few others, and some just beyond all.
+    texts = [edited(original, seed, 1 + seed % 5) for seed in range(1000)]
     with patch.object(JaccardJoin, "_verified", counting):
-        assert set(by_id(JaccardJoin().components(documents(spark, texts)), "component_id")) == {0}
+        found = JaccardJoin().components(documents(spark, texts))
+    assert by_id(found, "doc_id", "n_shingles", "component_id") == brute_force.components(texts)
     assert sum(tested) < 2 * len(texts)
 
 
@@ -69,7 +81,8 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_the_boundary_is_where_enumerating_stops_paying():
     def sizes(largest, subsets, scanning):
-        return Row(largest=largest, sets=10, subsets=subsets, met_on_subsets=0, met_by_scanning=scanning)
+        work = {"subsets": subsets, "met_on_subsets": 0, "met_by_scanning": scanning}
+        return Row(largest=largest, sets=10, **work)
 
     assert cheapest_boundary([sizes(2, 10, 50), sizes(8, 280, 400), sizes(90, 40_050, 900)]) == 8
     assert cheapest_boundary([sizes(90, 40_050, 900)]) == cheapest_boundary([]) == 0
