@@ -55,7 +55,8 @@ class ImportanceResampling:
             np.sort(np.concatenate([of_words.values, of_marks.values]), kind="stable")
             for of_words, of_marks in zip(words, marks, strict=True)
         ]
-        tokens = Ragged(hash_slices(texts.values, starts, ends), words[0].offsets + marks[0].offsets)
+        offsets = words[0].offsets + marks[0].offsets
+        tokens = Ragged(hash_slices(texts.values, starts, ends), offsets)
         return [
             grams.with_values((grams.values % self.buckets).astype(np.int32))
             for grams in (tokens, hash_ngrams(tokens, 2))
@@ -78,8 +79,8 @@ class ImportanceResampling:
 
         def weigh(texts: Ragged) -> Columns:
             features = self.features(texts)
-            counts = sum(found.lengths for found in features)
-            weights = sum(found.with_values(ratios.value[found.values]).sums() for found in features)
+            counts = sum(each.lengths for each in features)
+            weights = sum(each.with_values(ratios.value[each.values]).sums() for each in features)
             return {"n_features": counts, "log_weight": pa.array(weights, mask=counts == 0)}
 
         weighed = stored(map_texts(keyed(docs), weigh, "n_features long, log_weight double"))

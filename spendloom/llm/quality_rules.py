@@ -100,7 +100,7 @@ class LabelModel:
 
 
 # What is assumed before any vote, with the weight of so many texts: most texts are clean, and a
-# rule seldom objects to those, but knows only some kinds of junk. It also fixes which class is which.
+# rule seldom objects to those, but knows only some kinds of junk. This also names the classes.
 _PRIOR_TEXTS, _PRIOR_CLEAN, _PRIOR_RIGHT_ON_CLEAN, _PRIOR_RIGHT_ON_JUNK = 20, 0.8, 0.99, 0.4
 _MAX_STEPS, _SETTLED = 100_000, 1e-8
 

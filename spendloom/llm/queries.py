@@ -72,7 +72,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def encoded_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+def encoded_documents(
+    spark: SparkSession, data_dir: str, tokenizer: str | None = None
+) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
     docs = read_table(spark, data_dir, "documents")
     return encoded_with_digests(docs, Vocabulary(tokenizer)).drop("token_ids")

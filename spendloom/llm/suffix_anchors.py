@@ -57,7 +57,9 @@ class Anchoring:
         finer = split.where(fits).distinct()
         return self.finer._settled_within(texts, _SubstringHashes(texts.values), finer)
 
-    def _settled_within(self, texts: Ragged, hashes: "_SubstringHashes", anchors: Ragged) -> Columns:
+    def _settled_within(
+        self, texts: Ragged, hashes: "_SubstringHashes", anchors: Ragged
+    ) -> Columns:
         """The `anchors` to compare with the corpus, and the `spans` that repeat within the batch.
 
         Anchors with the same context prove each other repeated, and one can speak for all. This

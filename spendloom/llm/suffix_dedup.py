@@ -20,17 +20,16 @@ import zlib
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.frames import KEY, SPANS, Columns, keyed, map_slices, map_texts, stored
 from spendloom.llm.ragged import Ragged, covered, has_twin, offsets_of
-from spendloom.llm.sorted_runs import Run, common_prefix, merge
+from spendloom.llm.sorted_runs import Run, merge
 from spendloom.llm.suffix_anchors import ANCHORED, Anchoring
 
 _RUNS = f"""spread long, bucket long, shared array<short>, tails array<binary>,
@@ -66,7 +65,8 @@ class SuffixDedup:
         settled, runs = [], []
         while True:
             suspects = stored(texts.join(self._recurring(anchored), "key"))
-            to_sort, too_common = suspects.agg(F.sum(F.size("rare")), F.sum(F.size("common"))).first()
+            totals = [F.sum(F.size(kind)) for kind in ("rare", "common")]
+            to_sort, too_common = suspects.agg(*totals).first()
             settled.append(anchored.select("key", F.inline("spans")))
             runs.append(self._runs(suspects, anchoring, to_sort or 0))
             crowded = suspects.where(F.size("common") > 0).drop("rare")
@@ -87,16 +87,15 @@ class SuffixDedup:
         return reduce(DataFrame.union, settled, found)
 
     def _recurring(self, anchored: DataFrame) -> DataFrame:
-        """Per `key`, where the anchors are whose cores recur: `rare` ones, and too `common` ones."""
+        """Per `key`, the anchors whose cores recur: the `rare` ones and the too `common` ones."""
         anchors = anchored.select("key", F.inline("anchors"))
         cores = stored(anchors.groupBy("core").count().where(F.col("count") > 1))
         is_common = F.col("count") > self.suffixes_per_core
-
-        def positions(condition: Column) -> Column:
-            return F.collect_set(F.when(condition, F.col("position")))
-
-        by_text = anchors.join(cores, "core").groupBy("key")
-        return stored(by_text.agg(positions(~is_common).alias("rare"), positions(is_common).alias("common")))
+        positions = [
+            F.collect_set(F.when(is_of_kind, F.col("position"))).alias(kind)
+            for kind, is_of_kind in (("rare", ~is_common), ("common", is_common))
+        ]
+        return stored(anchors.join(cores, "core").groupBy("key").agg(*positions))
 
     def _runs(self, suspects: DataFrame, anchoring: Anchoring, suffixes: int) -> DataFrame:
         partitions = int(suspects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -141,7 +140,8 @@ def _repeats_in(anchoring: Anchoring, bucket: pa.Table) -> pa.Table:
     from_run, index, lcps = np.array(list(merge(runs))).T
     suffix_array = offsets_of([len(run.tails) for run in runs])[from_run] + index
     backwards, places = [
-        bucket[name].combine_chunks().flatten().take(suffix_array) for name in ("backwards", "places")
+        bucket[name].combine_chunks().flatten().take(suffix_array)
+        for name in ("backwards", "places")
     ]
     nearest, farthest = _repeated_distances(anchoring, lcps, backwards.to_pylist())
     positions = places.field("position").to_numpy()
@@ -158,7 +158,7 @@ def _repeated_distances(
     do the bytes before them when those are sorted backwards.
     """
     order = sorted(range(len(backwards)), key=backwards.__getitem__)
-    back_lcps = np.array([0, *(common_prefix(backwards[a], backwards[b]) for a, b in pairwise(order))])
+    back_lcps = np.array(Run.of([backwards[at] for at in order]).shared)
     back_ranks = np.argsort(order)
     most_ahead = np.maximum(lcps, np.roll(lcps, -1))
     most_behind = np.maximum(back_lcps, np.roll(back_lcps, -1))[back_ranks]

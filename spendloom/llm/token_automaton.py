@@ -66,7 +66,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         joined = pc.binary_join(emitted, separator).to_pylist()
         return {"decoded": pa.array([text.decode(errors="replace") for text in joined])}
 
-    return map_texts(rows.withColumn("decoded", F.col("token_ids")), run, "decoded string", "decoded")
+    with_copy = rows.withColumn("decoded", F.col("token_ids"))
+    return map_texts(with_copy, run, "decoded string", column="decoded")
 
 
 class TokenAutomaton:
@@ -172,7 +173,9 @@ def _column_order(merges: list[list[int]], size: int) -> tuple[list[int], list[i
     return columns, heirs
 
 
-def _apply_gadgets(merges: list[list[int]], columns: list[int], heirs: list[int]) -> dict[int, State]:
+def _apply_gadgets(
+    merges: list[list[int]], columns: list[int], heirs: list[int]
+) -> dict[int, State]:
     """The state that each token leads to, starting from one state with an arc for every byte.
 
     A merge adds an arc for the merged token that skips every path over its parts. It then points

@@ -46,7 +46,7 @@ class Cues:
         return len(self.features)
 
     def of_words(self, restored: Ragged) -> Ragged:
-        """For each word that has a cue, the numbers of its features; `len(self)` stands for none."""
+        """For each word with a cue, the numbers of its features; `len(self)` stands for none."""
         order, words = np.argsort(self.features), _features(restored)
         numbers = np.append(order, len(self))[find(self.features[order], words.values)]
         return words.with_values(numbers).where(numbers.min(axis=1) < len(self))
@@ -94,19 +94,21 @@ class Toxicity:
         examples = self._examples(docs, labels, deobfuscator)
         return ToxicityModel(deobfuscator, _explaining(self._candidates(examples), examples))
 
-    def _examples(self, docs: DataFrame, labels: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
+    def _examples(
+        self, docs: DataFrame, labels: DataFrame, deobfuscator: Deobfuscator
+    ) -> DataFrame:
         """(restored `text`, `toxic`), with one example for the texts that have the same MinHash."""
         toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
         known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(toxic)
         sample = stored(known.orderBy(F.xxhash64("doc_id")).limit(self.max_examples))
-        chosen = docs.select("doc_id", "text").join(broadcast_if_small(sample), "doc_id")
+        chosen = docs.select("doc_id", valid_text()).join(broadcast_if_small(sample), "doc_id")
         shared = docs.sparkSession.sparkContext.broadcast(deobfuscator)
 
         def restore(texts: Ragged) -> Columns:
             restored = shared.value.restore_batch(texts)
             return {"text": restored.to_binary(), "min_hash": _min_hashes(restored)}
 
-        examples = map_texts(chosen.select("toxic", valid_text()), restore, "text binary, min_hash long")
+        examples = map_texts(chosen.drop("doc_id"), restore, "text binary, min_hash long")
         return stored(examples.groupBy("min_hash", "toxic").agg(F.min("text").alias("text")))
 
     def _candidates(self, examples: DataFrame) -> Cues:

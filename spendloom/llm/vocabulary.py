@@ -136,7 +136,8 @@ class Vocabulary:
                 words.append(_SPECIAL + part.encode())
             else:
                 normal = part if self._normalizer is None else self._normalizer.normalize_str(part)
-                words += [_as_bytes(word) for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
+                pieces = self._pre_tokenizer.pre_tokenize_str(normal)
+                words += [_as_bytes(word) for word, _ in pieces]
         return words
 
     def _spelled(self, words: pa.Array) -> Ragged:

@@ -70,8 +70,8 @@ def write_archives(
     files, path = _locate(folder)
     files.create_dir(path)
 
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    pages = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
+    pages = pages.select("page_id", "url", payload, F.sha1(payload).alias("digest"))
     originals = (
         pages.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
@@ -143,7 +143,7 @@ def _next_magic(file: io.BufferedReader, start: int, end: int) -> int | None:
 
 
 def _inflate(file: io.BufferedReader, offset: int) -> tuple[bytes, int | None]:
-    """What a candidate inflates to, and where it ends if it is a whole member with a WARC header."""
+    """What a candidate inflates to, and its end if it is a whole member with a WARC header."""
     file.seek(offset)
     inflater, head, parts = zlib.decompressobj(_GZIP), b"", []
     try:
@@ -181,13 +181,19 @@ def _parse(content: bytes) -> list[dict] | None:
         payload = content[block_start:block_end]
         if headers.get("content-type", "").startswith("application/http"):
             payload = payload.partition(_BLANK_LINE)[2]
-        records.append({"record_type": headers["warc-type"], "headers": headers, "payload": payload})
+        record_type = headers["warc-type"]
+        records.append({"record_type": record_type, "headers": headers, "payload": payload})
         at = block_end + len(_BLANK_LINE)
     return records
 
 
 def _record(
-    date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None
+    date: str,
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    digest: str,
+    original: int | None,
 ) -> bytes:
     def record_id(page: int | None) -> str:
         return f"<{uuid5(NAMESPACE_URL, f'{date}/{page}/{digest}').urn}>"

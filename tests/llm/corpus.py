@@ -53,7 +53,8 @@ def with_word(text: str, word: str, at: int = 7) -> str:
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str, parts: int = 3) -> DataFrame:
     names = [field.split()[0] for field in schema.split(", ")]
     columns = list(zip(*rows, strict=True)) or [[] for _ in names]
-    return spark.createDataFrame(pa.table(list(map(list, columns)), names), schema).repartition(parts)
+    table = pa.table(list(map(list, columns)), names)
+    return spark.createDataFrame(table, schema).repartition(parts)
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None], parts: int = 3) -> DataFrame:

@@ -38,15 +38,14 @@ def test_words_have_equal_hashes_only_if_they_are_equal(texts):
 @given(ROWS, st.integers(1, 7))
 def test_winnowing_keeps_the_leftmost_minimum_of_every_window(rows, window):
     hashes = ragged([[value << 40 for value in row] for row in rows])
-    expected = [
-        sorted({at + part.index(min(part)) for at, part in enumerate(brute_force.windows(r, window))})
-        for r in rows
-    ]
+    numbered = [enumerate(brute_force.windows(row, window)) for row in rows]
+    expected = [sorted({at + part.index(min(part)) for at, part in parts}) for parts in numbered]
     assert winnow(hashes, window).to_lists().to_pylist() == expected
 
 
 def test_slices_keep_every_row_and_hold_one_long_text_at_most():
     texts = [None, "ab", "x" * 50, "y" * 50, "", "cd", "ef"]
-    pieces = [piece["text"].to_pylist() for piece in slices([pa.record_batch({"text": texts})], size=8)]
+    batch = pa.record_batch({"text": texts})
+    pieces = [piece["text"].to_pylist() for piece in slices([batch], size=8)]
     assert sum(pieces, []) == texts
     assert max(sum(len(text or "") for text in piece) for piece in pieces) < 60

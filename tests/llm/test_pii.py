@@ -49,8 +49,8 @@ def test_seed_contexts_discover_other_forms_over_several_generations(spark):
 
 
 def test_masking_counts_code_points_merges_overlaps_and_leaves_clean_texts(spark):
-    texts = ["😀é a.b@mail.example, 10.0.0.1.", "10.0.0.1@host.example +1 (555) 010-0199", prose(1), None]
-    rows = [(number, text, -1) for number, text in enumerate(texts)]
+    texts = ["😀é a.b@mail.example, 10.0.0.1.", "10.0.0.1@host.example +1 (555) 010-0199"]
+    rows = [(number, text, -1) for number, text in enumerate([*texts, prose(1), None])]
     docs = frame(spark, rows, "doc_id long, text string, n_chars long")
     assert by_id(PersonalData().mask(docs, "n_chars"), "text", "n_chars") == [
         ("😀é [EMAIL], [IP].", 17),

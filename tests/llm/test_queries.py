@@ -1,14 +1,15 @@
 """The queries on the sample tables, held against brute force, the tokenizer library and labels."""
 
 import zlib
-from hashlib import sha1, sha256
+from hashlib import sha256
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from spendloom.llm import queries
+from spendloom.llm import expected_sql, queries
 from spendloom.llm.vocabulary import default_path
+from tests.comparison import assert_matches_sql
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, stored_rows
 
@@ -40,6 +41,7 @@ def token_ids(library, texts):
 def test_near_duplicates(spark, medium_tables, texts):
     result = queries.near_duplicates(spark, medium_tables)
     assert by_id(result, "doc_id", "n_shingles", "component_id") == brute_force.components(texts)
+    assert_matches_sql(result, expected_sql.NEAR_DUPLICATES, medium_tables)
 
 
 def test_token_counts(spark, medium_tables, texts, token_ids):
@@ -49,10 +51,8 @@ def test_token_counts(spark, medium_tables, texts, token_ids):
 
 
 def test_archived_pages(spark, medium_tables):
-    pages = [(row["page_id"], row["html"].encode()) for row in stored_rows(medium_tables, "pages")]
-    assert sorted(queries.archived_pages(spark, medium_tables).collect()) == [
-        (page_id, len(html), sha1(html).hexdigest(), "response", None) for page_id, html in pages
-    ]
+    result = queries.archived_pages(spark, medium_tables)
+    assert_matches_sql(result, expected_sql.ARCHIVED_PAGES, medium_tables)
 
 
 def test_personal_data(spark, medium_tables, texts):
@@ -80,6 +80,7 @@ def test_benchmark_overlap(spark, medium_tables, texts):
         (n_words, n_hit, len(ids), digest(",".join(sorted(map(str, ids)))), n_hit > 0)
         for n_words, n_hit, _, ids in brute_force.contamination(texts, items)
     ]
+    assert_matches_sql(result, expected_sql.BENCHMARK_OVERLAP, medium_tables)
 
 
 def test_toxicity_scores_on_held_out_labels(spark, medium_tables, labels):

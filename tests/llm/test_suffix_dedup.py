@@ -53,7 +53,7 @@ def test_repeats_of_exactly_the_length_go_and_shorter_ones_stay(spark):
 @pytest.mark.parametrize(("length", "per_core"), [(14, 10_000), (14, 3), (60, 1)])
 def test_any_division_of_common_cores_equals_brute_force(spark, length, per_core):
     passage = noise(0, 90, "ab")
-    texts = [noise(seed, seed % 70, "ab") + passage[: seed % 91] + noise(~seed, 9) for seed in range(200)]
+    texts = [noise(n, n % 70, "ab") + passage[: n % 91] + noise(~n, 9) for n in range(200)]
     dedup = SuffixDedup(length, suffixes_per_bucket=50, suffixes_per_core=per_core)
     found = dedup.remove(documents(spark, texts, parts=5))
     assert by_id(found, "spans", "kept") == brute_force.without_repeats(texts, length)

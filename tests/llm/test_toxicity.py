@@ -24,9 +24,9 @@ def model(spark):
     clean = [with_word(prose(seed, 60), "blocks" if seed < 3 else "so") for seed in range(400)]
     toxic = [with_word(prose(seed, 60), INSULTS[seed % 3]) for seed in range(400, 490)]
     copied = [edited(with_word(toxic[0], "teapot"), seed, 1) for seed in range(20)]
-    labels = [(number, int(number >= 400)) for number in range(510)]
+    labels = [(None, 1), (3, None), *[(number, int(number >= 400)) for number in range(510)]]
     docs = documents(spark, clean + toxic + copied)
-    return Toxicity().fit(docs, frame(spark, [*labels, (None, 1), (3, None)], "doc_id long, toxic int"))
+    return Toxicity().fit(docs, frame(spark, labels, "doc_id long, toxic int"))
 
 
 def test_disguises_are_undone_and_other_text_is_only_lowered(spark, model):

@@ -46,7 +46,8 @@ def test_small_splits_give_back_every_payload_once(spark, tmp_path):
     folder = str(tmp_path / "odd name 100%")
     pages = frame(spark, [(n, None, text) for n, text in enumerate(texts)], SCHEMAS["pages"])
     assert write_archives(pages, folder) == len(texts)
-    found = read_archives(spark, folder, split_bytes=3_000).selectExpr("headers['page-id']", "payload")
+    records = read_archives(spark, folder, split_bytes=3_000)
+    found = records.selectExpr("headers['page-id']", "payload")
     assert dict(found.collect()) == {str(n): (text or "").encode() for n, text in enumerate(texts)}
     assert found.count() == len(texts)
     for file in tmp_path.rglob("*.*"):
@@ -66,7 +67,7 @@ def test_no_cut_and_no_false_magic_changes_what_is_read(tmp_path, size):
 
 @pytest.mark.parametrize("size", [50, 10_000])
 def test_a_damaged_member_is_reported_and_hides_no_other(tmp_path, size):
-    good, bad = gzip.compress(record(b"good")), gzip.compress(record(random.Random(0).randbytes(400)))
+    good, bad = [gzip.compress(record(data)) for data in (b"good", random.Random(0).randbytes(400))]
     file = tmp_path / "damaged.warc.gz"
     file.write_bytes(good + bad[:-8] + bytes(8) + good + bad[:300])
     assert read_in_splits(file, size) == [b"good", DAMAGED, b"good", DAMAGED]
