@@ -1,4 +1,4 @@
-"""From raw documents to token ids: drop junk, near copies and benchmark leaks, then mask and encode.
+"""From raw documents to token ids: drop junk, near copies and benchmark leaks; mask and encode.
 
 Every stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. All but the
 last return the columns of `documents`. Null and blank texts go in the first stage; given to a later
