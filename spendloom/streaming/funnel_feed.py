@@ -1,9 +1,11 @@
 """Jobs that follow the arriving funnel rows one ad set or one row at a time."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.functions.dates import is_among, shifted
+from spendloom.functions.dates import clock_time, is_among, shifted
 from spendloom.funnel.rows import ADSET, named_rows, totals
 from spendloom.reports.spend_changes import SPENDS, day_over_day
 from spendloom.schemas import BOOLEAN, DATE, DOUBLE, FUNNEL, LONG, STRING, schema_of
@@ -27,17 +29,19 @@ class CleanFunnel(StreamJob):
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("load_day", F.col("loaded_at").cast("date"))
+        # Spark skips Parquet files by a number, but not by a timestamp without a zone.
+        second = F.timestamp_diff("SECOND", clock_time(datetime.min), "loaded_at")
+        return stream.withColumns({"load_day": F.to_date("loaded_at"), "load_second": second})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self._clean().append_new(batch, FUNNEL.names, could_match=_loaded_during(batch))
 
     def result(self) -> DataFrame:
-        return self._clean().read().drop("load_day")
+        return self._clean().read().to(FUNNEL)
 
     def _clean(self) -> PartitionedTable:
-        return self.table("clean", schema_of(FUNNEL, load_day=DATE), "load_day")
+        return self.table("clean", schema_of(FUNNEL, load_day=DATE, load_second=LONG), "load_day")
 
 
 class SpendAlerts(StreamJob):
@@ -110,10 +114,7 @@ def stream_spend_alerts(
 
 
 def _loaded_during(batch: DataFrame) -> Column:
-    """Whether `loaded_at` lies between the batch's first and last arrival of some day."""
-    ends = [end("loaded_at").cast("string") for end in (F.min, F.max)]
-    stretches = [
-        f"loaded_at BETWEEN TIMESTAMP_NTZ'{first}' AND TIMESTAMP_NTZ'{last}'"
-        for _, first, last in batch.groupBy("load_day").agg(*ends).collect()
-    ]
+    """Whether a row arrived between the batch's first and last arrival of some day."""
+    days = batch.groupBy("load_day").agg(F.min("load_second"), F.max("load_second")).collect()
+    stretches = [f"load_second BETWEEN {first} AND {last}" for _, first, last in days]
     return F.expr(" OR ".join(stretches) or "false")
