@@ -3,14 +3,13 @@
 The channel writes signs for letters (`h4te`), puts separators between them (`h a t e`) and repeats
 them (`haaate`). A stretch that shows any of this becomes a lattice of everything that could have
 been meant, and the Viterbi algorithm picks the likeliest reading under the channel and a character
-language model. The model is counted over the undisguised words of the whole corpus, so it fits any
-language. All other text has one reading, and only has its case lowered.
+language model. The model is counted over the undisguised words of the whole corpus, in whatever
+languages. All other text has one reading, and only has its case lowered.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Mapping
 from functools import lru_cache
 from math import log
+from string import ascii_lowercase
 from typing import Self
 
 import numpy as np
@@ -48,11 +47,20 @@ _SIGN = ByteClass(b"[%s]" % "".join(LOOKALIKES).encode())
 _SEPARATORS = " .-_*"
 _IS_SEPARATOR = ByteClass(rb"[ .\-_*]")
 
-_BOUNDARY = b" "
+# The model's symbols are the end of a word, a to z, and classes that all other letters share. That
+# fixes its size, whatever the corpus. A history is a number in this base, and 0 starts a word.
+_WORD_END, _FIRST_CLASS, _SYMBOLS = 0, 27, 44
 _ORDER = 4
-_WORD_START = _BOUNDARY * (_ORDER - 1)
+_HISTORIES = _SYMBOLS ** (_ORDER - 1)
 _CACHED = 1 << 16
 
+# The symbol of a character, by its last byte. Anything but a letter ends a word.
+_SYMBOL_OF = bytes(
+    [ascii_lowercase.find(chr(byte)) + 1 for byte in range(0x80)]
+    + [_FIRST_CLASS + byte % (_SYMBOLS - _FIRST_CLASS) for byte in range(0x80, 0x100)]
+)
+_CONTINUATION = ByteClass(rb"[\x80-\xBF]")
+
 
 def valid_text() -> Column:
     """The column `text` as `lower_case` needs it, with any bytes that are not UTF-8 replaced."""
@@ -86,27 +94,22 @@ def disguised(texts: Ragged) -> np.ndarray:
 
 
 class Deobfuscator:
-    """The channel, with a Witten-Bell model of each byte of a word given the three before it."""
-
-    def __init__(self, counts: Mapping[bytes, int]):
-        self._counts = counts
-        self._followers: dict[bytes, Counter] = defaultdict(Counter)
-        for gram, count in counts.items():
-            for skipped in range(_ORDER):
-                self._followers[gram[skipped:-1]][gram[-1]] += count
-        self._totals = {history: seen.total() for history, seen in self._followers.items()}
-        self._extend = lru_cache(_CACHED)(self._extend)
-        self.likeliest_reading = lru_cache(_CACHED)(self.likeliest_reading)
+    """The channel, with a model of each character of a word given the three before it."""
+
+    def __init__(self, log_probabilities: np.ndarray):
+        self._log_probabilities = log_probabilities
+        self.likeliest_reading = lru_cache(_CACHED)(self._viterbi)
 
     def __reduce__(self) -> tuple:
-        return Deobfuscator, (self._counts,)
+        return Deobfuscator, (self._log_probabilities,)
 
     @classmethod
-    def fit(cls, docs: DataFrame, model_size: int = 300_000) -> Self:
-        """Count over all texts. The `model_size` commonest n-grams are kept; others back off."""
-        counts = count_keys(docs.select(valid_text()), _plain_ngrams)
-        kept = counts.orderBy(F.desc("count"), "key").limit(model_size).toArrow().to_pydict()
-        return cls({key.to_bytes(_ORDER): count for key, count in zip(*kept.values(), strict=True)})
+    def fit(cls, docs: DataFrame) -> Self:
+        """Count the n-grams of all texts."""
+        counted = count_keys(docs.select(valid_text()), _plain_ngrams).toArrow()
+        counts = np.zeros((_SYMBOLS,) * _ORDER)
+        counts.flat[counted["key"].to_numpy()] = counted["count"].to_numpy()
+        return cls(np.log(_witten_bell(counts)).astype(np.float32).ravel())
 
     def restore(self, docs: DataFrame) -> DataFrame:
         """(`doc_id`, `restored`): each text in lower case, with its disguises undone."""
@@ -129,11 +132,11 @@ class Deobfuscator:
         restored = np.frombuffer(b"".join([*parts, raw[done:]]), np.uint8)
         return Ragged(restored, texts.offsets + np.cumsum(growth)[starts.offsets])
 
-    def likeliest_reading(self, stretch: str) -> str:
+    def _viterbi(self, stretch: str) -> str:
         """Viterbi decoding. A state is the model's history, and holds its best path backwards."""
-        best: dict[bytes, tuple[float, tuple]] = {_WORD_START: (0.0, ())}
+        best: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
         for previous, character in zip(" " + stretch, stretch, strict=False):
-            reached: dict[bytes, tuple[float, tuple]] = {}
+            reached: dict[int, tuple[float, tuple]] = {}
             for meant, channel in _arcs(character, character == previous):
                 for history, (score, path) in best.items():
                     state, language = self._extend(history, meant)
@@ -148,24 +151,20 @@ class Deobfuscator:
             reading.append(meant)
         return "".join(reversed(reading))
 
-    def _extend(self, history: bytes, meant: str) -> tuple[bytes, float]:
-        """The history after `meant`, and its log probability. Anything but a letter ends a word."""
-        if meant and not _is_letter(meant):
-            ends_word = history != _WORD_START
-            return _WORD_START, self._log_probability(history, _BOUNDARY[0]) if ends_word else 0.0
-        score = 0.0
-        for byte in meant.encode():
-            score += self._log_probability(history, byte)
-            history = history[1:] + bytes([byte])
-        return history, score
-
-    def _log_probability(self, history: bytes, byte: int) -> float:
-        probability = 1 / 256
-        for context in (history[skipped:] for skipped in reversed(range(_ORDER))):
-            if seen := self._followers.get(context):
-                kinds = len(seen)
-                probability = (seen[byte] + kinds * probability) / (self._totals[context] + kinds)
-        return log(probability)
+    def _extend(self, history: int, meant: str) -> tuple[int, float]:
+        """The history after one character or none, and its log probability."""
+        if not meant or not (history or _is_letter(meant)):
+            return history, 0.0
+        symbol = _SYMBOL_OF[meant.encode()[-1]]
+        gram = history * _SYMBOLS + symbol
+        return 0 if symbol == _WORD_END else gram % _HISTORIES, self._log_probabilities.item(gram)
+
+
+def _witten_bell(counts: np.ndarray) -> np.ndarray:
+    """Probabilities along the last axis. The more varied a history, the more it backs off."""
+    shorter = _witten_bell(counts.sum(axis=0)) if counts.ndim > 1 else 1 / _SYMBOLS
+    kinds = np.maximum(np.count_nonzero(counts, axis=-1, keepdims=True), 1)
+    return (counts + kinds * shorter) / (counts.sum(axis=-1, keepdims=True) + kinds)
 
 
 def _is_letter(character: str) -> bool:
@@ -183,16 +182,16 @@ def _arcs(character: str, repeats: bool) -> list[tuple[str, float]]:
 
 
 def _plain_ngrams(piece: pa.RecordBatch) -> np.ndarray:
-    """The byte n-grams of the undisguised words, as big-endian numbers."""
+    """The n-grams of the undisguised words, numbered like the model's cells."""
     texts = lower_case(Ragged.of_texts(piece["text"]))
-    blank = np.uint8(_BOUNDARY[0])
-    plain = np.where(LETTER(texts.values) & ~disguised(texts), texts.values, blank)
-    padded = _WORD_START + np.insert(plain, texts.offsets[1:], blank).tobytes()
-    grams = np.ndarray(len(padded) - _ORDER + 1, ">u4", padded, strides=1).astype(np.uint32)
-    blanks = np.frombuffer(padded, np.uint8) == blank
-    # A history does not reach back beyond the start of its word.
-    for hidden in range(1, _ORDER - 1):
-        kept_bits = 8 * (_ORDER - hidden)
-        cut = grams & ((1 << kept_bits) - 1) | int.from_bytes(_BOUNDARY * hidden) << kept_bits
-        grams = np.where(blanks[hidden : hidden + len(grams)], cut, grams)
-    return grams[~(blanks[_ORDER - 1 :] & blanks[_ORDER - 2 : -1])]
+    symbols = np.frombuffer(texts.values.tobytes().translate(_SYMBOL_OF), np.uint8)
+    is_last_byte = ~np.roll(_CONTINUATION(texts.values), -1)
+    plain = np.insert(symbols * ~disguised(texts), texts.offsets, _WORD_END)
+    plain = plain[np.insert(is_last_byte, texts.offsets, True)].astype(np.int32)
+
+    grams, in_word = plain.copy(), np.ones(len(plain), bool)
+    for back in range(1, _ORDER):
+        earlier = np.roll(plain, back)
+        in_word &= earlier != _WORD_END
+        grams += earlier * in_word * _SYMBOLS**back
+    return grams[grams > 0]
