@@ -91,9 +91,10 @@ class Shingling:
         buckets = max(partitions, ceil(postings / _POSTINGS_PER_BUCKET))
 
         def deal(piece: pa.RecordBatch) -> Columns:
-            sets = self.sets(Ragged.of_texts(piece["text"]))
+            owners, first_copies = np.unique(piece["owner"].to_numpy(), return_index=True)
+            sets = self.sets(Ragged.of_texts(piece["text"].take(first_copies)))
             sets = sets.where(self._is_screened(sets.values))
-            return _dealt(sets.values, piece["owner"].to_numpy()[sets.owners], buckets)
+            return _dealt(sets.values, owners[sets.owners], buckets)
 
         owned = docs.select(F.xxhash64("text").alias("owner"), "text")
         schema = "bucket long, tokens binary, owners binary"
