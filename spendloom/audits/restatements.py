@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import report_start
-from spendloom.functions.numbers import at_six_decimals, exact_sum, money_total
+from spendloom.functions.numbers import at_six_decimals, money_total
 from spendloom.ingest.payloads import ACCOUNT_DAY, RESPONSE_ORDER, current_rows, is_good, validate
 from spendloom.ingest.vendors import IRON_SOURCE, columns_named
 from spendloom.operators.joins import lookup
