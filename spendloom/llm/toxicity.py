@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from spendloom.llm.deobfuscation import Deobfuscator, valid_text
 from spendloom.llm.frames import Columns, broadcast_if_small, count_keys, map_texts, stored
 from spendloom.llm.hashing import LETTER, hash_ngrams, hash_slices, hash_words
-from spendloom.llm.ragged import Ragged, find, ranges
+from spendloom.llm.ragged import Ragged, find
 
 # From the more to the less specific.
 _STEM_BYTES = (6, 4)
