@@ -11,7 +11,7 @@ from spendloom.llm.pii import DISCOVERED, SEED_KINDS, PersonalData
 from spendloom.llm.quality_rules import QualityRules
 from spendloom.llm.suffix_dedup import SuffixDedup
 from spendloom.llm.tables import read_table
-from spendloom.llm.token_automaton import decode, encode
+from spendloom.llm.token_automaton import encode
 from spendloom.llm.token_counts import count_tokens
 from spendloom.llm.toxicity import Toxicity
 from spendloom.llm.vocabulary import Vocabulary
@@ -82,7 +82,7 @@ def encoded_documents(
 
 def encoded_with_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(`doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256`, `token_ids`)."""
-    return decode(encode(docs, vocabulary), vocabulary).select(
+    return encode(docs, vocabulary, and_decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

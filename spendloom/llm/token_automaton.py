@@ -11,65 +11,90 @@ training loaders read them. Null and empty texts have no ids, and decode to the
 that are not UTF-8 are read as the replacement character, and unknown ids decode to nothing.
 """
 
-from itertools import pairwise
+from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spendloom.llm.frames import Columns, map_texts
+from spendloom.llm.frames import Columns, map_texts, slices
 from spendloom.llm.ragged import Ragged, find, offsets_of, ranges
 from spendloom.llm.vocabulary import BATCH_BYTES, Vocabulary
 
 ID_TYPE = np.dtype("<u4")
 
 _START = 0
-_WORDS_AT_ONCE = 20_000
+_WORDS_AT_ONCE = 5_000
 
 # A state is known by the arcs that it lacks, as ranges of columns.
 State = tuple[tuple[int, int], ...]
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(`doc_id`, `n_tokens`, `token_ids`), without begin or end tokens."""
+def encode(docs: DataFrame, vocabulary: Vocabulary, and_decode: bool = False) -> DataFrame:
+    """(`doc_id`, `n_tokens`, `token_ids`), without begin or end tokens.
+
+    `and_decode` gives what `decode` would make of that, without a second Python worker per task.
+    """
     compiled = TokenAutomaton(vocabulary.merges, len(vocabulary.tokens))
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, compiled))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, compiled, ArcLabels(vocabulary)))
 
-    def run(texts: Ragged) -> Columns:
-        splitter, automaton = shared.value
-        split = splitter.split(texts)
-        ids = split.texts.expand(split.chunks.expand(automaton.encode(split.words)))
-        return {"n_tokens": ids.lengths, "token_ids": ids.to_binary()}
+    def encode_batch(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        splitter, automaton, labels = shared.value
+        split, done = splitter.split(Ragged.of_texts(piece["text"])), 0
+        of_chunks = split.chunks.expand(automaton.encode(split.words))
+        # Ids and their labels take many times the room of the words, so they leave in small parts.
+        for part in slices([piece]):
+            ids = split.texts.take(done + np.arange(len(part))).expand(of_chunks)
+            columns = {"n_tokens": ids.lengths, "token_ids": ids.to_binary()}
+            decoded = {"decoded": labels.along(ids)} if and_decode else {}
+            yield pa.record_batch({"doc_id": part["doc_id"], **columns, **decoded})
+            done += len(part)
 
-    return map_texts(
-        docs.select("doc_id", "text"), run, "n_tokens long, token_ids binary", size=BATCH_BYTES
-    )
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return chain.from_iterable(map(encode_batch, slices(batches, size=BATCH_BYTES)))
 
+    added = StructType.fromDDL("n_tokens long, token_ids binary" + ", decoded string" * and_decode)
+    texts = docs.select("doc_id", "text")
+    return texts.mapInArrow(run, StructType([texts.schema[0], *added]))
 
-def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add `decoded`, the text of `token_ids`, special tokens included.
 
-    A vocabulary with a byte-level decoder gives back the bytes. One without a decoder gives its
-    tokens as it writes them, with spaces in between.
-    """
-    separator = b"" if vocabulary.decodes_bytes else b" "
-    shared = rows.sparkSession.sparkContext.broadcast(pa.array(vocabulary.labels(), pa.binary()))
+def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add `decoded`, the text of `token_ids`, special tokens included."""
+    labels = rows.sparkSession.sparkContext.broadcast(ArcLabels(vocabulary))
 
     def run(packed: Ragged) -> Columns:
         if np.any(packed.offsets % ID_TYPE.itemsize):
             raise ValueError("token_ids must hold whole 32-bit integers")
         ids = Ragged(packed.values.view(ID_TYPE), packed.offsets // ID_TYPE.itemsize)
-        ids = ids.where(ids.values < len(shared.value))
-        emitted = ids.with_values(shared.value.take(ids.values)).to_lists()
-        joined = pc.binary_join(emitted, separator).to_pylist()
-        return {"decoded": pa.array([text.decode(errors="replace") for text in joined])}
+        return {"decoded": labels.value.along(ids)}
 
     with_copy = rows.withColumn("decoded", F.col("token_ids"))
     return map_texts(with_copy, run, "decoded string", column="decoded")
 
 
+class ArcLabels:
+    """What the automaton's arcs emit.
+
+    A vocabulary with a byte-level decoder gives back the bytes. One without a decoder gives its
+    tokens as it writes them, with spaces in between.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._labels = pa.array(vocabulary.labels(), pa.binary())
+        self._separator = b"" if vocabulary.decodes_bytes else b" "
+
+    def along(self, paths: Ragged) -> pa.Array:
+        """The text of each row of ids."""
+        paths = paths.where(paths.values < len(self._labels))
+        emitted = paths.with_values(self._labels.take(paths.values)).to_lists()
+        joined = pc.binary_join(emitted, self._separator).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in joined], pa.string())
+
+
 class TokenAutomaton:
     """All states accept, and all arcs with the same label lead to the same state.
 
