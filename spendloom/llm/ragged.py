@@ -38,11 +38,20 @@ def has_twin(values: np.ndarray) -> np.ndarray:
     return found
 
 
+def count_up_to(sorted_keys: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """How many keys are at most each limit. Searching in order keeps the keys in the CPU cache."""
+    if min(len(sorted_keys), limits.size) < 1000:
+        return np.searchsorted(sorted_keys, limits, "right")
+    order, counts = np.argsort(limits, axis=None), np.empty(limits.size, np.int64)
+    counts[order] = np.searchsorted(sorted_keys, limits.ravel()[order], "right")
+    return counts.reshape(limits.shape)
+
+
 def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The index of each wanted key, or -1."""
     if not len(sorted_keys):
         return np.full(wanted.shape, -1)
-    at = np.minimum(np.searchsorted(sorted_keys, wanted), len(sorted_keys) - 1)
+    at = count_up_to(sorted_keys, wanted) - 1
     return np.where(sorted_keys[at] == wanted, at, -1)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendloom.llm.frames import Columns, map_texts, slices
-from spendloom.llm.ragged import Ragged, find, offsets_of, ranges
+from spendloom.llm.ragged import Ragged, count_up_to, find, offsets_of, ranges
 from spendloom.llm.vocabulary import BATCH_BYTES, Vocabulary
 
 ID_TYPE = np.dtype("<u4")
@@ -119,7 +119,7 @@ class TokenAutomaton:
 
     def has_arc(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         cells = states * (self._size + 1) + self._columns[tokens]
-        return np.searchsorted(self._gaps, cells, "right") % 2 == 0
+        return count_up_to(self._gaps, cells) % 2 == 0
 
     def encode(self, words: Ragged) -> Ragged:
         """The tokens of each word, which is given as ids of single bytes and is not empty."""
