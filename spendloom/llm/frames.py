@@ -1,11 +1,12 @@
 """The Spark side that the text operators share: row identity, stored steps and batched Python."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,6 +64,19 @@ def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return docs.join(keys, row_key(docs) == keys["key"], "left_anti")
 
 
+def bucket_count(spark: SparkSession, items: int, per_bucket: int) -> int:
+    """Enough buckets for so many items, and as many for every shuffle partition."""
+    partitions = _shuffle_partitions(spark)
+    return partitions * max(ceil(items / per_bucket / partitions), 1)
+
+
+def by_bucket(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group by the number `bucket`. Buckets are dealt out in turn; hashing would pile some up."""
+    numbered = rows.withColumn("bucket", F.col("bucket").cast("int"))
+    dealt = numbered.repartitionById(_shuffle_partitions(rows.sparkSession), "bucket")
+    return dealt.groupBy("bucket", *keys)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -132,3 +146,7 @@ def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray])
 
     partial = rows.mapInArrow(run, "key long, count long")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

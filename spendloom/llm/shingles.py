@@ -7,14 +7,22 @@ only once it was compared with the whole corpus and found nowhere else.
 """
 
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm.frames import Columns, broadcast_if_small, keyed, map_slices, map_texts, stored
+from spendloom.llm.frames import (
+    Columns,
+    broadcast_if_small,
+    bucket_count,
+    by_bucket,
+    keyed,
+    map_slices,
+    map_texts,
+    stored,
+)
 from spendloom.llm.hashing import GOLDEN, NOT_BLANK, ascii_lower, hash_ngrams, hash_words, mix
 from spendloom.llm.ragged import Ragged, offsets_of, run_starts
 
@@ -87,8 +95,7 @@ class Shingling:
 
     def _shared_counts(self, docs: DataFrame, postings: int) -> DataFrame:
         """(`owner`, `n_shared`): at least as many as the text's screened shingles that recur."""
-        partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(partitions, ceil(postings / _POSTINGS_PER_BUCKET))
+        buckets = bucket_count(docs.sparkSession, postings, _POSTINGS_PER_BUCKET)
 
         def deal(piece: pa.RecordBatch) -> Columns:
             owners, first_copies = np.unique(piece["owner"].to_numpy(), return_index=True)
@@ -99,7 +106,7 @@ class Shingling:
         owned = docs.select(F.xxhash64("text").alias("owner"), "text")
         schema = "bucket long, tokens binary, owners binary"
         dealt = map_slices(owned, deal, schema, size=_POSTING_BATCH_BYTES)
-        sharing = dealt.groupBy("bucket").applyInArrow(_sharing_owners, "owner long")
+        sharing = by_bucket(dealt).applyInArrow(_sharing_owners, "owner long")
         return sharing.groupBy("owner").agg(F.count("*").alias("n_shared"))
 
 

@@ -20,14 +20,23 @@ import zlib
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial, reduce
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm.frames import KEY, SPANS, Columns, keyed, map_slices, map_texts, stored
+from spendloom.llm.frames import (
+    KEY,
+    SPANS,
+    Columns,
+    bucket_count,
+    by_bucket,
+    keyed,
+    map_slices,
+    map_texts,
+    stored,
+)
 from spendloom.llm.ragged import Ragged, covered, has_twin, offsets_of
 from spendloom.llm.sorted_runs import Run, merge
 from spendloom.llm.suffix_anchors import ANCHORED, Anchoring
@@ -82,7 +91,7 @@ class SuffixDedup:
         def search(bucket: pa.Table) -> pa.Table:
             return _repeats_in(Anchoring(self.min_bytes, bucket["spread"][0].as_py()), bucket)
 
-        buckets = reduce(DataFrame.union, runs).groupBy("spread", "bucket")
+        buckets = by_bucket(reduce(DataFrame.union, runs), "spread")
         found = buckets.applyInArrow(search, f"key {KEY}, start long, end long")
         return reduce(DataFrame.union, settled, found)
 
@@ -98,8 +107,7 @@ class SuffixDedup:
         return stored(anchors.join(cores, "core").groupBy("key").agg(*positions))
 
     def _runs(self, suspects: DataFrame, anchoring: Anchoring, suffixes: int) -> DataFrame:
-        partitions = int(suspects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(partitions, ceil(suffixes / self.suffixes_per_bucket))
+        buckets = bucket_count(suspects.sparkSession, suffixes, self.suffixes_per_bucket)
         wanted = suspects.where(F.size("rare") > 0).drop("common")
         sort = partial(_sorted_runs, anchoring, buckets)
         return map_slices(wanted, sort, _RUNS, size=_RUN_BATCH_BYTES)

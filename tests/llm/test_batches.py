@@ -1,11 +1,12 @@
-"""The numpy building blocks, against plain Python."""
+"""The building blocks that the operators share, against plain Python."""
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
-from spendloom.llm.frames import slices
+from spendloom.llm.frames import by_bucket, slices
 from spendloom.llm.hashing import NOT_BLANK, hash_words, winnow
 from spendloom.llm.ragged import Ragged
 from tests.llm import brute_force
@@ -49,3 +50,12 @@ def test_slices_keep_every_row_and_hold_one_long_text_at_most():
     pieces = [piece["text"].to_pylist() for piece in slices([batch], size=8)]
     assert sum(pieces, []) == texts
     assert max(sum(len(text or "") for text in piece) for piece in pieces) < 60
+
+
+def test_every_task_gets_as_many_buckets(spark):
+    def task_of(bucket: pa.Table) -> pa.Table:
+        return pa.table({"task": [TaskContext.get().partitionId()]})
+
+    buckets = by_bucket(spark.range(240).selectExpr("id % 24 AS bucket", "0 AS other"), "other")
+    per_task = buckets.applyInArrow(task_of, "task long").groupBy("task").count()
+    assert [count for _, count in per_task.collect()] == [3] * 8
