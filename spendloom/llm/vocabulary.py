@@ -75,11 +75,9 @@ class Vocabulary:
         self._added = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '$.'})")
-        self._splits_latin_in_bulk = (
-            (config["normalizer"] or {}).get("normalizers") == _LOWER_CASING
-            and config["pre_tokenizer"].get("pretokenizers", [])[:-1] == [_WORD_SPLIT]
-            and not config["pre_tokenizer"]["pretokenizers"][-1].get("use_regex", True)
-        )
+        self._splits_latin_in_bulk = _has_lower_case_words(config)
+        is_known = self._splits_latin_in_bulk or _has_byte_level_words(config)
+        self._words_end_at_spaces = is_known and " " not in "".join(self._added)
         self.decodes_bytes = config["decoder"] is not None
 
         ids = model["vocab"] | self._added
@@ -105,8 +103,10 @@ class Vocabulary:
     def split(self, texts: Ragged) -> SplitTexts:
         """The words of a batch. A special token's string is a word of that one token."""
         data = texts.values
-        # No word reaches back over the space before a visible character.
-        spaces = np.flatnonzero((data[:-1] == ord(" ")) & ~_MAY_BE_BLANK(data[1:]))
+        # Under the known rules, no word reaches back over the space before a visible character.
+        # Under any others, a whole text is one chunk.
+        before_visible = (data[:-1] == ord(" ")) & ~_MAY_BE_BLANK(data[1:])
+        spaces = np.flatnonzero(before_visible & self._words_end_at_spaces)
         cuts = np.sort(np.concatenate([spaces, texts.offsets]), kind="stable")
         cuts = cuts[run_starts(cuts)]
         chunks = Ragged(data, cuts).to_binary().dictionary_encode()
@@ -163,6 +163,16 @@ def _latin_words(chunks: pa.Array) -> pa.Array:
     return starts.with_values(words.to_binary()).to_lists()
 
 
+def _has_lower_case_words(config: dict) -> bool:
+    *splits, last = config["pre_tokenizer"].get("pretokenizers", [{}])
+    lowers = (config["normalizer"] or {}).get("normalizers") == _LOWER_CASING
+    return lowers and splits == [_WORD_SPLIT] and not last.get("use_regex", True)
+
+
+def _has_byte_level_words(config: dict) -> bool:
+    return not config["normalizer"] and config["pre_tokenizer"].get("use_regex", False)
+
+
 def _require_supported(config: dict) -> None:
     model, splitter = config["model"], config["pre_tokenizer"] or {}
     last_step = splitter.get("pretokenizers", [splitter])[-1]

@@ -95,3 +95,12 @@ def test_a_vocabulary_that_would_give_other_tokens_is_refused(tmp_path, change,
     (tmp_path / "changed.json").write_text(json.dumps(config))
     with pytest.raises(ValueError, match=complaint):
         Vocabulary(str(tmp_path / "changed.json"))
+
+
+def test_words_that_span_spaces_are_not_cut_apart(spark, tmp_path):
+    config = json.loads(Path(default_path()).read_text(encoding="utf-8"))
+    config["pre_tokenizer"]["pretokenizers"][0]["pattern"] = {"Regex": "[^.]+"}
+    (tmp_path / "sentences.json").write_text(json.dumps(config))
+    encoded = encode(documents(spark, [prose(1)]), Vocabulary(str(tmp_path / "sentences.json")))
+    expected = Tokenizer.from_str(json.dumps(config)).encode(prose(1)).ids
+    assert by_id(encoded, "token_ids") == [np.array(expected, ID_TYPE).tobytes()]
