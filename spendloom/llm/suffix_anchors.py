@@ -14,7 +14,7 @@ from typing import Self
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from spendloom.llm.frames import SPANS, Columns
+from spendloom.llm.frames import SLICE_BYTES, SPANS, Columns
 from spendloom.llm.hashing import GOLDEN, mix, winnow
 from spendloom.llm.ragged import Ragged, covered, offsets_of, run_starts
 
@@ -22,6 +22,7 @@ ANCHORED = f"anchors array<struct<position: long, core: long>>, spans {SPANS}"
 
 _REFINEMENT = 16
 _COMPARED_AT_ONCE = 10_000
+_POWERS_AT_ONCE = 3 * SLICE_BYTES // 2
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,7 @@ class _SubstringHashes:
     """Polynomial hashes of any part of a batch. They only ever choose what is compared."""
 
     def __init__(self, data: np.ndarray):
-        powers, self._inverses = _powers(1 << len(data).bit_length())
+        powers, self._inverses = _powers((len(data) // _POWERS_AT_ONCE + 1) * _POWERS_AT_ONCE)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(data * powers[1 : len(data) + 1], out=self._sums[1:])
 
@@ -106,7 +107,7 @@ class _SubstringHashes:
         return Ragged(hashes[inside], offsets_of(np.maximum(texts.lengths - width + 1, 0)))
 
 
-@lru_cache(2)
+@lru_cache(1)
 def _powers(count: int) -> list[np.ndarray]:
     bases = GOLDEN, pow(int(GOLDEN), -1, 1 << 64)
     return [np.cumprod(np.full(count, base, np.uint64)) for base in bases]
