@@ -80,7 +80,10 @@ def by_bucket(rows: DataFrame, *keys: str) -> GroupedData:
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows, in pieces with about `size` bytes or elements of `column`. No row is cut."""
+    """The same rows, in pieces with about `size` bytes or elements of `column`. No row is cut.
+
+    Python workers outlive their tasks, so the memory that a batch needed is given back after it.
+    """
     for batch in batches:
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
@@ -88,6 +91,8 @@ def slices(
         cuts = np.flatnonzero(run_starts(begins // size))
         for start, length in zip(cuts, np.diff(cuts, append=len(batch)), strict=True):
             yield batch.slice(start, length)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def map_slices(

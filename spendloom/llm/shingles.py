@@ -27,7 +27,7 @@ from spendloom.llm.hashing import GOLDEN, NOT_BLANK, ascii_lower, hash_ngrams, h
 from spendloom.llm.ragged import Ragged, offsets_of, run_starts
 
 _POSTINGS_PER_BUCKET = 500_000
-_POSTING_BATCH_BYTES = 4 << 20
+_POSTING_BATCH_BYTES = 2 << 20
 # Stands for all the texts of a batch that share a shingle, so that a hot one is sent once.
 _SEVERAL_TEXTS = 0
 

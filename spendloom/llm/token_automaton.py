@@ -29,6 +29,7 @@ ID_TYPE = np.dtype("<u4")
 
 _START = 0
 _WORDS_AT_ONCE = 5_000
+_PART_BYTES = 1 << 18
 
 # A state is known by the arcs that it lacks, as ranges of columns.
 State = tuple[tuple[int, int], ...]
@@ -47,7 +48,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, and_decode: bool = False) ->
         split, done = splitter.split(Ragged.of_texts(piece["text"])), 0
         of_chunks = split.chunks.expand(automaton.encode(split.words))
         # Ids and their labels take many times the room of the words, so they leave in small parts.
-        for part in slices([piece]):
+        for part in slices([piece], size=_PART_BYTES):
             ids = split.texts.take(done + np.arange(len(part))).expand(of_chunks)
             columns = {"n_tokens": ids.lengths, "token_ids": ids.to_binary()}
             decoded = {"decoded": labels.along(ids)} if and_decode else {}

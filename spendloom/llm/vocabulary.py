@@ -21,7 +21,7 @@ from spendloom.llm.ragged import Ragged, offsets_of, run_starts
 DEFAULT_FILE = "word_bpe_49k.json"
 
 # The larger a batch, the more of its words are repeats.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
