@@ -110,6 +110,14 @@ class Folder:
         """Create an empty file. Having no content, it appears whole or not at all."""
         self._files.create(self._to_path(self.path, name)).close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a child that the caller made in this run a name that no other child has."""
+        source, target = self._to_path(self.path, name), self._to_path(self.path, new_name)
+        if self._files.exists(target):
+            raise FileExistsError(f"{self.path} already holds {new_name}")
+        if not self._files.rename(source, target):
+            raise OSError(f"could not rename {name} in {self.path}")
+
     def remove(self, name: str) -> None:
         """Remove a child that the caller made in this run."""
         self._files.delete(self._to_path(self.path, name), True)

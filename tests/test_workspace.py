@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from spendloom.session import run_side_by_side, session_settings, tuned_for_day_folders
-from spendloom.workspace import materialize, scratch_space, shared_folder
+from spendloom.workspace import Folder, materialize, scratch_space, shared_folder
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -47,3 +47,13 @@ def test_speed_settings_yield_to_the_sessions_own_and_are_taken_back(spark):
     with tuned_for_day_folders(spark):
         assert spark.conf.getAll != before
     assert spark.conf.getAll == before
+
+
+def test_renaming_never_replaces_a_file(spark, tmp_path):
+    for name in ("first", "second"):
+        (tmp_path / name).write_text(name)
+    folder = Folder(spark, str(tmp_path))
+    folder.rename("first", "third")
+    with pytest.raises(FileExistsError):
+        folder.rename("second", "third")
+    assert folder.names() == {"second", "third"} and (tmp_path / "third").read_text() == "first"
