@@ -102,14 +102,15 @@ class PersonalData:
         # Summed as decimals, so that a confidence at the limit does not depend on partitioning.
         support = F.sum(F.col("trust").cast("decimal(8, 6)")).cast("double")
         confidence = (support / (F.count("*") + self.doubt)).alias("trust")
-        trusted, known = seeds, seeds.count()
+        trusted, total = seeds, seeds.count()
         for _ in range(self.generations):
             patterns = edges.join(trusted, "instance", "left").groupBy("pattern").agg(confidence)
             accepted = stored(patterns.where(F.col("trust") >= self.min_confidence))
             vouched = edges.join(accepted, "pattern").select("instance", "trust").union(seeds)
             trusted = stored(vouched.groupBy("instance").agg(F.max("trust").alias("trust")))
-            known, before = trusted.count(), known
-            if known == before:
+            # Trust only grows, and more of it in known strings can still lift another pattern.
+            total, before = trusted.agg(F.zeroifnull(support)).first()[0], total
+            if total == before:
                 break
         return trusted
 

@@ -48,6 +48,18 @@ def test_seed_contexts_discover_other_forms_over_several_generations(spark):
     assert discovered(3) == {*codes, "55 1234 987"}
 
 
+def test_a_generation_that_only_raises_trust_does_not_end_the_search(spark):
+    # The codes are trusted 0.73 at first and 0.91 next. Only that lifts their other pattern to 0.7.
+    codes = [f"ZX-{number}-Q" for number in range(1000, 1020)]
+    texts = [
+        "Member number 55 1234 987",
+        *[f"Reach me at user{number}@mail.example" for number in range(60)],
+        *[f"{context} {code}" for context in ("Reach me at", "Member number") for code in codes],
+    ]
+    spans = by_id(PersonalData().find(documents(spark, texts)), "spans")
+    assert spans[0] == [("identifier", 14, 25)]
+
+
 def test_masking_counts_code_points_merges_overlaps_and_leaves_clean_texts(spark):
     texts = ["😀é a.b@mail.example, 10.0.0.1.", "10.0.0.1@host.example +1 (555) 010-0199"]
     rows = [(number, text, -1) for number, text in enumerate([*texts, prose(1), None])]
