@@ -52,7 +52,7 @@ _IS_SEPARATOR = ByteClass(rb"[ .\-_*]")
 _WORD_END, _FIRST_CLASS, _SYMBOLS = 0, 27, 44
 _ORDER = 4
 _HISTORIES = _SYMBOLS ** (_ORDER - 1)
-_CACHED = 1 << 16
+_CACHED, _LONGEST_CACHED = 1 << 16, 64
 
 # The symbol of a character, by its last byte. Anything but a letter ends a word.
 _SYMBOL_OF = bytes(
@@ -98,7 +98,7 @@ class Deobfuscator:
 
     def __init__(self, log_probabilities: np.ndarray):
         self._log_probabilities = log_probabilities
-        self.likeliest_reading = lru_cache(_CACHED)(self._viterbi)
+        self._remembered = lru_cache(_CACHED)(self._viterbi)
 
     def __reduce__(self) -> tuple:
         return Deobfuscator, (self._log_probabilities,)
@@ -132,6 +132,11 @@ class Deobfuscator:
         restored = np.frombuffer(b"".join([*parts, raw[done:]]), np.uint8)
         return Ragged(restored, texts.offsets + np.cumsum(growth)[starts.offsets])
 
+    def likeliest_reading(self, stretch: str) -> str:
+        """Only short stretches are remembered. Encoded files would else fill a worker's memory."""
+        decode = self._remembered if len(stretch) <= _LONGEST_CACHED else self._viterbi
+        return decode(stretch)
+
     def _viterbi(self, stretch: str) -> str:
         """Viterbi decoding. A state is the model's history, and holds its best path backwards."""
         best: dict[int, tuple[float, tuple]] = {0: (0.0, ())}

@@ -1,5 +1,8 @@
 """The insults, and the disguised spellings of them, are made up for the tests."""
 
+import gc
+import tracemalloc
+
 import pytest
 
 from spendloom.llm.toxicity import Toxicity
@@ -50,6 +53,17 @@ def test_clean_texts_score_low_even_with_a_shared_stem_or_a_word_of_a_toxic_copy
     assert max(by_id(model.score(documents(spark, texts)), "score")) < 0.1
 
 
+def test_long_stretches_are_decoded_whole_and_not_held_on_to(model):
+    tracemalloc.start()
+    for length in range(1000, 1020):
+        reading = model.deobfuscator.likeliest_reading("ba" * length + "blockh3ad")
+        assert reading == "ba" * length + "blockhead"
+    gc.collect()
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 40_000
+
+
 def test_without_labels_everything_scores_zero(spark):
     docs = documents(spark, ["n1tw1t", None])
     untrained = Toxicity().fit(docs, frame(spark, [], "doc_id long, toxic int"))
