@@ -4,8 +4,6 @@ An archive is a series of gzip members with one record each. It has no index, so
 byte range for the gzip magic number, accepts a candidate only if it inflates to a WARC header, and
 owns the records that start inside the range, wherever they end. A whole compressed archive that
 lies verbatim inside a record would pass that test too; no UTF-8 payload can hold one.
-
-Files are opened with Arrow's file systems: local or mounted folders, HDFS, S3, GCS and Azure.
 """
 
 import io
@@ -14,19 +12,16 @@ import string
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain
-from pathlib import Path
-from urllib.parse import quote, unquote
-from uuid import NAMESPACE_URL, uuid4, uuid5
+from urllib.parse import quote
+from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spendloom.llm.frames import broadcast_if_small, slices, stored
+from spendloom.llm.archive_files import GZIP, list_splits, open_file, write_members
+from spendloom.llm.frames import broadcast_if_small, stored
 from spendloom.workspace import Folder
 
 DAMAGED = "damaged"
@@ -46,8 +41,7 @@ _WARC_MAGIC = b"WARC/"
 _BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_GZIP = 16 + zlib.MAX_WBITS
-_READ_BYTES, _BUFFER_BYTES, _BATCH_BYTES = 1 << 14, 1 << 20, 4 << 20
+_READ_BYTES, _BATCH_BYTES = 1 << 14, 4 << 20
 
 
 def write_archives(
@@ -67,8 +61,6 @@ def write_archives(
     if Folder(pages.sparkSession, folder).names():
         raise FileExistsError(f"{folder} is not empty")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    files, path = _locate(folder)
-    files.create_dir(path)
 
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     pages = pages.select("page_id", "url", payload, F.sha1(payload).alias("digest"))
@@ -80,12 +72,10 @@ def write_archives(
     originals = stored(originals.where(F.col("copies") > 1).drop("copies"))
     records = pages.join(broadcast_if_small(originals), "digest", "left")
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for piece in slices(batches, "payload") for row in piece.to_pylist())
-        members = (zlib.compress(_record(date, **row), compression_level, _GZIP) for row in rows)
-        yield pa.record_batch({"records": [_write_file(folder, members)]})
+    def member_of(row: dict) -> bytes:
+        return zlib.compress(_record(date, **row), compression_level, GZIP)
 
-    return records.mapInArrow(write, "records long").agg(F.sum("records")).first()[0] or 0
+    return write_members(records, member_of, folder)
 
 
 def read_archives(spark: SparkSession, folder: str, split_bytes: int = 32 << 20) -> DataFrame:
@@ -94,14 +84,11 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 32 << 20)
     Header names are in lower case. The payload of an HTTP message is its body as it was sent. A
     member that is cut off or corrupt gives a row of the type `DAMAGED`, and reading goes on.
     """
-    listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz")
-    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
-    splits = listing.where(F.col("length") > 0).select("path", F.explode(starts).alias("start"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for split in (row for batch in batches for row in batch.to_pylist()):
-            for row in read_split(split["path"], split["start"], split["start"] + split_bytes):
+            for row in read_split(**split):
                 rows.append(row)
                 size += len(row.get("payload", b"")) + _READ_BYTES
                 if size >= _BATCH_BYTES:
@@ -109,26 +96,25 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 32 << 20)
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, RECORD)
 
-    one_per_task = splits.repartitionByRange(max(splits.count(), 1), "path", "start")
-    return one_per_task.mapInArrow(read, from_arrow_schema(RECORD))
+    return list_splits(spark, folder, split_bytes).mapInArrow(read, from_arrow_schema(RECORD))
 
 
-def read_split(uri: str, start: int, end: int) -> Iterator[dict]:
+def read_split(uri: str, start: int, end: int, content: bytes | None = None) -> Iterator[dict]:
     """The records of the members that begin at `start` or later, and before `end`."""
-    files, path = _locate(unquote(uri))
-    with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as file:
+    with open_file(uri, content) as file:
         # A member must begin at the top of the file, and right after any other member.
         expected = 0
         offset = _next_magic(file, start, end) if start else 0
         while offset is not None:
-            content, following = _inflate(file, offset)
-            records = None if following is None else _parse(content)
-            if records is not None:
+            member, following = _inflate(file, offset)
+            records = None if following is None else _parse(member)
+            # An empty member has no header to prove it, so it counts only where one must begin.
+            if records or (records is not None and offset == expected):
                 yield from ({"path": uri, "offset": offset, **record} for record in records)
                 expected = file.seek(following)
                 offset = expected if expected < end and file.peek(1) else None
             else:
-                if offset == expected or content.startswith(_WARC_MAGIC):
+                if offset == expected or member.startswith(_WARC_MAGIC):
                     yield {"path": uri, "offset": offset, "record_type": DAMAGED}
                 offset = _next_magic(file, offset + 1, end)
 
@@ -143,9 +129,9 @@ def _next_magic(file: io.BufferedReader, start: int, end: int) -> int | None:
 
 
 def _inflate(file: io.BufferedReader, offset: int) -> tuple[bytes, int | None]:
-    """What a candidate inflates to, and its end if it is a whole member with a WARC header."""
+    """What a candidate inflates to, and its end if it is a whole member, empty or of WARC."""
     file.seek(offset)
-    inflater, head, parts = zlib.decompressobj(_GZIP), b"", []
+    inflater, head, parts = zlib.decompressobj(GZIP), b"", []
     try:
         while not inflater.eof and _WARC_MAGIC.startswith(head):
             block = inflater.unconsumed_tail or file.read(_READ_BYTES)
@@ -157,7 +143,7 @@ def _inflate(file: io.BufferedReader, offset: int) -> tuple[bytes, int | None]:
                 head += inflater.decompress(block, len(_WARC_MAGIC) - len(head))
     except zlib.error:
         return head, None
-    if not inflater.eof or head != _WARC_MAGIC:
+    if not inflater.eof or head not in (b"", _WARC_MAGIC):
         return head, None
     return b"".join([head, *parts]), file.tell() - len(inflater.unused_data)
 
@@ -218,25 +204,3 @@ def _record(
         headers["Refers-To-Page-ID"] = original
     lines = [f"{name}: {value}" for name, value in headers.items() if value is not None]
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
-
-
-def _write_file(folder: str, members: Iterator[bytes]) -> int:
-    """Write this task's file. It gets its name once whole, so a repeated task only replaces it."""
-    first = next(members, None)
-    if first is None:
-        return 0
-    files, path = _locate(folder)
-    unfinished, count = f"{path}/_{uuid4().hex}.unfinished", 0
-    with files.open_output_stream(unfinished, None, _BUFFER_BYTES) as file:
-        for member in chain([first], members):
-            file.write(member)
-            count += 1
-    files.move(unfinished, f"{path}/part-{TaskContext.get().partitionId():06d}.warc.gz")
-    return count
-
-
-def _locate(location: str) -> tuple[FileSystem, str]:
-    """The file system and path of a location as Spark writes it, that is, without escapes."""
-    has_scheme = re.match(r"\w+:/", location)
-    uri = quote(location, safe=":/@") if has_scheme else Path(location).absolute().as_uri()
-    return FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))

@@ -3,6 +3,7 @@
 import gzip
 import random
 from hashlib import sha1
+from uuid import uuid4
 
 import pytest
 
@@ -24,6 +25,14 @@ def read_in_splits(file, size):
     return [row.get("payload", row["record_type"]) for row in rows]
 
 
+@pytest.fixture
+def hadoop_only(spark, tmp_path):
+    """`tmp_path` under a name that Arrow cannot open."""
+    table, settings = f"mounts{uuid4().hex}", spark._jsc.hadoopConfiguration()
+    settings.set(f"fs.viewfs.mounttable.{table}.link./shared", tmp_path.as_uri())
+    return f"viewfs://{table}/shared"
+
+
 def test_only_large_equal_payloads_revisit_the_largest_id(spark, tmp_path):
     large, small = "é" * 500, "x" * 999
     pages = [(3, large), (9, large), (9, large), (None, large), (1, small), (2, small), (4, None)]
@@ -56,6 +65,30 @@ def test_small_splits_give_back_every_payload_once(spark, tmp_path):
         write_archives(pages, folder)
 
 
+def test_a_folder_that_only_spark_can_open_gets_plain_archives(spark, tmp_path, hadoop_only):
+    texts = [*ODD_TEXTS, "x" * (1 << 24), *map(prose, range(30))]
+    pages = frame(spark, [(n, None, text) for n, text in enumerate(texts)], SCHEMAS["pages"])
+    assert write_archives(pages, f"{hadoop_only}/all") == len(texts)
+    records = read_archives(spark, f"{hadoop_only}/all")
+    assert_same_rows(
+        records.selectExpr("int(headers['page-id'])", "sha1(payload)"),
+        [(n, sha1((text or "").encode()).hexdigest()) for n, text in enumerate(texts)],
+    )
+    inflated = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("all/*.warc.gz")]
+    assert sum(content.count(b"WARC/1.1\r\n") for content in inflated) == len(texts)
+
+    assert write_archives(frame(spark, [], SCHEMAS["pages"]), f"{hadoop_only}/none") == 0
+    assert read_archives(spark, f"{hadoop_only}/none").collect() == []
+
+
+@pytest.mark.parametrize("size", [1, 7, 10_000])
+def test_an_empty_member_is_neither_a_record_nor_damage(tmp_path, size):
+    empty, file = gzip.compress(b""), tmp_path / "padded.warc.gz"
+    holder = gzip.compress(record(empty + b"tail"), compresslevel=0)
+    file.write_bytes(empty + holder + empty + gzip.compress(record(b"last")) + empty)
+    assert read_in_splits(file, size) == [empty + b"tail", b"last"]
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 64, 10_000])
 def test_no_cut_and_no_false_magic_changes_what_is_read(tmp_path, size):
     payloads = [b"", b"\x1f\x8b\x08" * 9, gzip.compress(b"WARM, not a record"), b"last"]
