@@ -14,6 +14,7 @@ from spendloom.llm.jaccard_join import JaccardJoin
 from spendloom.llm.pii import PersonalData
 from spendloom.llm.quality_rules import QualityRules
 from spendloom.llm.queries import encoded_with_digests
+from spendloom.llm.stages import fingerprint, resume
 from spendloom.llm.tables import read_table
 from spendloom.llm.vocabulary import Vocabulary
 
@@ -52,9 +53,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take `documents` through the `STAGES`, each of which is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Take `documents` through the `STAGES`, each of which is written as Parquet and read again.
+
+    With `output` the stages are kept there, and a later run over the same files skips those that
+    were finished. Without it they go to the shared folder, and last as long as the application.
+    """
     docs = read_table(spark, sf_dir, "documents")
+    if output:
+        source = fingerprint(spark, sf_dir, ["documents", "benchmark"])
+        return resume(STAGES, docs, sf_dir, output, source)
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
