@@ -8,23 +8,25 @@ and under other spellings, so mixing the two would count some twice. Names compa
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import DayRange
 from spendloom.functions.numbers import money_total, ratio, total
-from spendloom.funnel.rows import MEASURES, TEXT_MEASURES, sum_of
+from spendloom.funnel.rows import MEASURES, sum_of
 from spendloom.ingest.unified import VendorRows
 from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor, belongs_to
+from spendloom.operators.dealing import SHARE, crowded, dealt_by_day, rows_per_day
 from spendloom.operators.joins import lookup
 from spendloom.schemas import FUNNEL
 from spendloom.sinks.delimited import plain_decimal
 from spendloom.sinks.partitioned_table import PartitionedTable
 from spendloom.sources.tables import read_table
-from spendloom.workspace import materialize, new_folder
+from spendloom.workspace import materialize, new_folder, scratch_space
 
 _DETAILS = ["campaign_name", "adset_name", "country_code"]
 _KEYS = ["date", "network", *_DETAILS]
+_UNBILLED = {name: f"unbilled_{name}" for name in _DETAILS}
 
 
 @dataclass(frozen=True)
@@ -41,35 +43,23 @@ class FunnelSources:
     ) -> "FunnelSources":
         """The vendors' current rows, the other networks' spend and the feed, for `days` or all."""
         billed = VendorRows(spark, data_dir, warehouse).read(*_DETAILS, "spend", days=days)
+        # Saved, since the spend is counted before it is summed and a body is costly to parse.
+        billed = materialize(billed.select(*_KEYS, "spend", "fetched_at"))
         others, installs = [
             read_table(spark, data_dir, name).where(days.contains("date") if days else F.lit(True))
             for name in ("other_network_spend", "attributed_installs")
         ]
         return cls(billed.unionByName(others, allowMissingColumns=True), installs)
 
-    def outcomes(self) -> DataFrame:
-        """The paid installs, each once, summed by their own names. All unknown sums to null."""
-        paid = self.installs.where(F.col("network").isNotNull()).distinct()
-        return paid.groupBy(*_KEYS).agg(
-            F.count("*").alias("installs"),
-            sum_of("d7_retained", F.col("d7_active").cast("long")),
-            sum_of("total_predicted_value", "predicted_value"),
-        )
-
-    def joined(self, outcomes: DataFrame) -> DataFrame:
-        """Spend and outcomes at the finest grain that each network bills by.
+    def joined(self) -> DataFrame:
+        """Spend and paid installs at the finest grain that each network bills by.
 
         Spend without installs and installs without spend both keep their row, so the totals of
         both sides are preserved.
         """
-        as_billed = outcomes.withColumns(self._billed_by())
-        # Grouping the union is a full outer join of the two sides' sums, in a single shuffle.
-        return (
-            self.spend.unionByName(as_billed, allowMissingColumns=True)
-            .groupBy(*_KEYS)
-            .agg(*map(sum_of, MEASURES), F.max("fetched_at").alias("fetched_at"))
-            .fillna({"installs": 0})
-        )
+        dealt, hot = self._entries()
+        bills = _summed(dealt, [SHARE, *_KEYS]).drop(SHARE)
+        return bills if hot is None else bills.union(_summed(hot, _KEYS))
 
     def funnel(self) -> DataFrame:
         """`joined` in the funnel's schema. Without a response, `loaded_at` is the day's end."""
@@ -78,25 +68,27 @@ class FunnelSources:
             "total_predicted_value": plain_decimal(F.col("total_predicted_value")),
             "loaded_at": F.coalesce("fetched_at", end_of_day),
         }
-        return self.joined(self.outcomes()).withColumns(columns).to(FUNNEL)
+        return self.joined().withColumns(columns).to(FUNNEL)
 
     def allocated(self) -> DataFrame:
-        """The `outcomes`, each with its installs' share of the spend, and the spend without any."""
-        outcomes = materialize(self.outcomes())
-        joined = materialize(self.joined(outcomes))
-        billed_by = {f"billed_{name}": value for name, value in self._billed_by().items()}
-        bills = joined.where(F.col("installs") > 0).select(*_KEYS, "spend", "installs")
-        bills = bills.toDF("date", "network", *billed_by, "billed_spend", "billed_installs")
-        # A network without details bills its whole day in one row, which is a hot key.
-        shares = lookup(outcomes.withColumns(billed_by), bills, ["date", "network", *billed_by])
-        spend = F.col("billed_spend") * ratio("installs", "billed_installs")
-        unallocated = joined.where(F.col("installs") == 0).select(*_KEYS, *MEASURES)
-        return shares.select(*_KEYS, spend.alias("spend"), *TEXT_MEASURES).union(unallocated)
+        """The installs by their own names, with their share of the spend, and spend without any."""
+        dealt, hot = self._entries()
+        # Just one of a bill's groups holds its spend.
+        totals = {"billed_spend": F.max("spend"), "billed_installs": F.sum("installs")}
+        bill = Window.partitionBy(SHARE, *_KEYS)
+        groups = _summed(dealt, [SHARE, *_KEYS, *_UNBILLED.values()])
+        shares = _shares(groups.withColumns({name: t.over(bill) for name, t in totals.items()}))
+        if hot is None:
+            return shares
+        # A window would send all the groups of a hot bill to one task.
+        groups = materialize(_summed(hot, [*_KEYS, *_UNBILLED.values()]))
+        bills = groups.groupBy(*_KEYS).agg(*[t.alias(name) for name, t in totals.items()])
+        return shares.union(_shares(lookup(groups, bills, _KEYS)))
 
     def match_rates(self) -> DataFrame:
         """Per date and network, how much of either side found the other."""
         has_installs, has_spend = F.col("installs") > 0, F.col("spend").isNotNull()
-        by_network = self.joined(self.outcomes()).groupBy("date", "network")
+        by_network = self.joined().groupBy("date", "network")
         sums = by_network.agg(
             money_total("spend", has_installs).alias("matched_spend"),
             money_total("spend", ~has_installs).alias("spend_without_installs"),
@@ -106,10 +98,55 @@ class FunnelSources:
         installs = F.col("matched_installs") + F.col("installs_without_spend")
         return sums.withColumn("install_match_rate", ratio("matched_installs", installs))
 
-    def _billed_by(self) -> dict[str, Column]:
-        """The details, each blank for the networks whose spend is not broken down by it."""
-        lacking = {name: [v for v in self.vendors if not v.field_for(name)] for name in _DETAILS}
-        return {name: F.when(~belongs_to(lacking[name]), F.col(name)) for name in _DETAILS}
+    def _entries(self) -> tuple[DataFrame, DataFrame | None]:
+        """Spend and installs together: the usual bills dealt to tasks, and the hot ones if any.
+
+        Most bills have a few rows, which combining before a shuffle would not make fewer. They are
+        shuffled once, for all later steps. A hot bill, like the whole day of a network without
+        details, is left to be summed by many tasks.
+        """
+        spend = self.spend.select(*_KEYS, "spend", "fetched_at")
+        entries = spend.unionByName(self._paid_installs(), allowMissingColumns=True)
+        sizes, is_hot = rows_per_day(entries, "date"), crowded(entries, _KEYS)
+        if is_hot is None:
+            return dealt_by_day(entries, "date", _KEYS, sizes), None
+        return dealt_by_day(entries.where(~is_hot), "date", _KEYS, sizes), entries.where(is_hot)
+
+    def _paid_installs(self) -> DataFrame:
+        """The installs under their bill's keys. Details that it lacks move to `_UNBILLED`."""
+        lacks = {n: belongs_to([v for v in self.vendors if not v.field_for(n)]) for n in _DETAILS}
+        return self.installs.where(F.col("network").isNotNull()).withColumns(
+            {name: F.when(~lacks[name], F.col(name)) for name in _DETAILS}
+            | {_UNBILLED[name]: F.when(lacks[name], F.col(name)) for name in _DETAILS}
+            | {"is_install": F.lit(True)}
+        )
+
+
+def _summed(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's spend and installs, the latter once each. All unknown sums to null."""
+    fetched_at = F.max("fetched_at").alias("fetched_at")
+    # The copies of an install become one row, and so does all the spend of a bill.
+    alike = entries.groupBy(*entries.drop("spend", "fetched_at").columns)
+    once = alike.agg(sum_of("spend"), fetched_at)
+    return once.groupBy(*keys).agg(
+        F.max("spend").alias("spend"),
+        F.count("is_install").alias("installs"),
+        sum_of("d7_retained", F.col("d7_active").cast("long")),
+        sum_of("total_predicted_value", "predicted_value"),
+        fetched_at,
+    )
+
+
+def _shares(groups: DataFrame) -> DataFrame:
+    """Divide each `billed_spend` by installs. A bill without any keeps it."""
+    has_installs = F.col("installs") > 0
+    part = F.when(has_installs, ratio("installs", "billed_installs")).otherwise(1.0)
+    own_names = {name: F.coalesce(name, unbilled) for name, unbilled in _UNBILLED.items()}
+    return (
+        groups.where(has_installs | (F.col("billed_installs") == 0))
+        .withColumns({**own_names, "spend": F.col("billed_spend") * part})
+        .select(*_KEYS, *MEASURES)
+    )
 
 
 def build_funnel(
@@ -125,7 +162,9 @@ def build_funnel(
     runs on it unchanged. Organic installs are left out.
     """
     table = PartitionedTable(spark, output or new_folder(spark, "funnel"), FUNNEL)
-    table.replace_range(FunnelSources.read(spark, data_dir, days, warehouse).funnel(), days)
+    with scratch_space(spark):
+        funnel = FunnelSources.read(spark, data_dir, days, warehouse).funnel()
+        table.replace_range(funnel, days)
     return table.read()
 
 

@@ -2,13 +2,15 @@
 
 import pytest
 
+from spendloom.expected_sql import expected_sql
 from spendloom.functions.dates import DayRange
 from spendloom.funnel.build import build_funnel, funnel_match_audit, spend_allocation
 from spendloom.funnel.typed_table import funnel_typed_table
 from spendloom.ingest.unified import unified_network_stats
+from spendloom.operators import dealing
 from spendloom.plans.staging import stage_tsv
 from spendloom.schemas import TABLES
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.rows import add_file, cost_body, day, files_in, funnel_row, response, tuples
 
 CAMP = {"campaign_name": "Camp", "data": [{"country_code": "US", "expense": 800, "installs": 10}]}
@@ -68,6 +70,25 @@ def test_what_did_not_match_is_reported(spark, data):
     )
 
 
+@pytest.mark.parametrize("job", [build_funnel, spend_allocation, funnel_match_audit])
+def test_a_hot_bill_and_a_divided_day_give_the_same_sums(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 2_000)
+    hot = [(n, day(), "pinsight", f"c{n % 50}", None, "US", n % 3 == 0, 0.5) for n in range(12_000)]
+    usual = [(-n, day(), "iron_source", "Camp", f"a{n % 7}", "US", None, 0.5) for n in range(1, 99)]
+    # Named exactly as they are billed, these share a group with the spend.
+    as_billed = [
+        (20_000, day(), "pinsight", None, None, None, True, None),
+        (20_001, day(), "iron_source", "Camp", None, "US", True, None),
+    ]
+    others = [(day(), "pinsight", f"c{n}", None, "US", n or None) for n in range(60)]
+    pulls = [response(1, {"data": [CAMP]}), response(2, cost_body("$90.00"), "pinsight")]
+    add_file(tmp_path, "report_responses", pulls)
+    add_file(tmp_path, "other_network_spend", others * 2)
+    add_file(tmp_path, "attributed_installs", hot + usual + as_billed)
+    data = add_file(tmp_path, "attributed_installs", hot[::5] + usual[::5])
+    assert_matches_sql(job(spark, data), expected_sql(job.__name__), data)
+
+
 @pytest.mark.parametrize(
     "job", [funnel_typed_table, stage_tsv, unified_network_stats, build_funnel]
 )
