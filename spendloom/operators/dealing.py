@@ -58,3 +58,13 @@ def crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     limit = max(2 * sum(sizes.values()) / _BUCKETS, _CROWDED_FROM)
     full = [number for number, size in sizes.items() if size >= limit]
     return bucket.isin(full) if full else None
+
+
+def without_hot_copies(
+    rows: DataFrame, keys: Sequence[str], sizes: Mapping[date, int]
+) -> DataFrame:
+    """Keep one row of each key that could overfill a task. Other keys may still repeat."""
+    is_hot = crowded(rows, keys) if max(sizes.values(), default=0) > ROWS_PER_TASK else None
+    if is_hot is None:
+        return rows
+    return rows.where(~is_hot).union(rows.where(is_hot).dropDuplicates(list(keys)))

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from spendloom.errors import UnfinishedWriteError
 from spendloom.functions.dates import DayRange, is_among
+from spendloom.operators.dealing import SHARE, dealt_by_day, rows_per_day, without_hot_copies
 from spendloom.operators.joins import lookup, null_safe_join
 from spendloom.schemas import STRING, schema_of
 from spendloom.session import tuned_for_day_folders
@@ -86,16 +87,19 @@ class PartitionedTable:
         `could_match` narrows the scan. It must hold for all stored rows with a new row's keys.
         """
         self.recover()
-        unseen = rows.dropDuplicates(list(keys))
+        sizes = rows_per_day(rows, self.day_column)
+        unseen = without_hot_copies(self._conformed(rows), keys, sizes)
         with scratch_space(self.spark):
-            if overlap := self._stored_days_of(rows):
+            if overlap := self.days().intersection(sizes):
                 stored = self._read_days(overlap)
                 stored = stored if could_match is None else stored.where(could_match)
                 # An anti join alone would shuffle the stored days. With a semi join first, a
                 # small delivery is broadcast and they are only scanned.
                 seen = lookup(stored.select(*keys), unseen.select(*keys), keys, "semi")
                 unseen = null_safe_join(unseen, seen, keys, "anti")
-            self._append(self._arranged(unseen))
+            # One shuffle both brings the copies together and lays the rows out by day.
+            dealt = dealt_by_day(unseen, self.day_column, keys, sizes)
+            self._append(self._in_new_slices(dealt.dropDuplicates([SHARE, *keys]).drop(SHARE)))
 
     def append_as_dealt(self, rows: DataFrame) -> None:
         """Add `rows` without a shuffle. Each partition gives one file to each of its days."""

@@ -34,8 +34,10 @@ class CleanFunnel(StreamJob):
         return stream.withColumns({"load_day": F.to_date("loaded_at"), "load_second": second})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self._clean().append_new(batch, FUNNEL.names, could_match=_loaded_during(batch))
+        # A cached backlog would crowd out the grouping, and its files are cheap to read again.
+        clean = self._clean()
+        could_match = _loaded_during(batch) if clean.days() else None
+        clean.append_new(batch, FUNNEL.names, could_match)
 
     def result(self) -> DataFrame:
         return self._clean().read().to(FUNNEL)

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendloom.operators import dealing
-from spendloom.operators.dealing import crowded, dealt_by_day, rows_per_day
+from spendloom.operators.dealing import crowded, dealt_by_day, rows_per_day, without_hot_copies
 from spendloom.schemas import DATE, LONG, schema_of
-from tests.rows import day, frame, tuples
+from spendloom.sinks.partitioned_table import PartitionedTable
+from tests.comparison import assert_same_rows
+from tests.rows import day, files_in, frame, tuples
 
 SCHEMA = schema_of(date=DATE, key=LONG)
 USUAL = [(day(0), key) for key in range(2_000)] + [(day(1), key) for key in range(10)]
@@ -35,3 +37,17 @@ def test_a_hot_key_is_told_from_the_usual_ones(spark):
     assert crowded(frame(spark, SCHEMA, USUAL), SCHEMA.names) is None
     rows = frame(spark, SCHEMA, USUAL + HOT)
     assert len(HOT) <= rows.where(crowded(rows, SCHEMA.names)).count() < len(HOT) + 10
+
+
+def test_the_copies_of_a_hot_key_go_before_they_fill_a_task(spark):
+    rows = frame(spark, SCHEMA, USUAL + HOT)
+    thinned = without_hot_copies(rows, SCHEMA.names, rows_per_day(rows, "date"))
+    assert_same_rows(thinned, [*USUAL, HOT[0]])
+
+
+def test_a_divided_day_is_appended_with_each_key_once(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path / "table"), SCHEMA)
+    for delivery in ([], USUAL[::2] * 2, USUAL * 2 + HOT):
+        table.append_new(frame(spark, SCHEMA, delivery), SCHEMA.names)
+    assert_same_rows(table.read(), [*USUAL, HOT[0]])
+    assert len(files_in(f"{table.path}/date={day(1)}")) == 2
