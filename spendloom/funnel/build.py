@@ -52,14 +52,14 @@ class FunnelSources:
         return cls(billed.unionByName(others, allowMissingColumns=True), installs)
 
     def joined(self) -> DataFrame:
-        """Spend and paid installs at the finest grain that each network bills by.
+        """Spend and paid installs at the finest grain that each network bills by, laid out by day.
 
         Spend without installs and installs without spend both keep their row, so the totals of
         both sides are preserved.
         """
         dealt, hot = self._entries()
         bills = _summed(dealt, [SHARE, *_KEYS]).drop(SHARE)
-        return bills if hot is None else bills.union(_summed(hot, _KEYS))
+        return bills if hot is None else bills.union(_summed(hot, _KEYS).hint("rebalance", "date"))
 
     def funnel(self) -> DataFrame:
         """`joined` in the funnel's schema. Without a response, `loaded_at` is the day's end."""
@@ -164,7 +164,7 @@ def build_funnel(
     table = PartitionedTable(spark, output or new_folder(spark, "funnel"), FUNNEL)
     with scratch_space(spark):
         funnel = FunnelSources.read(spark, data_dir, days, warehouse).funnel()
-        table.replace_range(funnel, days)
+        table.replace_range(funnel, days, as_dealt=True)
     return table.read()
 
 

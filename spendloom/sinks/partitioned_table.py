@@ -57,17 +57,21 @@ class PartitionedTable:
         stored = self.days()
         return self._read_days(stored if days is None else stored.intersection(days)).drop(_SLICE)
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the days that they name."""
+    def replace_days(self, rows: DataFrame, as_dealt: bool = False) -> None:
+        """Make `rows` the whole content of the days that they name.
+
+        Rows that are already laid out by day can be written `as_dealt`, without a shuffle.
+        """
         self._require_whole_days()
         self.recover()
-        self._overwrite(self._arranged(rows))
+        self._overwrite(self._conformed(rows) if as_dealt else self._arranged(rows))
 
-    def replace_range(self, rows: DataFrame, days: DayRange | None) -> None:
+    def replace_range(self, rows: DataFrame, days: DayRange | None, as_dealt: bool = False) -> None:
         """Make `rows` the whole content of `days`, or of all days, emptying those without any."""
         self.recover()
+        covered = rows.where(days.contains(self.day_column)) if days else rows
         with replacing(self.spark, self.path, self.day_column, days):
-            self.replace_days(rows.where(days.contains(self.day_column)) if days else rows)
+            self.replace_days(covered, as_dealt)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Write the new days of `rows` as they are, and the others as `combine(stored, rows)`."""
