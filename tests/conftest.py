@@ -39,6 +39,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": " ".join(jvm_options),
             "spark.sql.shuffle.partitions": "8",
             "spark.stage.maxConsecutiveAttempts": "100",
+            # Some tests read the stages' counters, which Spark starts to drop after 1,000 stages.
+            "spark.ui.retainedStages": "100000",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.sql.session.timeZone": "Australia/Adelaide",
