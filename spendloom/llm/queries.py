@@ -20,6 +20,7 @@ from spendloom.workspace import new_folder
 
 CONTEXT_TOKENS = 2048
 TOXIC_FROM = 0.7
+PASSAGE_WORDS = 51
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,12 +136,16 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur twice in the corpus."""
-    cut = SuffixDedup().remove(read_table(spark, data_dir, "documents"))
+    """What is left of each document without the 400-byte strings that occur twice in the corpus.
+
+    `n_repeated_words` counts its words in repeated passages of over 50 words, removed or not.
+    """
+    cut = SuffixDedup().remove(read_table(spark, data_dir, "documents"), PASSAGE_WORDS)
     return cut.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_repeated_words",
     )

@@ -14,11 +14,15 @@ cores spread them out. Where even the whole window is that common, its hash sett
 
 Texts are bytes, and no match crosses from one into the next. All occurrences go, the first too, so
 repeated rows remove each other. A cut may pass through a character, so what is kept is binary.
+
+Passages of many short words can stay below the length in bytes. The same sort finds them once every
+word is replaced by its 64-bit hash, since a number of words is then a number of bytes.
 """
 
 import zlib
 from collections import defaultdict
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -37,6 +41,7 @@ from spendloom.llm.frames import (
     map_texts,
     stored,
 )
+from spendloom.llm.hashing import NOT_BLANK, hash_words
 from spendloom.llm.ragged import Ragged, covered, has_twin, offsets_of
 from spendloom.llm.sorted_runs import Run, merge
 from spendloom.llm.suffix_anchors import ANCHORED, Anchoring
@@ -44,6 +49,10 @@ from spendloom.llm.suffix_anchors import ANCHORED, Anchoring
 _RUNS = f"""spread long, bucket long, shared array<short>, tails array<binary>,
     backwards array<binary>, places array<struct<key: {KEY}, position: long>>"""
 _RUN_BATCH_BYTES = 4 << 20
+_HASH_BYTES = 8
+
+# The bytes that are compared in place of the texts. Each task makes them anew; none are stored.
+_View = Callable[[Ragged], Ragged]
 
 
 @dataclass(frozen=True)
@@ -58,26 +67,40 @@ class SuffixDedup:
         if not 0 < self.min_bytes < 1 << 15:
             raise ValueError("min_bytes must lie between 1 and 32767")
 
-    def remove(self, docs: DataFrame) -> DataFrame:
-        """(`doc_id`, `n_bytes`, the removed `spans`, the `kept` bytes)."""
+    def remove(self, docs: DataFrame, report_words: int | None = None) -> DataFrame:
+        """(`doc_id`, `n_bytes`, the removed `spans`, the `kept` bytes).
+
+        With `report_words`, also the byte spans of the repeated `passages` of so many words or
+        more, whatever the blanks between them, and their `n_repeated_words`. No more is removed.
+        """
         texts = keyed(docs)
-        found = F.collect_set(F.struct("start", "end")).alias("spans")
-        spans = stored(self._repeats(texts.drop("doc_id")).groupBy("key").agg(found))
         id_type = docs.schema["doc_id"].dataType.simpleString()
         schema = f"doc_id {id_type}, n_bytes long, spans {SPANS}, kept binary"
-        return map_slices(texts.join(spans, "key", "left").drop("key"), _cut_out, schema)
-
-    def _repeats(self, texts: DataFrame) -> DataFrame:
+        found, describe = texts, _cut_out
+        # The larger sort goes first, while no steps of the other one are on disk.
+        if report_words is not None:
+            by_words = replace(self, min_bytes=report_words * _HASH_BYTES)
+            found = found.join(by_words._spans(texts, _word_hashes, "hash_spans"), "key", "left")
+            schema, describe = f"{schema}, passages {SPANS}, n_repeated_words long", _with_passages
+        found = found.join(self._spans(texts, _unchanged, "spans"), "key", "left")
+        return map_slices(found.drop("key"), describe, schema)
+
+    def _spans(self, texts: DataFrame, view: _View, name: str) -> DataFrame:
+        """Each `key` whose `view` has repeats, and their spans as the column `name`."""
+        found = F.collect_set(F.struct("start", "end")).alias(name)
+        return stored(self._repeats(texts.drop("doc_id"), view).groupBy("key").agg(found))
+
+    def _repeats(self, texts: DataFrame, view: _View) -> DataFrame:
         """(`key`, `start`, `end`) of spans, which may overlap, that cover all repeats."""
         anchoring = Anchoring.widest(self.min_bytes)
-        anchored = stored(map_texts(texts, anchoring.choose, ANCHORED))
+        anchored = stored(map_texts(texts, partial(_choose, anchoring, view), ANCHORED))
         settled, runs = [], []
         while True:
             suspects = stored(texts.join(self._recurring(anchored), "key"))
             totals = [F.sum(F.size(kind)) for kind in ("rare", "common")]
             to_sort, too_common = suspects.agg(*totals).first()
             settled.append(anchored.select("key", F.inline("spans")))
-            runs.append(self._runs(suspects, anchoring, to_sort or 0))
+            runs.append(self._runs(suspects, anchoring, view, to_sort or 0))
             crowded = suspects.where(F.size("common") > 0).drop("rare")
             if not too_common:
                 break
@@ -85,7 +108,8 @@ class SuffixDedup:
                 windows = crowded.select("key", F.explode("common").alias("start"))
                 settled.append(windows.withColumn("end", F.col("start") + self.min_bytes))
                 break
-            refined = map_slices(crowded, partial(_refine, anchoring), f"key {KEY}, {ANCHORED}")
+            refine = partial(_refine, anchoring, view)
+            refined = map_slices(crowded, refine, f"key {KEY}, {ANCHORED}")
             texts, anchored, anchoring = crowded.drop("common"), stored(refined), anchoring.finer
 
         def search(bucket: pa.Table) -> pa.Table:
@@ -106,22 +130,37 @@ class SuffixDedup:
         ]
         return stored(anchors.join(cores, "core").groupBy("key").agg(*positions))
 
-    def _runs(self, suspects: DataFrame, anchoring: Anchoring, suffixes: int) -> DataFrame:
+    def _runs(
+        self, suspects: DataFrame, anchoring: Anchoring, view: _View, suffixes: int
+    ) -> DataFrame:
         buckets = bucket_count(suspects.sparkSession, suffixes, self.suffixes_per_bucket)
         wanted = suspects.where(F.size("rare") > 0).drop("common")
-        sort = partial(_sorted_runs, anchoring, buckets)
+        sort = partial(_sorted_runs, anchoring, view, buckets)
         return map_slices(wanted, sort, _RUNS, size=_RUN_BATCH_BYTES)
 
 
-def _refine(anchoring: Anchoring, piece: pa.RecordBatch) -> Columns:
-    refined = anchoring.refine(Ragged.of_texts(piece["text"]), Ragged.of_lists(piece["common"]))
-    return {"key": piece["key"], **refined}
+def _unchanged(texts: Ragged) -> Ragged:
+    return texts
+
+
+def _word_hashes(texts: Ragged) -> Ragged:
+    hashes = hash_words(texts, NOT_BLANK)
+    return Ragged(hashes.values.view(np.uint8), hashes.offsets * _HASH_BYTES)
+
+
+def _choose(anchoring: Anchoring, view: _View, texts: Ragged) -> Columns:
+    return anchoring.choose(view(texts))
 
 
-def _sorted_runs(anchoring: Anchoring, buckets: int, piece: pa.RecordBatch) -> Columns:
+def _refine(anchoring: Anchoring, view: _View, piece: pa.RecordBatch) -> Columns:
+    texts, anchors = view(Ragged.of_texts(piece["text"])), Ragged.of_lists(piece["common"])
+    return {"key": piece["key"], **anchoring.refine(texts, anchors)}
+
+
+def _sorted_runs(anchoring: Anchoring, view: _View, buckets: int, piece: pa.RecordBatch) -> Columns:
     """One run per bucket. A suffix is cut after a window, and brings the bytes before it along."""
-    texts, anchors = piece["text"].cast(pa.binary()).to_pylist(), Ragged.of_lists(piece["rare"])
-    dealt = defaultdict(list)
+    texts = view(Ragged.of_texts(piece["text"])).to_binary().to_pylist()
+    anchors, dealt = Ragged.of_lists(piece["rare"]), defaultdict(list)
     for number, (row, at) in enumerate(zip(anchors.owners, anchors.values.tolist(), strict=True)):
         suffix = texts[row][at : at + anchoring.length]
         backwards = texts[row][max(at - anchoring.spread + 1, 0) : at][::-1]
@@ -195,3 +234,22 @@ def _cut_out(piece: pa.RecordBatch) -> Columns:
         "spans": texts.to_spans(removed),
         "kept": Ragged(texts.values[~removed], offsets_of(lengths)).to_binary(),
     }
+
+
+def _with_passages(piece: pa.RecordBatch) -> Columns:
+    """`_cut_out`, and the repeats among the words' hashes, carried back to the texts."""
+    texts = Ragged.of_texts(piece["text"])
+    words, word_ends = texts.runs(NOT_BLANK(texts.values))
+    starts, ends = [Ragged.of_lists(piece["hash_spans"], field) for field in ("start", "end")]
+    before = words.offsets[starts.owners]
+    # Hashes of different words may begin or end alike, so only those wholly in a span count.
+    whole = (starts.values + _HASH_BYTES - 1) // _HASH_BYTES, ends.values // _HASH_BYTES
+    repeated = covered(len(words.values), before + whole[0], before + whole[1])
+    first, after = words.runs(repeated)
+    origins = texts.offsets[first.owners]
+    start, end = words.values[first.values], word_ends.values[after.values - 1]
+    return {
+        **_cut_out(piece),
+        "passages": first.to_structs(start=start - origins, end=end - origins),
+        "n_repeated_words": words.count(repeated),
+    }

@@ -62,6 +62,20 @@ def without_repeats(texts: list[str | None], length: int) -> list[tuple]:
     return results
 
 
+def repeated_words(texts: list[str | None], width: int) -> list[tuple]:
+    """(byte spans of the repeated passages, their words) of each text."""
+    found = [list(re.finditer(rb"[^\x20\x09-\x0D]+", (text or "").encode())) for text in texts]
+    passages = [windows([word[0] for word in parts], width) for parts in found]
+    counts = Counter(passage for own in passages for passage in own)
+    results = []
+    for parts, own in zip(found, passages, strict=True):
+        starts = [at for at, passage in enumerate(own) if counts[passage] > 1]
+        hit = {at for start in starts for at in range(start, start + width)}
+        spans = [(parts[low].start(), parts[high - 1].end()) for low, high in spans_of(hit)]
+        results.append((spans, len(hit)))
+    return results
+
+
 def contamination(texts: list[str | None], items: list[tuple], width: int = 10) -> list[tuple]:
     """(words, hit words, their spans, ids of the items) of each text."""
 

@@ -11,7 +11,7 @@ from spendloom.llm import expected_sql, queries
 from spendloom.llm.vocabulary import default_path
 from tests.comparison import assert_matches_sql
 from tests.llm import brute_force
-from tests.llm.corpus import by_id, stored_rows
+from tests.llm.corpus import by_id, documents, stored_rows
 
 
 def digest(content: str | bytes) -> str:
@@ -115,3 +115,11 @@ def test_repeated_passages(spark, small_tables):
         (len(text.encode()), len(text.encode()) - len(kept), len(spans), digest(kept))
         for text, (spans, kept) in zip(texts, brute_force.without_repeats(texts, 400), strict=True)
     ]
+
+
+def test_over_fifty_shared_words_are_found_even_in_fewer_than_400_bytes(spark, tmp_path):
+    fifty, over = [" ".join(f"{size}w{n}" for n in range(size)) for size in (50, 51)]
+    texts = [f"a {over} b", f"c d {over}", f"e {fifty} f", f"{fifty} g", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.repeated_passages(spark, str(tmp_path))
+    assert by_id(result, "n_removed", "n_repeated_words") == [(0, 51)] * 2 + [(0, 0)] * 3

@@ -63,3 +63,15 @@ def test_repeated_rows_remove_each_other_and_a_reused_id_does_not(spark):
     rows = [(1, prose(1)), (1, prose(1)), (1, prose(2))]
     found = SuffixDedup().remove(frame(spark, rows, "doc_id long, text string"))
     assert sorted(row.kept for row in found.collect()) == [b"", b"", prose(2).encode()]
+
+
+@pytest.mark.parametrize(("min_words", "per_core"), [(51, 2_000), (3, 2)])
+def test_passages_counted_in_words_are_reported_and_not_removed(spark, min_words, per_core):
+    common = " ".join(noise(0, 70, "abé"))
+    texts = [*ODD_TEXTS, common, common.replace(" ", "\t\n"), f"{prose(3, 55)} {prose(3, 55)}"]
+    texts += [f"before{n} {common[n % 60 :]} after{n}" for n in range(300)]
+    texts += [edited(prose(4, 400), seed, 6) for seed in range(5)]
+    found = SuffixDedup(suffixes_per_core=per_core).remove(documents(spark, texts), min_words)
+    rows = by_id(found, "spans", "kept", "passages", "n_repeated_words")
+    assert [row[:2] for row in rows] == brute_force.without_repeats(texts, 400)
+    assert [row[2:] for row in rows] == brute_force.repeated_words(texts, min_words)
