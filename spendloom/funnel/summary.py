@@ -4,7 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import clock_time
@@ -61,14 +62,19 @@ class AdsetSummary:
         with cached(increments):
             self.table.merge(increments, added)
 
-    def advance(self, funnel: DataFrame, until: datetime | None = None) -> None:
+    def advance(
+        self, funnel: DataFrame, until: datetime | None = None, spans: Sequence[Row] = ()
+    ) -> None:
         """Add the rows loaded after the previous run's cutoff, up to and including `until`.
 
         Without `until`, the cutoff is the newest row's `loaded_at`. It is noted before the merge
         begins, so that a stopped run is finished with the same rows before a later one starts.
+        Given the funnel's `load_spans`, a run skips the files that hold none of its rows.
         """
         log = Folder(self.spark, f"{self.path}/_runs")
-        until = until or _newest_load(funnel)
+        if until is None:
+            spans = spans or load_spans(funnel)
+            until = _newest_load(spans)
         if until and all(cutoff < until for cutoff in _cutoffs(log, _STARTED)):
             log.mark(until.strftime(_CUTOFF_FORMAT) + _STARTED)
 
@@ -76,11 +82,23 @@ class AdsetSummary:
         previous = None
         for run, cutoff in enumerate(_cutoffs(log, _STARTED), start=1):
             if cutoff not in finished:
-                self.add(_loaded_between(funnel, previous, cutoff), run)
+                candidates = _without_files_outside(funnel, spans, previous, cutoff)
+                self.add(_loaded_between(candidates, previous, cutoff), run)
                 log.mark(cutoff.strftime(_CUTOFF_FORMAT) + _FINISHED)
             previous = cutoff
 
 
+def load_spans(funnel: DataFrame) -> list[Row]:
+    """The `first` and `last` load time in each `file`, so no more rows than the listing has.
+
+    Spark does not push a filter on a timestamp without a zone down to Parquet. Left to itself, it
+    would read the whole funnel for the rows of every run.
+    """
+    by_file = funnel.groupBy(F.expr(_file_id(funnel)).alias("file"))
+    spans = by_file.agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+    return spans.dropna().collect()
+
+
 def adset_daily_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -94,8 +112,9 @@ def adset_daily_upsert(
     """
     summary = AdsetSummary(spark, output or new_folder(spark, "adset_summary"))
     funnel = read_funnel(spark, data_dir)
+    spans = load_spans(funnel) if len(cutoffs) > 1 else ()
     for cutoff in cutoffs:
-        summary.advance(funnel, cutoff)
+        summary.advance(funnel, cutoff, spans)
     return summary.table.read()
 
 
@@ -104,8 +123,28 @@ def _cutoffs(log: Folder, state: str) -> list[datetime]:
     return sorted(datetime.strptime(stamp, _CUTOFF_FORMAT) for stamp in stamps)
 
 
-def _newest_load(funnel: DataFrame) -> datetime | None:
-    return funnel.agg(F.max("loaded_at")).first()[0]
+def _newest_load(spans: Sequence[Row]) -> datetime | None:
+    return max((span.last for span in spans), default=None)
+
+
+def _file_id(rows: DataFrame) -> str:
+    """SQL for a number for each row's file. A source that does not name its files counts as one."""
+    try:
+        rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return "0"
+    return "xxhash64(_metadata.file_path)"
+
+
+def _without_files_outside(
+    funnel: DataFrame, spans: Sequence[Row], after: datetime | None, until: datetime
+) -> DataFrame:
+    """Leave out only files that are known to be of no use, so one added meanwhile is still read."""
+    outside = [span.file for span in spans if span.first > until or (after and span.last <= after)]
+    if not outside:
+        return funnel
+    # As SQL, since `isin` is slow to build for many values.
+    return funnel.where(f"{_file_id(funnel)} NOT IN ({', '.join(map(str, outside))})")
 
 
 def _loaded_between(funnel: DataFrame, after: datetime | None, until: datetime) -> DataFrame:

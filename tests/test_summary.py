@@ -2,10 +2,11 @@ from unittest.mock import patch
 
 import pytest
 
-from spendloom.funnel.summary import AdsetSummary
+from spendloom.funnel.summary import AdsetSummary, adset_daily_upsert, load_spans
 from spendloom.schemas import FUNNEL
+from spendloom.sources.tables import read_funnel
 from tests.comparison import assert_same_rows
-from tests.rows import Stopped, day, files_in, frame, funnel_row, moment
+from tests.rows import Stopped, add_file, day, files_in, frame, funnel_row, moment
 
 FIRST_CUTOFF, SECOND_CUTOFF = moment(day(1), 12), moment(day(2), 12)
 
@@ -39,3 +40,42 @@ def test_a_run_that_merged_but_was_not_recorded_counts_nothing_twice(spark, tmp_
         summary.table.read().select("date", "row_count", "spend", "last_run"),
         [(day(-1), 1, 7.0, 1), (day(0), 2, 0.3, 2), (day(1), 2, 5.0, 3)],
     )
+
+
+def test_skipping_files_loses_no_odd_late_or_repeated_row(spark, tmp_path):
+    no_adset = funnel_row(0, 1.0, adset_name=None, installs=" 2 ", loaded_at=FIRST_CUTOFF)
+    files = [
+        ROWS,
+        [],
+        [no_adset, no_adset],
+        [funnel_row(0, None, adset_name="-", installs="n/a", loaded_at=SECOND_CUTOFF)],
+        [funnel_row(0, 9.0, campaign_name=None), funnel_row(0, 9.0, network=None)],
+        [funnel_row(0, 9.0, loaded_at=None)],
+    ]
+    for rows in files:
+        data = add_file(tmp_path, "funnel", rows)
+    # The second run has no rows, and a cutoff that goes back in time is no run.
+    cutoffs = [FIRST_CUTOFF, moment(day(1), 13), SECOND_CUTOFF, FIRST_CUTOFF, None]
+    summary = adset_daily_upsert(spark, data, cutoffs)
+    assert_same_rows(
+        summary.select("date", "adset_name", "row_count", "spend", "installs", "last_run"),
+        [
+            (day(-1), "a", 1, 7.0, 0.0, 1),
+            (day(0), "a", 2, 0.3, 0.0, 3),
+            (day(0), "-", 3, 2.0, 4.0, 3),
+            (day(1), "a", 2, 5.0, 0.0, 4),
+        ],
+    )
+
+
+def test_a_file_that_came_after_the_load_times_were_taken_is_read(spark, tmp_path):
+    data = add_file(tmp_path, "funnel", [funnel_row(9)])
+    spans = load_spans(read_funnel(spark, data))
+    add_file(tmp_path, "funnel", [funnel_row(0)])
+    summary = AdsetSummary(spark, str(tmp_path / "summary"))
+    summary.advance(read_funnel(spark, data), FIRST_CUTOFF, spans)
+    assert_same_rows(summary.table.read().select("date", "row_count"), [(day(0), 1)])
+
+
+def test_an_empty_funnel_gives_an_empty_summary(spark, tmp_path):
+    assert adset_daily_upsert(spark, add_file(tmp_path, "funnel", [])).isEmpty()
