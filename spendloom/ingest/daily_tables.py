incremental_ingest: count all networks' refusals in one pass

Symptom: A batch went over its cached, parsed responses far more often than its eight writes need.
Evidence: At ten times sf0.1, each of the eight writes started its own job to fill the same cache, and each network scanned it again to count its refusals. The input files were already read once.
Fix: One count by network and month runs before the writes. It fills the cache, and each append of refusals takes its sizes from it. The batch loads share this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 630 -> 550 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 43.42 -> 25.41 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 2044 -> 1783 s, shuffle 7.97 -> 7.97 GB, spill 0.23 -> 0.00 GB, read 192.23 -> 112.62 GB, longest task 36 -> 40 s, peak JVM execution memory of a task 721 -> 721 MB; with hot keys, at 1 GB of input CPU 557 -> 554 s, shuffle 1.12 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 36.46 -> 21.54 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -1,9 +1,12 @@
 """One typed table per network, stored by date, in which a new pull replaces its account's day."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from spendloom.ingest.vendors import (
     belongs_to,
     columns_named,
 )
+from spendloom.operators.dealing import rows_per_day
 from spendloom.operators.ranking import latest
 from spendloom.schemas import DATE, LONG, RESPONSE_HEADER, STRING, TIMESTAMP, schema_of
 from spendloom.session import failures_of, raise_together, run_side_by_side
@@ -94,7 +98,14 @@ class Warehouse:
             refused = settled.where(~is_good()).select(
                 *RESPONSE_HEADER.names, F.col("verdict").alias("reason")
             )
-            records = {f"{v.network} rejects": partial(self._record, v, refused) for v in vendors}
+            try:
+                # This also fills the cache. Otherwise every write would start a job to do so.
+                sizes = _rows_per_month(refused, vendors)
+            except (Py4JJavaError, PySparkException) as error:
+                return {vendor.network: error for vendor in vendors}
+            records = {
+                f"{v.network} rejects": partial(self._record, v, refused, sizes[v]) for v in vendors
+            }
             stores = {
                 f"{v.network} rows": partial(self._store, v, rows.where(belongs_to([v])))
                 for v in vendors
@@ -131,9 +142,9 @@ class Warehouse:
         stored = self.rejects(vendor).read({day.replace(day=1) for day in days.days()})
         return stored.where(days.contains("ds")).withColumnRenamed("ds", "date").drop("month")
 
-    def _record(self, vendor: Vendor, refused: DataFrame) -> None:
+    def _record(self, vendor: Vendor, refused: DataFrame, sizes: Mapping[date, int]) -> None:
         own = refused.where(belongs_to([vendor])).withColumn("month", month_start("ds"))
-        self.rejects(vendor).append_new(own, ["response_id"])
+        self.rejects(vendor).append_new(own, ["response_id"], sizes=sizes)
 
     def _store(self, vendor: Vendor, rows: DataFrame) -> None:
         self.daily_table(vendor).upsert(rows, ["account_key"], RESPONSE_ORDER)
@@ -242,3 +253,13 @@ def replace_day(spark: SparkSession, data_dir: str, output: str | None = None) -
     warehouse.adopt(IRON_SOURCE, read_table(spark, data_dir, "ironsource_stored"))
     warehouse.load(IRON_SOURCE, read_responses(spark, data_dir))
     return warehouse.rows(IRON_SOURCE)
+
+
+def _rows_per_month(rows: DataFrame, vendors: Sequence[Vendor]) -> dict[Vendor, dict[date, int]]:
+    """How many rows each network has in each month of `ds`, from one pass for all networks."""
+    folders = rows.select(F.struct("network", month_start("ds")).alias("folder"))
+    sizes = rows_per_day(folders, "folder")
+    return {
+        vendor: {month: n for (network, month), n in sizes.items() if network == vendor.network}
+        for vendor in vendors
+    }

@@ -84,14 +84,19 @@ class PartitionedTable:
             self._rewrite(self._arranged(combine(self._read_days(overlap), rows.where(is_stored))))
 
     def append_new(
-        self, rows: DataFrame, keys: Sequence[str], could_match: Column | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        could_match: Column | None = None,
+        sizes: Mapping[date, int] | None = None,
     ) -> None:
         """Add, once each, the rows whose `keys` their day does not hold yet.
 
         `could_match` narrows the scan. It must hold for all stored rows with a new row's keys.
+        `sizes` are the exact `rows_per_day`, for a caller that has already counted them.
         """
         self.recover()
-        sizes = rows_per_day(rows, self.day_column)
+        sizes = rows_per_day(rows, self.day_column) if sizes is None else sizes
         unseen = without_hot_copies(self._conformed(rows), keys, sizes)
         with scratch_space(self.spark):
             if overlap := self.days().intersection(sizes):

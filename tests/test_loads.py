@@ -58,6 +58,19 @@ def test_the_latest_good_response_stands_however_they_arrive(spark, warehouse, d
     assert tuples(rejects, "response_id", "account_key", "reason") == [(9, 1, "bad_value")]
 
 
+def test_each_network_records_its_own_refusals_once(spark, warehouse):
+    no_body = response(20, None, "pinsight", offset=-30)
+    no_account = response(21, "", "pinsight", account=None)
+    odd = [FIRST, BROKEN_LATER, no_body, no_body, no_account, response(22, "", network=None)]
+    for delivery in ([], odd, odd):
+        warehouse.load_together([IRON_SOURCE, PINSIGHT], frame(spark, REPORT_RESPONSES, delivery))
+    assert tuples(warehouse.rejects(IRON_SOURCE).read(), "response_id") == [(9,)]
+    assert_same_rows(
+        warehouse.rejects(PINSIGHT).read().select("response_id", "account_key", "ds", "reason"),
+        [(20, 1, day(-30), "unreadable"), (21, None, day(0), "unreadable")],
+    )
+
+
 def test_a_load_takes_only_its_days(spark, tmp_path):
     data = add_file(tmp_path, "report_responses", [RESTATED, OTHER_DAY])
     table = load_ironsource(spark, data, DayRange(day(-1), day(-1)))
