backfill_range: take day fingerprints from the scan that loads them

Symptom: A first load scanned the responses twice, for the days' fingerprints and then for the bodies, although no day could be skipped.
Evidence: At ten times sf0.1, two stages each read the same 183,752 responses.
Fix: When the range fits one step and nothing can be skipped, the checksums are summed while the latest responses are picked. Restarts keep the header scan, and the marks are the same either way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 402 -> 414 s, shuffle 0.59 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 19.77 -> 12.80 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 1079 -> 956 s, shuffle 3.54 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 112.24 -> 74.72 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 1 GB of input CPU 403 -> 346 s, shuffle 0.50 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 17.06 -> 10.89 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -1,13 +1,14 @@
 """One typed table per network, stored by date, in which a new pull replaces its account's day."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.errors import require_none
@@ -87,13 +88,18 @@ class Warehouse:
         raise_together(self.try_load(vendors, responses, fail_on_rejected))
 
     def try_load(
-        self, vendors: Sequence[Vendor], responses: DataFrame, fail_on_rejected: bool = False
+        self,
+        vendors: Sequence[Vendor],
+        responses: DataFrame,
+        fail_on_rejected: bool = False,
+        as_settled: bool = False,
     ) -> dict[str, BaseException]:
-        """`load_together`, but return the errors of the networks that failed."""
-        validated = validate(responses, vendors, schema_of(*[v.field_schema for v in vendors]))
-        # A refused response competes only with its own copies, so one shuffle settles both kinds.
-        contenders = validated.withColumn("refused_id", F.when(~is_good(), F.col("response_id")))
-        with cached(latest(contenders, [*ACCOUNT_DAY, "refused_id"], RESPONSE_ORDER)) as settled:
+        """`load_together`, but return the errors of the networks that failed.
+
+        A cached result of `settle` can be loaded `as_settled`, without another scan.
+        """
+        kept = nullcontext(responses) if as_settled else cached(settle(responses, vendors))
+        with kept as settled:
             rows = flatten(settled.where(is_good()))
             refused = settled.where(~is_good()).select(
                 *RESPONSE_HEADER.names, F.col("verdict").alias("reason")
@@ -150,6 +156,17 @@ class Warehouse:
         self.daily_table(vendor).upsert(rows, ["account_key"], RESPONSE_ORDER)
 
 
+def settle(responses: DataFrame, vendors: Sequence[Vendor], *totals: Column) -> DataFrame:
+    """Each account-day's latest good response with its `rows`, and each refused response once.
+
+    `totals` are taken over all the deliveries that a row stands for, superseded ones included.
+    """
+    validated = validate(responses, vendors, schema_of(*[v.field_schema for v in vendors]))
+    # A refused response competes only with its own copies, so one shuffle settles both kinds.
+    contenders = validated.withColumn("refused_id", F.when(~is_good(), F.col("response_id")))
+    return latest(contenders, [*ACCOUNT_DAY, "refused_id"], RESPONSE_ORDER, *totals)
+
+
 def load_network(
     responses: DataFrame,
     vendor: Vendor,

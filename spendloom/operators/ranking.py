@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.numbers import ColumnOrName
@@ -28,11 +28,14 @@ def top_k_per_group(
     return with_position(rows, order, keys).where(F.col("position") <= k)
 
 
-def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """The one row of each group whose `version` columns are greatest.
+def latest(
+    rows: DataFrame, keys: Sequence[str], version: Sequence[str], *totals: Column
+) -> DataFrame:
+    """The one row of each group whose `version` columns are greatest, with the group's `totals`.
 
     As an aggregate, it sends one candidate per task and group through the shuffle.
     """
     others = F.struct(*[name for name in rows.columns if name not in keys])
-    winners = rows.groupBy(*keys).agg(F.max_by(others, F.struct(*version)).alias("winner"))
-    return winners.select(*keys, "winner.*")
+    winner = F.max_by(others, F.struct(*version)).alias("winner")
+    winners = rows.groupBy(*keys).agg(*totals, winner)
+    return winners.select(*winners.columns[:-1], "winner.*")

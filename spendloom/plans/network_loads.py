@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import DayRange, is_among
 from spendloom.functions.numbers import money_total
-from spendloom.ingest.daily_tables import Warehouse
+from spendloom.ingest.daily_tables import Warehouse, settle
 from spendloom.ingest.payloads import RESPONSE_ORDER
 from spendloom.ingest.vendors import DEFAULT_VENDORS, Vendor, belongs_to
 from spendloom.operators.ranking import latest
@@ -22,7 +22,7 @@ from spendloom.plans.handover import hand_over
 from spendloom.session import raise_together
 from spendloom.settings import BACKFILL_DAYS, RUN_STAMP
 from spendloom.sources.tables import read_responses
-from spendloom.workspace import Folder
+from spendloom.workspace import Folder, cached
 
 log = logging.getLogger(__name__)
 
@@ -41,18 +41,19 @@ def load_days(
     days_per_step: int = DAYS_PER_STEP,
     finish: Callable[[Sequence[Vendor]], None] | None = None,
 ) -> None:
-    """Load `days` for all `vendors`, from one pass over the headers and one over the bodies.
+    """Load `days` for all `vendors`, from one pass over the bodies.
 
     Each finished day is marked with a fingerprint of its responses. A restart skips the days whose
-    responses are still the same, unless `reload` is set, and so does only what is left. A network's
-    failure is raised only once the others have been loaded and passed to `finish`.
+    responses are still the same, unless `reload` is set, and so does only what is left. It finds
+    them by a pass over the headers, as does a load of several steps. A network's failure is raised
+    only once the others have been loaded and passed to `finish`.
     """
     chosen = responses.where(days.contains("ds"))
-    failures = _try_loading(chosen, warehouse, vendors, reload, days_per_step)
+    failures = _try_loading(chosen, warehouse, days, vendors, reload, days_per_step)
     if len(failures) > 1:
         # One network's unreadable file fails the scans that all share, so each gets its own try.
         for vendor in [vendor for vendor in vendors if failures.pop(vendor.network, None)]:
-            failures |= _try_loading(chosen, warehouse, [vendor], reload, days_per_step)
+            failures |= _try_loading(chosen, warehouse, days, [vendor], reload, days_per_step)
     try:
         if finish and (loaded := [v for v in vendors if v.network not in failures]):
             finish(loaded)
@@ -152,6 +153,7 @@ def backfill_range(
 def _try_loading(
     responses: DataFrame,
     warehouse: Warehouse,
+    days: DayRange,
     vendors: Sequence[Vendor],
     reload: bool,
     days_per_step: int,
@@ -159,6 +161,31 @@ def _try_loading(
     """Load what is due of `vendors` together, and return the errors of those that failed."""
     root = f"{warehouse.root}/progress"
     progress = {vendor: Folder(warehouse.spark, f"{root}/{vendor.network}") for vendor in vendors}
+    checksum = F.xxhash64("response_id").cast("decimal(19,0)")
+    could_skip = not reload and _has_marks(progress, days)
+    if could_skip or len(days.days()) > days_per_step:
+        delivered = responses.withColumn("checksum", checksum)
+        return _load_due_days(delivered, warehouse.try_load, progress, reload, days_per_step)
+    # Everything is loaded in one step, so the scan that parses it also gives the fingerprints.
+    with cached(settle(responses, vendors, F.sum(checksum).alias("checksum"))) as settled:
+        load = partial(warehouse.try_load, as_settled=True)
+        return _load_due_days(settled, load, progress, reload, days_per_step)
+
+
+def _has_marks(progress: Mapping[Vendor, Folder], days: DayRange) -> bool:
+    marked = {name.partition("_")[0] for folder in progress.values() for name in folder.names()}
+    return any(str(day) in marked for day in days.days())
+
+
+def _load_due_days(
+    responses: DataFrame,
+    load: Callable[[Sequence[Vendor], DataFrame], dict[str, BaseException]],
+    progress: Mapping[Vendor, Folder],
+    reload: bool,
+    days_per_step: int,
+) -> dict[str, BaseException]:
+    """`load` and mark the due days step by step. Each of `responses` has a `checksum`."""
+    vendors = list(progress)
     try:
         due = _due_marks(responses, progress, reload)
     except (Py4JJavaError, PySparkException) as error:
@@ -170,7 +197,7 @@ def _try_loading(
         if not wanted:
             continue
         is_due = [belongs_to([v]) & is_among("ds", due[v].keys() & step) for v in wanted]
-        failures |= warehouse.try_load(wanted, responses.where(reduce(or_, is_due)))
+        failures |= load(wanted, responses.where(reduce(or_, is_due)))
         for vendor in (vendor for vendor in wanted if vendor.network not in failures):
             for day in due[vendor].keys() & step:
                 progress[vendor].mark(due[vendor][day])
@@ -186,8 +213,7 @@ def _due_marks(
     No body is read. The names are fixed before the load, so that a response arriving meanwhile is
     not taken for loaded.
     """
-    deliveries = F.sum(F.xxhash64("response_id").cast("decimal(19,0)"))
-    mark = F.concat_ws("_", "ds", F.hex(F.xxhash64(deliveries))).alias("mark")
+    mark = F.concat_ws("_", "ds", F.hex(F.xxhash64(F.sum("checksum")))).alias("mark")
     marks = responses.where(belongs_to(list(progress))).groupBy("network", "ds").agg(mark).collect()
     due = {}
     for vendor, folder in progress.items():

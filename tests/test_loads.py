@@ -144,6 +144,24 @@ def test_a_backfill_redoes_only_unfinished_and_changed_days(spark, warehouse):
     assert_same_rows(stored(warehouse), [(1, day(-1), "a", 3.0), (1, day(0), "a", 1.5)])
 
 
+def test_a_restart_recognizes_the_days_that_were_loaded_from_a_single_scan(spark, warehouse):
+    no_account, no_body = response(6, campaigns_body(n=100), account=None), response(7, None)
+    odd = [FIRST, RESTATED, RESTATED, no_account, no_body, no_body, response(8, "", network=None)]
+
+    def backfill(*responses):
+        rows = frame(spark, REPORT_RESPONSES, responses)
+        load_days(rows, warehouse, DayRange(day(-1), day(0)), [IRON_SOURCE, PINSIGHT])
+
+    backfill()
+    backfill(*odd)
+    assert_same_rows(stored(warehouse), [(1, day(0), "a", 1.5), (None, day(0), "n", 1.0)])
+    assert tuples(warehouse.rejects(IRON_SOURCE).read(), "response_id") == [(7,)]
+    with patch.object(Warehouse, "try_load", side_effect=Stopped):
+        backfill(*odd)
+        with pytest.raises(Stopped):
+            backfill(*odd, TIED_AND_LOST)
+
+
 def test_one_networks_unreadable_file_does_not_stop_the_other(spark, tmp_path, warehouse):
     zone, today = LandingZone(spark, str(tmp_path), [IRON_SOURCE, PINSIGHT]), DayRange(day(), day())
     zone.land(frame(spark, REPORT_RESPONSES, [RESTATED, response(8, cost_body(), "pinsight")]))
